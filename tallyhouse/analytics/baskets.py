@@ -40,7 +40,8 @@ def families(items: DataFrame) -> DataFrame:
         items.select("product_id")
         .distinct()
         .join(sized, "product_id", "left")
-        .selectExpr("product_id", "coalesce(family_id, product_id) AS family_id", "coalesce(family_size, 1) AS family_size")
+        .selectExpr("product_id", "coalesce(family_id, product_id) AS family_id", "family_size")
+        .fillna({"family_size": 1})
     )
 
 
@@ -62,7 +63,7 @@ def frequent_categories(shop: Shop, min_orders: int = 5, min_share: Fraction = F
     )
     count = max(baskets.count(), 1)
     needed = max(min_orders, math.ceil(count * min_share))
-    # The miner rounds its threshold up from a share; half an order less keeps that safe from rounding errors.
+    # The miner takes the ceiling of a share of the baskets; half an order less keeps that safe from float error.
     miner = FPGrowth(minSupport=min((needed - 0.5) / count, 1.0))
     return (
         miner.fit(baskets)

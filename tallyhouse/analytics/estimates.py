@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import at_levels
 from tallyhouse.sources.shop import Shop
 
-# Task summaries are merged in two stages, so that no task receives one from every other.
+# The tasks' sketches are merged in this many lanes, so that no task receives one from every other.
 _MERGE_LANES = 256
 
 
@@ -57,21 +57,22 @@ def order_value_quantiles(orders: DataFrame, payments: DataFrame, rank_error: fl
 
 
 def dominant_products(items: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The products with at least `share` of the item rows, from a frequent-items sketch, in one scan.
+    """The products with at least `share` of the item rows, from frequent-items sketches.
 
     Estimates are within `error` of all rows, in any row order. So no dominant product is missed, and none
     with less than `share - 2 * error` is reported.
     """
     if not 0 < error < share:
         raise ValueError("the error must be positive and smaller than the share")
-    tracked, reported = math.ceil(3 / error), math.ceil(2 / (share - error))
+    # In each lane, half of the error is the sketch's own and half comes from reporting only its top.
+    top = f"approx_top_k(product_id, {math.ceil(2 / error)}, {math.ceil(6 / error)}) AS top"
     return (
         items.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
         .groupBy("lane")
-        .agg(*exprs("count(*) AS units", f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"))
-        .agg(*exprs("sum(units) AS total_units", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .where("total_units > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {min(reported, tracked)}))", "total_units")
-        .where(f"count >= total_units * {share - error}D")
-        .toDF("product_id", "approx_units", "total_units")
+        .agg(F.expr(top))
+        .selectExpr("inline(top) AS (product_id, units)")
+        .groupBy("product_id")
+        .agg(F.expr("sum(units) AS approx_units"))
+        .withColumn("total_units", items.selectExpr("count(*)").scalar())
+        .where(f"approx_units >= total_units * {share - error}D")
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.bands import BILL_BANDS
 from tallyhouse.functions.money import as_double
 from tallyhouse.marts import reconciliation, revenue, sales, trends
 from tallyhouse.sources.catalog import CatalogSchema
@@ -81,8 +80,7 @@ def sales_by_category_banded(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = CatalogSchema.scratch(spark)
     mart = schema.table("sales_by_category")
     mart.replace(sales.monthly_mart(Shop.at(spark, data_dir)))
-    query = f"SELECT *, {BILL_BANDS.as_sql('total_bills')} AS class FROM {mart.name}"
-    return schema.publish_view("sales_by_category_banded", query)
+    return schema.publish_view("sales_by_category_banded", sales.banded_view(mart.name))
 
 
 def bills_pivot_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,9 +145,9 @@ def daily_products(shop: Shop, variant: Variant = "inner") -> DataFrame:
     return daily.select("daily", "product_id", "monthly", "category", sales, "bills", per_bill)
 
 
-def banded(mart: DataFrame, bands: Bands = BILL_BANDS) -> DataFrame:
-    """The mart with the `class` of each row by its number of bills."""
-    return mart.withColumn("class", bands.classify("total_bills"))
+def banded_view(mart_table: str, bands: Bands = BILL_BANDS) -> str:
+    """The query of a view that gives each row of a stored mart its `class` by number of bills."""
+    return f"SELECT *, {bands.as_sql('total_bills')} AS class FROM {mart_table}"
 
 
 def bills_by_month(mart: DataFrame, months: Sequence[str] = REPORT_MONTHS) -> DataFrame:

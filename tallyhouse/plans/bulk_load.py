@@ -20,6 +20,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import labelled_union
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import exports
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
 from tallyhouse.tables import BASE_TABLES, TRANSLATION, TableSpec
 from tallyhouse.workspace import staged
@@ -56,6 +57,14 @@ def load_exports(
     return every_line.groupBy("table_name", "outcome").agg(F.expr("count(*) AS line_count"))
 
 
+def copy_to_database(lake: Lake, database: Database, tables: Sequence[TableSpec] = BASE_TABLES) -> None:
+    """Create the tables afresh in a database, with their constraints, and fill them with the loaded rows."""
+    ordered = [spec for wave in _parents_first(tables) for spec in wave]
+    database.create_tables(ordered)
+    for spec in ordered:
+        database.table(spec.name).merge(lake.layer("source").read(spec))
+
+
 def load_unchecked(lake: Lake, drop_folder: str, spec: TableSpec, load_time: datetime | None = None) -> DataFrame:
     """Replace a table with every well-formed line of its exports, whatever its keys and widths."""
     table = lake.dataset("source", spec.name)

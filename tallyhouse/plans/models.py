@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import LoadError
-from tallyhouse.functions.bands import BILL_BANDS
 from tallyhouse.functions.text import column_list
 from tallyhouse.marts import sales
 from tallyhouse.marts.orders import PURCHASE_TIME, with_status
@@ -77,8 +76,7 @@ class AnalyticsSchema:
             ),
             "sales_by_category": Model(self._mart, needs=(orders, items, payments, "dim_products")),
             "sales_by_category_banded": Model(
-                f"SELECT *, {BILL_BANDS.as_sql('total_bills')} AS class FROM {name('sales_by_category')}",
-                needs=("sales_by_category",),
+                sales.banded_view(name("sales_by_category")), needs=("sales_by_category",)
             ),
             "bills_pivot_by_month": Model(
                 lambda: sales.bills_by_month(self._read("sales_by_category")), needs=("sales_by_category",)

@@ -21,6 +21,7 @@ from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.operators.reshape import labelled_union
 from tallyhouse.operators.versions import newest, upsert, with_whole_key
 from tallyhouse.session import local_frame
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
 from tallyhouse.tables import LOAD_RUNS, ORDERS
 
@@ -35,15 +36,18 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 class DailyOrders:
-    """The daily bronze partitions of the orders, the warehouse table they feed, and the record of loads."""
+    """The daily bronze partitions of the orders, the warehouse table they feed, and the record of loads.
+
+    The warehouse table lies in `database` if one is given, and otherwise in the lake.
+    """
 
     JOB = "daily_orders"
 
-    def __init__(self, lake: Lake, first_day: date = FIRST_DAY) -> None:
+    def __init__(self, lake: Lake, database: Database | None = None, first_day: date = FIRST_DAY) -> None:
         self.lake = lake
         self.first_day = first_day
         self.bronze = lake.dataset("bronze", f"{ORDERS.name}_daily", partition_by=DAY)
-        self.warehouse = lake.warehouse(ORDERS)
+        self.warehouse = (database or lake).warehouse(ORDERS)
         self.runs = lake.dataset("logs", LOAD_RUNS.name)
         self.bronze.create_if_missing(ORDERS.schema.add(DAY, DateType()))
         self.warehouse.create_if_missing(ORDERS.typed().schema)
@@ -121,7 +125,8 @@ class DailyOrders:
         counted["bronze_after"] = self.bronze.read(days).select(DAY)
         counted["warehouse_after"] = self.warehouse.read().selectExpr(f"date({PURCHASE_TIME}) AS {DAY}")
         counts = exprs(*[f"count_if(place = '{place}') AS {place}" for place in counted])
-        return self._calendar(days).join(labelled_union(counted, "place").groupBy(DAY).agg(*counts), DAY, "left").fillna(0)
+        per_day = labelled_union(counted, "place").groupBy(DAY).agg(*counts)
+        return self._calendar(days).join(per_day, DAY, "left").fillna(0)
 
     def _calendar(self, days: Sequence[date]) -> DataFrame:
         return local_frame(self.lake.spark, [{DAY: day} for day in days], f"{DAY} date")

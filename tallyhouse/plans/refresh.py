@@ -12,12 +12,12 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.text import exprs
 from tallyhouse.marts import sales
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.versions import apply_changes, with_whole_key
-from tallyhouse.functions.text import exprs
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import FrameSource, Shop
@@ -43,8 +43,8 @@ class IncrementalMart:
         self.received = {spec: lake.dataset("silver", FEEDS[spec].name) for spec in CHANGING_TABLES}
 
     def read(self) -> DataFrame:
-        totals = self.totals.read()
-        return sales.as_mart(totals.selectExpr("monthly", "category", "if(priced_bills > 0, sales, NULL) AS sales", "bills"))
+        known_sales = "if(priced_bills > 0, sales, NULL) AS sales"
+        return sales.as_mart(self.totals.read().selectExpr("monthly", "category", known_sales, "bills"))
 
     def build(self) -> None:
         """Store the mart of the snapshot, unless a mart is stored already."""

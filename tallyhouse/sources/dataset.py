@@ -62,7 +62,7 @@ class Dataset:
     def last_commit(self) -> Commit:
         """The published state. Its number is 0 if nothing has been published."""
         if self._commits.has(_commit_name(self._seen.number + 1)):
-            stored = self._commits.read_json(self._commits.names()[-1])
+            stored = self._commits.read_last_json()
             self._seen = Commit(**stored | {"schema": StructType.fromJson(stored["schema"])})
         return self._seen
 

@@ -41,6 +41,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_last_json(self) -> Any:
+        """The content of the file whose name sorts last."""
+        names = self.names()
+        if not names:
+            raise FileNotFoundError(f"{self.hadoop_path} is empty")
+        return self.read_json(names[-1])
+
     def create_json(self, name: str, value: Any) -> None:
         """Create a file that readers see whole or not at all. An existing file is never overwritten."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")

@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 
 from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.conform import conform
+from tallyhouse.operators.conform import conform, require_columns
 from tallyhouse.operators.constraints import require_valid_keys
-from tallyhouse.tables import TableSpec
+from tallyhouse.session import local_frame
+from tallyhouse.tables import Field, TableSpec
 
 INSERT_BATCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
@@ -48,12 +49,25 @@ class Database:
     connections: int = 8
     key_width: int = 255
 
-    def table(self, name: str, schema: str | None = None) -> DatabaseTable:
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> DatabaseTable:
         """A table by its exact name, in `schema` or else the default one."""
-        return DatabaseTable(self, name, schema or self.default_schema)
+        return DatabaseTable(self, name, schema or self.default_schema, tuple(key))
+
+    def warehouse(self, spec: TableSpec) -> DatabaseTable:
+        """The table for `spec`, under its declared key."""
+        return self.table(spec.name, key=spec.key)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return conform(self.table(spec.name).read(split_by=spec.key), spec.schema)
+        return conform(self.warehouse(spec).read(), spec.schema)
+
+    def create_tables(self, specs: Sequence[TableSpec]) -> None:
+        """Drop the tables and create them empty, with their declared widths, keys and parents.
+
+        Parents must come before their children.
+        """
+        tables = [self.warehouse(spec) for spec in specs]
+        drops = [f"DROP TABLE {table.qualified}" for table in reversed(tables) if table.exists()]
+        self.execute(*drops, *map(self._definition, specs))
 
     def query(self, sql: str, split_by: Sequence[str] = ()) -> DataFrame:
         """The result of a query that the database evaluates, read in ranges of the `split_by` columns."""
@@ -95,6 +109,15 @@ class Database:
             raise
         return True
 
+    def _definition(self, spec: TableSpec) -> str:
+        parts = [f"{self.quote(column.name)} {_sql_type(column, self.key_width)}" for column in spec.fields]
+        if spec.key:
+            parts.append(f"PRIMARY KEY ({', '.join(map(self.quote, spec.key))})")
+        for column, parent in spec.parents.items():
+            name = self.quote(column)
+            parts.append(f"FOREIGN KEY ({name}) REFERENCES {self.table(parent).qualified} ({name})")
+        return f"CREATE TABLE {self.warehouse(spec).qualified} ({', '.join(parts)})"
+
     def _ranges(self, relation: str, columns: Sequence[T.StructField]) -> list[str]:
         """Conditions that share out the rows evenly, with each row meeting exactly one.
 
@@ -146,73 +169,85 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
+    """A table of a database. Its `key`, if it has one, divides reads and matches the rows of loads."""
+
     database: Database
     name: str
     schema: str | None = None
+    key: tuple[str, ...] = ()
 
     @cached_property
     def qualified(self) -> str:
         return ".".join(self.database.quote(part) for part in (self.schema, self.name) if part)
 
-    def read(self, split_by: Sequence[str] = ()) -> DataFrame:
-        """The whole table, shared among readers in ranges of the `split_by` columns."""
-        return self.database.scan(self.qualified, split_by)
+    def read(self) -> DataFrame:
+        """The whole table, shared among readers in ranges of its key."""
+        return self.database.scan(self.qualified, self.key)
 
     def exists(self) -> bool:
         return self.database.has(self.qualified)
 
-    def replace(self, rows: DataFrame, key: Sequence[str] = ()) -> int:
-        """Drop the table and put one with the schema of `rows`, indexed on `key`, in its place."""
-        expected = rows.count()
-        with self._staged(rows, key, expected) as staging:
+    def create_if_missing(self, schema: T.StructType) -> None:
+        if not self.exists():
+            self.replace(local_frame(self.database.spark, [], schema))
+
+    def replace(self, rows: DataFrame) -> int:
+        """Drop the table and put one with the schema of `rows`, indexed on the key, in its place."""
+        row_count = rows.count()
+        with self._staged(rows, row_count) as staging:
             drop = [f"DROP TABLE {self.qualified}"] if self.exists() else []
             self.database.execute(*drop, self._rename_from(staging))
-        return expected
+        return row_count
 
-    def load(self, batch: DataFrame, key: Sequence[str] = ()) -> int:
-        """Replace the rows that have a key of `batch`, or all rows without a `key`, keeping the definition.
+    def upsert(self, batch: DataFrame) -> int:
+        """Replace the rows that have a key of `batch`, or all rows if there is no key, keeping the definition.
 
         A batch with a null or repeated key is refused. Returns the number of staged rows.
         """
-        batch = conform(batch, self.read().schema)
-        expected = require_valid_keys(batch, key)
+        require_columns(batch, self.key)
+        return self.merge(batch, row_count=require_valid_keys(batch, self.key))
+
+    def merge(self, batch: DataFrame, *, row_count: int | None = None) -> int:
+        """`upsert` for a batch whose keys, and perhaps whose size, are known to be right."""
+        batch = conform(batch, self.database.scan(self.qualified).schema)
+        row_count = batch.count() if row_count is None else row_count
         columns = ", ".join(map(self.database.quote, batch.columns))
-        with self._staged(batch, key, expected) as staging:
-            matching = f" WHERE EXISTS ({self._same_key(staging, batch.schema, key)})" if key else ""
+        with self._staged(batch, row_count) as staging:
+            matching = f" WHERE EXISTS ({self._same_key(staging, batch.schema)})" if self.key else ""
             self.database.execute(
                 f"DELETE FROM {self.qualified}{matching}",
                 f"INSERT INTO {self.qualified} ({columns}) SELECT {columns} FROM {staging.qualified}",
             )
-        return expected
+        return row_count
 
     @contextmanager
-    def _staged(self, rows: DataFrame, key: Sequence[str], expected: int) -> Iterator[DatabaseTable]:
+    def _staged(self, rows: DataFrame, row_count: int) -> Iterator[DatabaseTable]:
         database = self.database
-        staging = DatabaseTable(database, f"staging_{uuid.uuid4().hex}", self.schema)
+        staging = DatabaseTable(database, f"staging_{uuid.uuid4().hex}", self.schema, self.key)
         try:
-            if not any(staging._fill(rows, key) == expected for _ in range(STAGING_ATTEMPTS)):
-                raise LoadError(f"the staging table of {self.qualified} does not hold the {expected} rows sent")
-            if key:
-                index, columns = database.quote(f"key_{uuid.uuid4().hex}"), ", ".join(map(database.quote, key))
-                database.execute(f"CREATE INDEX {index} ON {staging.qualified} ({columns})")
+            if not any(staging._fill(rows) == row_count for _ in range(STAGING_ATTEMPTS)):
+                raise LoadError(f"the staging table of {self.qualified} does not hold the {row_count} rows sent")
+            if self.key:
+                index, columns = database.quote(f"key_{uuid.uuid4().hex}"), map(database.quote, self.key)
+                database.execute(f"CREATE INDEX {index} ON {staging.qualified} ({', '.join(columns)})")
             yield staging
         finally:
             if staging.exists():
                 database.execute(f"DROP TABLE {staging.qualified}")
 
-    def _fill(self, rows: DataFrame, key: Sequence[str]) -> int:
+    def _fill(self, rows: DataFrame) -> int:
         database = self.database
         options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(database.connections)}
         # Spark creates text columns with a large-object type, which databases cannot index or compare.
-        if text_key := [name for name in key if isinstance(rows.schema[name].dataType, T.StringType)]:
+        if text_key := [name for name in self.key if isinstance(rows.schema[name].dataType, T.StringType)]:
             types = (f"{quoted(name)} varchar({database.key_width})" for name in text_key)
             options["createTableColumnTypes"] = ", ".join(types)
         rows.write.jdbc(database.url, self.qualified, "overwrite", options | dict(database.options))
         return database.count(self.qualified)
 
-    def _same_key(self, staging: DatabaseTable, schema: T.StructType, key: Sequence[str]) -> str:
+    def _same_key(self, staging: DatabaseTable, schema: T.StructType) -> str:
         tests = []
-        for name in key:
+        for name in self.key:
             staged, stored = (f"{table}.{self.database.quote(name)}" for table in ("staged", self.qualified))
             tests.append(f"{staged} = {stored}")
             # Some databases ignore trailing spaces when they compare text.
@@ -228,6 +263,12 @@ class DatabaseTable:
         return f"ALTER TABLE {staging.qualified} RENAME TO {new_name}"
 
 
+def _sql_type(column: Field, default_width: int) -> str:
+    if isinstance(column.type, T.StringType):
+        return f"VARCHAR({column.width or default_width})"
+    return "TIMESTAMP" if isinstance(column.type, T.TimestampNTZType) else column.type.simpleString().upper()
+
+
 def _literal(value: str, column: T.StructField) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(column.dataType, T.StringType) else str(int(value))
 

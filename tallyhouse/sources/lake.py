@@ -22,6 +22,11 @@ LAKE_SCHEMA = "ecom"
 WAREHOUSE_SCHEMA = "public"
 
 
+def new_run_id() -> str:
+    """A unique name that sorts by the time it was made."""
+    return f"{current_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def dataset_path(layer: str, table: str, schema: str = LAKE_SCHEMA) -> str:
     """A dataset's folder below the lake root. A table named after its layer loses that prefix."""
     parts = (layer, schema, table.removeprefix(f"{layer}_"))
@@ -67,8 +72,7 @@ class Lake:
 
     def run_log(self, job: str, run_id: str | None = None) -> RunLog:
         """The log of a new run of `job`, or of an earlier one if its `run_id` is given."""
-        run_id = run_id or f"{current_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-        return RunLog(self.spark, f"{self.root}/runs/{job}/{run_id}")
+        return RunLog(self.spark, f"{self.root}/runs/{job}/{run_id or new_run_id()}")
 
     def run_ids(self, job: str) -> list[str]:
         """The logged runs of `job`. Generated ids sort by starting time."""

@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
+from tests.awkward import write_shop
+from tests.support import data_dir
 
-pytest.register_assert_rewrite("tests.support")
+# The tests are thousands of tiny jobs, which start faster with the quick compiler alone.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -33,3 +39,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders of tables on which every query must work."""
+    return {
+        "usual": data_dir("sf0.01"),
+        "large": data_dir("sf0.1"),
+        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), seed=1),
+        "empty": write_shop(tmp_path_factory.mktemp("empty"), seed=None),
+    }

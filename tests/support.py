@@ -6,18 +6,21 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from types import ModuleType
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,6 +28,8 @@ from tallyhouse.session import local_frame
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import BASE_TABLES, TableSpec
 
+FAILURE = "failure made up for the test"
+
 type Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -56,6 +61,12 @@ def write_parquet(path: Path, spec: TableSpec, rows: Iterable[tuple | dict]) ->
     pq.write_table(pa.Table.from_pylist(_records(rows, spec.schema), to_arrow_schema(spec.schema)), path)
 
 
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a text file whose last line has no line end."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(lines).encode())
+
+
 def shop_of(spark: SparkSession, tables: dict[TableSpec, list]) -> Shop:
     return Shop(FrameSource({spec: frame(spark, spec, tables.get(spec, [])) for spec in BASE_TABLES}))
 
@@ -67,7 +78,23 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but the task that computes them fails."""
-    return rows.repartition(1).where(F.expr("assert_true(spark_partition_id() < 0, 'made-up failure') IS NULL"))
+    return rows.repartition(1).where(f"assert_true(spark_partition_id() < 0, '{FAILURE}') IS NULL")
+
+
+@contextmanager
+def stopping(owner: object, method: str, after: int = 0, once_done: bool = False) -> Iterator[None]:
+    """Let `after` calls of a method pass, fail the next before or `once_done`, and expect that failure."""
+    original, calls = getattr(owner, method), count()
+
+    def stop(*arguments: Any, **options: Any) -> Any:
+        if next(calls) < after:
+            return original(*arguments, **options)
+        if once_done:
+            original(*arguments, **options)
+        raise RuntimeError(FAILURE)
+
+    with patch.object(owner, method, stop), pytest.raises(Exception, match=FAILURE):
+        yield
 
 
 @contextmanager
@@ -96,7 +123,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(folder, statement).columns), strict=True))
 
 
 def stated_queries(queries: ModuleType, statements: ModuleType) -> dict[str, tuple[Query, str]]:
@@ -130,3 +161,17 @@ def _same(ours: Any, theirs: Any) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-11, abs_tol=1e-9)
     return ours == theirs
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """Run `check` with the parameters of every selected test that uses the fixture, several at a time.
+
+    Small queries spend their time being planned on a single core. The tests only wait for their outcome.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+        yield lambda **case: running[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
