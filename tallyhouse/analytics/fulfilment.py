@@ -10,25 +10,28 @@ from tallyhouse.functions.times import month_label, parse_time
 from tallyhouse.marts.orders import with_status, with_times
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, exact_quantiles, total_before, value_after
+from tallyhouse.workspace import materialize
 
 
 def delivery_times(orders: DataFrame) -> DataFrame:
     """Per purchase month, the days that delivered orders took and the share that missed the promised day."""
-    deliveries = (
+    deliveries = materialize(
         with_times(with_status(orders))
-        .where("arrived >= bought")
-        .withColumn("monthly", month_label("bought"))
-        .selectExpr(
-            "monthly", "timestampdiff(SECOND, bought, arrived) AS seconds", "date(arrived) > date(promised) AS late"
+        .select(
+            month_label("bought").alias("monthly"),
+            *exprs("timestampdiff(SECOND, bought, arrived) AS seconds", "date(arrived) > date(promised) AS late"),
         )
+        .groupBy("monthly", "seconds")
+        .agg(*exprs("count_if(seconds >= 0) AS count", "count_if(late) AS late", "count(late) AS promised"))
+        .where("count > 0")
     )
     quantiles = exact_quantiles(deliveries, ["monthly"], "seconds", {"median": 0.5, "p90": 0.9})
     totals = deliveries.groupBy("monthly").agg(
         *exprs(
-            "count(*) AS order_count",
-            "avg(seconds) AS mean",
-            "count_if(late) AS late_count",
-            "avg(int(late)) AS late_share",
+            "sum(count) AS order_count",
+            "sum(double(seconds) * count) / sum(count) AS mean",
+            "sum(late) AS late_count",
+            "try_divide(sum(late), sum(promised)) AS late_share",
         )
     )
     in_days = [f"{name} / 86400 AS {name}_days" for name in ("mean", "median", "p90")]

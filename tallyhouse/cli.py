@@ -27,6 +27,7 @@ from tallyhouse.sources.catalog import CatalogSchema
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.documents import read_document_files
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lake import WAREHOUSE_SCHEMA, Lake
 from tallyhouse.sources.shop import ParquetSource, Shop, Source, Target
 from tallyhouse.streaming.ingest import BronzeOrderVersions, PaymentFiles
@@ -81,6 +82,7 @@ _OPTIONS = {
     "--rate": {"type": float, "default": 0.1},
     "--seed": {"type": int, "default": 1},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "dataset": {"help": "<layer>/<schema>/<table>"},
     "name": {},
 }
 
@@ -107,10 +109,12 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return report
 
 
-@command("--folder", "--lake")
+@command("name", "--folder", "--lake")
 def load_seed(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the category lookup from its CSV file."""
-    return bulk_load.load_seed(Lake(spark, args.lake), args.folder)
+    """Replace a lookup table, such as category_translation, from the CSV file of that name."""
+    if args.name in TABLES:
+        return bulk_load.load_seed(Lake(spark, args.lake), args.folder, TABLES[args.name])
+    return bulk_load.load_undeclared_seed(Lake(spark, args.lake), args.folder, args.name)
 
 
 @command("name", "--folder", "--lake")
@@ -233,10 +237,22 @@ def last_run(spark: SparkSession, args: Namespace) -> DataFrame:
     return lake.run_log(args.name, max(lake.run_ids(args.name), default=None)).read()
 
 
-@command("name", "--lake")
+@command("dataset", "--lake")
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the first rows of a dataset."""
+    return _stored(spark, args).read()
+
+
+@command("dataset", "--lake")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite what appends and upserts have scattered. Run it while the dataset's own job is not running."""
+    print(f"{_stored(spark, args).compact()} rows rewritten")
+
+
+@command("dataset", "--lake")
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that the dataset <layer>/<schema>/<table> no longer needs. Nothing is deleted."""
-    for folder in Dataset(spark, f"{args.lake}/{args.name}").superseded():
+    """Print the folders that a dataset no longer needs. Nothing is deleted."""
+    for folder in _stored(spark, args).superseded():
         print(folder)
 
 
@@ -303,6 +319,13 @@ def _target(spark: SparkSession, args: Namespace, table: str, schema: str) -> Ta
     return Lake(spark, args.lake).dataset("warehouse", table, schema)
 
 
+def _stored(spark: SparkSession, args: Namespace) -> Dataset | KeyedTable:
+    if args.dataset.count("/") != 2:
+        sys.exit("name the dataset as <layer>/<schema>/<table>")
+    layer, schema, table = args.dataset.split("/")
+    return Lake(spark, args.lake).open(layer, table, schema)
+
+
 def _daily_orders(spark: SparkSession, args: Namespace) -> DailyOrders:
     database = _database(spark, args, args.warehouse) if args.warehouse else None
     return DailyOrders(Lake(spark, args.lake), database)

@@ -16,7 +16,7 @@ from tallyhouse.learning.store import ModelStore, StoredModel, feature_vector
 from tallyhouse.marts.orders import with_status, with_times
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.shop import Shop
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Scratch
 
 # A seller's record is padded with this many average orders, so that a short one says little.
 _PRIOR_ORDERS = 20
@@ -40,18 +40,18 @@ def shipments(shop: Shop) -> DataFrame:
 def fit(store: ModelStore, outcomes: DataFrame, shipped: DataFrame) -> StoredModel:
     """Learn from `known_outcomes`. If they are all alike, the model is just their late share."""
     late_share = outcomes.selectExpr("coalesce(avg(int(is_late)), 0)").first()[0]
-    sellers = materialize(
+    records = (
         lookup(shipped, outcomes, "order_id")
         .groupBy("seller_id")
         .agg(*exprs("count(*) AS past_orders", "count_if(is_late) AS past_late"))
     )
-    fitted = None
-    if 0 < late_share < 1:
-        examples = _features(outcomes, shipped, sellers, late_share, in_record=True)
-        fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(
-            examples.selectExpr("features", "double(is_late) AS label")
-        )
-    return store.save({"late_share": late_share}, fitted, sellers=sellers)
+    with Scratch(store.spark) as scratch:
+        sellers, fitted = scratch.store(records), None
+        if 0 < late_share < 1:
+            examples = _features(outcomes, shipped, sellers, late_share, in_record=True)
+            examples = scratch.store(examples.selectExpr("features", "double(is_late) AS label"))
+            fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples)
+        return store.save({"late_share": late_share}, fitted, sellers=sellers)
 
 
 def score(model: StoredModel, orders: DataFrame, shipped: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from tallyhouse.sources.shop import Shop
 type Variant = Literal["inner", "left"]
 
 ENGLISH_NAME = "product_category_name_english"
+MEASURES = ("sales", "bills")
 FACT_COLUMNS = ("order_id", "customer_id", PURCHASE_TIME, "product_id", "payment_value", "order_status")
 
 
@@ -65,6 +66,14 @@ def fact_sales(shop: Shop, variant: Variant = "inner") -> DataFrame:
     return fan_out_join(shop.orders, items, payments, "order_id", variant).select(*FACT_COLUMNS)
 
 
+def fact_view(orders_table: str, items_table: str, payments_table: str) -> str:
+    """The query of a view of the inner fact. As in `lookup`, a hash among the keys lets Spark split both joins."""
+    hashed = "*, xxhash64(order_id) AS order_hash"
+    return f"""SELECT {", ".join(FACT_COLUMNS)}
+               FROM (SELECT {hashed} FROM {orders_table} JOIN {payments_table} USING (order_id))
+               JOIN (SELECT {hashed} FROM {items_table}) USING (order_hash, order_id)"""
+
+
 def billed_orders(shop: Shop, variant: Variant = "inner") -> DataFrame:
     """The orders that count in the mart, with their day, their month and what they `paid`."""
     orders = delivered(shop.orders).join(payment_totals(shop.payments), "order_id", variant)
@@ -92,17 +101,20 @@ def bills_of_fact(fact: DataFrame) -> DataFrame:
     return delivered(fact).groupBy("order_id", "product_id", "daily", "monthly").agg(*measures)
 
 
-def add_up(rows: DataFrame, *by: str) -> DataFrame:
-    """Sum `sales` and `bills` per group. Sales stay null where none is known."""
-    return rows.groupBy(*by).agg(*exprs("sum(sales) AS sales", "sum(bills) AS bills"))
+def add_up(rows: DataFrame, *by: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Sum the measures per group. Sales stay null where none is known."""
+    return rows.groupBy(*by).agg(*exprs(*[f"sum({name}) AS {name}" for name in measures]))
 
 
-def category_totals(billed: DataFrame, dimension: DataFrame, period: str = "monthly") -> DataFrame:
+def category_totals(
+    billed: DataFrame, dimension: DataFrame, period: str = "monthly", measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Exact `sales` and `bills` per period and category.
 
     Bills are summed per product before the join, so a best seller reaches it as one row per period.
     """
-    return add_up(with_category(add_up(billed, period, "product_id"), dimension), period, "category")
+    per_product = add_up(billed, period, "product_id", measures=measures)
+    return add_up(with_category(per_product, dimension), period, "category", measures=measures)
 
 
 def shop_totals(shop: Shop, period: str = "monthly") -> DataFrame:

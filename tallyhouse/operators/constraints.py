@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InvalidKeys, UnreadableTime
 from tallyhouse.functions.text import any_null, exprs, quoted, string_literal
 from tallyhouse.functions.times import is_unreadable
+from tallyhouse.operators.conform import require_columns
 from tallyhouse.operators.joins import lookup
 
 
@@ -44,6 +45,7 @@ def check_batches(rows: DataFrame, key: Sequence[str]) -> dict[int, KeyCheck]:
 
 def require_valid_keys(rows: DataFrame, key: Sequence[str]) -> int:
     """Raise `InvalidKeys` if a key is null or repeated. Returns the number of rows."""
+    require_columns(rows, key)
     check = KeyCheck(*_key_totals(rows, key, []).first())
     if not check.passed:
         raise InvalidKeys(f"({', '.join(key)}) is not a key of the batch: {check.problem}")

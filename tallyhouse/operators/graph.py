@@ -6,7 +6,6 @@ Neighbours are only ever aggregated, never gathered into lists, so a hub costs n
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import exprs
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import materialize, staged
+from tallyhouse.workspace import Scratch, materialize
 
 _STEPS_PER_CHECK = 5
 
@@ -25,13 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains
     geometrically, until each component is a star around its smallest node.
     """
-    spark = links.sparkSession
     # An edge always points from a node to a smaller one.
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS target")
-    with ExitStack() as scratch:
-        edges = scratch.enter_context(staged(spark, edges))
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(edges)
         while not _is_forest_of_stars(edges):
-            edges = scratch.enter_context(staged(spark, _small_star(_large_star(edges))))
+            edges = scratch.store(_small_star(_large_star(edges)))
         members = edges.selectExpr("explode(array(node, target)) AS node", "target AS component")
         return materialize(members.distinct())
 
@@ -64,12 +62,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     if not (0 < damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must lie between 0 and 1, and the tolerance must be at least 1e-9")
-    spark = links.sparkSession
     both_ways = "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
-    with ExitStack() as scratch:
-        arcs = scratch.enter_context(staged(spark, links.selectExpr(both_ways, "double(weight) AS weight")))
+    with Scratch(links.sparkSession) as scratch:
+        arcs = scratch.store(links.selectExpr(both_ways, "double(weight) AS weight"))
         nodes = arcs.groupBy("node").agg(*exprs("count(*) AS degree", "sum(weight) AS strength"))
-        nodes = scratch.enter_context(staged(spark, nodes))
+        nodes = scratch.store(nodes)
         count, strength = nodes.selectExpr("count(*)", "sum(strength)").first()
         restart = (1 - damping) / max(count, 1)
         guess = f"{restart}D + strength * {damping / (strength or 1)}D"
@@ -80,7 +77,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         while True:
             for boost in islice(boosts, _STEPS_PER_CHECK):
                 state = _rank_step(state, routes, damping, restart, boost)
-            state = scratch.enter_context(staged(spark, state))
+            state = scratch.store(state)
             if _error_bound(state, damping, restart) <= tolerance / (1 + tolerance):
                 return materialize(state.selectExpr("node", "degree", "walked AS score"))
 

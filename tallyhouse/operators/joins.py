@@ -40,7 +40,7 @@ def fan_out_join(
     second: DataFrame,
     key: str,
     how: Literal["inner", "left"] = "inner",
-    tile_rows: int = 1_000,
+    tile_rows: int = 200,
 ) -> DataFrame:
     """Join each parent to its rows in two child tables, giving one row per combination.
 

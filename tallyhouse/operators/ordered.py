@@ -110,16 +110,14 @@ def _over(scan: Scan, value: str, partition: str, order: Sequence[str]) -> str:
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], ranges: int | None = None
+    counts: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], ranges: int | None = None
 ) -> DataFrame:
-    """Exact quantiles of the non-null values of each group, interpolating between neighbours.
+    """Exact quantiles of each group, interpolating between neighbours, given the `count` of each of its values.
 
     Spark's `percentile` holds all distinct values of a group in the memory of one task; this does not.
     """
-    counted = (
-        rows.where(f"{quoted(value)} IS NOT NULL")
-        .groupBy(*exprs(f"struct({column_list(group)}) AS owner", f"{quoted(value)} AS value"))
-        .agg(F.expr("count(*) AS copies"))
+    counted = counts.where(f"{quoted(value)} IS NOT NULL").selectExpr(
+        f"struct({column_list(group)}) AS owner", f"{quoted(value)} AS value", "count AS copies"
     )
     histogram = OrderedGroups(counted, ["owner"], ["value"], ranges)
     sizes = histogram.rows.groupBy("owner").agg(F.expr("sum(copies) - 1 AS last_position"))

@@ -6,7 +6,6 @@ Loaded rows go to the lake's `source` layer, and refused lines, with their file
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from tallyhouse.sources import exports
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
 from tallyhouse.tables import BASE_TABLES, TRANSLATION, TableSpec
-from tallyhouse.workspace import staged
+from tallyhouse.workspace import Scratch
 
 
 def export_name(spec: TableSpec) -> str:
@@ -45,7 +44,8 @@ def load_exports(
     """
     load_time = load_time or current_time()
     wanted = sorted(set(file_names) & set(map(export_name, tables)))
-    with _numbered_lines(lake, drop_folder, wanted) as lines:
+    with Scratch(lake.spark) as scratch:
+        lines = scratch.store(exports.read_lines(lake.spark, drop_folder, wanted))
         for wave in _parents_first(tables):
             side_by_side(lake.spark, lambda spec: _load_table(lake, lines, spec, load_time), wave)
 
@@ -65,11 +65,17 @@ def copy_to_database(lake: Lake, database: Database, tables: Sequence[TableSpec]
         database.table(spec.name).merge(lake.layer("source").read(spec))
 
 
-def load_unchecked(lake: Lake, drop_folder: str, spec: TableSpec, load_time: datetime | None = None) -> DataFrame:
-    """Replace a table with every well-formed line of its exports, whatever its keys and widths."""
+def load_unchecked(
+    lake: Lake, drop_folder: str, spec: TableSpec, load_time: datetime | None = None, audited: bool = False
+) -> DataFrame:
+    """Replace a table with every well-formed line of its exports, whatever its keys and widths.
+
+    `audited` exports hold the audit columns too, and those values are kept. Others get the load time.
+    """
     table = lake.dataset("source", spec.name)
-    with _numbered_lines(lake, drop_folder, [export_name(spec)]) as lines:
-        records = exports.parse_records(lines, spec.exported().schema).where("NOT malformed")
+    with Scratch(lake.spark) as scratch:
+        lines = exports.numbered(scratch.store(exports.read_lines(lake.spark, drop_folder, [export_name(spec)])))
+        records = exports.parse_records(lines, (spec if audited else spec.exported()).schema).where("NOT malformed")
         table.replace(conform(stamp_audit_columns(records, spec, load_time), spec.schema))
     return table.read()
 
@@ -77,17 +83,19 @@ def load_unchecked(lake: Lake, drop_folder: str, spec: TableSpec, load_time: dat
 def load_seed(lake: Lake, drop_folder: str, spec: TableSpec = TRANSLATION) -> DataFrame:
     """Replace a lookup table from a CSV file whose header names the columns. Malformed lines are skipped."""
     table = lake.dataset("source", spec.name)
-    with _numbered_lines(lake, drop_folder, [export_name(spec)]) as lines:
+    with Scratch(lake.spark) as scratch:
+        lines = exports.numbered(scratch.store(exports.read_lines(lake.spark, drop_folder, [export_name(spec)])))
         records = exports.parse_records(lines, spec.schema).where("NOT malformed")
         table.replace(conform(records, spec.schema).toDF(*_header(lines, spec)))
     return table.read()
 
 
-@contextmanager
-def _numbered_lines(lake: Lake, drop_folder: str, file_names: Iterable[str]) -> Iterator[DataFrame]:
-    lines = exports.in_reading_order(exports.read_lines(lake.spark, drop_folder, file_names))
-    with staged(lake.spark, lines) as stored:
-        yield exports.numbered(stored)
+def load_undeclared_seed(lake: Lake, folder: str, name: str) -> DataFrame:
+    """Replace a lookup table that has no declaration from `<folder>/<name>.csv`, inferring its types."""
+    table = lake.dataset("source", name)
+    options = {"header": True, "inferSchema": True, "escape": '"', "mode": "FAILFAST"}
+    table.replace(lake.spark.read.csv(f"{folder}/{name}.csv", **options))
+    return table.read()
 
 
 def _header(lines: DataFrame, spec: TableSpec) -> list[str]:
@@ -112,12 +120,13 @@ def _parents_first(tables: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
 
 
 def _load_table(lake: Lake, lines: DataFrame, spec: TableSpec, load_time: datetime) -> None:
-    records = exports.parse_records(lines.where(F.col("file_name") == export_name(spec)), spec.exported().schema)
-    with staged(lake.spark, _with_row_faults(lake, records, spec)) as checked:
-        judged = _with_duplicates(checked, spec.key)
-        refused = judged.where("outcome IS NOT NULL").select(*exports.LINE_COLUMNS, "outcome")
+    own_lines = exports.numbered(lines.where(F.col("file_name") == export_name(spec)))
+    with Scratch(lake.spark) as scratch:
+        checked = scratch.store(_with_row_faults(lake, exports.parse_records(own_lines, spec.exported().schema), spec))
+        records = _with_duplicates(checked, spec.key, scratch)
+        refused = records.where("outcome IS NOT NULL").select(*exports.LINE_COLUMNS, "outcome")
         lake.dataset("rejected", spec.name).replace(refused)
-        loaded = stamp_audit_columns(judged.where("outcome IS NULL"), spec, load_time)
+        loaded = stamp_audit_columns(records.where("outcome IS NULL"), spec, load_time)
         lake.dataset("source", spec.name).replace(conform(loaded, spec.schema))
 
 
@@ -134,8 +143,11 @@ def _with_row_faults(lake: Lake, records: DataFrame, spec: TableSpec) -> DataFra
     return records.withColumn("outcome", F.expr(outcome)).drop(*flags.values())
 
 
-def _with_duplicates(checked: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Among the sound lines of a repeated key, mark all but the first."""
+def _with_duplicates(checked: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Among the sound lines of a repeated key, mark all but the first.
+
+    The repeated keys are stored first. If they turn out to be few, the lines are marked without a shuffle.
+    """
     if not key:
         return checked
     place = "struct(folder, file_path, line_no)"
@@ -146,4 +158,5 @@ def _with_duplicates(checked: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("_lines > 1")
     )
     outcome = F.expr(f"coalesce(outcome, if({place} > _first, 'duplicate', NULL))")
-    return lookup(checked, repeated, key, "left").withColumn("outcome", outcome).drop("_first", "_lines")
+    marked = lookup(checked, scratch.store(repeated), key, "left")
+    return marked.withColumn("outcome", outcome).drop("_first", "_lines")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, as_of_join, total_before, value_after, value_before
@@ -55,13 +54,14 @@ def categories_at_sale(
         "product_id", "changed_at", "product_category_name"
     )
     items = items.select(*ITEMS.key, "created_at")
-    is_recent = F.coalesce(F.col("created_at") >= changes.agg(F.min("changed_at")).scalar(), F.lit(False))
+    first_change = changes.selectExpr("string(min(changed_at))").first()[0]
+    is_recent = f"created_at >= TIMESTAMP_NTZ '{first_change}'" if first_change else "false"
     recent = as_of_join(items.where(is_recent), versions, "product_id", "created_at", "changed_at", ranges)
     today = apply_changes(products, changes, PRODUCTS.key).selectExpr(
         "product_id", "product_category_name AS category_now"
     )
     catalogue = today.join(products.selectExpr("product_id", "product_category_name AS at_start"), "product_id", "left")
-    every_item = recent.unionByName(items.where(~is_recent), allowMissingColumns=True)
+    every_item = recent.unionByName(items.where(f"created_at IS NULL OR NOT {is_recent}"), allowMissingColumns=True)
     return (
         lookup(every_item, catalogue, "product_id", "left")
         .selectExpr(

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import LoadError
-from tallyhouse.functions.text import column_list
 from tallyhouse.marts import sales
 from tallyhouse.marts.orders import PURCHASE_TIME, with_status
 from tallyhouse.operators.constraints import require_readable_times
@@ -70,9 +69,7 @@ class AnalyticsSchema:
                 needs=(products, "category_translation"),
             ),
             "fact_sales": Model(
-                f"""SELECT {column_list(sales.FACT_COLUMNS)} FROM {name(orders)}
-                    JOIN {name(items)} USING (order_id) JOIN {name(payments)} USING (order_id)""",
-                needs=(orders, items, payments),
+                sales.fact_view(name(orders), name(items), name(payments)), needs=(orders, items, payments)
             ),
             "sales_by_category": Model(self._mart, needs=(orders, items, payments, "dim_products")),
             "sales_by_category_banded": Model(

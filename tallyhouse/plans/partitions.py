@@ -7,7 +7,7 @@ handled as a list, whose length is bounded by the calendar and not by the data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,22 +69,19 @@ class DailyOrders:
         """Replace the days' partitions, also with nothing, and upsert what they hold into the warehouse.
 
         The warehouse never loses an order: one that has left the source, or these days, keeps its old row.
+        Each day gets a run in the record, which is a success only once both writes are done.
         """
         days = sorted(set(days))
         if not days:
             return
         if days[0] < self.first_day:
             raise ValueError(f"{days[0]} is before the first partition, {self.first_day}")
-        extract = (
-            conform(orders, ORDERS.schema)
-            .where(within_days(PURCHASE_TIME, days[0], days[-1]))
-            .withColumn(DAY, day_of(PURCHASE_TIME))
-            .join(self._calendar(days), DAY, "left_semi")
-        )
-        require_valid_keys(extract, ORDERS.key)
-        log = self.lake.run_log(self.JOB)
-        log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
-        log.record("warehouse", ORDERS.name, self.warehouse.merge(to_warehouse(self.bronze.read(days), ORDERS)))
+        started, status = current_time(), "failure"
+        try:
+            self._load(orders, days)
+            status = "success"
+        finally:
+            self._record_runs(days, status, started)
 
     def pending_days(self, last: date) -> DataFrame:
         """The days through `last` whose most recent run is missing or did not succeed."""
@@ -98,16 +95,10 @@ class DailyOrders:
         )
 
     def catch_up(self, orders: DataFrame, last: date) -> DataFrame:
-        """Load the `pending_days`, then record them as done. Returns them with the rows now stored for each."""
+        """Load the `pending_days`, and return them with the rows now stored for each."""
         pending = self.pending_days(last)
         days = self._days_of(pending)
-        if days:
-            started = current_time()
-            self.load_days(orders, days)
-            done = {"run_status": "success", "started_at": started, "ended_at": current_time()}
-            next_id = self.runs.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
-            runs = [done | {"run_id": run_id, "day_key": str(day)} for run_id, day in enumerate(days, next_id)]
-            self.runs.append(local_frame(self.lake.spark, runs, LOAD_RUNS.schema).coalesce(1))
+        self.load_days(orders, days)
         stored = self.bronze.read(days).groupBy(DAY).agg(F.expr("count(*) AS row_count"))
         return pending.join(stored, DAY, "left").fillna({"row_count": 0})
 
@@ -128,6 +119,26 @@ class DailyOrders:
         per_day = labelled_union(counted, "place").groupBy(DAY).agg(*counts)
         return self._calendar(days).join(per_day, DAY, "left").fillna(0)
 
+    def _load(self, orders: DataFrame, days: Sequence[date]) -> None:
+        extract = (
+            conform(orders, ORDERS.schema)
+            .where(within_days(PURCHASE_TIME, days[0], days[-1]))
+            .withColumn(DAY, day_of(PURCHASE_TIME))
+        )
+        if days != days_between(days[0], days[-1]):
+            extract = extract.join(self._calendar(days), DAY, "left_semi")
+        require_valid_keys(extract, ORDERS.key)
+        log = self.lake.run_log(self.JOB)
+        log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
+        log.record("warehouse", ORDERS.name, self.warehouse.merge(to_warehouse(self.bronze.read(days), ORDERS)))
+
+    def _record_runs(self, days: Sequence[date], status: str, started: datetime) -> None:
+        outcome = {"run_status": status, "started_at": started, "ended_at": current_time()}
+        runs = [outcome | {"run_id": number, "day_key": str(day)} for number, day in enumerate(days, 1)]
+        last_id = self.runs.read().selectExpr("coalesce(max(run_id), 0)").scalar()
+        numbered = local_frame(self.lake.spark, runs, LOAD_RUNS.schema).withColumn("run_id", F.col("run_id") + last_id)
+        self.runs.append(numbered.coalesce(1))
+
     def _calendar(self, days: Sequence[date]) -> DataFrame:
         return local_frame(self.lake.spark, [{DAY: day} for day in days], f"{DAY} date")
 

@@ -1,46 +1,45 @@
 """Keeping the stored monthly mart current as orders, items and payments change.
 
 Sales and bills add up over orders. So a refresh subtracts what the changed orders used to contribute, adds
-what they contribute now, and rewrites only the months in which that makes a difference. Rows of other orders
-are scanned for the order id but never aggregated again.
+what they contribute now, and rewrites only the months in which that makes a difference. The base tables are
+scanned once for the rows of those orders, and nothing else is aggregated again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import exprs
 from tallyhouse.marts import sales
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import union_all
-from tallyhouse.operators.versions import apply_changes, with_whole_key
+from tallyhouse.operators.joins import having_key, lookup
+from tallyhouse.operators.reshape import labelled_union, union_all
+from tallyhouse.operators.versions import newest, with_whole_key
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import FEEDS, ITEMS, ORDERS, PAYMENTS, TableSpec
-from tallyhouse.workspace import staged
+from tallyhouse.workspace import Scratch
 
 CHANGING_TABLES = (ORDERS, ITEMS, PAYMENTS)
 
 # `priced_bills` counts the bills with known sales, and so tells a total of 0 from one that is unknown.
-_MEASURES = ("sales", "bills", "priced_bills")
+_MEASURES = (*sales.MEASURES, "priced_bills")
 
 
 class IncrementalMart:
     """The inner mart of `snapshot`, which must stay as it is, and of all changes received since.
 
-    Changes may come in any order and more than once: per key, the newest version counts.
+    Changes may come in any order and more than once: per key, the newest version counts. They are kept in one
+    ledger per table, and the mart records with its rows how many deliveries of each it includes.
     """
 
     def __init__(self, lake: Lake, snapshot: Shop) -> None:
         self.spark = lake.spark
         self.snapshot = snapshot
         self.totals = lake.dataset("gold", "monthly_category_totals", partition_by="monthly")
-        self.received = {spec: lake.dataset("silver", FEEDS[spec].name) for spec in CHANGING_TABLES}
+        self.ledgers = {spec: lake.dataset("silver", FEEDS[spec].name) for spec in CHANGING_TABLES}
 
     def read(self) -> DataFrame:
         known_sales = "if(priced_bills > 0, sales, NULL) AS sales"
@@ -48,54 +47,58 @@ class IncrementalMart:
 
     def build(self) -> None:
         """Store the mart of the snapshot, unless a mart is stored already."""
+        for spec, ledger in self.ledgers.items():
+            ledger.create_if_missing(FEEDS[spec].schema.add("delivery", "integer"))
         if not self.totals.exists():
-            self.totals.replace(self._totals(_signed_bills(self.snapshot, 1)))
+            self.totals.replace(self._category_totals(_signed_bills(self.snapshot, 1)))
 
     def refresh(self, changes: Mapping[TableSpec, DataFrame]) -> list[str | None]:
-        """Store `changes`, given per base table, and apply all that the mart lacks.
+        """Store `changes`, given per base table, and apply all that the mart lacks, also from a stopped refresh.
 
-        Returns the months that were rewritten. The mart records, with its rows, how many deliveries of each
-        table it includes, so a refresh that stopped half-way is completed by the next.
+        Returns the months that were rewritten.
         """
         self.build()
         side_by_side(self.spark, lambda spec: self._receive(spec, changes[spec]), changes)
-        included = {spec: self.totals.note.get(spec.name, 0) for spec in CHANGING_TABLES}
-        received = {spec: len(self.received[spec].last_commit().folders) for spec in CHANGING_TABLES}
-        if included == received:
+        received = {spec.name: ledger.note.get("deliveries", 0) for spec, ledger in self.ledgers.items()}
+        if all(self._included(spec) == received[spec.name] for spec in CHANGING_TABLES):
             return []
-        new_changes = (self._deliveries(spec, included[spec], received[spec]) for spec in CHANGING_TABLES)
-        changed_orders = union_all(rows.select("order_id") for rows in new_changes).distinct()
-        with ExitStack() as scratch:
-            orders = scratch.enter_context(staged(self.spark, changed_orders))
-            before, after = self._shop_of(orders, included), self._shop_of(orders, received)
-            difference = self._totals(_signed_bills(before, -1).union(_signed_bills(after, 1)))
-            moved = difference.where(" OR ".join(f"{measure} <> 0" for measure in _MEASURES))
-            moved = scratch.enter_context(staged(self.spark, moved))
-            months = [month for (month,) in moved.select("monthly").distinct().collect()]
-            updated = _add_up(self.totals.read(months).unionByName(moved), "monthly", "category").where("bills > 0")
-            self.totals.replace_partitions(updated, months, {spec.name: count for spec, count in received.items()})
+        with Scratch(self.spark) as scratch:
+            difference = scratch.store(self._difference(scratch))
+            months = [month for (month,) in difference.select("monthly").distinct().collect()]
+            parts = self.totals.read(months).unionByName(difference)
+            updated = sales.add_up(parts, "monthly", "category", measures=_MEASURES)
+            self.totals.replace_partitions(updated.where("bills > 0"), months, received)
         return months
 
     def _receive(self, spec: TableSpec, changes: DataFrame) -> None:
-        self.received[spec].append(with_whole_key(conform(changes, FEEDS[spec].schema), spec.key))
+        """Append the versions that the ledger does not hold yet, as its next delivery."""
+        ledger, versions = self.ledgers[spec], with_whole_key(conform(changes, FEEDS[spec].schema), spec.key)
+        delivery = ledger.note.get("deliveries", 0) + 1
+        known = having_key(ledger.read(), versions, "change_id").select("change_id").distinct()
+        unseen = lookup(versions, known, "change_id", "left_anti")
+        ledger.append(unseen.selectExpr("*", f"{delivery} AS delivery"), {"deliveries": delivery})
 
-    def _deliveries(self, spec: TableSpec, start: int, stop: int) -> DataFrame:
-        ledger = self.received[spec]
-        return ledger.scan(ledger.last_commit().folders[start:stop], FEEDS[spec].schema)
+    def _included(self, spec: TableSpec) -> int:
+        return self.totals.note.get(spec.name, 0)
 
-    def _shop_of(self, orders: DataFrame, deliveries: Mapping[TableSpec, int]) -> Shop:
-        """The rows of some orders as they stood after a number of deliveries."""
+    def _difference(self, scratch: Scratch) -> DataFrame:
+        """By how much the deliveries that the mart lacks change each of its rows."""
+        pending = (ledger.read().where(f"delivery > {self._included(spec)}") for spec, ledger in self.ledgers.items())
+        changed_orders = scratch.store(union_all(rows.select("order_id") for rows in pending).distinct())
 
-        def rows(spec: TableSpec) -> DataFrame:
-            base, changes = self.snapshot.read(spec), self._deliveries(spec, 0, deliveries[spec])
-            base, changes = (lookup(side, orders, "order_id", "left_semi") for side in (base, changes))
-            return apply_changes(base, changes, spec.key)
+        def all_versions(spec: TableSpec) -> DataFrame:
+            rows = labelled_union({"snapshot": self.snapshot.read(spec), "ledger": self.ledgers[spec].read()}, "origin")
+            return scratch.store(lookup(rows, changed_orders, "order_id", "left_semi"))
 
-        return Shop(FrameSource({spec: rows(spec) for spec in CHANGING_TABLES}))
+        before, after = {}, {}
+        for spec, rows in zip(CHANGING_TABLES, side_by_side(self.spark, all_versions, CHANGING_TABLES), strict=True):
+            before[spec] = newest(rows.where(f"origin = 'snapshot' OR delivery <= {self._included(spec)}"), spec.key)
+            after[spec] = newest(rows, spec.key)
+        billed = _signed_bills(Shop(FrameSource(after)), 1).union(_signed_bills(Shop(FrameSource(before)), -1))
+        return self._category_totals(billed).where(" OR ".join(f"{measure} <> 0" for measure in _MEASURES))
 
-    def _totals(self, billed: DataFrame) -> DataFrame:
-        per_product = _add_up(billed, "monthly", "product_id")
-        return _add_up(sales.with_category(per_product, sales.dim_products(self.snapshot)), "monthly", "category")
+    def _category_totals(self, billed: DataFrame) -> DataFrame:
+        return sales.category_totals(billed, sales.dim_products(self.snapshot), measures=_MEASURES)
 
 
 def _signed_bills(shop: Shop, sign: int) -> DataFrame:
@@ -106,7 +109,3 @@ def _signed_bills(shop: Shop, sign: int) -> DataFrame:
         f"{sign} * bills AS bills",
         f"if(sales IS NULL, 0, {sign} * bills) AS priced_bills",
     )
-
-
-def _add_up(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(*exprs(*[f"sum({measure}) AS {measure}" for measure in _MEASURES]))

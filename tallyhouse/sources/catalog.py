@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted, string_literal
 from tallyhouse.operators.conform import conform
 from tallyhouse.sources.formats import write_counted
@@ -69,8 +70,13 @@ class CatalogTable:
         return written
 
     def point_at(self, path: str, schema: StructType) -> None:
-        """Publish existing Parquet files under the table's name."""
+        """Publish existing Parquet files under the table's name.
+
+        A managed table of that name is left alone, because dropping it would delete its files.
+        """
         if self.spark.catalog.tableExists(self.name):
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise LoadError(f"{self.name} exists and is not an external table")
             if self.read().schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {string_literal(path)}")
                 return

@@ -1,77 +1,31 @@
-"""Publishing files so that a failed or half-finished write is never seen.
-
-Spark's own overwrite empties a folder before it fills it. Here every write goes to a folder of its own, and
-a small numbered file, written last, lists the folders that make up the dataset:
-
-    <dataset>/write_id=00000002-<random>/[<column>=<value>/]part-*.parquet
-    <dataset>/_commits/00000002.json
-
-Nothing published is changed or deleted, so a DataFrame stays valid while its dataset is replaced, even by
-rows computed from itself. A dataset has one writer at a time.
-"""
+"""A stored table without a key, changed by replacing it, appending to it or replacing some of its partitions."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import LoadError
 from tallyhouse.operators.conform import conform
-from tallyhouse.session import local_frame, set_default
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.formats import PARQUET, FileFormat, write_counted
+from tallyhouse.sources.published import WRITE_ID, Layout, Note, PublishedFiles
 
-WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-type Note = Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One published state. The `note` is whatever a job has to remember together with the rows."""
 
-    number: int
-    schema: StructType
-    folders: Sequence[str]
-    note: Note
+class Dataset(PublishedFiles):
+    """Parquet, CSV or JSON files at `path`, optionally in one partition per date, month or number.
 
-
-_UNPUBLISHED = Commit(0, StructType(), (), {})
-
-
-class Dataset:
-    """A table of files at `path`, optionally with one partition per value of a date, month or number."""
+    Every write takes effect wholly or not at all, and returns the number of rows it wrote.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
+        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.partition_by = partition_by
-        self.file_format = file_format
-        self._commits = Folder(spark, f"{path}/_commits")
-        self._seen = _UNPUBLISHED
-
-    def last_commit(self) -> Commit:
-        """The published state. Its number is 0 if nothing has been published."""
-        if self._commits.has(_commit_name(self._seen.number + 1)):
-            stored = self._commits.read_last_json()
-            self._seen = Commit(**stored | {"schema": StructType.fromJson(stored["schema"])})
-        return self._seen
-
-    def exists(self) -> bool:
-        return self.last_commit().number > 0
-
-    @property
-    def note(self) -> Note:
-        return self.last_commit().note
+        super().__init__(spark, path, Layout(file_format, partition_by))
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The published rows. With `partitions`, the folders of all others are not even listed."""
@@ -79,27 +33,8 @@ class Dataset:
         folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
         return self.scan(folders, commit.schema).drop(WRITE_ID)
 
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some of the dataset's folders, with a `write_id` that rises from write to write."""
-        schema = StructType([*schema, StructField(WRITE_ID, StringType())])
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        if self.partition_by:
-            # Left alone, Spark starts one task for each folder it has to list.
-            listing_tasks = max(self.spark.sparkContext.defaultParallelism, 16)
-            set_default(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing_tasks))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        options = {"basePath": self.path, **self.file_format.read_options}
-        rows = self.spark.read.load(paths, self.file_format.name, schema, **options)
-        return conform(rows, schema) if self.partition_by else rows
-
-    def create_if_missing(self, schema: StructType) -> None:
-        """Publish an empty dataset with this schema, unless something is published already."""
-        if not self.exists():
-            self._publish(_UNPUBLISHED, schema, [], {})
-
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
-        """Replace schema, rows and note. Returns the number of rows written, as all writes do."""
+        """Replace schema, rows and note."""
         previous = self.last_commit()
         folders, written = self._write(previous, rows)
         self._publish(previous, rows.schema, folders, note or {})
@@ -113,16 +48,20 @@ class Dataset:
         """Replace the named partitions together. One without `rows` ends empty; others are not touched."""
         return self._add(rows, note, replacing=list(partitions))
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier or failed writes that hold nothing published, for retention to expire."""
-        commit = self.last_commit()
-        live = {folder.partition("/")[0] for folder in commit.folders}
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{WRITE_ID}=")]
-        in_progress = _write_prefix(commit.number + 1)
-        return [f"{self.path}/{name}" for name in writes if name not in live and name < in_progress]
+    def compact(self) -> int:
+        """Rewrite as few, full files whatever appends have scattered over several folders."""
+        commit = self._published()
+        pieces = Counter(map(_partition_of, commit.folders))
+        scattered = [folder for folder in commit.folders if pieces[_partition_of(folder)] > 1]
+        if not scattered:
+            return 0
+        folders, written = self._write(commit, self.scan(scattered, commit.schema).drop(WRITE_ID).hint("rebalance"))
+        kept = [folder for folder in commit.folders if pieces[_partition_of(folder)] == 1]
+        self._publish(commit, commit.schema, kept + folders, commit.note)
+        return written
 
     def _add(self, rows: DataFrame, note: Note | None, replacing: list[Any] | None) -> int:
-        previous = self.last_commit()
+        previous = self._current()
         if previous.number:
             rows = conform(rows, previous.schema)
         dropped = set() if replacing is None else set(self._holding(previous.folders, replacing))
@@ -130,38 +69,16 @@ class Dataset:
         if replacing is not None and self._holding(folders, replacing) != folders:
             raise LoadError(f"rows for {self.path} lie outside the partitions being replaced")
         kept = [folder for folder in previous.folders if folder not in dropped]
-        self._publish(previous, rows.schema, kept + folders, {**previous.note, **(note or {})})
+        self._publish(previous, rows.schema, kept + folders if written else kept, {**previous.note, **(note or {})})
         return written
 
-    def _published(self) -> Commit:
-        commit = self.last_commit()
-        if not commit.number:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return commit
-
     def _holding(self, folders: Sequence[str], partitions: Iterable[Any]) -> list[str]:
-        if not self.partition_by:
+        column = self.layout.partition_by
+        if not column:
             raise ValueError(f"{self.path} has no partitions")
-        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in folders if unquote(folder.partition("/")[2]) in names]
-
-    def _write(self, previous: Commit, rows: DataFrame) -> tuple[list[str], int]:
-        folder = _write_prefix(previous.number + 1) + uuid.uuid4().hex[:12]
-        path = f"{self.path}/{folder}"
-        written = write_counted(rows, path, self.file_format, self.partition_by)
-        if not self.partition_by:
-            return [folder], written
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()], written
-
-    def _publish(self, previous: Commit, schema: StructType, folders: Sequence[str], note: Note) -> None:
-        commit = Commit(previous.number + 1, schema.toNullable(), list(folders), dict(note))
-        self._commits.create_json(_commit_name(commit.number), vars(commit) | {"schema": commit.schema.jsonValue()})
-        self._seen = commit
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:08d}.json"
+        names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return [folder for folder in folders if _partition_of(folder) in names]
 
 
-def _write_prefix(number: int) -> str:
-    return f"{WRITE_ID}={number:08d}-"
+def _partition_of(folder: str) -> str:
+    return unquote(folder.partition("/")[2])

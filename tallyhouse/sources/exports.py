@@ -17,24 +17,22 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.text import exprs, quoted, string_literal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.shop import ANY_FILE_AGE
+from tallyhouse.sources.shop import file_stream
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_DELIVERY_AND_EXPORT = r"([^/]*)/([^/]*\.csv)(?:/[^/]*)?\z"
 
 LINE_COLUMNS = ("folder", "file_name", "file_path", "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, drop_folder: str, file_names: Iterable[str]) -> DataFrame:
-    """The lines of the named exports in all deliveries. Other files are not opened."""
-    return _lines_of(spark.read.options(**_TEXT_OPTIONS).text(drop_folder), file_names)
+    """The lines of the named exports in all deliveries, `in_reading_order`. Other files are not opened."""
+    return in_reading_order(_lines_of(spark.read.options(**_TEXT_OPTIONS).text(drop_folder), file_names))
 
 
 def stream_lines(spark: SparkSession, drop_folder: str, file_names: Iterable[str], **options: str) -> DataFrame:
-    """`read_lines` as a stream that takes each file once, when it appears."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS | ANY_FILE_AGE | options)
-    return _lines_of(reader.text(drop_folder), file_names)
+    """The lines of the named exports as a stream that takes each file once, when it appears."""
+    return _lines_of(file_stream(spark, **_TEXT_OPTIONS, **options).text(drop_folder), file_names)
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -43,12 +41,18 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Give lines `in_reading_order` their `line_no`, from 1 in each file, without sorting any file."""
+    """Give lines `in_reading_order` their delivery `folder` and their `line_no`, without sorting any file."""
     lines_before = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - size"
+    delivery = f"if({_path_part(-1)} = file_name, {_path_part(-2)}, {_path_part(-3)})"
     splits = (
-        lines.groupBy("file_path", "split_start")
+        lines.groupBy("file_name", "file_path", "split_start")
         .agg(*exprs("min(position) AS first_position", "count(*) AS size"))
-        .selectExpr("file_path", "split_start", f"{lines_before} - first_position + 1 AS shift")
+        .selectExpr(
+            "file_path",
+            "split_start",
+            f"url_decode(replace({delivery}, '+', '%2B')) AS folder",
+            f"{lines_before} - first_position + 1 AS shift",
+        )
     )
     placed = lookup(lines, splits, ["file_path", "split_start"])
     return placed.withColumn("line_no", F.expr("position + shift")).select(*LINE_COLUMNS)
@@ -91,15 +95,19 @@ def _typed(text: str, kind: T.DataType) -> str:
 
 
 def _lines_of(text: DataFrame, file_names: Iterable[str]) -> DataFrame:
-    def path_part(group: int) -> str:
-        part = f"regexp_extract(_metadata.file_path, r'{_DELIVERY_AND_EXPORT}', {group})"
-        return f"url_decode(replace({part}, '+', '%2B'))"
-
-    lines = text.selectExpr(
-        f"{path_part(1)} AS folder",
-        f"{path_part(2)} AS file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    names = ", ".join(map(string_literal, file_names)) or "NULL"
+    file, parent = _path_part(-1), _path_part(-2)
+    return (
+        text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value")
+        .where(f"{file} IN ({names}) OR {parent} IN ({names})")
+        .selectExpr(
+            f"if({file} IN ({names}), {file}, {parent}) AS file_name",
+            "file_path",
+            "split_start",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        )
     )
-    return lines.where(f"file_name IN ({', '.join(map(string_literal, file_names)) or 'NULL'})")
+
+
+def _path_part(from_end: int) -> str:
+    return f"substring_index(substring_index(file_path, '/', {from_end}), '/', 1)"

@@ -40,6 +40,8 @@ CSV = FileFormat(
     {**_RFC_4180, "multiLine": "true", "nullValue": uuid.uuid4().hex},
 )
 
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON, CSV)}
+
 
 def write_counted(
     rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: str | None = None

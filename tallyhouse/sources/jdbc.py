@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.conform import conform, require_columns
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.session import local_frame
 from tallyhouse.tables import Field, TableSpec
@@ -80,7 +80,8 @@ class Database:
         """
         options = {"preferTimestampNTZ": "true", "fetchsize": str(INSERT_BATCH_ROWS), **self.options}
         whole = self.spark.read.jdbc(self.url, relation, properties=options)
-        predicates = self._ranges(relation, [whole.schema[name] for name in split_by]) if split_by else []
+        columns = [whole.schema[name] for name in split_by]
+        predicates = self._ranges(relation, columns) if columns and self.connections > 1 else []
         if not predicates:
             return whole
         return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
@@ -135,7 +136,7 @@ class Database:
         )
         # Databases disagree on what a backslash in a literal means, so such keys are not used as cuts.
         sample = [key for key in sample if not any("\\" in value for value in key)]
-        if not sample or self.connections < 2:
+        if not sample:
             return []
         cuts = dict.fromkeys(sample[len(sample) * n // self.connections] for n in range(1, self.connections))
         reached = [_at_or_after(names, list(map(_literal, cut, columns))) for cut in cuts]
@@ -204,7 +205,6 @@ class DatabaseTable:
 
         A batch with a null or repeated key is refused. Returns the number of staged rows.
         """
-        require_columns(batch, self.key)
         return self.merge(batch, row_count=require_valid_keys(batch, self.key))
 
     def merge(self, batch: DataFrame, *, row_count: int | None = None) -> int:

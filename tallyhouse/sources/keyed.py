@@ -1,9 +1,8 @@
-"""A stored table with one row per key, whose upserts and deletes cost as much as the batch, not the table."""
+"""A stored table with one row per key, whose upserts and deletes write as much as the batch, not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tallyhouse.operators.conform import conform, require_columns
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.operators.versions import newest
-from tallyhouse.sources.dataset import WRITE_ID, Commit, Dataset, Note
+from tallyhouse.sources.published import WRITE_ID, Commit, Layout, Note, PublishedFiles
 
 _DELETED = "_deleted"
 
 
-class KeyedTable(Dataset):
+class KeyedTable(PublishedFiles):
     """A snapshot followed by increments, which reading reconciles with an anti-join and a union.
 
     While the increments are small Spark broadcasts their keys, and the snapshot is not shuffled. They are
@@ -35,16 +34,19 @@ class KeyedTable(Dataset):
     ) -> None:
         if not key:
             raise ValueError("a keyed table needs a key")
-        super().__init__(spark, path)
+        super().__init__(spark, path, Layout(key=tuple(key)))
         self.key = list(key)
         self.max_increments = max_increments
         self.rewrite_share = rewrite_share
 
-    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         commit = self._published()
-        if partitions is not None or len(commit.folders) <= 1:
-            return super().read(partitions)
-        return self._reconciled(commit, self._increments(commit))
+        snapshot = self.scan(commit.folders[:1], commit.schema).drop(WRITE_ID)
+        if len(commit.folders) <= 1:
+            return snapshot
+        increments = self._increments(commit)
+        untouched = conform(snapshot.join(increments, self.key, "left_anti"), commit.schema)
+        return untouched.union(increments.where(f"{_DELETED} IS NULL").drop(_DELETED))
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Publish a new snapshot, which must hold each key once."""
@@ -52,53 +54,51 @@ class KeyedTable(Dataset):
 
     def upsert(self, batch: DataFrame, note: Note | None = None) -> int:
         """Replace whole rows by key and add new ones. A batch with a null or repeated key is refused."""
-        require_columns(batch, self.key)
         require_valid_keys(batch, self.key)
         return self.merge(batch, note)
 
     def merge(self, batch: DataFrame, note: Note | None = None) -> int:
         """`upsert` for a batch whose keys are known to be valid."""
-        previous = self.last_commit()
+        previous = self._current()
         if previous.number:
             batch = conform(batch, previous.schema)
-        note = {**previous.note, **(note or {})}
-        return self._increment(previous, batch, note) if previous.folders else self._snapshot(previous, batch, note)
+        write = self._increment if previous.note.get("snapshot_rows") else self._snapshot
+        return write(previous, batch, {**previous.note, **(note or {})})
 
     def delete(self, batch: DataFrame) -> int:
         """Delete the rows whose key is in `batch`, and return their number."""
         require_columns(batch, self.key)
         previous = self._published()
-        if not previous.folders:
-            return 0
         doomed = self.read().join(batch.select(*self.key).distinct(), self.key, "left_semi")
         return self._increment(previous, doomed.select(*self.key, F.lit(True).alias(_DELETED)), previous.note)
 
+    def compact(self) -> int:
+        """Fold all increments into a new snapshot, and return the number of rows rewritten."""
+        commit = self._published()
+        return self._snapshot(commit, self.read(), commit.note) if len(commit.folders) > 1 else 0
+
     def _snapshot(self, previous: Commit, rows: DataFrame, note: Note) -> int:
         folders, written = self._write(previous, rows)
         self._publish(previous, rows.schema, folders, {**note, "snapshot_rows": written, "increment_rows": 0})
         return written
 
     def _increment(self, previous: Commit, rows: DataFrame, note: Note) -> int:
-        folders, written = self._write(previous, rows)
-        note = {**note, "increment_rows": note.get("increment_rows", 0) + written}
-        self._publish(previous, previous.schema, [*previous.folders, *folders], note)
-        self._compact(self.last_commit())
+        added, written = self._write(previous, rows)
+        folders = [*previous.folders, *added] if written else previous.folders
+        increment_rows = note.get("increment_rows", 0) + written
+        self._publish(previous, previous.schema, folders, {**note, "increment_rows": increment_rows})
+        if increment_rows > self.rewrite_share * note.get("snapshot_rows", 0):
+            self.compact()
+        elif len(folders) - 1 > self.max_increments:
+            self._fold_increments(self.last_commit())
         return written
 
-    def _compact(self, commit: Commit) -> None:
-        if commit.note["increment_rows"] > self.rewrite_share * commit.note.get("snapshot_rows", 0):
-            self._snapshot(commit, self._reconciled(commit, self._increments(commit)), commit.note)
-        elif len(commit.folders) - 1 > self.max_increments:
-            folders, written = self._write(commit, self._increments(commit))
-            note = {**commit.note, "increment_rows": written}
-            self._publish(commit, commit.schema, [commit.folders[0], *folders], note)
+    def _fold_increments(self, commit: Commit) -> None:
+        folded, written = self._write(commit, self._increments(commit))
+        self._publish(commit, commit.schema, [commit.folders[0], *folded], {**commit.note, "increment_rows": written})
 
     def _increments(self, commit: Commit) -> DataFrame:
         """The last word of the increments on each key they mention."""
         folders = commit.folders[1:]
         rows = self.scan(folders, StructType([*commit.schema, StructField(_DELETED, BooleanType())]))
         return (newest(rows, self.key, [WRITE_ID]) if len(folders) > 1 else rows).drop(WRITE_ID)
-
-    def _reconciled(self, commit: Commit, increments: DataFrame) -> DataFrame:
-        untouched = self.scan(commit.folders[:1], commit.schema).join(increments, self.key, "left_anti")
-        return conform(untouched, commit.schema).union(increments.where(f"{_DELETED} IS NULL").drop(_DELETED))

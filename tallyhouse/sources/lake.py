@@ -13,7 +13,6 @@ from tallyhouse.operators.conform import conform, current_time
 from tallyhouse.session import local_frame
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.formats import PARQUET, FileFormat
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.tables import TableSpec
 from tallyhouse.workspace import new_folder
@@ -56,7 +55,7 @@ class Lake:
         table: str,
         schema: str = LAKE_SCHEMA,
         partition_by: str | None = None,
-        file_format: FileFormat = PARQUET,
+        file_format: str = "parquet",
     ) -> Dataset:
         return Dataset(self.spark, self.path(layer, table, schema), partition_by, file_format)
 
@@ -67,6 +66,13 @@ class Lake:
         """The warehouse table for `spec`, under its declared key."""
         return self.keyed_table("warehouse", spec.name, spec.key, WAREHOUSE_SCHEMA)
 
+    def open(self, layer: str, table: str, schema: str = LAKE_SCHEMA) -> Dataset | KeyedTable:
+        """Whatever is published under a name, with the key, partitions and format that it was written with."""
+        layout = self.dataset(layer, table, schema).last_commit().layout
+        if layout.key:
+            return self.keyed_table(layer, table, layout.key, schema)
+        return self.dataset(layer, table, schema, layout.partition_by, layout.file_format)
+
     def layer(self, name: str) -> LakeLayer:
         return LakeLayer(self, name)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import Shop
 from tallyhouse.tables import ITEM_CHANGES, ORDER_CHANGES, PAYMENTS
@@ -21,7 +20,7 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order changes as CSV files with headers, and read them back without loss."""
-    export = Lake.scratch(spark).dataset("exports", ORDER_CHANGES.name, file_format=CSV)
+    export = Lake.scratch(spark).dataset("exports", ORDER_CHANGES.name, file_format="csv")
     export.replace(Shop.at(spark, data_dir).read(ORDER_CHANGES))
     return export.read()
 

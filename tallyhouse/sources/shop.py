@@ -8,12 +8,21 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.conform import conform
 from tallyhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION, TableSpec
 
-# By default a file stream ignores files that are a week older than the newest, and late files would be lost.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_STREAM_BYTES_PER_CORE = 256 * 2**20
+
+
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader that takes files however late they come, and works off a backlog in batches that fit the cluster."""
+    # By default, Spark ignores a file that is a week older than the newest it has seen.
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = str(_STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.options(**defaults | options)
 
 
 class Source(Protocol):
@@ -48,9 +57,8 @@ class ParquetSource:
 
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
         """The table's files as a stream. `maxBytesPerTrigger` or `maxFilesPerTrigger` size the batches."""
-        reader = self.spark.readStream.schema(spec.schema).options(**ANY_FILE_AGE | options)
         # A file stream takes a single file only through a pattern.
-        return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+        return file_stream(self.spark, **options).schema(spec.schema).parquet(f"{self.folder}/{{{spec.name}.parquet}}")
 
 
 @dataclass(frozen=True)

@@ -34,8 +34,8 @@ class PaymentFiles(StreamJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().on_batch(exports.in_reading_order(batch), batch_id)
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return exports.in_reading_order(batch)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         outcome = f"CASE WHEN malformed THEN 'malformed' WHEN {any_null(PAYMENTS.key)} THEN 'null_key' END"

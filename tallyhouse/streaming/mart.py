@@ -3,48 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.text import exprs
 from tallyhouse.marts import sales
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import Shop
-from tallyhouse.streaming.runner import StreamJob, applied, awaits, first_sight
+from tallyhouse.streaming.runner import StreamJob, applied, awaits
+from tallyhouse.workspace import Scratch
+
+_BILL = ["order_id", "product_id"]
 
 
 class LiveMart(StreamJob):
     """Adds each batch of items to the stored totals of the inner mart. The other tables of `shop` stand still.
 
-    Every unit adds what its order paid to the sales. Only the first unit of a product in an order adds a
-    bill, so the stream remembers the pairs it has seen.
+    Every unit adds what its order paid to the sales, but only the first unit of a product in an order adds a
+    bill. The bills seen so far are nearly as many as the items, so they are kept in a table and not in state.
     """
 
-    name = "live_category_totals"
+    name = "live_mart"
 
     def __init__(self, lake: Lake, shop: Shop) -> None:
         super().__init__(lake)
         self.shop = shop
         self.orders = lake.dataset("silver", "billed_orders")
+        self.seen = lake.keyed_table("silver", "seen_bills", _BILL)
         self.totals = lake.dataset("gold", self.name)
 
     def set_up(self) -> None:
         if not self.orders.exists():
             self.orders.replace(sales.billed_orders(self.shop).drop("daily"))
+        self.seen.create_if_missing(StructType.fromDDL("order_id string, product_id string"))
         schema = "monthly string, category string, sales decimal(38, 2), bills bigint"
         self.totals.create_if_missing(StructType.fromDDL(schema))
 
     def transform(self, items: DataFrame) -> DataFrame:
-        sold = items.select("order_id", "product_id")
-        new_bills = first_sight(sold, sold.columns).selectExpr("*", "0 AS units", "1 AS bills")
-        return sold.selectExpr("*", "1 AS units", "0 AS bills").union(new_bills)
+        return items.select(_BILL)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return sales.units_per_bill(batch)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        if not awaits(self.totals, batch_id):
-            return
-        units = rows.groupBy("order_id", "product_id").agg(*exprs("sum(units) AS units", "sum(bills) AS bills"))
-        added = sales.category_totals(sales.price_units(units, self.orders.read()), sales.dim_products(self.shop))
-        updated = sales.add_up(self.totals.read().unionByName(added), "monthly", "category")
-        self.totals.replace(updated, applied(batch_id))
+        # The totals go first, because they need the bills that were seen before this batch.
+        if awaits(self.totals, batch_id):
+            with Scratch(self.lake.spark) as scratch:
+                added = sales.with_category(scratch.store(self._product_totals(rows)), sales.dim_products(self.shop))
+                parts = self.totals.read().unionByName(added.drop("product_id"))
+                self.totals.replace(sales.add_up(parts, "monthly", "category"), applied(batch_id))
+        if awaits(self.seen, batch_id):
+            self.seen.merge(rows, applied(batch_id))
 
     def read(self) -> DataFrame:
         return sales.as_mart(self.totals.read())
+
+    def _product_totals(self, units: DataFrame) -> DataFrame:
+        repeats = self.seen.read().join(units, _BILL, "left_semi").selectExpr("*", "true AS seen")
+        billed = sales.price_units(units, self.orders.read()).join(repeats, _BILL, "left")
+        return sales.add_up(billed.withColumn("bills", F.expr("if(seen, 0, bills)")), "monthly", "product_id")

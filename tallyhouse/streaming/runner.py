@@ -17,7 +17,7 @@ from tallyhouse.errors import LoadError
 from tallyhouse.session import set_default
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import Lake
-from tallyhouse.workspace import staged
+from tallyhouse.workspace import Scratch
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +46,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
-            .foreachBatch(self.on_batch)
+            .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -55,14 +55,14 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.read()
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the micro-batch before `apply` uses it.
 
         The stateful plan then runs exactly once, and the rest runs with adaptive execution and knows the
         size of the batch, so a small one is broadcast to the stored tables instead of shuffling them.
         """
-        with staged(self.lake.spark, batch) as rows:
-            self.apply(rows, batch_id)
+        with Scratch(self.lake.spark) as scratch:
+            self.apply(scratch.store(self.prepare(batch)), batch_id)
 
     @abstractmethod
     def set_up(self) -> None:
@@ -72,6 +72,10 @@ class StreamJob(ABC):
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Work on a micro-batch before it is stored, of a kind that a stream does not allow."""
+        return batch
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Update the tables. After a stop, this is called again with the same rows and id."""

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +39,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
-@contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows needed only inside the block: the table made here is removed after it."""
-    path = new_folder(spark, "staged")
-    try:
-        yield _store(spark, rows, path)
-    finally:
-        made = Folder(spark, path)
+class Scratch:
+    """Like `materialize`, for rows needed only inside a `with` block: the tables made here are removed after it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        made = Folder(self._spark, self._path)
         made.file_system.delete(made.hadoop_path, True)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _store(self._spark, rows, f"{self._path}/{uuid.uuid4().hex}")
+
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)

@@ -25,7 +25,7 @@ COMMANDS = {
 def test_a_command_fills_its_dataset(lake, folders, line):
     main([*line.format(tables=folders["awkward"]).split(), "--lake", lake.root])
     layer, schema, table = COMMANDS[line].split("/")
-    assert not lake.dataset(layer, table, schema).read().isEmpty()
+    assert not lake.open(layer, table, schema).read().isEmpty()
 
 
 def test_exports_reach_a_database_through_the_lake(lake, database, tmp_path, capsys):

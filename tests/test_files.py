@@ -65,7 +65,7 @@ def test_lines_are_numbered_across_the_splits_and_parts_of_an_export(spark, tmp_
     write_lines(tmp_path / "b" / "big.csv" / "part-0", "1", "2")
     write_lines(tmp_path / "b" / "big.csv" / "part-1", "1")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
-        lines = materialize(exports.in_reading_order(exports.read_lines(spark, str(tmp_path), ["big.csv"])))
+        lines = materialize(exports.read_lines(spark, str(tmp_path), ["big.csv"]))
     numbered = exports.numbered(lines).groupBy("folder").agg({"*": "count"})
     assert lines.select("split_start").distinct().count() > 10
     assert exports.numbered(lines).where("string(line_no) <> line_text").isEmpty()
@@ -92,6 +92,19 @@ def test_a_seed_with_the_wrong_header_is_refused(lake, tmp_path):
         bulk_load.load_seed(lake, str(tmp_path))
 
 
+def test_an_undeclared_seed_gets_inferred_types(lake, tmp_path):
+    write_lines(tmp_path / "rates.csv", "\ufeffstate,days,rate\r", '"a ""b""",2,0.5\r', "c,,1")
+    seed = bulk_load.load_undeclared_seed(lake, str(tmp_path), "rates")
+    assert seed.dtypes == [("state", "string"), ("days", "int"), ("rate", "double")]
+    assert bag(seed) == bag([('a "b"', 2, 0.5), ("c", None, 1.0)])
+
+
+def test_audit_values_in_an_export_are_kept(lake, tmp_path):
+    write_lines(tmp_path / "drop" / "order_items.csv", "header", *[",1,p1,s1,soon,,,2017-01-01 10:00:00.5,"] * 2)
+    loaded = bulk_load.load_unchecked(lake, str(tmp_path / "drop"), ITEMS, audited=True)
+    assert bag(loaded.select(*ITEMS.audit_columns)) == bag([(datetime(2017, 1, 1, 10, 0, 0, 500000), None)] * 2)
+
+
 def test_only_one_complete_object_that_fits_the_schema_is_a_document(spark):
     good = [
         " {}\n",

@@ -89,6 +89,7 @@ def test_a_backfill_equals_its_days_loaded_one_by_one(spark, lake, orders):
     for day in (31, 5, 7, 8, 6, 5):
         singly.load_day(orders, january(day))
     assert placed(together) == placed(singly) == (JANUARY_ORDERS, JANUARY_ORDERS)
+    assert together.pending_days(january(31)).isEmpty()
     (run,) = lake.run_ids(DailyOrders.JOB)
     logged = lake.run_log(DailyOrders.JOB, run).read().select("layer", "row_count")
     assert bag(logged) == bag([("bronze", 5), ("warehouse", 5)])
@@ -110,13 +111,13 @@ def test_early_days_and_repeated_orders_are_refused(lake, orders):
     assert placed(daily) == ([], [])
 
 
-def test_a_catch_up_records_its_days_only_after_both_writes(spark, lake, orders):
+def test_a_catch_up_records_a_success_only_after_both_writes(spark, lake, orders):
     daily = DailyOrders(lake, first_day=january(4))
     runs = [(1, "2017-01-05", "success"), (2, "2017-01-05", "failure"), (3, "2017-01-06", "success")]
     daily.runs.replace(frame(spark, LOAD_RUNS, [*runs, (4, None, "success")]))
     with stopping(daily.warehouse, "merge"):
-        daily.catch_up(orders, january(7))
-    expected = [(january(4), None, 0, 0), (january(5), "failure", 2, 2), (january(7), None, 0, 1)]
+        daily.catch_up(orders, january(6))
+    expected = [(january(4), "failure", 1, 0), (january(5), "failure", 3, 2), (january(7), None, 0, 1)]
     assert bag(daily.catch_up(orders, january(7))) == bag(expected)
     assert daily.catch_up(orders, january(7)).isEmpty()
     assert placed(daily) == ([("o1", 5), ("o4", 5), ("o6", 7)],) * 2

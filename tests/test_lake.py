@@ -11,11 +11,11 @@ import pytest
 from tallyhouse.errors import ConcurrentWrite, InvalidKeys, LoadError, MissingColumns
 from tallyhouse.plans import loads
 from tallyhouse.sources.catalog import CatalogSchema
-from tallyhouse.sources.formats import CSV, JSON, PARQUET
+from tallyhouse.sources.formats import FORMATS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lake import dataset_path
 from tallyhouse.tables import PAYMENTS
-from tallyhouse.workspace import materialize, shared_root, staged
+from tallyhouse.workspace import Scratch, materialize, shared_root
 from tests.support import FAILURE, bag, failing, frame, settings
 
 LEDGER = "order_id string, position int, amount int"
@@ -103,6 +103,32 @@ def test_only_the_named_partitions_are_replaced(spark, lake):
     assert dataset.read([three]).inputFiles() == untouched
 
 
+def test_compacting_rewrites_only_scattered_partitions_and_keeps_the_note(spark, lake):
+    dataset = lake.dataset("bronze", "ledger", partition_by="position")
+    dataset.append(frame(spark, LEDGER, STORED), {"progress": 1})
+    dataset.append(frame(spark, LEDGER, STORED[:1]))
+    untouched = dataset.read([2]).inputFiles()
+    assert [lake.open("bronze", "ledger").compact() for _ in range(2)] == [3, 0]
+    assert bag(dataset.read()) == bag(STORED + STORED[:1])
+    assert len(dataset.read([1]).inputFiles()) == 1
+    assert (dataset.read([2]).inputFiles(), dataset.note) == (untouched, {"progress": 1})
+
+
+def test_a_keyed_table_cannot_be_mistaken_for_a_plain_dataset(spark, lake, keyed):
+    keyed.upsert(frame(spark, LEDGER, STORED[:1]))
+    with pytest.raises(LoadError, match="was published as"):
+        lake.dataset("warehouse", "ledger").read()
+    assert bag(lake.open("warehouse", "ledger").read()) == bag(STORED)
+
+
+def test_a_managed_table_is_never_dropped(spark):
+    table = CatalogSchema.scratch(spark).table("ledger")
+    spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(LoadError, match="not an external table"):
+        table.replace(frame(spark, LEDGER, STORED))
+    assert table.read().count() == 3
+
+
 def test_old_versions_stay_readable_and_are_listed_for_retention(spark, lake):
     dataset = lake.dataset("bronze", "ledger")
     dataset.replace(frame(spark, LEDGER, STORED))
@@ -172,7 +198,7 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_rewrites(spark, tm
     assert 1 < len(set(snapshots)) < 5
 
 
-@pytest.mark.parametrize("file_format", [PARQUET, CSV, JSON], ids=lambda file_format: file_format.name)
+@pytest.mark.parametrize("file_format", FORMATS)
 def test_any_text_and_time_read_back_unchanged_in_another_zone(spark, lake, file_format):
     dice = random.Random(5)
     pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", "\\N", " ", "\t", "#", "a", "é", "😀", "null", "'", "\ufeff"]
@@ -191,17 +217,17 @@ def test_any_text_and_time_read_back_unchanged_in_another_zone(spark, lake, file
 
 
 def test_json_files_keep_their_null_fields(spark, lake):
-    dataset = lake.dataset("exports", "nulls", file_format=JSON)
+    dataset = lake.dataset("exports", "nulls", file_format="json")
     dataset.replace(frame(spark, "a int, b struct<c: int>", [(None, {"c": None})]).coalesce(1))
     (file,) = Path(dataset.path).glob("write_id=*/*.json")
     assert json.loads(file.read_text()) == {"a": None, "b": {"c": None}}
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go_away(spark):
+def test_intermediate_tables_lie_in_the_shared_folder_and_scratch_ones_go_away(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
-    with staged(spark, spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+    with Scratch(spark) as scratch:
+        file = Path(scratch.store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
         assert file.is_relative_to(root) and file.exists()
     assert not file.parent.exists()
 

@@ -75,7 +75,8 @@ def test_exact_quantiles_equal_numpy(spark, dice):
     groups = {"many": [dice.randrange(60) for _ in range(400)], None: [5, 1, 9, 2], "one": [3]}
     rows = frame(spark, "g string, v int", [(g, v) for g, values in groups.items() for v in [*values, None]])
     shares = {"least": 0, "median": 0.5, "p90": 0.9, "most": 1}
-    found = {g: quantiles for g, *quantiles in exact_quantiles(rows, ["g"], "v", shares, ranges=9).collect()}
+    counts = rows.groupBy("g", "v").count()
+    found = {g: quantiles for g, *quantiles in exact_quantiles(counts, ["g"], "v", shares, ranges=9).collect()}
     assert found == {g: pytest.approx(np.quantile(values, list(shares.values()))) for g, values in groups.items()}
 
 
