@@ -20,6 +20,7 @@ from itertools import pairwise
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.errors import LoadError
@@ -79,12 +80,11 @@ class Database:
         Each reader has its own transaction, so the rows should not change while they are being read.
         """
         options = {"preferTimestampNTZ": "true", "fetchsize": str(INSERT_BATCH_ROWS), **self.options}
-        whole = self.spark.read.jdbc(self.url, relation, properties=options)
-        columns = [whole.schema[name] for name in split_by]
-        predicates = self._ranges(relation, columns) if columns and self.connections > 1 else []
-        if not predicates:
-            return whole
-        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
+        rows = self.spark.read.jdbc(self.url, relation, properties=options)
+        columns = [rows.schema[name] for name in split_by]
+        if columns and self.connections > 1 and (predicates := self._ranges(relation, columns)):
+            rows = self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
+        return _with_times_moved(rows, "UTC", self.transport_zone)
 
     def quote(self, identifier: str) -> str:
         return self.dialect.quoteIdentifier(identifier)
@@ -93,6 +93,20 @@ class Database:
     def dialect(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
+    @cached_property
+    def transport_zone(self) -> str:
+        """The zone into which timestamps are shifted on their way to the database, and which has to be undone.
+
+        Some of Spark's dialects send a zone-free time as if it were UTC, and JDBC then writes the clock time
+        of that instant in the JVM's zone. Even so, only a JVM in UTC can pass times that its clocks skip.
+        """
+        jvm = self.spark._jvm
+        clock_times = [getattr(jvm, "java.time.LocalDateTime").parse(f"2020-{day}T12:00") for day in ("01-01", "07-01")]
+        sent = self.dialect.convertTimestampNTZToJavaTimestamp
+        if all(sent(time).toLocalDateTime().equals(time) for time in clock_times):
+            return "UTC"
+        return getattr(jvm, "java.time.ZoneId").systemDefault().getId()
+
     def execute(self, *statements: str) -> list[int]:
         """Run the statements in one transaction, and return how many rows each one changed."""
         with self._transaction() as session:
@@ -242,7 +256,8 @@ class DatabaseTable:
         if text_key := [name for name in self.key if isinstance(rows.schema[name].dataType, T.StringType)]:
             types = (f"{quoted(name)} varchar({database.key_width})" for name in text_key)
             options["createTableColumnTypes"] = ", ".join(types)
-        rows.write.jdbc(database.url, self.qualified, "overwrite", options | dict(database.options))
+        sent = _with_times_moved(rows, database.transport_zone, "UTC")
+        sent.write.jdbc(database.url, self.qualified, "overwrite", options | dict(database.options))
         return database.count(self.qualified)
 
     def _same_key(self, staging: DatabaseTable, schema: T.StructType) -> str:
@@ -263,6 +278,14 @@ class DatabaseTable:
         return f"ALTER TABLE {staging.qualified} RENAME TO {new_name}"
 
 
+def _with_times_moved(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
+    if from_zone == to_zone:
+        return rows
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    zones = F.lit(from_zone), F.lit(to_zone)
+    return rows.withColumns({name: F.convert_timezone(*zones, quoted(name)) for name in times})
+
+
 def _sql_type(column: Field, default_width: int) -> str:
     if isinstance(column.type, T.StringType):
         return f"VARCHAR({column.width or default_width})"

@@ -51,6 +51,24 @@ def test_any_number_of_readers_gets_every_row_once(database, table, connections)
     assert bag(result) == bag([("o1", 2), ("o1", 4), ("o2", 2)])
 
 
+@pytest.fixture(params=["UTC", "America/Los_Angeles"])
+def jvm_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_zone")
+def test_the_database_holds_the_same_clock_times_as_spark(spark, database):
+    texts = ["2017-01-01 00:00:00.000001", "2017-07-01 23:59:59.5", "2017-11-05 01:30:00.25"]
+    table = database.table("times")
+    table.replace(frame(spark, "at timestamp_ntz", [(text,) for text in texts]))
+    stored = database.query(f'SELECT "at", CAST("at" AS VARCHAR(30)) AS "shown" FROM {table.qualified}')
+    assert bag(stored) == bag((datetime.fromisoformat(text), text) for text in texts)
+
+
 def test_keys_match_exactly_and_a_batch_can_be_repeated(spark, table):
     batch = [("o1", 1, None), ("o2 ", 1, "padded"), ("O2", 1, "upper")]
     for _ in range(2):
