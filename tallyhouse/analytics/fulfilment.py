@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.text import exprs
-from tallyhouse.functions.times import month_label, parse_time
+from tallyhouse.functions.times import month_label, parse_time, seconds_between
 from tallyhouse.marts.orders import with_status, with_times
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, exact_quantiles, total_before, value_after
@@ -19,7 +19,7 @@ def delivery_times(orders: DataFrame) -> DataFrame:
         with_times(with_status(orders))
         .select(
             month_label("bought").alias("monthly"),
-            *exprs("timestampdiff(SECOND, bought, arrived) AS seconds", "date(arrived) > date(promised) AS late"),
+            *exprs(f"{seconds_between('bought', 'arrived')} AS seconds", "date(arrived) > date(promised) AS late"),
         )
         .groupBy("monthly", "seconds")
         .agg(*exprs("count_if(seconds >= 0) AS count", "count_if(late) AS late", "count(late) AS promised"))

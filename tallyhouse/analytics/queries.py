@@ -65,9 +65,9 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_categories(Shop.at(spark, data_dir))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per month and category, and estimate all subtotals from the sketches."""
-    sketches = Lake.scratch(spark).dataset("gold", "customer_sketches")
+    sketches = Lake.at(spark, lake_root).dataset("gold", "customer_sketches")
     sketches.replace(estimates.customer_sketches(Shop.at(spark, data_dir)))
     return estimates.customer_subtotals(sketches.read())
 

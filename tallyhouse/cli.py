@@ -82,6 +82,7 @@ _OPTIONS = {
     "--rate": {"type": float, "default": 0.1},
     "--seed": {"type": int, "default": 1},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "--lake-root": {"help": "the lake in which to replace the query's table, if it keeps one"},
     "dataset": {"help": "<layer>/<schema>/<table>"},
     "name": {},
 }
@@ -256,13 +257,16 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@command("name", "--folder", "--output")
+@command("name", "--folder", "--output", "--lake-root")
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run one of the queries that `list` shows over a folder of Parquet tables."""
     queries = named_queries()
     if args.name not in queries:
         sys.exit(f"unknown query {args.name!r}; `list` shows them all")
-    result = queries[args.name](spark, args.folder)
+    options = {"lake_root": args.lake_root} if args.lake_root else {}
+    if options.keys() - inspect.signature(queries[args.name]).parameters.keys():
+        sys.exit(f"{args.name} keeps no table; use --output to save its result")
+    result = queries[args.name](spark, args.folder, **options)
     return result.write.parquet(args.output) if args.output else result
 
 

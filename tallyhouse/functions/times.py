@@ -58,6 +58,11 @@ def month_number(column: str) -> Column:
     return F.expr(f"cast(substr({month}, 1, 4) AS int) * 12 + cast(substr({month}, 6, 2) AS int)")
 
 
+def seconds_between(start: str, end: str) -> str:
+    """SQL for the seconds between two zone-free timestamps. `timestampdiff` would go through the session's zone."""
+    return f"cast({quoted(end)} - {quoted(start)} AS bigint)"
+
+
 def within_days(column: str, first: date, last: date) -> Column:
     """True where time text is readable and falls on a day from `first` through `last`.
 

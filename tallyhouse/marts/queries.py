@@ -63,9 +63,9 @@ def value_per_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_mart(Shop.at(spark, data_dir)).select("monthly", "category", "values_per_bills")
 
 
-def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The main mart, stored in the gold layer and read back."""
-    mart = Lake.scratch(spark).dataset("gold", "sales_by_category")
+    mart = Lake.at(spark, lake_root).dataset("gold", "sales_by_category")
     mart.replace(sales.monthly_mart(Shop.at(spark, data_dir)))
     return mart.read()
 

@@ -52,8 +52,9 @@ def allocated_sales(shop: Shop) -> DataFrame:
             "sum(units) OVER (PARTITION BY order_id) AS order_units",
         )
         .withColumn("share", F.coalesce(ratio("weight", "order_weight"), ratio("units", "order_units")))
+        .withColumn("amount", F.expr("cast(share * coalesce(paid, 0) AS decimal(38, 15))"))
         .groupBy("monthly", "category")
-        .agg(*exprs("sum(share * coalesce(paid, 0)) AS allocated_sales", "sum(units) AS unit_count"))
+        .agg(*exprs("double(sum(amount)) AS allocated_sales", "sum(units) AS unit_count"))
     )
 
 

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch, materialize
 
 _STEPS_PER_CHECK = 5
+_MAX_STEPS = 500
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -74,12 +75,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         # A weightless arc from each node to itself carries the node's own state through the aggregation.
         routes = arcs.union(nodes.selectExpr("node", "node", "double(NULL)"))
         boosts = _chebyshev_weights(damping)
-        while True:
+        for _ in range(_MAX_STEPS // _STEPS_PER_CHECK):
             for boost in islice(boosts, _STEPS_PER_CHECK):
                 state = _rank_step(state, routes, damping, restart, boost)
             state = scratch.store(state)
             if _error_bound(state, damping, restart) <= tolerance / (1 + tolerance):
                 return materialize(state.selectExpr("node", "degree", "walked AS score"))
+    raise RuntimeError(f"PageRank did not reach its tolerance in {_MAX_STEPS} steps; are all weights positive?")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

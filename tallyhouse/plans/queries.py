@@ -197,15 +197,15 @@ def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the good profile documents as JSON in the lake, and read them back."""
     documents = ParquetSource(spark, data_dir).read(PROFILE_DOCUMENTS)
-    return loads.store_documents(Lake.scratch(spark), documents, PROFILE_DOCUMENTS.name)
+    return loads.store_documents(Lake.at(spark, lake_root), documents, PROFILE_DOCUMENTS.name)
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The stored validity periods of every order's statuses."""
-    shop, table = Shop.at(spark, data_dir), Lake.scratch(spark).dataset("silver", "order_status_history")
+    shop, table = Shop.at(spark, data_dir), Lake.at(spark, lake_root).dataset("silver", "order_status_history")
     table.replace(history.status_periods(shop.orders, shop.read(ORDER_CHANGES)))
     return table.read()
 

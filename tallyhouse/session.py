@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Join by hashing instead of sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every Column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has one session and repeats similar plans, so their generated code is compiled once and shared.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+_OBSERVATION_WAIT_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -55,4 +58,16 @@ def write_counted(
     observation = Observation()
     writer = rows.observe(observation, F.expr("count(*) AS written")).write
     writer.save(path, file_format.name, partitionBy=partition_by, **file_format.write_options)
-    return observation.get["written"]
+    if _is_reported(observation):
+        return observation.get["written"]
+    return rows.sparkSession.read.load(path, file_format.name, rows.schema, **file_format.read_options).count()
+
+
+def _is_reported(observation: Observation) -> bool:
+    """Observations travel on Spark's event queue, which drops events under load; `get` would then never return."""
+    result, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while not result.isCompleted():
+        if time.monotonic() > deadline:
+            return False
+        time.sleep(0.005)
+    return True

@@ -46,6 +46,11 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, new_folder(spark, "lake"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Lake:
+        """The lake at `root`, or a scratch lake without one."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def path(self, layer: str, table: str, schema: str = LAKE_SCHEMA) -> str:
         return f"{self.root}/{dataset_path(layer, table, schema)}"
 

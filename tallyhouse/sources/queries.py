@@ -9,18 +9,18 @@ from tallyhouse.sources.shop import Shop
 from tallyhouse.tables import ITEM_CHANGES, ORDER_CHANGES, PAYMENTS
 
 
-def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the items, replace the dataset with what was just read from it, and read it again by name."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_root)
     items = lake.dataset("bronze", "bronze_order_items")
     items.replace(Shop.at(spark, data_dir).items)
     items.replace(items.read())
     return lake.dataset("bronze", "bronze_order_items").read()
 
 
-def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Export the order changes as CSV files with headers, and read them back without loss."""
-    export = Lake.scratch(spark).dataset("exports", ORDER_CHANGES.name, file_format="csv")
+    export = Lake.at(spark, lake_root).dataset("exports", ORDER_CHANGES.name, file_format="csv")
     export.replace(Shop.at(spark, data_dir).read(ORDER_CHANGES))
     return export.read()
 

@@ -51,3 +51,9 @@ def test_a_query_can_be_listed_and_saved(spark, folders, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     main(f"query check_string_width --folder {folders['awkward']} --output {tmp_path / 'out'}".split())
     assert spark.read.parquet(str(tmp_path / "out")).count() == 16
+
+
+def test_a_rerun_of_the_mart_replaces_its_table(lake, folders):
+    for tables in ("awkward", "empty"):
+        main(f"query sales_by_category --folder {folders[tables]} --lake-root {lake.root}".split())
+        assert lake.open("gold", "sales_by_category").read().isEmpty() == (tables == "empty")

@@ -216,6 +216,13 @@ def test_any_text_and_time_read_back_unchanged_in_another_zone(spark, lake, file
     assert not list(expected - found)[:5] + list(found - expected)[:5]
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_rows_are_counted_from_the_files_if_their_observation_is_lost(spark, lake, monkeypatch, file_format):
+    monkeypatch.setattr("tallyhouse.sources.formats._is_reported", lambda observation: False)
+    dataset = lake.dataset("exports", "ledger", partition_by="position", file_format=file_format)
+    assert dataset.replace(frame(spark, LEDGER, STORED)) == 3
+
+
 def test_json_files_keep_their_null_fields(spark, lake):
     dataset = lake.dataset("exports", "nulls", file_format="json")
     dataset.replace(frame(spark, "a int, b struct<c: int>", [(None, {"c": None})]).coalesce(1))

@@ -13,7 +13,7 @@ from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.sql_parts import DATED_ORDERS, DELIVERED_ORDERS, day_of, total
 from tallyhouse.tables import BASE_TABLES, ITEMS, ORDERS, PAYMENTS
 from tests.example_shop import with_purchase_time
-from tests.support import assert_matches_sql, bag, frame, run_sql, shop_of
+from tests.support import assert_matches_sql, bag, frame, run_sql, running_ahead, shop_of
 
 PURCHASES_SQL = f"""
 SELECT DISTINCT customer_id, product_id, daily < '2018-05-01' AS earlier
@@ -78,13 +78,22 @@ def predictions(rows):
     return {row[0]: row[-1] for row in rows.collect()}
 
 
+@pytest.fixture(scope="module")
+def soundness(request, spark, folders):
+    def check(name, tables):
+        (statement, condition), folder = SHAPES[name], folders[tables]
+        result = getattr(queries, name)(spark, folder)
+        assert_matches_sql(result.select(run_sql(folder, statement).column_names), folder, statement)
+        assert result.where(f"({condition}) IS NOT TRUE").isEmpty()
+
+    with running_ahead(request, check) as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", SHAPES)
-def test_every_row_due_gets_a_sound_prediction(spark, folders, name, tables):
-    statement, condition = SHAPES[name]
-    result = getattr(queries, name)(spark, folders[tables])
-    assert_matches_sql(result.select(run_sql(folders[tables], statement).column_names), folders[tables], statement)
-    assert result.where(f"({condition}) IS NOT TRUE").isEmpty()
+def test_every_row_due_gets_a_sound_prediction(soundness, name, tables):
+    soundness(name=name, tables=tables)
 
 
 def test_delivery_risk_ranks_late_orders_higher_without_seeing_their_outcome(usual, lake):
