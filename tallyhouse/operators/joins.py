@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import column_list, exprs, quoted
+from tallyhouse.session import local_frame
 
-# Bounds the broadcast in `fan_out_join`. Keys beyond it are joined just as exactly, in a single tile each.
+# Bounds the keys that `fan_out_join` collects and broadcasts. Others are joined just as exactly, untiled.
 MAX_TILED_KEYS = 10_000
 MAX_TILES_PER_SIDE = 1_000
 
@@ -49,7 +50,11 @@ def fan_out_join(
     to one line of the grid, a row of `second` to one column, and each two meet in exactly one tile. Rows are
     placed by their values, so the children should include columns that tell their rows apart.
     """
-    grids = F.broadcast(_grids(first, second, key, tile_rows))
+    large_keys = _grids(first, second, key, tile_rows)
+    found = [row.asDict() for row in large_keys.collect()]
+    if not found:
+        return parents.join(first, key, how).join(second, key, how)
+    grids = F.broadcast(local_frame(parents.sparkSession, found, large_keys.schema))
 
     def placed(rows: DataFrame, own_axis: str | None) -> DataFrame:
         tiled = rows.join(grids, key, "left")
@@ -58,7 +63,8 @@ def fan_out_join(
             one_tile = f"pmod(xxhash64({column_list(rows.columns)}), {tiles})"
             every_tile = f"explode(sequence(0L, {tiles} - 1))"
             tiled = tiled.selectExpr("*", f"{one_tile if axis == own_axis else every_tile} AS {axis}_tile")
-        return tiled
+        # A broadcast join would leave all tiles with the few tasks that scan a small input.
+        return tiled.hint("merge")
 
     joined = placed(parents, None)
     for child, axis in ((first, "_first"), (second, "_second")):

@@ -52,4 +52,5 @@ def _meetings(prefixes: DataFrame, tile_members: int) -> DataFrame:
     profile = "struct(member, groups, largest)"
     left = prefixes.selectExpr("group", f"{own} AS line", f"{every} AS column", f"{profile} AS x")
     right = prefixes.selectExpr("group", f"{every} AS line", f"{own} AS column", f"{profile} AS y")
-    return left.join(right, ["group", "line", "column"]).where("x.member < y.member")
+    # A broadcast join would leave all tiles with the few tasks that scan a small input.
+    return left.join(right.hint("merge"), ["group", "line", "column"]).where("x.member < y.member")

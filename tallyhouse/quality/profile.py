@@ -36,6 +36,7 @@ def profile_columns(source: Source, tables: Sequence[TableSpec]) -> DataFrame:
 def profile_times(source: Source, tables: Sequence[TableSpec]) -> DataFrame:
     """For every time column: would a strict conversion accept it, and what times does it span?"""
     malformed = "value <> '' AND parsed IS NULL"
+    # Bad text is a grouping key at first: the minimum of a text column would make Spark sort all the rows.
     return (
         _cells(source, {spec: spec.time_columns for spec in tables if spec.time_columns})
         .withColumn("parsed", parse_time("value"))
