@@ -281,7 +281,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command and show the first rows of its report. A refused load exits with its reason."""
+    """Run a command and show the first rows of its report. A refused request exits with its reason."""
     args = _parser().parse_args(argv)
     if args.run is None:
         for name, function in named_queries().items():
@@ -289,7 +289,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         report = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except LoadError as refusal:
+    except (LoadError, ValueError, FileNotFoundError) as refusal:
         sys.exit(f"refused: {refusal}")
     if report is not None:
         report.show(50, truncate=False)
