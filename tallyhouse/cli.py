@@ -26,6 +26,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import CatalogSchema
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.documents import read_document_files
+from tallyhouse.sources.formats import FORMATS
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lake import WAREHOUSE_SCHEMA, Lake
@@ -83,6 +84,8 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 1},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "--lake-root": {"help": "the lake in which to replace the query's table, if it keeps one"},
+    "--format": {"choices": FORMATS, "default": "parquet"},
+    "destination": {"help": "a folder that does not exist yet"},
     "dataset": {"help": "<layer>/<schema>/<table>"},
     "name": {},
 }
@@ -141,6 +144,16 @@ def replicate(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.log.read()
 
 
+@command("--source", "--lake", "--tables", "--warehouse", "--jdbc-options")
+def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy source tables through bronze into the typed warehouse, replacing rows by key."""
+    run = LayeredBuild(_source(spark, args), Lake(spark, args.lake))
+    home = _database(spark, args, args.warehouse) if args.warehouse else run.lake
+    for name in args.tables:
+        run.upsert(TABLES[name], home.warehouse(TABLES[name]))
+    return run.log.read()
+
+
 @command("--source", "--lake", "--warehouse", "--jdbc-options", "--run-id", "--strict")
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build bronze, silver and gold, and publish the monthly mart."""
@@ -238,6 +251,19 @@ def last_run(spark: SparkSession, args: Namespace) -> DataFrame:
     return lake.run_log(args.name, max(lake.run_ids(args.name), default=None)).read()
 
 
+@command("dataset", "--lake", "--folder", "--format")
+def put(spark: SparkSession, args: Namespace) -> None:
+    """Replace a dataset with the rows of Parquet, CSV or JSON Lines files."""
+    dataset = Lake(spark, args.lake).dataset(*_dataset_name(args), file_format=args.format)
+    print(f"{loads.put_files(dataset, args.folder)} rows stored")
+
+
+@command("dataset", "destination", "--lake", "--format")
+def get(spark: SparkSession, args: Namespace) -> None:
+    """Write a dataset to a new folder as plain files."""
+    print(f"{loads.get_files(_stored(spark, args), args.destination, args.format)} rows written")
+
+
 @command("dataset", "--lake")
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the first rows of a dataset."""
@@ -323,11 +349,15 @@ def _target(spark: SparkSession, args: Namespace, table: str, schema: str) -> Ta
     return Lake(spark, args.lake).dataset("warehouse", table, schema)
 
 
-def _stored(spark: SparkSession, args: Namespace) -> Dataset | KeyedTable:
+def _dataset_name(args: Namespace) -> tuple[str, str, str]:
     if args.dataset.count("/") != 2:
-        sys.exit("name the dataset as <layer>/<schema>/<table>")
+        raise ValueError("name the dataset as <layer>/<schema>/<table>")
     layer, schema, table = args.dataset.split("/")
-    return Lake(spark, args.lake).open(layer, table, schema)
+    return layer, table, schema
+
+
+def _stored(spark: SparkSession, args: Namespace) -> Dataset | KeyedTable:
+    return Lake(spark, args.lake).open(*_dataset_name(args))
 
 
 def _daily_orders(spark: SparkSession, args: Namespace) -> DailyOrders:

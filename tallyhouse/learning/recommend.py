@@ -17,6 +17,7 @@ from tallyhouse.marts.orders import with_times
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, total_before
 from tallyhouse.operators.pairs import repeated_pairs
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.workspace import materialize
 
 # What a product's orders hold is evidence about its buyers' next order only in part, and more so the more
@@ -54,18 +55,12 @@ def fit(store: ModelStore, history: DataFrame) -> StoredModel:
 def suggest(model: StoredModel, history: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in `history`, the `count` best products that they have not bought."""
     owned = history.groupBy("customer_id", "product_id").agg(F.expr("max(bought) AS bought"))
-    # Lists are fetched in pages that double in length, so even a huge customer asks for only a few.
-    requests = (
-        owned.groupBy("customer_id")
-        .agg(*exprs("max(struct(bought, product_id)).product_id AS latest", f"count(*) + {count} AS depth"))
-        .selectExpr("customer_id", "depth", "explode(array(latest, NULL)) AS anchor")
-        .selectExpr("customer_id", "depth", "struct(anchor) AS list", f"explode(sequence(0, {_page('depth')})) AS page")
+    customers = owned.groupBy("customer_id").agg(
+        *exprs("max(struct(bought, product_id)).product_id AS anchor", f"count(*) + {count} AS depth")
     )
-    pages = model.table("lists").selectExpr("* EXCEPT (anchor)", "struct(anchor) AS list", f"{_page('place')} AS page")
     rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
     return (
-        requests.join(pages, ["list", "page"])
-        .where("place <= depth")
+        _offers(materialize(customers), model.table("lists"))
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(score) AS score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
@@ -87,6 +82,23 @@ def evaluate(suggestions: DataFrame, later: DataFrame) -> dict[str, float | None
     return quality.first().asDict()
 
 
+def _offers(customers: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each customer, the first `depth` entries of the popular list and of their anchor's.
+
+    Lists are fetched in pages that double in length, so even a huge customer asks for only a few. The first
+    page of the popular list is asked for by everyone and has a fixed size, so it is broadcast.
+    """
+    requests = customers.selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
+    pages = lists.selectExpr("*", f"{_page('place')} AS page")
+    popular = pages.where("anchor IS NULL").drop("anchor")
+    answers = (
+        requests.join(F.broadcast(popular.where("page = 0")), "page"),
+        requests.join(popular.where("page > 0"), "page"),
+        requests.join(pages, ["anchor", "page"]),
+    )
+    return union_all(answers).where("place <= depth")
+
+
 def _page(place: str) -> str:
     """Page 0 holds the first 32 places, and each further page as many as all before it."""
     return f"length(bin(({place} - 1) div 16)) - 1"

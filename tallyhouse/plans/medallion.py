@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.marts import sales
 from tallyhouse.marts.orders import PURCHASE_TIME
+from tallyhouse.operators.conform import to_warehouse
 from tallyhouse.operators.constraints import require_readable_times
 from tallyhouse.session import local_frame, side_by_side
+from tallyhouse.sources.jdbc import DatabaseTable
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lake import Lake, dataset_path
 from tallyhouse.sources.shop import Shop, Source, Target
 from tallyhouse.tables import BASE_TABLES, TableSpec
@@ -38,7 +41,7 @@ class LayeredBuild:
         self.bronze()
         self.silver()
         self.gold()
-        self._step("warehouse", MART, self.lake.dataset("gold", MART).read, warehouse)
+        self._step("warehouse", MART, self.lake.dataset("gold", MART).read, warehouse.replace)
         return warehouse
 
     def bronze(self, tables: Sequence[TableSpec] = BASE_TABLES) -> None:
@@ -66,7 +69,14 @@ class LayeredBuild:
     def replicate(self, spec: TableSpec, target: Target) -> None:
         """Land one table in bronze and replace `target`, definition and rows, with what was landed."""
         self.bronze([spec])
-        self._step("warehouse", spec.name, self.lake.dataset("bronze", spec.name).read, target)
+        self._step("warehouse", spec.name, self.lake.dataset("bronze", spec.name).read, target.replace)
+
+    def upsert(self, spec: TableSpec, table: KeyedTable | DatabaseTable) -> None:
+        """Land one table in bronze and upsert all of it, typed. Rows that have left the source stay in `table`."""
+        self.bronze([spec])
+        table.create_if_missing(spec.typed().schema)
+        landed = self.lake.dataset("bronze", spec.name)
+        self._step("warehouse", spec.name, lambda: to_warehouse(landed.read(), spec), table.upsert)
 
     def bronze_report(self) -> DataFrame:
         """Where each snapshot of this run lies, and its size."""
@@ -89,7 +99,10 @@ class LayeredBuild:
         dimension = self.lake.dataset("silver", "dim_products").read()
         return sales.as_mart(sales.category_totals(sales.bills_of_fact(fact), dimension), "left")
 
-    def _step(self, layer: str, table: str, rows: Callable[[], DataFrame], target: Target | None = None) -> None:
+    def _step(
+        self, layer: str, table: str, rows: Callable[[], DataFrame], write: Callable[[DataFrame], int] | None = None
+    ) -> None:
+        """Unless the step is finished, `write` its rows, by default over the lake's dataset, and log their number."""
         if not self.log.finished(layer, table):
-            written = (target or self.lake.dataset(layer, table)).replace(rows())
-            self.log.record(layer, table, written)
+            write = write or self.lake.dataset(layer, table).replace
+            self.log.record(layer, table, write(rows()))

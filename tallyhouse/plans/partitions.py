@@ -1,13 +1,14 @@
 """Loading orders by purchase day: one day, a range, the days an outage missed or those that changes touch.
 
-Any set of days is one scan of the source, one partitioned write and one upsert. The days themselves are
+Any set of days takes one key check, one partitioned write and one upsert. The days themselves are
 handled as a list, whose length is bounded by the calendar and not by the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +77,8 @@ class DailyOrders:
             return
         if days[0] < self.first_day:
             raise ValueError(f"{days[0]} is before the first partition, {self.first_day}")
-        started, status = current_time(), "failure"
-        try:
+        with self._recorded(days):
             self._load(orders, days)
-            status = "success"
-        finally:
-            self._record_runs(days, status, started)
 
     def pending_days(self, last: date) -> DataFrame:
         """The days through `last` whose most recent run is missing or did not succeed."""
@@ -132,12 +129,24 @@ class DailyOrders:
         log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
         log.record("warehouse", ORDERS.name, self.warehouse.merge(to_warehouse(self.bronze.read(days), ORDERS)))
 
-    def _record_runs(self, days: Sequence[date], status: str, started: datetime) -> None:
-        outcome = {"run_status": status, "started_at": started, "ended_at": current_time()}
-        runs = [outcome | {"run_id": number, "day_key": str(day)} for number, day in enumerate(days, 1)]
-        last_id = self.runs.read().selectExpr("coalesce(max(run_id), 0)").scalar()
-        numbered = local_frame(self.lake.spark, runs, LOAD_RUNS.schema).withColumn("run_id", F.col("run_id") + last_id)
-        self.runs.append(numbered.coalesce(1))
+    @contextmanager
+    def _recorded(self, days: Sequence[date]) -> Iterator[None]:
+        """Add a run per day to the record. It is stored as started first, so that a killed run stays pending."""
+        history, started_at = self.runs.read(), current_time()
+        run_id = F.col("run_id") + history.selectExpr("coalesce(max(run_id), 0)").scalar()
+
+        def record(**outcome: object) -> None:
+            runs = [{"run_id": n, "day_key": str(day), "started_at": started_at} for n, day in enumerate(days, 1)]
+            added = local_frame(self.lake.spark, [run | outcome for run in runs], LOAD_RUNS.schema)
+            self.runs.replace(history.union(added.withColumn("run_id", run_id)).coalesce(1))
+
+        record(run_status="started")
+        try:
+            yield
+        except Exception:
+            record(run_status="failure", ended_at=current_time())
+            raise
+        record(run_status="success", ended_at=current_time())
 
     def _calendar(self, days: Sequence[date]) -> DataFrame:
         return local_frame(self.lake.spark, [{DAY: day} for day in days], f"{DAY} date")

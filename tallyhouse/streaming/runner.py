@@ -1,7 +1,7 @@
 """What all streaming jobs share: checkpoints, state, and applying each micro-batch exactly once.
 
-The feeds deliver rows weeks late and none may be dropped, so the jobs set no watermark. Their state holds
-one small entry per key, not per row, and lives in RocksDB, where it is limited by disk and not by memory.
+The feeds deliver rows weeks late and none may be dropped, so the jobs set no watermark. Their state grows
+with the keys they have seen, and lives in RocksDB, where it is limited by disk and not by memory.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import LoadError
 from tallyhouse.session import set_default
-from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.published import PublishedFiles
 from tallyhouse.workspace import Scratch
 
 _STATE_DEFAULTS = {
@@ -90,7 +90,7 @@ def applied(batch_id: int) -> dict[str, int]:
     return {"stream_batch": batch_id}
 
 
-def awaits(dataset: Dataset, batch_id: int) -> bool:
+def awaits(dataset: PublishedFiles, batch_id: int) -> bool:
     """False if the dataset took this micro-batch before a stop, and must not take it twice."""
     last = dataset.note.get("stream_batch", -1)
     if last > batch_id:

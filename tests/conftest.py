@@ -12,9 +12,6 @@ from tallyhouse.sources.lake import Lake
 from tests.awkward import write_shop
 from tests.support import data_dir
 
-# The tests are thousands of tiny jobs, which start faster with the quick compiler alone.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,8 +20,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms4g",
             "spark.sql.shuffle.partitions": "8",
+            # Any plan that joins without a key fails its test.
+            "spark.sql.crossJoin.enabled": "false",
+            # Tables of a few rows need not become one file per core.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # A zone whose clocks skipped midnight in the years of the data, to expose any use of the zone.

@@ -1,5 +1,7 @@
 """The layered build and the analytics schema: order of steps, failures and resuming."""
 
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.errors import MissingColumns, UnreadableTime
@@ -28,6 +30,15 @@ def test_a_source_table_without_a_declared_column_is_an_error(spark, lake, tmp_p
         LayeredBuild(ParquetSource(spark, str(tmp_path)), lake).bronze([ORDERS])
 
 
+@pytest.mark.parametrize("home", ["lake", "database"])
+def test_upserting_a_whole_extract_keeps_rows_that_left_the_source(request, spark, lake, home):
+    table = request.getfixturevalue(home).warehouse(ORDERS)
+    for orders in ([("o1", "c1", "created", "2017-01-05"), ("o2", "c2")], [("o2", None, "shipped", "soon")]):
+        LayeredBuild(shop_of(spark, {ORDERS: orders}), lake).upsert(ORDERS, table)
+    stored = table.read().select(ORDERS.columns[:4])
+    assert bag(stored) == bag([("o1", "c1", "created", datetime(2017, 1, 5)), ("o2", None, "shipped", None)])
+
+
 def test_a_resumed_build_redoes_only_what_was_unfinished(spark, lake, monkeypatch):
     fact = sales.fact_sales
     with monkeypatch.context() as patch, pytest.raises(Exception, match=FAILURE):

@@ -3,11 +3,12 @@
 import pytest
 
 from tallyhouse.cli import main, named_queries
-from tests.support import write_lines
+from tests.support import bag, write_lines
 
 COMMANDS = {
     "ingest --source {tables} --tables products": "bronze/ecom/products",
     "replicate --source {tables} --tables shop_orders": "warehouse/public/shop_orders",
+    "upsert --source {tables} --tables order_items": "warehouse/public/order_items",
     "build --source {tables} --run-id nightly": "warehouse/gold/sales_values_by_category",
     "sync --source {tables} --tables order_payments": "warehouse/public/order_payments",
     "load-day --source {tables} --day 2017-11-24": "warehouse/public/shop_orders",
@@ -41,6 +42,15 @@ def test_exports_reach_a_database_through_the_lake(lake, database, tmp_path, cap
     assert "|warehouse|shop_orders|1 " in capsys.readouterr().out
 
 
+def test_a_file_passes_through_every_format_unchanged(lake, tmp_path):
+    write_lines(tmp_path / "csv" / "codes.csv", "code,name\r", '007,"a, b"\r', '008,""\r', "009,")
+    for given, wanted in (("csv", "json"), ("json", "parquet"), ("parquet", None)):
+        main(f"put files/misc/codes --lake {lake.root} --folder {tmp_path / given} --format {given}".split())
+        assert bag(lake.open("files", "codes", "misc").read()) == bag([("007", "a, b"), ("008", ""), ("009", None)])
+        if wanted:
+            main(f"get files/misc/codes {tmp_path / wanted} --lake {lake.root} --format {wanted}".split())
+
+
 def test_a_refusal_ends_the_command_with_its_reason(lake, folders):
     with pytest.raises(SystemExit, match="refused: .*sales_by_category"):
         main(f"models --folder {folders['awkward']} --lake {lake.root} --schema strictly --strict".split())

@@ -1,6 +1,7 @@
 """The jobs that bring stored tables up to date: batch sync, daily partitions and the mart refresh."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -123,6 +124,14 @@ def test_a_catch_up_records_a_success_only_after_both_writes(spark, lake, orders
     assert placed(daily) == ([("o1", 5), ("o4", 5), ("o6", 7)],) * 2
 
 
+def test_a_rerun_that_is_killed_makes_a_finished_day_pending_again(lake, orders):
+    daily = DailyOrders(lake, first_day=january(5))
+    daily.load_day(orders, january(5))
+    with patch.object(daily.warehouse, "merge", side_effect=SystemExit), pytest.raises(SystemExit):
+        daily.load_day(orders, january(5))
+    assert bag(daily.pending_days(january(5))) == bag([(january(5), "started", 2)])
+
+
 def test_an_order_that_moves_twice_is_stored_once(spark, lake, orders):
     daily = DailyOrders(lake)
     daily.backfill(orders, january(1), january(31))

@@ -108,7 +108,7 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(hot_rows
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
 def test_the_fan_out_of_one_key_is_shared_among_tasks(spark, broadcast_limit):
-    first, second = (spark.range(0, 900, 1, 1).selectExpr("0 AS k", f"id AS {name}") for name in "ab")
+    first, second = (spark.range(0, 900, 1, 1).selectExpr("int(id div 900) AS k", f"id AS {name}") for name in "ab")
     joined = fan_out_join(frame(spark, "k int", [(0,)]), first, second, "k", tile_rows=30)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert largest_share(joined, F.spark_partition_id()) < 0.15
