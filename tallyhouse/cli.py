@@ -90,7 +90,7 @@ _OPTIONS = {
     "name": {},
 }
 
-type Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 

@@ -1,8 +1,8 @@
-"""Each category's bills in the coming months.
+"""Each category's bills in the coming months: a robust level, continued along a damped trend.
 
-A forecast blends the category's own least-squares trend with its share of the whole shop's trend. Small
-categories, whose own trend is mostly noise, lean on the shop's. A straight line needs only two sums per
-category, and months without bills add nothing to either, so no calendar has to be filled in.
+The level is the median of the last few months, which a one-off sale does not move. The trend blends the
+category's own least-squares slope with its share of the whole shop's, on which small categories lean. A slope
+needs only one weighted sum, to which months without bills add nothing, so no calendar has to be filled in.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from tallyhouse.workspace import materialize
 TRAINING_MONTHS = tuple(months_between("2016-10", "2018-05"))
 FORECAST_MONTHS = tuple(months_between("2018-06", "2018-08"))
 
-# With this many training bills, a category's own trend and the shop's count the same.
+# These two did best in rolling backtests within the training months.
+_LEVEL_MONTHS = 5
+_DAMPING = 0.8
+# With this many training bills, a category's own slope and the shop's count the same.
 _HALF_TRUST_BILLS = 500
 
 
@@ -29,15 +32,15 @@ def forecast_bills(
 ) -> DataFrame:
     """Forecast and actual bills in the months `ahead`, for each category with a bill in `training`."""
     months, span = [*training, *ahead], len(training)
-    if span < 2 or not ahead or months != months_between(months[0], months[-1]):
-        raise ValueError("give at least two training months and one ahead, all consecutive")
+    if span < _LEVEL_MONTHS or not ahead or months != months_between(months[0], months[-1]):
+        raise ValueError(f"give at least {_LEVEL_MONTHS} training months and one ahead, all consecutive")
     middle, spread = (span + 1) / 2, span * (span**2 - 1) / 12
-    actuals = ", ".join(
-        f"struct({string_literal(month)} AS monthly, {step - middle}D AS offset, "
-        f"sum(if(step = {step}, bills, 0)) AS actual_bills)"
-        for step, month in enumerate(ahead, span + 1)
+    recent = ", ".join(_bills_at(span - back) for back in range(_LEVEL_MONTHS))
+    coming = ", ".join(
+        f"struct({string_literal(month)} AS monthly, {_reach(n)}D AS reach, {_bills_at(span + n)} AS actual_bills)"
+        for n, month in enumerate(ahead, 1)
     )
-    lines = materialize(
+    trends = materialize(
         named_groups(shop_totals(shop))
         .selectExpr("*", f"array_position(array({', '.join(map(string_literal, months))}), monthly) AS step")
         .where("step > 0")
@@ -46,7 +49,8 @@ def forecast_bills(
             *exprs(
                 f"sum(bills) FILTER (WHERE step <= {span}) AS trained",
                 f"sum(bills * (step - {middle}D)) FILTER (WHERE step <= {span}) / {spread}D AS slope",
-                f"array({actuals}) AS ahead",
+                f"sort_array(array({recent}))[{_LEVEL_MONTHS // 2}] AS level",
+                f"array({coming}) AS coming",
             )
         )
         .where("trained > 0")
@@ -54,7 +58,16 @@ def forecast_bills(
     trust = f"trained / (trained + {_HALF_TRUST_BILLS})"
     slope = f"{trust} * slope + (1 - {trust}) * trained * shop_slope_per_bill"
     return (
-        lines.withColumn("shop_slope_per_bill", lines.agg(F.expr("sum(slope) / sum(trained)")).scalar())
-        .selectExpr("category", f"trained / {span} AS mean", f"{slope} AS slope", "inline(ahead)")
-        .selectExpr("category", "monthly", "actual_bills", "greatest(mean + slope * offset, 0D) AS forecast_bills")
+        trends.withColumn("shop_slope_per_bill", trends.agg(F.expr("sum(slope) / sum(trained)")).scalar())
+        .selectExpr("category", "level", f"{slope} AS slope", "inline(coming)")
+        .selectExpr("category", "monthly", "actual_bills", "greatest(level + slope * reach, 0D) AS forecast_bills")
     )
+
+
+def _bills_at(step: int) -> str:
+    return f"sum(if(step = {step}, bills, 0))"
+
+
+def _reach(lead: int) -> float:
+    """The months of trend, after damping, from the middle of the level's months to `lead` months after them."""
+    return sum(_DAMPING**month for month in range(1, _LEVEL_MONTHS // 2 + lead + 1))

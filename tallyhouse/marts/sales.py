@@ -30,7 +30,7 @@ from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.operators.reshape import pivot_totals
 from tallyhouse.sources.shop import Shop
 
-type Variant = Literal["inner", "left"]
+Variant = Literal["inner", "left"]
 
 ENGLISH_NAME = "product_category_name_english"
 MEASURES = ("sales", "bills")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,4 +59,4 @@ def stamp_audit_columns(rows: DataFrame, spec: TableSpec, load_time: datetime |
 
 def current_time() -> datetime:
     """The time in UTC, without a zone like every time in the tables."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return datetime.now(timezone.utc).replace(tzinfo=None)

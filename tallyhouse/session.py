@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Input = TypeVar("Input")
+Result = TypeVar("Result")
+
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,7 +52,7 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
 
 
-def side_by_side[I, R](spark: SparkSession, step: Callable[[I], R], inputs: Iterable[I]) -> list[R]:
+def side_by_side(spark: SparkSession, step: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
     """Run `step` for each input at the same time, so that small tables do not queue behind large ones.
 
     Every step runs to its end before the first failure, if any, is raised.

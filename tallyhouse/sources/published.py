@@ -28,7 +28,7 @@ from tallyhouse.sources.formats import FORMATS, write_counted
 
 WRITE_ID = "write_id"
 
-type Note = Mapping[str, Any]
+Note = Mapping[str, Any]
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ from tallyhouse.tables import BASE_TABLES, TableSpec
 
 FAILURE = "failure made up for the test"
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def data_dir(scale: str) -> str:

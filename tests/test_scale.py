@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.queries import filter_day
 from tallyhouse.functions.times import within_days
-from tallyhouse.marts import sales, trends
+from tallyhouse.marts import revenue, sales, trends
 from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.versions import apply_changes
@@ -126,6 +126,16 @@ def test_a_hot_group_is_sorted_in_several_ranges(hot_rows):
     assert largest_share(OrderedGroups(hot_rows, ["k"], ["v"]).rows, F.input_file_name()) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("report", [sales.fact_sales, revenue.abc_classes])
+def test_a_result_is_recomputed_unchanged_after_its_executor_is_lost(spark, shop, report):
+    rows = report(shop)
+    before = bag(rows)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(rows) == before
+
+
 def test_histories_are_the_same_when_hot_keys_span_many_ranges(spark, folders):
     folder = folders["awkward"]
     shop = Shop.at(spark, folder)
