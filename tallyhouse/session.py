@@ -32,10 +32,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session for the jobs. Leave `master` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_JOB_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    fit_to_one_machine(spark)
+    return spark
+
+
+def fit_to_one_machine(spark: SparkSession) -> None:
+    """Default a local session to one shuffle partition per core. Streaming state is never coalesced at run time."""
     if spark.sparkContext.master.startswith("local"):
-        # Streaming state is not coalesced at run time, and Spark's 200 partitions are too many for one machine.
         set_default(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    return spark
 
 
 def set_default(spark: SparkSession, setting: str, value: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import LoadError
-from tallyhouse.session import set_default
+from tallyhouse.session import fit_to_one_machine, set_default
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.published import PublishedFiles
 from tallyhouse.workspace import Scratch
@@ -41,6 +41,7 @@ class StreamJob(ABC):
         """Start the job, or resume it from its checkpoint. `trigger` is passed to `writeStream.trigger`."""
         for setting, value in _STATE_DEFAULTS.items():
             set_default(self.lake.spark, setting, value)
+        fit_to_one_machine(self.lake.spark)
         self.set_up()
         writer = (
             self.transform(*streams)

@@ -39,9 +39,10 @@ def keyed(spark, lake):
     return table
 
 
-def test_replacing_leaves_nothing_of_the_old_table(spark, target):
+def test_replacing_leaves_nothing_of_the_old_table(spark, lake, target):
     target.replace(frame(spark, "other string", [("old",)]))
-    assert target.replace(frame(spark, LEDGER, STORED)) == 3
+    assert loads.publish(lake, frame(spark, LEDGER, STORED), target, "ledger") == 3
+    assert lake.run_log("publish", *lake.run_ids("publish")).entries()[0]["row_count"] == 3
     assert target.replace(target.read().where("amount > 5")) == 2
     assert bag(target.read()) == bag([STORED[0], STORED[2]])
 
