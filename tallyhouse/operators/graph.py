@@ -19,11 +19,12 @@ _STEPS_PER_CHECK = 5
 _MAX_STEPS = 500
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, into: Scratch | None = None) -> DataFrame:
     """Every linked `node` with its `component`, the smallest node that it can reach.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains
-    geometrically, until each component is a star around its smallest node.
+    geometrically, until each component is a star around its smallest node. A caller that needs the
+    result only for a while has it stored `into` its own scratch space.
     """
     # An edge always points from a node to a smaller one.
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS target")
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not _is_forest_of_stars(edges):
             edges = scratch.store(_small_star(_large_star(edges)))
         members = edges.selectExpr("explode(array(node, target)) AS node", "target AS component")
-        return materialize(members.distinct())
+        return (into.store if into else materialize)(members.distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -27,6 +30,9 @@ _JOB_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lent: Counter[tuple[SparkSession, str]] = Counter()
+_lending = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Leave `master` out under spark-submit, which supplies it."""
@@ -48,6 +54,28 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those `settings` for which the session has no value. Afterwards it has none again.
+
+    Blocks in several threads may overlap: a setting stays until the last of them ends.
+    """
+    with _lending:
+        lent = [name for name in settings if _lent[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, settings[name])
+            _lent[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in lent:
+                _lent[spark, name] -= 1
+                if not _lent[spark, name]:
+                    del _lent[spark, name]
+                    spark.conf.unset(name)
+
+
 def local_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

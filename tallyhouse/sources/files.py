@@ -21,6 +21,11 @@ class Folder:
         self.hadoop_path = self._path_class(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self.file_system.exists(self.hadoop_path):
@@ -62,3 +67,24 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self.hadoop_path, name)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file = Folder(spark, path)
+    stream = file.file_system.open(file.hadoop_path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create one small file, which must not exist, and return its path with the scheme of its file system."""
+    file = Folder(spark, path)
+    stream = file.file_system.create(file.hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file.uri

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import defaults
 from tallyhouse.sources.files import Folder
 
 
@@ -31,12 +32,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, by default with the session's Parquet codec.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the true size of the rows.
     """
-    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"), compression)
 
 
 class Scratch:
@@ -44,19 +45,21 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._path = new_folder(spark, "scratch")
+        self.path = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        made = Folder(self._spark, self._path)
+        made = Folder(self._spark, self.path)
         made.file_system.delete(made.hadoop_path, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return _store(self._spark, rows, f"{self._path}/{uuid.uuid4().hex}")
+        return _store(self._spark, rows, f"{self.path}/{uuid.uuid4().hex}")
 
 
-def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(spark: SparkSession, rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    # Once the table is written, the shuffle files that led to it are of no further use.
+    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
