@@ -54,8 +54,8 @@ class Scratch:
         made = Folder(self._spark, self.path)
         made.file_system.delete(made.hadoop_path, True)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return _store(self._spark, rows, f"{self.path}/{uuid.uuid4().hex}")
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        return _store(self._spark, rows, f"{self.path}/{uuid.uuid4().hex}", compression)
 
 
 def _store(spark: SparkSession, rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
