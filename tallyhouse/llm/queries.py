@@ -15,6 +15,7 @@ from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.near_duplicates import ChosenPath, near_duplicate_groups
 from tallyhouse.llm.neighbours import build_index, nearest
 from tallyhouse.llm.packing import pack
+from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secrets import RandomnessModel, find_secrets, labelled_samples
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.tokenizer import vocabulary_path
@@ -40,6 +41,17 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), NEAR_COPIES)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur twice, and a digest of what remains."""
+    return remove_repeats(_texts(spark, sf_dir), min_bytes=200).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(remainder, 256) AS kept_sha256",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in 13-word windows of test items, and a digest of those items."""
     return find_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).selectExpr(
