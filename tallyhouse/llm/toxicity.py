@@ -31,12 +31,14 @@ _CODE_BYTES = 8
 _WINDOW_WORDS = 32
 # zstandard stores a window uncompressed unless it saves several bytes, so each starts with a run that it does save.
 _PRIMER_WORDS = 4
-# The lowest level at which zstandard tries every position of a window.
-_LEVEL = 5
+# A compression level would choose these by the size of the dictionary, and so treat the two differently.
+_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log": 3, "hash_log": 16, "chain_log": 16}
 _DICTIONARY_BYTES = 1 << 16
 # A word tells a class apart if it is this many times as frequent there, and surely does at this G statistic.
 _MIN_LIFT, _SIGNIFICANT = 8, 15
 _FOLDS = 4
+# Beyond the bytes of about this many words, more evidence says little more.
+_PLENTY = 4
 
 
 @dataclass(frozen=True)
@@ -202,14 +204,16 @@ def _train_dictionary(documents: Sequence[np.ndarray], telling: np.ndarray) -> b
 def _compressed_sizes(frames: Sequence[bytes], content: bytes) -> np.ndarray:
     # Read as raw content, both dictionaries use the same entropy tables, so a window that matches neither ties.
     dictionary = zstandard.ZstdCompressionDict(content.rjust(_CODE_BYTES), zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
+    search = zstandard.ZstdCompressionParameters(window_log=14, write_content_size=False, **_SEARCH)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
     return np.fromiter(map(len, map(compressor.compress, frames)), np.int64, len(frames))
 
 
 def _features(margins: np.ndarray, document: np.ndarray, counts: np.ndarray, threshold: int) -> np.ndarray:
-    evidence = np.bincount(document, np.where(margins > threshold, margins, 0), len(counts))
-    per_hundred_words = 100 * evidence / (counts + _WINDOW_WORDS)
-    return np.column_stack([np.ones(len(counts)), np.log1p(evidence / 4), np.sqrt(per_hundred_words)])
+    """A constant, and the bytes saved in all and per hundred words. Both rise evenly at first and then level off."""
+    saved = np.bincount(document, np.where(margins > threshold, margins, 0), len(counts))
+    evidence = np.column_stack([saved, 100 * saved / np.maximum(counts, 100)])
+    return np.column_stack([np.ones(len(counts)), _PLENTY * np.tanh(evidence / (_PLENTY * _CODE_BYTES))])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
