@@ -38,20 +38,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session for the jobs. Leave `master` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_JOB_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    fit_to_one_machine(spark)
+    for setting, value in machine_defaults(spark).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 
-def fit_to_one_machine(spark: SparkSession) -> None:
-    """Default a local session to one shuffle partition per core. Streaming state is never coalesced at run time."""
-    if spark.sparkContext.master.startswith("local"):
-        set_default(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def set_default(spark: SparkSession, setting: str, value: str) -> None:
-    """Apply a setting unless whoever created the session has chosen a value for it."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+def machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session. Streaming state is never coalesced at run time."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_on_one_machine(spark) else {}
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted, string_literal
 from tallyhouse.operators.conform import conform
 from tallyhouse.sources.formats import write_counted
-from tallyhouse.sources.shop import ParquetSource
+from tallyhouse.sources.shop import ParquetSource, Source
 from tallyhouse.tables import TableSpec
 from tallyhouse.workspace import new_folder
 
@@ -41,10 +42,13 @@ class CatalogSchema:
     def read(self, spec: TableSpec) -> DataFrame:
         return conform(self.table(spec.name).read(), spec.schema)
 
-    def register(self, files: ParquetSource, tables: Iterable[TableSpec]) -> None:
-        """Give catalog names to tables that lie in a folder, without copying them."""
+    def register(self, source: Source, tables: Iterable[TableSpec]) -> None:
+        """Give catalog names to tables. Parquet files are named where they lie; any other source's rows are copied."""
         for spec in tables:
-            self.table(spec.name).point_at(files.path(spec), files.read(spec).schema)
+            if isinstance(source, ParquetSource):
+                self.table(spec.name).point_at(source.path(spec), source.read(spec).schema)
+            else:
+                self.table(spec.name).replace(source.read(spec))
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view. A query that does not resolve leaves the old one in place."""
@@ -72,13 +76,24 @@ class CatalogTable:
     def point_at(self, path: str, schema: StructType) -> None:
         """Publish existing Parquet files under the table's name.
 
-        A managed table of that name is left alone, because dropping it would delete its files.
+        A managed table of that name is left alone, because dropping it would delete its files. New columns need a new
+        definition; the old one is put back if that is refused.
         """
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise LoadError(f"{self.name} exists and is not an external table")
-            if self.read().schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {string_literal(path)}")
-                return
+        if not self.spark.catalog.tableExists(self.name):
+            self._create(path, schema)
+        elif self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise LoadError(f"{self.name} exists and is not an external table")
+        elif self.read().schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {string_literal(path)}")
+        else:
+            described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+            before = described["location"], self.read().schema
             self.spark.sql(f"DROP TABLE {self.name}")
+            try:
+                self._create(path, schema)
+            except Exception:
+                self._create(*before)
+                raise
+
+    def _create(self, path: str, schema: StructType) -> None:
         self.spark.catalog.createTable(self.name, path, "parquet", schema.toNullable())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import LoadError
 from tallyhouse.operators.conform import conform
-from tallyhouse.sources.published import WRITE_ID, Layout, Note, PublishedFiles
+from tallyhouse.sources.published import WRITE_ID, Commit, Layout, Note, PublishedFiles
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The most appends that a partition keeps apart.
+MAX_PIECES = 12
+
 
 class Dataset(PublishedFiles):
     """Parquet, CSV or JSON files at `path`, optionally in one partition per date, month or number.
@@ -23,14 +26,22 @@ class Dataset(PublishedFiles):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, Layout(file_format, partition_by))
+        if sorted_by and (partition_by or file_format != "parquet"):
+            raise ValueError("only a Parquet dataset without partitions can be sorted")
+        super().__init__(spark, path, Layout(file_format, partition_by), sorted_by)
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The published rows. With `partitions`, the folders of all others are not even listed."""
         commit = self._published()
-        folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
+        wanted = None if partitions is None else self._names(partitions)
+        folders = [folder for folder in commit.folders if wanted is None or _partition_of(folder) in wanted]
         return self.scan(folders, commit.schema).drop(WRITE_ID)
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
@@ -40,44 +51,68 @@ class Dataset(PublishedFiles):
         self._publish(previous, rows.schema, folders, note or {})
         return written
 
-    def append(self, rows: DataFrame, note: Note | None = None) -> int:
-        """Add rows, brought to the dataset's columns by name. Nothing is matched or deduplicated."""
-        return self._add(rows, note, replacing=None)
+    def append(self, rows: DataFrame, note: Note | None = None, after: Commit | None = None) -> int:
+        """Add rows, brought to the dataset's columns by name. Nothing is matched or deduplicated.
+
+        Rows that were derived from the commit `after` are refused if another has followed it. Once a partition has more
+        than `MAX_PIECES`, the smaller half of them is merged, so its bulk is not rewritten over and over.
+        """
+        previous = after or self._current()
+        rows = conform(rows, previous.schema) if previous.number else rows
+        added, written = self._write(previous, rows)
+        if not written:
+            self._discard(added)
+        folders = [*previous.folders, *added] if written else previous.folders
+        self._publish(previous, rows.schema, folders, {**previous.note, **(note or {})})
+        commit = self.last_commit()
+        crowded = [pieces for pieces in _by_partition(commit.folders) if len(pieces) > MAX_PIECES]
+        by_size = (sorted(pieces, key=lambda piece: self._root.size(self._pattern(piece))) for pieces in crowded)
+        self._merge(commit, [piece for pieces in by_size for piece in pieces[: -MAX_PIECES // 2]])
+        return written
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any], note: Note | None = None) -> int:
-        """Replace the named partitions together. One without `rows` ends empty; others are not touched."""
-        return self._add(rows, note, replacing=list(partitions))
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[Any] | None = None, note: Note | None = None
+    ) -> int:
+        """Replace the named partitions together, by default those of `rows`. One without rows ends empty."""
+        if not self.layout.partition_by:
+            raise ValueError(f"{self.path} has no partitions")
+        previous = self._current()
+        rows = conform(rows, previous.schema) if previous.number else rows
+        added, written = self._write(previous, rows)
+        filled = set(map(_partition_of, added))
+        replaced = filled if partitions is None else self._names(partitions)
+        if not filled <= replaced:
+            self._discard(added)
+            raise LoadError(f"rows for {self.path} lie outside the partitions being replaced")
+        kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
+        self._publish(previous, rows.schema, kept + added, {**previous.note, **(note or {})})
+        return written
 
     def compact(self) -> int:
         """Rewrite as few, full files whatever appends have scattered over several folders."""
         commit = self._published()
-        pieces = Counter(map(_partition_of, commit.folders))
-        scattered = [folder for folder in commit.folders if pieces[_partition_of(folder)] > 1]
-        if not scattered:
-            return 0
-        folders, written = self._write(commit, self.scan(scattered, commit.schema).drop(WRITE_ID).hint("rebalance"))
-        kept = [folder for folder in commit.folders if pieces[_partition_of(folder)] == 1]
-        self._publish(commit, commit.schema, kept + folders, commit.note)
-        return written
+        scattered = (pieces for pieces in _by_partition(commit.folders) if len(pieces) > 1)
+        return self._merge(commit, [piece for pieces in scattered for piece in pieces])
 
-    def _add(self, rows: DataFrame, note: Note | None, replacing: list[Any] | None) -> int:
-        previous = self._current()
-        if previous.number:
-            rows = conform(rows, previous.schema)
-        dropped = set() if replacing is None else set(self._holding(previous.folders, replacing))
-        folders, written = self._write(previous, rows)
-        if replacing is not None and self._holding(folders, replacing) != folders:
-            raise LoadError(f"rows for {self.path} lie outside the partitions being replaced")
-        kept = [folder for folder in previous.folders if folder not in dropped]
-        self._publish(previous, rows.schema, kept + folders if written else kept, {**previous.note, **(note or {})})
+    def _merge(self, commit: Commit, pieces: Sequence[str]) -> int:
+        if not pieces:
+            return 0
+        folders, written = self._write(commit, self.scan(pieces, commit.schema).drop(WRITE_ID).hint("rebalance"))
+        self._publish(commit, commit.schema, sorted(set(commit.folders) - set(pieces)) + folders, commit.note)
         return written
 
-    def _holding(self, folders: Sequence[str], partitions: Iterable[Any]) -> list[str]:
+    def _names(self, partitions: Iterable[Any]) -> set[str]:
         column = self.layout.partition_by
         if not column:
             raise ValueError(f"{self.path} has no partitions")
-        names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in folders if _partition_of(folder) in names]
+        return {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+
+
+def _by_partition(folders: Sequence[str]) -> Iterable[list[str]]:
+    pieces = defaultdict(list)
+    for folder in folders:
+        pieces[_partition_of(folder)].append(folder)
+    return pieces.values()
 
 
 def _partition_of(folder: str) -> str:

@@ -1,4 +1,4 @@
-"""Small control files on any Hadoop file system. Table rows never pass through here."""
+"""Folders and small control files on any Hadoop file system. Table rows never pass through here."""
 
 from __future__ import annotations
 
@@ -39,6 +39,18 @@ class Folder:
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that match a glob."""
+        matches = self.file_system.globStatus(self._child(pattern)) or ()
+        return sum(self.file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder inside this one. Nothing is overwritten."""
+        target = self._child(new_name)
+        self.file_system.mkdirs(target.getParent())
+        if self.file_system.exists(target) or not self.file_system.rename(self._child(name), target):
+            raise OSError(f"{self._child(name)} could not be moved to {target}")
+
     def read_json(self, name: str) -> Any:
         stream = self.file_system.open(self._child(name))
         try:

@@ -46,6 +46,16 @@ CSV = FileFormat(
 FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON, CSV)}
 
 
+def searchable_parquet(column: str) -> FileFormat:
+    """Parquet for rows sorted by `column`: a search skips row groups by a Bloom filter, and pages by their bounds."""
+    options = {
+        "parquet.page.row.count.limit": "256",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    return FileFormat(PARQUET.name, options)
+
+
 def write_counted(
     rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: str | None = None
 ) -> int:

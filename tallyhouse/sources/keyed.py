@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tallyhouse.operators.conform import conform, require_columns
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.operators.versions import newest
-from tallyhouse.sources.published import WRITE_ID, Commit, Layout, Note, PublishedFiles
+from tallyhouse.sources.published import WRITE_ID, Check, Commit, Layout, Note, PublishedFiles
 
 _DELETED = "_deleted"
 
@@ -31,10 +31,11 @@ class KeyedTable(PublishedFiles):
         key: Sequence[str],
         max_increments: int = 24,
         rewrite_share: float = 0.5,
+        sorted_by: str | None = None,
     ) -> None:
         if not key:
             raise ValueError("a keyed table needs a key")
-        super().__init__(spark, path, Layout(key=tuple(key)))
+        super().__init__(spark, path, Layout(key=tuple(key)), sorted_by)
         self.key = list(key)
         self.max_increments = max_increments
         self.rewrite_share = rewrite_share
@@ -53,17 +54,20 @@ class KeyedTable(PublishedFiles):
         return self._snapshot(self.last_commit(), rows, note or {})
 
     def upsert(self, batch: DataFrame, note: Note | None = None) -> int:
-        """Replace whole rows by key and add new ones. A batch with a null or repeated key is refused."""
-        require_valid_keys(batch, self.key)
-        return self.merge(batch, note)
+        """Replace whole rows by key and add new ones. A batch with a null or repeated key is refused.
 
-    def merge(self, batch: DataFrame, note: Note | None = None) -> int:
-        """`upsert` for a batch whose keys are known to be valid."""
+        The keys are checked as they were stored, in the table's types, so the batch is computed only once.
+        """
+        require_columns(batch, self.key)
+        return self.merge(batch, note, check=lambda stored: require_valid_keys(stored, self.key))
+
+    def merge(self, batch: DataFrame, note: Note | None = None, check: Check | None = None) -> int:
+        """`upsert` for a batch whose keys are known to be valid, or that has a `check` of its own."""
         previous = self._current()
         if previous.number:
             batch = conform(batch, previous.schema)
         write = self._increment if previous.note.get("snapshot_rows") else self._snapshot
-        return write(previous, batch, {**previous.note, **(note or {})})
+        return write(previous, batch, {**previous.note, **(note or {})}, check)
 
     def delete(self, batch: DataFrame) -> int:
         """Delete the rows whose key is in `batch`, and return their number."""
@@ -77,13 +81,15 @@ class KeyedTable(PublishedFiles):
         commit = self._published()
         return self._snapshot(commit, self.read(), commit.note) if len(commit.folders) > 1 else 0
 
-    def _snapshot(self, previous: Commit, rows: DataFrame, note: Note) -> int:
-        folders, written = self._write(previous, rows)
+    def _snapshot(self, previous: Commit, rows: DataFrame, note: Note, check: Check | None = None) -> int:
+        folders, written = self._write(previous, rows, check)
         self._publish(previous, rows.schema, folders, {**note, "snapshot_rows": written, "increment_rows": 0})
         return written
 
-    def _increment(self, previous: Commit, rows: DataFrame, note: Note) -> int:
-        added, written = self._write(previous, rows)
+    def _increment(self, previous: Commit, rows: DataFrame, note: Note, check: Check | None = None) -> int:
+        added, written = self._write(previous, rows, check)
+        if not written:
+            self._discard(added)
         folders = [*previous.folders, *added] if written else previous.folders
         increment_rows = note.get("increment_rows", 0) + written
         self._publish(previous, previous.schema, folders, {**note, "increment_rows": increment_rows})

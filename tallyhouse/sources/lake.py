@@ -9,7 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.conform import conform, current_time
+from tallyhouse.operators.conform import conform, current_time, to_warehouse
+from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.session import local_frame
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import Folder
@@ -61,15 +62,26 @@ class Lake:
         schema: str = LAKE_SCHEMA,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        sorted_by: str | None = None,
     ) -> Dataset:
-        return Dataset(self.spark, self.path(layer, table, schema), partition_by, file_format)
+        return Dataset(self.spark, self.path(layer, table, schema), partition_by, file_format, sorted_by)
 
-    def keyed_table(self, layer: str, table: str, key: Sequence[str], schema: str = LAKE_SCHEMA) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, table, schema), key)
+    def keyed_table(
+        self, layer: str, table: str, key: Sequence[str], schema: str = LAKE_SCHEMA, sorted_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, table, schema), key, sorted_by=sorted_by)
 
     def warehouse(self, spec: TableSpec) -> KeyedTable:
-        """The warehouse table for `spec`, under its declared key."""
-        return self.keyed_table("warehouse", spec.name, spec.key, WAREHOUSE_SCHEMA)
+        """The warehouse table for `spec`, ready for loads by its declared key.
+
+        A plain copy that replication has left there is typed and taken over, unless its keys are not valid.
+        """
+        table = self.keyed_table("warehouse", spec.name, spec.key, WAREHOUSE_SCHEMA)
+        if table.exists() and not table.last_commit().layout.key:
+            copy = to_warehouse(self.open("warehouse", spec.name, WAREHOUSE_SCHEMA).read(), spec)
+            require_valid_keys(copy, spec.key)
+            table.replace(copy)
+        return table
 
     def open(self, layer: str, table: str, schema: str = LAKE_SCHEMA) -> Dataset | KeyedTable:
         """Whatever is published under a name, with the key, partitions and format that it was written with."""
@@ -98,7 +110,8 @@ class LakeLayer:
     name: str
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return conform(self.lake.dataset(self.name, spec.name).read(), spec.schema)
+        schema = WAREHOUSE_SCHEMA if self.name == "warehouse" else LAKE_SCHEMA
+        return conform(self.lake.open(self.name, spec.name, schema).read(), spec.schema)
 
 
 class RunLog:

@@ -1,19 +1,23 @@
 """Publishing files so that a failed or half-finished write is never seen.
 
-Spark's own overwrite empties a folder before it fills it. Here every write goes to a folder of its own, and
-a small numbered file, written last, lists the folders that make up the table:
+Spark's own overwrite empties a folder before it fills it. Here every write is first made under a hidden name and
+moved into view when it is whole. A small numbered file then lists what makes up the table, and what no longer
+belongs to it is moved out of view:
 
-    <table>/write_id=00000002-<random>/[<column>=<value>/]part-*.parquet
+    <table>/write_id=00000002-<random>-part-*.parquet                       a plain dataset
+    <table>/write_id=00000002-<random>/[<column>=<value>/]part-*.parquet    one with partitions or a key
     <table>/_commits/00000002.json
+    <table>/_staged/...  and  <table>/_retired/...
 
-Nothing published is changed or deleted, so a DataFrame stays valid while its table is replaced, even by rows
-computed from itself. A table has one writer at a time.
+So any reader of the folder sees one version, except in the moment between the two moves; readers that go by the
+commit never see two. Nothing that was published is deleted. A table can be replaced by rows computed from itself,
+but a DataFrame of the old version does not outlive the replacement. Of two writers at once, one is refused.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -22,13 +26,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import LoadError
 from tallyhouse.operators.conform import conform
-from tallyhouse.session import local_frame, set_default
+from tallyhouse.session import defaults, local_frame
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.formats import FORMATS, write_counted
+from tallyhouse.sources.formats import FORMATS, FileFormat, searchable_parquet, write_counted
 
 WRITE_ID = "write_id"
 
+_STAGED, _RETIRED = "_staged", "_retired"
+_RANDOM_DIGITS = 12
+
 Note = Mapping[str, Any]
+Check = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -42,13 +50,17 @@ class Layout:
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state. The `note` is whatever a job has to remember together with the rows."""
+    """One published state. The `note` is whatever a job has to remember together with the rows.
+
+    `folders` are writes, or partitions of writes, and `dropped` are those that only the state before it had.
+    """
 
     number: int
     layout: Layout
     schema: StructType
     folders: Sequence[str]
     note: Note
+    dropped: Sequence[str] = ()
 
     @classmethod
     def from_json(cls, stored: Mapping[str, Any]) -> Commit:
@@ -63,12 +75,17 @@ _UNPUBLISHED = Commit(0, Layout(), StructType(), (), {})
 
 
 class PublishedFiles:
-    """What datasets and keyed tables have in common: their folders and the commits that name them."""
+    """What datasets and keyed tables have in common: their folders and the commits that name them.
+
+    Files that are written `sorted_by` a column let a filter read a few of its values without the rest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self.sorted_by = sorted_by
+        self._root = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
         self._seen = _UNPUBLISHED
 
@@ -91,25 +108,37 @@ class PublishedFiles:
             self._publish(_UNPUBLISHED, schema, [], {})
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some of the table's folders, with a `write_id` that rises from write to write."""
+        """The rows of some of the table's folders. With a key, their `write_id` rises from write to write."""
         schema = StructType([*schema, StructField(WRITE_ID, StringType())])
         if not folders:
             return local_frame(self.spark, [], schema)
-        if self.layout.partition_by:
-            # Left alone, Spark starts one task for each folder it has to list.
-            listing_tasks = max(self.spark.sparkContext.defaultParallelism, 16)
-            set_default(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing_tasks))
-        paths, file_format = [f"{self.path}/{folder}" for folder in folders], FORMATS[self.layout.file_format]
-        rows = self.spark.read.load(paths, file_format.name, schema, basePath=self.path, **file_format.read_options)
+        paths, file_format = [f"{self.path}/{self._pattern(folder)}" for folder in folders], self._format
+        # Left alone, Spark starts one task for each folder it has to list.
+        listing_tasks = str(max(self.spark.sparkContext.defaultParallelism, 16))
+        with defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            rows = self.spark.read.load(paths, file_format.name, schema, basePath=self.path, **file_format.read_options)
         return conform(rows, schema) if self.layout.partition_by else rows
 
     def superseded(self) -> list[str]:
-        """The folders of earlier or failed writes that hold nothing published, for retention to expire."""
-        commit = self.last_commit()
-        live = {folder.partition("/")[0] for folder in commit.folders}
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{WRITE_ID}=")]
-        in_progress = _write_prefix(commit.number + 1)
-        return [f"{self.path}/{name}" for name in writes if name not in live and name < in_progress]
+        """The files and folders of earlier versions and of abandoned writes, for retention to expire."""
+        in_progress = _write_prefix(self.last_commit().number + 1)
+        return [
+            f"{self.path}/{place}/{name}"
+            for place in (_RETIRED, _STAGED)
+            for name in Folder(self.spark, f"{self.path}/{place}").names()
+            if name < in_progress
+        ]
+
+    @property
+    def _format(self) -> FileFormat:
+        return FORMATS[self.layout.file_format]
+
+    @property
+    def _is_plain(self) -> bool:
+        return not (self.layout.partition_by or self.layout.key)
+
+    def _pattern(self, folder: str) -> str:
+        return f"{folder}*" if self._is_plain else folder
 
     def _current(self) -> Commit:
         """The last commit, if its files can be read or added to under this table's layout."""
@@ -124,19 +153,62 @@ class PublishedFiles:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return commit
 
-    def _write(self, previous: Commit, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows without publishing them. Returns their folders and their number."""
-        folder = _write_prefix(previous.number + 1) + uuid.uuid4().hex[:12]
-        path = f"{self.path}/{folder}"
-        written = write_counted(rows, path, FORMATS[self.layout.file_format], self.layout.partition_by)
-        if self.layout.partition_by:
-            return [f"{folder}/{name}" for name in Folder(self.spark, path).names()], written
-        return [folder], written
+    def _write(self, previous: Commit, rows: DataFrame, check: Check | None = None) -> tuple[list[str], int]:
+        """Stage rows without publishing them, and let `check` refuse what was stored. Returns folders and rows."""
+        write = _write_prefix(previous.number + 1) + uuid.uuid4().hex[:_RANDOM_DIGITS]
+        path, file_format = f"{self.path}/{_STAGED}/{write}", self._format
+        if self.sorted_by:
+            rows, file_format = rows.sortWithinPartitions(self.sorted_by), searchable_parquet(self.sorted_by)
+        try:
+            written = write_counted(rows, path, file_format, self.layout.partition_by)
+            if check:
+                check(self.spark.read.load(path, file_format.name, rows.schema, **file_format.read_options))
+        except Exception:
+            self._discard([write])
+            raise
+        if not self.layout.partition_by:
+            return [write], written
+        if not written:
+            self._discard([write])
+        return [f"{write}/{name}" for name in Folder(self.spark, path).names()], written
+
+    def _discard(self, staged: Sequence[str]) -> None:
+        """Remove what `_write` has just staged."""
+        for write in set(map(_write_of, staged)):
+            made = Folder(self.spark, f"{self.path}/{_STAGED}/{write}")
+            made.file_system.delete(made.hadoop_path, True)
 
     def _publish(self, previous: Commit, schema: StructType, folders: Sequence[str], note: Note) -> None:
-        commit = Commit(previous.number + 1, self.layout, schema.toNullable(), list(folders), dict(note))
-        self._commits.create_json(_commit_name(commit.number), commit.to_json())
-        self._seen = commit
+        dropped = sorted(set(previous.folders) - set(folders))
+        commit = Commit(previous.number + 1, self.layout, schema.toNullable(), list(folders), dict(note), dropped)
+        try:
+            for write in set(map(_write_of, folders)) - set(map(_write_of, previous.folders)):
+                self._reveal(write)
+            self._commits.create_json(_commit_name(commit.number), commit.to_json())
+            self._seen = commit
+        finally:
+            self._retire(self.last_commit(), previous.dropped, _write_prefix(commit.number + 1))
+
+    def _reveal(self, write: str) -> None:
+        staged = f"{_STAGED}/{write}"
+        if not self._is_plain:
+            self._root.move(staged, write)
+            return
+        for name in Folder(self.spark, f"{self.path}/{staged}").names():
+            self._root.move(f"{staged}/{name}", f"{write}-{name}")
+        self._discard([write])
+
+    def _retire(self, commit: Commit, dropped_before: Sequence[str], in_progress: str) -> None:
+        """Hide all that `commit` does not name, including what a writer that stopped or lost has left in view."""
+        live = set(map(_write_of, commit.folders))
+        writes = (name for name in self._root.names() if name.startswith(f"{WRITE_ID}=") and name < in_progress)
+        partitions = (folder for folder in (*dropped_before, *commit.dropped) if _write_of(folder) in live)
+        for name in {*(name for name in writes if _write_of(name) not in live), *filter(self._root.has, partitions)}:
+            self._root.move(name, f"{_RETIRED}/{name.replace('/', '-')}")
+
+
+def _write_of(name: str) -> str:
+    return name[: len(_write_prefix(0)) + _RANDOM_DIGITS]
 
 
 def _commit_name(number: int) -> str:

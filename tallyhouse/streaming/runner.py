@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import LoadError
-from tallyhouse.session import fit_to_one_machine, set_default
+from tallyhouse.session import defaults, machine_defaults
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.published import PublishedFiles
 from tallyhouse.workspace import Scratch
@@ -39,9 +39,6 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint. `trigger` is passed to `writeStream.trigger`."""
-        for setting, value in _STATE_DEFAULTS.items():
-            set_default(self.lake.spark, setting, value)
-        fit_to_one_machine(self.lake.spark)
         self.set_up()
         writer = (
             self.transform(*streams)
@@ -49,7 +46,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        with defaults(self.lake.spark, _STATE_DEFAULTS | machine_defaults(self.lake.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
