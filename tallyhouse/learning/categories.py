@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import exprs
 from tallyhouse.learning.store import ModelStore, StoredModel
+from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.sources.shop import Shop
 from tallyhouse.tables import PRODUCTS
 from tallyhouse.workspace import materialize
 
 MEASURES = PRODUCTS.columns[2:]
 
-# Every task holds the whole model, which has about a hundred bytes per category.
-MAX_CATEGORIES = 100_000
-
 
 def with_roles(shop: Shop) -> DataFrame:
     """Each product's `role`: `unlabelled` without a category of the lookup, else `holdout` or `training`."""
@@ -45,27 +43,31 @@ def fit(store: ModelStore, products: DataFrame) -> StoredModel:
         for m in MEASURES
     ]
     facts = categories.selectExpr("count(*) AS categories", *overall).first().asDict()
-    if facts["categories"] > MAX_CATEGORIES:
-        raise ValueError(f"{facts['categories']} categories are more than the model can hold")
     centres = [f"coalesce({name}.mean, {facts[name][0]}D) AS {name}" for name in MEASURES]
     return store.save(facts, centres=categories.selectExpr("name", "ln(products) AS prior", *centres))
 
 
 def score(model: StoredModel, products: DataFrame) -> DataFrame:
-    """Add the most probable category as `predicted_category`, and its probability as `confidence`."""
-    centres = model.table("centres").selectExpr("sort_array(collect_list(struct(*)))").scalar()
-    distance = " + ".join(f"coalesce(pow(x.{m} - c.{m}, 2) / {2 * model.facts[m][1]}D, 0)" for m in MEASURES)
+    """Add the most probable category as `predicted_category`, and its probability as `confidence`.
+
+    Blocks of the distinct measurements meet blocks of the categories, and each tile's fits are aggregated where they
+    arise, so no task holds the whole model.
+    """
     measured = ", ".join(f"{value} AS {name}" for name, value in _logarithms().items())
-    return (
-        products.select("*", centres.alias("centres"), F.expr(f"struct({measured}) AS x"))
-        .selectExpr("*", f"transform(centres, c -> struct(c.prior - ({distance}) AS fit, c.name AS name)) AS fits")
-        .selectExpr("*", "array_max(fits) AS best")
-        .selectExpr(
-            *products.columns,
-            "best.name AS predicted_category",
-            "try_divide(1, aggregate(fits, 0D, (total, c) -> total + exp(c.fit - best.fit))) AS confidence",
-        )
-    )
+    distance = " + ".join(f"coalesce(pow(x.{m} - c.{m}, 2) / {2 * model.facts[m][1]}D, 0)" for m in MEASURES)
+    centres = materialize(model.table("centres").selectExpr("struct(*) AS c", "0 AS model"))
+
+    def over_categories(asked: DataFrame, aggregate: str) -> DataFrame:
+        stored = materialize(asked.withColumn("model", F.lit(0)))
+        tiles = fan_out_join(centres.select("model").distinct(), stored, centres, "model")
+        return tiles.withColumn("fit", F.expr(f"c.prior - ({distance})")).groupBy(asked.columns).agg(F.expr(aggregate))
+
+    rows = products.selectExpr("*", f"struct({measured}) AS x")
+    best = over_categories(rows.select("x").distinct(), "max(struct(fit, c.name)) AS best")
+    # A second pass sums the probabilities relative to the best, so that they cannot all round to zero.
+    judged = over_categories(best, "try_divide(1, sum(exp(fit - best.fit))) AS confidence")
+    scored = lookup(rows, judged, "x", "left")
+    return scored.selectExpr(*products.columns, "best.name AS predicted_category", "confidence")
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import exprs
 from tallyhouse.learning.store import ModelStore, StoredModel
 from tallyhouse.marts.orders import with_times
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.operators.ordered import OrderedGroups, total_before
 from tallyhouse.operators.pairs import repeated_pairs
-from tallyhouse.operators.reshape import union_all
 from tallyhouse.workspace import materialize
 
 # What a product's orders hold is evidence about its buyers' next order only in part, and more so the more
@@ -86,17 +85,18 @@ def _offers(customers: DataFrame, lists: DataFrame) -> DataFrame:
     """For each customer, the first `depth` entries of the popular list and of their anchor's.
 
     Lists are fetched in pages that double in length, so even a huge customer asks for only a few. The first
-    page of the popular list is asked for by everyone and has a fixed size, so it is broadcast.
+    page of the popular list is asked for by everyone and has a fixed size, so it is broadcast. Any other page may
+    be asked for by most customers too, so the join is tiled by customer.
     """
     requests = customers.selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
     pages = lists.selectExpr("*", f"{_page('place')} AS page")
-    popular = pages.where("anchor IS NULL").drop("anchor")
-    answers = (
-        requests.join(F.broadcast(popular.where("page = 0")), "page"),
-        requests.join(popular.where("page > 0"), "page"),
-        requests.join(pages, ["anchor", "page"]),
-    )
-    return union_all(answers).where("place <= depth")
+    is_common = "wanted.anchor IS NULL AND wanted.page = 0"
+    pages = pages.selectExpr("struct(anchor, page) AS wanted", "place", "product_id", "score")
+    both_lists = "explode(array(struct(NULL AS anchor, page), struct(anchor, page))) AS wanted"
+    requests = requests.selectExpr(both_lists, "customer_id", "depth")
+    common = requests.where(is_common).join(F.broadcast(pages.where(is_common)), "wanted")
+    further = fan_out_join(pages.select("wanted").distinct(), requests.where(f"NOT ({is_common})"), pages, "wanted")
+    return common.unionByName(further).where("place <= depth")
 
 
 def _page(place: str) -> str:

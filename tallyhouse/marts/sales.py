@@ -19,14 +19,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import BILL_BANDS, Bands
 from tallyhouse.functions.money import as_double, ratio
 from tallyhouse.functions.text import exprs
 from tallyhouse.marts.orders import PURCHASE_TIME, delivered, payment_totals
-from tallyhouse.operators.joins import fan_out_join, lookup
+from tallyhouse.operators.joins import fan_out_join, fan_out_query, grids_query, lookup
 from tallyhouse.operators.reshape import pivot_totals
 from tallyhouse.sources.shop import Shop
 
@@ -35,6 +35,8 @@ Variant = Literal["inner", "left"]
 ENGLISH_NAME = "product_category_name_english"
 MEASURES = ("sales", "bills")
 FACT_COLUMNS = ("order_id", "customer_id", PURCHASE_TIME, "product_id", "payment_value", "order_status")
+_FACT_ITEMS = ("order_id", "order_item_id", "product_id", "seller_id")
+_FACT_PAYMENTS = ("order_id", "payment_sequential", "payment_value")
 
 
 def months_between(first: str, last: str) -> list[str]:
@@ -61,17 +63,16 @@ def with_category(rows: DataFrame, dimension: DataFrame, variant: Variant = "inn
 
 def fact_sales(shop: Shop, variant: Variant = "inner") -> DataFrame:
     """One row per item and payment of each order. `"left"` keeps orders that lack either."""
-    items = shop.items.select("order_id", "order_item_id", "product_id", "seller_id")
-    payments = shop.payments.select("order_id", "payment_sequential", "payment_value")
+    items, payments = shop.items.select(*_FACT_ITEMS), shop.payments.select(*_FACT_PAYMENTS)
     return fan_out_join(shop.orders, items, payments, "order_id", variant).select(*FACT_COLUMNS)
 
 
-def fact_view(orders_table: str, items_table: str, payments_table: str) -> str:
-    """The query of a view of the inner fact. As in `lookup`, a hash among the keys lets Spark split both joins."""
-    hashed = "*, xxhash64(order_id) AS order_hash"
-    return f"""SELECT {", ".join(FACT_COLUMNS)}
-               FROM (SELECT {hashed} FROM {orders_table} JOIN {payments_table} USING (order_id))
-               JOIN (SELECT {hashed} FROM {items_table}) USING (order_hash, order_id)"""
+def fact_view(spark: SparkSession, orders_table: str, items_table: str, payments_table: str) -> str:
+    """The query of a view of the inner fact. It finds the large orders, and tiles them, each time it is read."""
+    children = {items_table: _FACT_ITEMS, payments_table: _FACT_PAYMENTS}
+    return f"""WITH grids AS ({grids_query(items_table, payments_table, "order_id")})
+               SELECT {", ".join(FACT_COLUMNS)}
+               FROM ({fan_out_query(spark, orders_table, children, "grids", "order_id", "inner")})"""
 
 
 def billed_orders(shop: Shop, variant: Variant = "inner") -> DataFrame:

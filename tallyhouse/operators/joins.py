@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
-from tallyhouse.functions.text import column_list, exprs, quoted
-from tallyhouse.session import local_frame
+from tallyhouse.functions.text import column_list, quoted
+from tallyhouse.workspace import materialize
 
-# Bounds the keys that `fan_out_join` collects and broadcasts. Others are joined just as exactly, untiled.
-MAX_TILED_KEYS = 10_000
-MAX_TILES_PER_SIDE = 1_000
+JoinKind = Literal["inner", "left"]
+
+TILE_ROWS = 200
+# Up to this many keys are searched for one by one. More would hit most pages of a table anyway.
+FEW_KEYS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,69 +29,107 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     join a partitioning of its own, so the split is always possible.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({column_list(key)}) AS _key_hash"
+    comparable = (_comparable(name, rows.schema[name].dataType, table.schema[name].dataType) for name in key)
+    key_hash = f"xxhash64({', '.join(comparable)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *key], how)
     return joined.drop("_key_hash")
 
 
+def _comparable(name: str, ours: DataType, theirs: DataType) -> str:
+    """What to hash of a key column, so that values that are equal across its two types get the same hash."""
+    if ours.simpleString() == theirs.simpleString():
+        return quoted(name)
+    both_numbers = isinstance(ours, NumericType) and isinstance(theirs, NumericType)
+    return f"float(double({quoted(name)}))" if both_numbers else "0"
+
+
 def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `others`. A key may be hot on either side."""
     return lookup(rows, others.select(on if isinstance(on, str) else list(on)).distinct(), on, "left_semi")
 
 
+def narrowed_to(batch: DataFrame, column: str) -> Column:
+    """A condition that every row meets whose `column` has a value in the stored `batch`, to apply before a join.
+
+    For a batch of `FEW_KEYS` it names them, so that the scan of a table sorted by the column skips nearly all pages.
+    For a larger batch it is always true. Either way the join gives the same rows.
+    """
+    keys = batch.select(column).distinct().take(FEW_KEYS + 1)
+    if len(keys) > FEW_KEYS:
+        return F.lit(True)
+    # Parquet tests a list of values only by its two ends, but each branch of a disjunction by itself.
+    tests = [F.col(column) == key for (key,) in keys] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*map(operator.or_, tests[0::2], tests[1::2]), *tests[len(tests) // 2 * 2 :]]
+    return tests[0]
+
+
 def fan_out_join(
     parents: DataFrame,
     first: DataFrame,
     second: DataFrame,
     key: str,
-    how: Literal["inner", "left"] = "inner",
-    tile_rows: int = 200,
+    how: JoinKind = "inner",
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Join each parent to its rows in two child tables, giving one row per combination.
 
     A key can be small in both children and still give a huge result, which adaptive execution cannot see.
-    Such a key is cut into a grid of tiles with about `tile_rows` rows of either child: a row of `first` goes
+    Every such key is cut into a grid of tiles of about `tile_rows` squared combinations: a row of `first` goes
     to one line of the grid, a row of `second` to one column, and each two meet in exactly one tile. Rows are
     placed by their values, so the children should include columns that tell their rows apart.
     """
-    large_keys = _grids(first, second, key, tile_rows)
-    found = [row.asDict() for row in large_keys.collect()]
-    if not found:
-        return parents.join(first, key, how).join(second, key, how)
-    grids = F.broadcast(local_frame(parents.sparkSession, found, large_keys.schema))
-
-    def placed(rows: DataFrame, own_axis: str | None) -> DataFrame:
-        tiled = rows.join(grids, key, "left")
-        for axis in ("_first", "_second"):
-            tiles = f"greatest({axis}_tiles, 1)"
-            one_tile = f"pmod(xxhash64({column_list(rows.columns)}), {tiles})"
-            every_tile = f"explode(sequence(0L, {tiles} - 1))"
-            tiled = tiled.selectExpr("*", f"{one_tile if axis == own_axis else every_tile} AS {axis}_tile")
-        # A broadcast join would leave all tiles with the few tasks that scan a small input.
-        return tiled.hint("merge")
-
-    joined = placed(parents, None)
-    for child, axis in ((first, "_first"), (second, "_second")):
-        tiled = placed(child, axis).drop("_first_tiles", "_second_tiles").withColumn("_found", F.lit(True))
-        joined = joined.join(tiled, [key, "_first_tile", "_second_tile"], how)
-        # An empty tile of a key that has children elsewhere is not a parent without children.
-        joined = joined.where(f"_found OR coalesce({axis}_tiles, 0) = 0").drop("_found")
-    return joined.drop("_first_tile", "_second_tile", "_first_tiles", "_second_tiles")
-
-
-def _grids(first: DataFrame, second: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """The number of tiles along either side, for the keys whose result is larger than one tile."""
-    sides = first.selectExpr(quoted(key), "true AS is_first").union(second.selectExpr(quoted(key), "false"))
-    return (
-        sides.groupBy(key)
-        .agg(*exprs("count_if(is_first) AS firsts", "count_if(NOT is_first) AS seconds"))
-        .selectExpr("*", "greatest(firsts, 1D) * greatest(seconds, 1D) AS combinations")
-        .where(f"combinations > {tile_rows**2}")
-        .orderBy(F.desc("combinations"), key)
-        .limit(MAX_TILED_KEYS)
-        .selectExpr(
-            quoted(key),
-            f"least(ceil(firsts / {tile_rows}), {MAX_TILES_PER_SIDE}) AS _first_tiles",
-            f"least(ceil(seconds / {tile_rows}), {MAX_TILES_PER_SIDE}) AS _second_tiles",
-        )
-    )
+    spark = parents.sparkSession
+    grids = materialize(spark.sql(grids_query("{first}", "{second}", key, tile_rows), first=first, second=second))
+    children = {"{first}": first.columns, "{second}": second.columns}
+    query = fan_out_query(spark, "{parents}", children, "{grids}", key, how)
+    return spark.sql(query, parents=parents, first=first, second=second, grids=grids)
+
+
+def grids_query(first: str, second: str, key: str, tile_rows: int = TILE_ROWS) -> str:
+    """SQL for the `_lines` and `_columns` of every key whose result is larger than one tile; 0 for a missing side."""
+    area = tile_rows**2
+
+    def tiles(own: str, other: str) -> str:
+        return f"ceil({own} / greatest({tile_rows}, {area} / greatest({other}, 1)))"
+
+    return f"""
+        SELECT {quoted(key)}, {tiles("firsts", "seconds")} AS _lines, {tiles("seconds", "firsts")} AS _columns
+        FROM (SELECT {quoted(key)}, count_if(is_first) AS firsts, count_if(NOT is_first) AS seconds
+              FROM (SELECT {quoted(key)}, true AS is_first FROM {first}
+                    UNION ALL SELECT {quoted(key)}, false FROM {second})
+              GROUP BY {quoted(key)})
+        WHERE greatest(firsts, 1D) * greatest(seconds, 1D) > {area}"""
+
+
+def fan_out_query(
+    spark: SparkSession, parents: str, children: dict[str, Sequence[str]], grids: str, key: str, how: JoinKind
+) -> str:
+    """SQL for `fan_out_join` of named relations. `children` maps the two child tables to their wanted columns."""
+    key = quoted(key)
+    # Adaptive execution would merge the tiles into few tasks, since their input is small, unless given a number.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def placed(table: str, columns: str, own_axis: str | None = None, found: str = "") -> str:
+        places = [
+            f"pmod(xxhash64({columns}), greatest({axis}s, 1)) AS {axis}"
+            if axis == own_axis
+            else f"explode(sequence(0L, greatest({axis}s, 1) - 1)) AS {axis}"
+            for axis in ("_line", "_column")
+        ]
+        # As in `lookup`, the hash among the keys lets Spark split the join with the grids.
+        return f"""(
+            SELECT /*+ REPARTITION({tasks}, {key}, _line, _column) */ {columns}{found}, {", ".join(places)}
+            FROM (SELECT *, xxhash64({key}) AS _key_hash FROM {table})
+            LEFT JOIN (SELECT *, xxhash64({key}) AS _key_hash FROM {grids}) USING (_key_hash, {key}))"""
+
+    (first, first_columns), (second, second_columns) = children.items()
+    # An empty tile of a key that has children elsewhere is not a parent without children.
+    return f"""
+        SELECT /*+ MERGE(firsts, seconds) */ * EXCEPT (_key_hash, _line, _column, _lines, _columns, _first, _second)
+        FROM {placed(parents, "*")}
+        {how} JOIN {placed(first, column_list(first_columns), "_line", ", true AS _first")} AS firsts
+            USING ({key}, _line, _column)
+        {how} JOIN {placed(second, column_list(second_columns), "_column", ", true AS _second")} AS seconds
+            USING ({key}, _line, _column)
+        WHERE (_first OR coalesce(_lines, 0) = 0) AND (_second OR coalesce(_columns, 0) = 0)"""

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import exprs, quoted
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Scratch, materialize
 
 
 def repeated_pairs(rows: DataFrame, group: str, member: str, tile_members: int = 500) -> DataFrame:
     """One row per pair `a < b` in two or more groups: `shared` counts those, `groups_a` and `groups_b` all."""
-    memberships = materialize(
-        rows.selectExpr(f"{quoted(group)} AS group", f"{quoted(member)} AS member").dropna().distinct()
-    )
+    memberships = rows.selectExpr(f"{quoted(group)} AS group", f"{quoted(member)} AS member").dropna().distinct()
+    with Scratch(rows.sparkSession) as scratch:
+        return materialize(_counted_pairs(scratch.store(memberships), tile_members, scratch))
+
+
+def _counted_pairs(memberships: DataFrame, tile_members: int, scratch: Scratch) -> DataFrame:
     sized = lookup(memberships, memberships.groupBy("group").agg(F.expr("count(*) AS size")), "group")
     profiles = sized.groupBy("member").agg(*exprs("count(*) AS groups", "max(struct(size, group)) AS largest"))
-    prefixes = materialize(lookup(sized, profiles, "member").where("size > 1 AND group <> largest.group"))
+    prefixes = scratch.store(lookup(sized, profiles, "member").where("size > 1 AND group <> largest.group"))
     # Of the two groups that a pair sat out, only the smaller can hold both: the other member is looked up in it.
     candidates = (
         _meetings(prefixes, tile_members)

@@ -69,7 +69,8 @@ class AnalyticsSchema:
                 needs=(products, "category_translation"),
             ),
             "fact_sales": Model(
-                sales.fact_view(name(orders), name(items), name(payments)), needs=(orders, items, payments)
+                sales.fact_view(target.spark, name(orders), name(items), name(payments)),
+                needs=(orders, items, payments),
             ),
             "sales_by_category": Model(self._mart, needs=(orders, items, payments, "dim_products")),
             "sales_by_category_banded": Model(
