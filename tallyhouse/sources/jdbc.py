@@ -29,18 +29,22 @@ from tallyhouse.operators.conform import conform
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.session import local_frame
 from tallyhouse.tables import Field, TableSpec
+from tallyhouse.workspace import Scratch
 
 INSERT_BATCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
 _SAMPLES_PER_READER = 16
 
+Cut = Sequence[str | int]
+
 
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC `url`. `options` go to Spark's JDBC source, credentials included.
 
     `connections` limits how many tasks read or write at once. Text keys are created as VARCHAR(`key_width`).
-    Keys match exactly only if the database compares text case-sensitively.
+    Keys match exactly only if the database compares text case-sensitively. The tables that keyed loads create
+    enforce their key if the database tells apart case and trailing spaces, or as `enforce_keys` says.
     """
 
     spark: SparkSession
@@ -49,6 +53,7 @@ class Database:
     default_schema: str | None = None
     connections: int = 8
     key_width: int = 255
+    enforce_keys: bool | None = None
 
     def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> DatabaseTable:
         """A table by its exact name, in `schema` or else the default one."""
@@ -58,8 +63,8 @@ class Database:
         """The table for `spec`, under its declared key."""
         return self.table(spec.name, key=spec.key)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return conform(self.warehouse(spec).read(), spec.schema)
+    def read(self, spec: TableSpec, where: str | None = None) -> DataFrame:
+        return conform(self.warehouse(spec).read(where), spec.schema)
 
     def create_tables(self, specs: Sequence[TableSpec]) -> None:
         """Drop the tables and create them empty, with their declared widths, keys and parents.
@@ -70,19 +75,21 @@ class Database:
         drops = [f"DROP TABLE {table.qualified}" for table in reversed(tables) if table.exists()]
         self.execute(*drops, *map(self._definition, specs))
 
-    def query(self, sql: str, split_by: Sequence[str] = ()) -> DataFrame:
+    def query(self, sql: str, split_by: Sequence[str] = (), cuts: Sequence[Cut] | None = None) -> DataFrame:
         """The result of a query that the database evaluates, read in ranges of the `split_by` columns."""
-        return self.scan(f"({sql}) result_rows", split_by)
+        return self.scan(f"({sql}) result_rows", split_by, cuts)
 
-    def scan(self, relation: str, split_by: Sequence[str] = ()) -> DataFrame:
+    def scan(self, relation: str, split_by: Sequence[str] = (), cuts: Sequence[Cut] | None = None) -> DataFrame:
         """Read anything that can follow FROM. `split_by` names text or integer columns, best indexed ones.
 
+        The database samples the relation to find where one reader's range ends and the next begins. A caller that
+        knows such values of the columns, in ascending order, saves it that pass by giving them as `cuts`.
         Each reader has its own transaction, so the rows should not change while they are being read.
         """
         options = {"preferTimestampNTZ": "true", "fetchsize": str(INSERT_BATCH_ROWS), **self.options}
         rows = self.spark.read.jdbc(self.url, relation, properties=options)
         columns = [rows.schema[name] for name in split_by]
-        if columns and self.connections > 1 and (predicates := self._ranges(relation, columns)):
+        if columns and self.connections > 1 and (predicates := self._ranges(relation, columns, cuts)):
             rows = self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
         return _with_times_moved(rows, "UTC", self.transport_zone)
 
@@ -125,7 +132,8 @@ class Database:
         return True
 
     def _definition(self, spec: TableSpec) -> str:
-        parts = [f"{self.quote(column.name)} {_sql_type(column, self.key_width)}" for column in spec.fields]
+        stamped = dict.fromkeys(spec.audit_columns, " DEFAULT CURRENT_TIMESTAMP")
+        parts = [f"{self.quote(c.name)} {_sql_type(c, self.key_width)}{stamped.get(c.name, '')}" for c in spec.fields]
         if spec.key:
             parts.append(f"PRIMARY KEY ({', '.join(map(self.quote, spec.key))})")
         for column, parent in spec.parents.items():
@@ -133,16 +141,22 @@ class Database:
             parts.append(f"FOREIGN KEY ({name}) REFERENCES {self.table(parent).qualified} ({name})")
         return f"CREATE TABLE {self.warehouse(spec).qualified} ({', '.join(parts)})"
 
-    def _ranges(self, relation: str, columns: Sequence[T.StructField]) -> list[str]:
-        """Conditions that share out the rows evenly, with each row meeting exactly one.
-
-        The database samples and sorts the cut points itself, so they suit any kind of key and its collation.
-        """
+    def _ranges(self, relation: str, columns: Sequence[T.StructField], cuts: Sequence[Cut] | None) -> list[str]:
+        """Conditions that share out the rows at the cuts, with each row meeting exactly one."""
         if not all(isinstance(column.dataType, T.StringType | T.IntegralType) for column in columns):
             raise ValueError("a read can be split only by text and integer columns")
         names = [self.quote(column.name) for column in columns]
-        listed, has_null = ", ".join(names), " OR ".join(f"{name} IS NULL" for name in names)
-        step = self.count(relation) // (self.connections * _SAMPLES_PER_READER) + 1
+        has_null = " OR ".join(f"{name} IS NULL" for name in names)
+        cuts = self._even_cuts(relation, names, has_null) if cuts is None else cuts
+        if not cuts:
+            return []
+        reached = [_at_or_after(names, list(map(_literal, cut, columns))) for cut in cuts]
+        middle = [f"{start} AND NOT {end}" for start, end in pairwise(reached)]
+        return [f"({has_null} OR NOT {reached[0]})"] + [f"NOT ({has_null}) AND {c}" for c in (*middle, reached[-1])]
+
+    def _even_cuts(self, relation: str, names: Sequence[str], has_null: str) -> list[Cut]:
+        """The database samples and sorts the cut points itself, so they suit any kind of key and its collation."""
+        listed, step = ", ".join(names), self.count(relation) // (self.connections * _SAMPLES_PER_READER) + 1
         sample = self._fetch(
             f"SELECT {listed} FROM (SELECT {listed}, ROW_NUMBER() OVER () AS row_no FROM {relation}) numbered "
             f"WHERE MOD(row_no, {step}) = 0 AND NOT ({has_null}) ORDER BY {listed}",
@@ -150,12 +164,8 @@ class Database:
         )
         # Databases disagree on what a backslash in a literal means, so such keys are not used as cuts.
         sample = [key for key in sample if not any("\\" in value for value in key)]
-        if not sample:
-            return []
-        cuts = dict.fromkeys(sample[len(sample) * n // self.connections] for n in range(1, self.connections))
-        reached = [_at_or_after(names, list(map(_literal, cut, columns))) for cut in cuts]
-        middle = [f"{start} AND NOT {end}" for start, end in pairwise(reached)]
-        return [f"({has_null} OR NOT {reached[0]})"] + [f"NOT ({has_null}) AND {c}" for c in (*middle, reached[-1])]
+        places = (len(sample) * n // self.connections for n in range(1, self.connections) if sample)
+        return list(dict.fromkeys(sample[place] for place in places))
 
     def _fetch(self, sql: str, width: int) -> list[tuple[str, ...]]:
         with self._transaction() as session:
@@ -195,31 +205,35 @@ class DatabaseTable:
     def qualified(self) -> str:
         return ".".join(self.database.quote(part) for part in (self.schema, self.name) if part)
 
-    def read(self) -> DataFrame:
-        """The whole table, shared among readers in ranges of its key."""
-        return self.database.scan(self.qualified, self.key)
+    def read(self, where: str | None = None) -> DataFrame:
+        """The table, or its rows that meet a SQL condition, shared among readers in ranges of its key."""
+        relation = f"(SELECT * FROM {self.qualified} WHERE {where}) chosen_rows" if where else self.qualified
+        return self.database.scan(relation, self.key)
 
     def exists(self) -> bool:
         return self.database.has(self.qualified)
 
     def create_if_missing(self, schema: T.StructType) -> None:
+        """Create an empty table for keyed loads, with a unique index on the key if the database can tell keys apart."""
         if not self.exists():
-            self.replace(local_frame(self.database.spark, [], schema))
+            with self._staged(local_frame(self.database.spark, [], schema), 0, unique=True) as staging:
+                self._take_over(staging)
 
     def replace(self, rows: DataFrame) -> int:
-        """Drop the table and put one with the schema of `rows`, indexed on the key, in its place."""
+        """Put a table with the schema of `rows`, indexed on the key, in the place of this one. Keys may repeat."""
         row_count = rows.count()
         with self._staged(rows, row_count) as staging:
-            drop = [f"DROP TABLE {self.qualified}"] if self.exists() else []
-            self.database.execute(*drop, self._rename_from(staging))
+            self._take_over(staging)
         return row_count
 
     def upsert(self, batch: DataFrame) -> int:
         """Replace the rows that have a key of `batch`, or all rows if there is no key, keeping the definition.
 
-        A batch with a null or repeated key is refused. Returns the number of staged rows.
+        The batch is typed and stored first, and refused if it then has a null or repeated key. Returns its size.
         """
-        return self.merge(batch, row_count=require_valid_keys(batch, self.key))
+        with Scratch(self.database.spark) as scratch:
+            stored = scratch.store(conform(batch, self.database.scan(self.qualified).schema))
+            return self.merge(stored, row_count=require_valid_keys(stored, self.key))
 
     def merge(self, batch: DataFrame, *, row_count: int | None = None) -> int:
         """`upsert` for a batch whose keys, and perhaps whose size, are known to be right."""
@@ -235,7 +249,7 @@ class DatabaseTable:
         return row_count
 
     @contextmanager
-    def _staged(self, rows: DataFrame, row_count: int) -> Iterator[DatabaseTable]:
+    def _staged(self, rows: DataFrame, row_count: int, unique: bool = False) -> Iterator[DatabaseTable]:
         database = self.database
         staging = DatabaseTable(database, f"staging_{uuid.uuid4().hex}", self.schema, self.key)
         try:
@@ -243,7 +257,8 @@ class DatabaseTable:
                 raise LoadError(f"the staging table of {self.qualified} does not hold the {row_count} rows sent")
             if self.key:
                 index, columns = database.quote(f"key_{uuid.uuid4().hex}"), map(database.quote, self.key)
-                database.execute(f"CREATE INDEX {index} ON {staging.qualified} ({', '.join(columns)})")
+                kind = "UNIQUE INDEX" if unique and staging._tells_keys_apart(rows.schema) else "INDEX"
+                database.execute(f"CREATE {kind} {index} ON {staging.qualified} ({', '.join(columns)})")
             yield staging
         finally:
             if staging.exists():
@@ -270,12 +285,27 @@ class DatabaseTable:
                 tests.append(f"LENGTH({staged}) = LENGTH({stored})")
         return f"SELECT 1 FROM {staging.qualified} staged WHERE {' AND '.join(tests)}"
 
-    def _rename_from(self, staging: DatabaseTable) -> str:
-        product = self.database.url.split(":")[1]
-        new_name = self.qualified if product in ("mysql", "mariadb") else self.database.quote(self.name)
-        if product in ("derby", "db2"):
-            return f"RENAME TABLE {staging.qualified} TO {new_name}"
-        return f"ALTER TABLE {staging.qualified} RENAME TO {new_name}"
+    def _tells_keys_apart(self, schema: T.StructType) -> bool:
+        if self.database.enforce_keys is not None:
+            return self.database.enforce_keys
+        confused = f"(SELECT COUNT(*) AS n FROM {self.qualified}) one_row WHERE 'a' = 'A' OR 'a' = 'a '"
+        has_text = any(isinstance(schema[name].dataType, T.StringType) for name in self.key)
+        return not (has_text and self.database.count(confused))
+
+    def _take_over(self, staging: DatabaseTable) -> None:
+        """Give the staging table this table's name, in one step."""
+        database, exists = self.database, self.exists()
+        product = database.url.split(":")[1]
+        if product in ("mysql", "mariadb"):
+            # These commit every definition by itself, but can rename two tables at once.
+            former = database.table(f"former_{uuid.uuid4().hex}", self.schema).qualified
+            step_aside = f"{self.qualified} TO {former}, " if exists else ""
+            database.execute(f"RENAME TABLE {step_aside}{staging.qualified} TO {self.qualified}")
+            database.execute(f"DROP TABLE IF EXISTS {former}")
+            return
+        rename = "RENAME TABLE {} TO {}" if product in ("derby", "db2") else "ALTER TABLE {} RENAME TO {}"
+        drop = [f"DROP TABLE {self.qualified}"] if exists else []
+        database.execute(*drop, rename.format(staging.qualified, database.quote(self.name)))
 
 
 def _with_times_moved(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
@@ -292,7 +322,7 @@ def _sql_type(column: Field, default_width: int) -> str:
     return "TIMESTAMP" if isinstance(column.type, T.TimestampNTZType) else column.type.simpleString().upper()
 
 
-def _literal(value: str, column: T.StructField) -> str:
+def _literal(value: str | int, column: T.StructField) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(column.dataType, T.StringType) else str(int(value))
 
 
