@@ -1,19 +1,20 @@
 """Loading orders by purchase day: one day, a range, the days an outage missed or those that changes touch.
 
-Any set of days takes one key check, one partitioned write and one upsert. The days themselves are
-handled as a list, whose length is bounded by the calendar and not by the data.
+Any set of days takes one read of the source, one key check, one partitioned write and one upsert. The days
+themselves are handled as a list, whose length is bounded by the calendar and not by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tallyhouse.errors import ConcurrentWrite
 from tallyhouse.functions.text import exprs
 from tallyhouse.functions.times import day_of, within_days
 from tallyhouse.marts.orders import PURCHASE_TIME
@@ -24,18 +25,29 @@ from tallyhouse.operators.versions import newest, upsert, with_whole_key
 from tallyhouse.session import local_frame
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.shop import Source
 from tallyhouse.tables import LOAD_RUNS, ORDERS
+from tallyhouse.workspace import Scratch, materialize
 
 # The first purchase day that has a partition.
 FIRST_DAY = date(2017, 1, 1)
 DAY = "partition_day"
 
+_RECORD_ATTEMPTS = 5
+
 
 def days_between(first: date, last: date) -> list[date]:
     """The days from `first` through `last`."""
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def orders_between(source: Source, first: date, last: date) -> DataFrame:
+    """The source's orders, for a load of these days. A database narrows them itself before it shares them out."""
+    if isinstance(source, Database):
+        return source.read(ORDERS, where=f"{source.quote(PURCHASE_TIME)} BETWEEN '{first}' AND '{last} 23:59:59'")
+    return source.read(ORDERS)
+
+
 class DailyOrders:
     """The daily bronze partitions of the orders, the warehouse table they feed, and the record of loads.
 
@@ -80,9 +92,13 @@ class DailyOrders:
         with self._recorded(days):
             self._load(orders, days)
 
+    def history(self) -> DataFrame:
+        """Each run as it last stood. The record only grows: a run has one row for its start and one for its end."""
+        return newest(self.runs.read(), ["run_id"], ["ended_at"])
+
     def pending_days(self, last: date) -> DataFrame:
         """The days through `last` whose most recent run is missing or did not succeed."""
-        history = self.runs.read().groupBy("day_key")
+        history = self.history().groupBy("day_key")
         return (
             self._calendar(days_between(self.first_day, last))
             .withColumn("day_key", F.expr(f"string({DAY})"))
@@ -93,11 +109,11 @@ class DailyOrders:
 
     def catch_up(self, orders: DataFrame, last: date) -> DataFrame:
         """Load the `pending_days`, and return them with the rows now stored for each."""
-        pending = self.pending_days(last)
+        pending = materialize(self.pending_days(last))
         days = self._days_of(pending)
         self.load_days(orders, days)
         stored = self.bronze.read(days).groupBy(DAY).agg(F.expr("count(*) AS row_count"))
-        return pending.join(stored, DAY, "left").fillna({"row_count": 0})
+        return materialize(pending.join(stored, DAY, "left").fillna({"row_count": 0}))
 
     def rerun_changed(self, orders: DataFrame, changes: DataFrame) -> DataFrame:
         """Load again each day that a changed order leaves or enters.
@@ -108,13 +124,13 @@ class DailyOrders:
         before = self.bronze.read()
         left = before.join(changed, "order_id", "left_semi").select(DAY)
         days = self._days_of(left.union(changed.select(day_of(PURCHASE_TIME))))
-        counted = {"bronze_before": self.bronze.read(days).select(DAY)}
+        counted = {"bronze_before": materialize(self.bronze.read(days).select(DAY))}
         self.load_days(upsert(orders, changed, ORDERS.key), days)
         counted["bronze_after"] = self.bronze.read(days).select(DAY)
         counted["warehouse_after"] = self.warehouse.read().selectExpr(f"date({PURCHASE_TIME}) AS {DAY}")
         counts = exprs(*[f"count_if(place = '{place}') AS {place}" for place in counted])
         per_day = labelled_union(counted, "place").groupBy(DAY).agg(*counts)
-        return self._calendar(days).join(per_day, DAY, "left").fillna(0)
+        return materialize(self._calendar(days).join(per_day, DAY, "left").fillna(0))
 
     def _load(self, orders: DataFrame, days: Sequence[date]) -> None:
         extract = (
@@ -124,29 +140,37 @@ class DailyOrders:
         )
         if days != days_between(days[0], days[-1]):
             extract = extract.join(self._calendar(days), DAY, "left_semi")
-        require_valid_keys(extract, ORDERS.key)
         log = self.lake.run_log(self.JOB)
-        log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
+        with Scratch(self.lake.spark) as scratch:
+            extract = scratch.store(extract)
+            require_valid_keys(extract, ORDERS.key)
+            log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
         log.record("warehouse", ORDERS.name, self.warehouse.merge(to_warehouse(self.bronze.read(days), ORDERS)))
 
     @contextmanager
     def _recorded(self, days: Sequence[date]) -> Iterator[None]:
         """Add a run per day to the record. It is stored as started first, so that a killed run stays pending."""
-        history, started_at = self.runs.read(), current_time()
-        run_id = F.col("run_id") + history.selectExpr("coalesce(max(run_id), 0)").scalar()
-
-        def record(**outcome: object) -> None:
-            runs = [{"run_id": n, "day_key": str(day), "started_at": started_at} for n, day in enumerate(days, 1)]
-            added = local_frame(self.lake.spark, [run | outcome for run in runs], LOAD_RUNS.schema)
-            self.runs.replace(history.union(added.withColumn("run_id", run_id)).coalesce(1))
-
-        record(run_status="started")
+        runs = [{"day_key": str(day), "started_at": current_time()} for day in days]
+        first_id = self._record(runs, run_status="started")
         try:
             yield
         except Exception:
-            record(run_status="failure", ended_at=current_time())
+            self._record(runs, first_id, run_status="failure", ended_at=current_time())
             raise
-        record(run_status="success", ended_at=current_time())
+        self._record(runs, first_id, run_status="success", ended_at=current_time())
+
+    def _record(self, runs: Sequence[dict], first_id: int | None = None, **outcome: object) -> int:
+        """Append rows for the runs, under new ids unless the first is given, and return it. Loads may overlap here."""
+        for _ in range(_RECORD_ATTEMPTS):
+            commit = self.runs.last_commit()
+            last_id = commit.note.get("last_run_id") or self.runs.read().selectExpr("max(run_id)").first()[0] or 0
+            first = first_id or last_id + 1
+            records = [run | outcome | {"run_id": run_id} for run_id, run in enumerate(runs, first)]
+            rows = local_frame(self.lake.spark, records, LOAD_RUNS.schema).coalesce(1)
+            with suppress(ConcurrentWrite):
+                self.runs.append(rows, {"last_run_id": max(last_id, records[-1]["run_id"])}, after=commit)
+                return first
+        raise ConcurrentWrite(f"other loads keep writing to {self.runs.path}")
 
     def _calendar(self, days: Sequence[date]) -> DataFrame:
         return local_frame(self.lake.spark, [{DAY: day} for day in days], f"{DAY} date")

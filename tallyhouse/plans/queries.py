@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marts.orders import PURCHASE_TIME
 from tallyhouse.operators.versions import apply_changes, newest, with_whole_key
 from tallyhouse.plans import history, loads, sample
 from tallyhouse.plans.medallion import LayeredBuild
@@ -128,7 +127,7 @@ def partition_backfill(
     """Load a range of purchase days, and return the warehouse's orders with the day of their partition."""
     daily = DailyOrders(Lake.scratch(spark))
     daily.backfill(Shop.at(spark, data_dir).orders, first, last)
-    return daily.warehouse.read().selectExpr("*", f"date({PURCHASE_TIME}) AS {DAY}")
+    return daily.warehouse.read().join(daily.bronze.read().select("order_id", DAY), "order_id", "left")
 
 
 def partition_catchup(spark: SparkSession, data_dir: str, last: date = SNAPSHOT_DAY) -> DataFrame:
