@@ -1,8 +1,8 @@
 """Keeping the stored monthly mart current as orders, items and payments change.
 
 Sales and bills add up over orders. So a refresh subtracts what the changed orders used to contribute, adds
-what they contribute now, and rewrites only the months in which that makes a difference. The base tables are
-scanned once for the rows of those orders, and nothing else is aggregated again.
+what they contribute now, and rewrites only the months in which that makes a difference. The snapshot and the
+changes are kept sorted by order, so that a small refresh reads only a few pages of them.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.marts import sales
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.joins import having_key, lookup
+from tallyhouse.operators.joins import having_key, lookup, narrowed_to
 from tallyhouse.operators.reshape import labelled_union, union_all
 from tallyhouse.operators.versions import newest, with_whole_key
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import FEEDS, ITEMS, ORDERS, PAYMENTS, TableSpec
@@ -29,7 +30,7 @@ _MEASURES = (*sales.MEASURES, "priced_bills")
 
 
 class IncrementalMart:
-    """The inner mart of `snapshot`, which must stay as it is, and of all changes received since.
+    """The inner mart of `snapshot`, whose products must stay as they are, and of all changes received since.
 
     Changes may come in any order and more than once: per key, the newest version counts. They are kept in one
     ledger per table, and the mart records with its rows how many deliveries of each it includes.
@@ -39,14 +40,17 @@ class IncrementalMart:
         self.spark = lake.spark
         self.snapshot = snapshot
         self.totals = lake.dataset("gold", "monthly_category_totals", partition_by="monthly")
-        self.ledgers = {spec: lake.dataset("silver", FEEDS[spec].name) for spec in CHANGING_TABLES}
+        self.ledgers = {spec: _by_order(lake, FEEDS[spec].name) for spec in CHANGING_TABLES}
+        self.bases = {spec: _by_order(lake, f"{spec.name}_snapshot") for spec in CHANGING_TABLES}
 
     def read(self) -> DataFrame:
         known_sales = "if(priced_bills > 0, sales, NULL) AS sales"
         return sales.as_mart(self.totals.read().selectExpr("monthly", "category", known_sales, "bills"))
 
     def build(self) -> None:
-        """Store the mart of the snapshot, unless a mart is stored already."""
+        """Store the snapshot and its mart, unless they are stored already."""
+        missing = [spec for spec, base in self.bases.items() if not base.exists()]
+        side_by_side(self.spark, lambda spec: self.bases[spec].replace(self.snapshot.read(spec)), missing)
         for spec, ledger in self.ledgers.items():
             ledger.create_if_missing(FEEDS[spec].schema.add("delivery", "integer"))
         if not self.totals.exists():
@@ -74,7 +78,8 @@ class IncrementalMart:
         """Append the versions that the ledger does not hold yet, as its next delivery."""
         ledger, versions = self.ledgers[spec], with_whole_key(conform(changes, FEEDS[spec].schema), spec.key)
         delivery = ledger.note.get("deliveries", 0) + 1
-        known = having_key(ledger.read(), versions, "change_id").select("change_id").distinct()
+        same_orders = ledger.read().where(narrowed_to(versions, "order_id"))
+        known = having_key(same_orders, versions, "change_id").select("change_id").distinct()
         unseen = lookup(versions, known, "change_id", "left_anti")
         ledger.append(unseen.selectExpr("*", f"{delivery} AS delivery"), {"deliveries": delivery})
 
@@ -85,10 +90,11 @@ class IncrementalMart:
         """By how much the deliveries that the mart lacks change each of its rows."""
         pending = (ledger.read().where(f"delivery > {self._included(spec)}") for spec, ledger in self.ledgers.items())
         changed_orders = scratch.store(union_all(rows.select("order_id") for rows in pending).distinct())
+        touched = narrowed_to(changed_orders, "order_id")
 
         def all_versions(spec: TableSpec) -> DataFrame:
-            rows = labelled_union({"snapshot": self.snapshot.read(spec), "ledger": self.ledgers[spec].read()}, "origin")
-            return scratch.store(lookup(rows, changed_orders, "order_id", "left_semi"))
+            rows = labelled_union({"snapshot": self.bases[spec].read(), "ledger": self.ledgers[spec].read()}, "origin")
+            return scratch.store(lookup(rows.where(touched), changed_orders, "order_id", "left_semi"))
 
         before, after = {}, {}
         for spec, rows in zip(CHANGING_TABLES, side_by_side(self.spark, all_versions, CHANGING_TABLES), strict=True):
@@ -101,6 +107,10 @@ class IncrementalMart:
         return sales.category_totals(billed, sales.dim_products(self.snapshot), measures=_MEASURES)
 
 
+def _by_order(lake: Lake, table: str) -> Dataset:
+    return lake.dataset("silver", table, sorted_by="order_id")
+
+
 def _signed_bills(shop: Shop, sign: int) -> DataFrame:
     return sales.bills(shop).selectExpr(
         "monthly",

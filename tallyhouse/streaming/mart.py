@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.marts import sales
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import Shop
 from tallyhouse.streaming.runner import StreamJob, applied, awaits
@@ -20,6 +21,7 @@ class LiveMart(StreamJob):
 
     Every unit adds what its order paid to the sales, but only the first unit of a product in an order adds a
     bill. The bills seen so far are nearly as many as the items, so they are kept in a table and not in state.
+    It is sorted by order, as the orders are, so a small batch reads a few pages of each.
     """
 
     name = "live_mart"
@@ -27,8 +29,8 @@ class LiveMart(StreamJob):
     def __init__(self, lake: Lake, shop: Shop) -> None:
         super().__init__(lake)
         self.shop = shop
-        self.orders = lake.dataset("silver", "billed_orders")
-        self.seen = lake.keyed_table("silver", "seen_bills", _BILL)
+        self.orders = lake.dataset("silver", "billed_orders", sorted_by="order_id")
+        self.seen = lake.keyed_table("silver", "seen_bills", _BILL, sorted_by="order_id")
         self.totals = lake.dataset("gold", self.name)
 
     def set_up(self) -> None:
@@ -58,6 +60,7 @@ class LiveMart(StreamJob):
         return sales.as_mart(self.totals.read())
 
     def _product_totals(self, units: DataFrame) -> DataFrame:
-        repeats = self.seen.read().join(units, _BILL, "left_semi").selectExpr("*", "true AS seen")
-        billed = sales.price_units(units, self.orders.read()).join(repeats, _BILL, "left")
+        touched = narrowed_to(units, "order_id")
+        repeats = self.seen.read().where(touched).join(units, _BILL, "left_semi").selectExpr("*", "true AS seen")
+        billed = sales.price_units(units, self.orders.read().where(touched)).join(repeats, _BILL, "left")
         return sales.add_up(billed.withColumn("bills", F.expr("if(seen, 0, bills)")), "monthly", "product_id")

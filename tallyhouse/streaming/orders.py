@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.marts.orders import dated
 from tallyhouse.operators.conform import parse_times, to_warehouse
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.operators.versions import newest, upsert, with_whole_key
 from tallyhouse.sources.lake import WAREHOUSE_SCHEMA, Lake
 from tallyhouse.streaming.runner import StreamJob, applied, awaits
@@ -63,7 +64,7 @@ class StatusCounts(StreamJob):
     def __init__(self, lake: Lake, snapshot: DataFrame) -> None:
         super().__init__(lake)
         self.snapshot = snapshot
-        self.groups = lake.keyed_table("silver", "order_groups", ORDERS.key)
+        self.groups = lake.keyed_table("silver", "order_groups", ORDERS.key, sorted_by="order_id")
         self.counts = lake.dataset("gold", self.name)
 
     def set_up(self) -> None:
@@ -78,7 +79,7 @@ class StatusCounts(StreamJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         # The counts go first, because they need the groups as they were before this batch.
         if awaits(self.counts, batch_id):
-            left = self.groups.read().join(rows, "order_id", "left_semi")
+            left = self.groups.read().where(narrowed_to(rows, "order_id")).join(rows, "order_id", "left_semi")
             moves = _counted(rows, 1).union(_counted(left, -1))
             self.counts.replace(_summed(self.counts.read().union(moves)), applied(batch_id))
         if awaits(self.groups, batch_id):

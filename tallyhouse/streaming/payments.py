@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.times import parse_time
 from tallyhouse.marts.orders import PURCHASE_TIME
-from tallyhouse.operators.joins import having_key, lookup
+from tallyhouse.operators.joins import having_key, lookup, narrowed_to
 from tallyhouse.operators.reshape import labelled_union
 from tallyhouse.operators.versions import CHANGE_ORDER, earliest, with_whole_key
 from tallyhouse.sources.lake import Lake
@@ -76,10 +76,13 @@ class PaymentMatches(StreamJob):
         super().__init__(lake)
         self.old_orders = old_orders
         self.limit = limit
-        self.events = lake.keyed_table("silver", "new_order_events", self._EVENT_KEY)
+        self.events = lake.keyed_table("silver", "new_order_events", self._EVENT_KEY, sorted_by="order_id")
+        self.old_ids = lake.dataset("silver", "old_order_ids", sorted_by="order_id")
         self.matches = lake.keyed_table("gold", self.name, ORDERS.key)
 
     def set_up(self) -> None:
+        if not self.old_ids.exists():
+            self.old_ids.replace(self.old_orders.select("order_id"))
         self.matches.create_if_missing(StructType.fromDDL(self._SCHEMA))
 
     def transform(self, order_changes: DataFrame, payment_changes: DataFrame) -> DataFrame:
@@ -90,11 +93,13 @@ class PaymentMatches(StreamJob):
         return earliest(with_whole_key(events, self._EVENT_KEY), self._EVENT_KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        touched = narrowed_to(rows, "order_id")
         if awaits(self.events, batch_id):
-            old = having_key(self.old_orders.select("order_id"), rows, "order_id")
+            old = having_key(self.old_ids.read().where(touched), rows, "order_id")
             self.events.merge(lookup(rows, old, "order_id", "left_anti"), applied(batch_id))
         if awaits(self.matches, batch_id):
-            self.matches.merge(self._matched(having_key(self.events.read(), rows, "order_id")), applied(batch_id))
+            events = having_key(self.events.read().where(touched), rows, "order_id")
+            self.matches.merge(self._matched(events), applied(batch_id))
 
     def read(self) -> DataFrame:
         return self.matches.read()
