@@ -18,7 +18,7 @@ from tallyhouse.learning import jobs as learning
 from tallyhouse.plans import bulk_load, loads
 from tallyhouse.plans.medallion import MART, LayeredBuild
 from tallyhouse.plans.models import RAW_VIEWS, AnalyticsSchema
-from tallyhouse.plans.partitions import DailyOrders
+from tallyhouse.plans.partitions import DailyOrders, orders_between
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
 from tallyhouse.plans.sample import write_sample
 from tallyhouse.plans.sync import sync_database, sync_warehouse
@@ -85,6 +85,10 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "--lake-root": {"help": "the lake in which to replace the query's table, if it keeps one"},
     "--format": {"choices": FORMATS, "default": "parquet"},
+    "--sql": {"required": True, "help": "a query that the source database evaluates"},
+    "--key": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "replace rows by these columns, not all rows"},
+    "--times": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "text columns to store as timestamps"},
+    "url": {"help": "the JDBC URL of the source database"},
     "destination": {"help": "a folder that does not exist yet"},
     "dataset": {"help": "<layer>/<schema>/<table>"},
     "name": {},
@@ -140,7 +144,7 @@ def replicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy source tables through bronze into the warehouse, replacing what it held."""
     run = LayeredBuild(_source(spark, args), Lake(spark, args.lake))
     for name in args.tables:
-        run.replicate(TABLES[name], _target(spark, args, name, WAREHOUSE_SCHEMA))
+        run.replicate(TABLES[name], _target(spark, args, name, WAREHOUSE_SCHEMA, TABLES[name].key))
     return run.log.read()
 
 
@@ -154,6 +158,14 @@ def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.log.read()
 
 
+@command("name", "url", "--sql", "--key", "--times", "--lake", "--warehouse", "--jdbc-options")
+def load_query(spark: SparkSession, args: Namespace) -> None:
+    """Land the result of your own SQL in bronze, and load it into the warehouse table of that name."""
+    rows = _database(spark, args, args.url).query(args.sql, split_by=args.key)
+    database = _database(spark, args, args.warehouse) if args.warehouse else None
+    print(f"{loads.load_extract(Lake(spark, args.lake), rows, args.name, args.key, args.times, database)} rows loaded")
+
+
 @command("--source", "--lake", "--warehouse", "--jdbc-options", "--run-id", "--strict")
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build bronze, silver and gold, and publish the monthly mart."""
@@ -162,14 +174,14 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.log.read()
 
 
-@command("--folder", "--lake", "--schema", "--select", "--strict")
+@command("--source --folder", "--lake", "--schema", "--select", "--strict", "--jdbc-options")
 def models(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the analytics views and tables in the catalog, over a folder of Parquet tables."""
+    """Publish the analytics views and tables in the catalog, over Parquet tables or a copy of any other source."""
     names = f"{args.schema}_base", args.schema
     base, target = (CatalogSchema(spark, name, f"{args.lake}/catalog/{name}") for name in names)
-    files = ParquetSource(spark, args.folder)
-    base.register(files, RAW_VIEWS)
-    schema = AnalyticsSchema(base, files.read(TRANSLATION), target, args.strict)
+    source = _source(spark, args)
+    base.register(source, RAW_VIEWS)
+    schema = AnalyticsSchema(base, source.read(TRANSLATION), target, args.strict)
     return schema.report(schema.build(args.select))
 
 
@@ -186,13 +198,14 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("--source", "--lake", "--day", "--warehouse", "--jdbc-options")
 def load_day(spark: SparkSession, args: Namespace) -> None:
     """Load the orders of one purchase day."""
-    _daily_orders(spark, args).load_day(Shop(_source(spark, args)).orders, args.day)
+    _daily_orders(spark, args).load_day(orders_between(_source(spark, args), args.day, args.day), args.day)
 
 
 @command("--source", "--lake", "--first", "--last", "--warehouse", "--jdbc-options")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the orders of a range of purchase days."""
-    _daily_orders(spark, args).backfill(Shop(_source(spark, args)).orders, args.first, args.last)
+    orders = orders_between(_source(spark, args), args.first, args.last)
+    _daily_orders(spark, args).backfill(orders, args.first, args.last)
 
 
 @command("--source", "--lake", "--last", "--warehouse", "--jdbc-options")
@@ -278,7 +291,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @command("dataset", "--lake")
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that a dataset no longer needs. Nothing is deleted."""
+    """Print the files and folders that a dataset no longer needs. Nothing is deleted."""
     for folder in _stored(spark, args).superseded():
         print(folder)
 
@@ -330,8 +343,8 @@ def _parser() -> ArgumentParser:
         name, purpose = function.__name__.replace("_", "-"), inspect.getdoc(function)
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=function)
-        for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+        for spellings in map(str.split, options):
+            subparser.add_argument(*spellings, **_OPTIONS[spellings[0]])
     return parser
 
 
@@ -343,9 +356,9 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return ParquetSource(spark, args.source)
 
 
-def _target(spark: SparkSession, args: Namespace, table: str, schema: str) -> Target:
+def _target(spark: SparkSession, args: Namespace, table: str, schema: str, key: Sequence[str] = ()) -> Target:
     if args.warehouse:
-        return _database(spark, args, args.warehouse).table(table, schema)
+        return _database(spark, args, args.warehouse).table(table, schema, key)
     return Lake(spark, args.lake).dataset("warehouse", table, schema)
 
 
