@@ -48,12 +48,17 @@ def database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+class _Folders(dict):
+    """The stored tables are looked for only by the tests that ask for them."""
+
+    def __missing__(self, name: str) -> str:
+        return data_dir({"usual": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of tables on which every query must work."""
-    return {
-        "usual": data_dir("sf0.01"),
-        "large": data_dir("sf0.1"),
-        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), seed=1),
-        "empty": write_shop(tmp_path_factory.mktemp("empty"), seed=None),
-    }
+    """Folders of tables on which every query must work: `usual`, `large`, `awkward` and `empty`."""
+    return _Folders(
+        awkward=write_shop(tmp_path_factory.mktemp("awkward"), seed=1),
+        empty=write_shop(tmp_path_factory.mktemp("empty"), seed=None),
+    )

@@ -1,9 +1,13 @@
 """Each command runs its job and leaves the result where the README says."""
 
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.cli import main, named_queries
-from tests.support import bag, write_lines
+from tallyhouse.tables import ORDER_CHANGES
+from tests.example_shop import INNER_MART, TABLES
+from tests.support import bag, frame, write_lines, write_parquet
 
 COMMANDS = {
     "ingest --source {tables} --tables products": "bronze/ecom/products",
@@ -37,11 +41,31 @@ def test_exports_reach_a_database_through_the_lake(lake, database, tmp_path, cap
         assert database.table("shop_orders", "public").read().first()[:4] == ("o1", "c1", "delivered", "2017-01-05")
     capsys.readouterr()
     main(f"superseded bronze/ecom/shop_orders --lake {lake.root}".split())
-    assert capsys.readouterr().out.startswith(f"{lake.root}/bronze/ecom/shop_orders/write_id=00000001-")
+    assert capsys.readouterr().out.startswith(f"{lake.root}/bronze/ecom/shop_orders/_retired/write_id=00000001-")
     main(f"last-run layered_build --lake {lake.root}".split())
     assert "|warehouse|shop_orders|1 " in capsys.readouterr().out
 
 
+def test_the_commands_work_together_on_one_lake(spark, lake, tmp_path):
+    # The canceled order o4, with one product and a payment of 99, turns out to have been delivered.
+    changes = {ORDER_CHANGES: [(1, 1, "2018-09-03", "o4", "c3", "delivered", "2017-01-05 11:00:00")]}
+    for spec, rows in (TABLES | changes).items():
+        write_parquet(tmp_path / f"{spec.name}.parquet", spec, rows)
+    for line in ("replicate", "load-day --day 2017-01-05", "sync --tables shop_orders"):
+        main(f"{line} --source {tmp_path} --lake {lake.root}".split())
+    main(f"models --source lake:warehouse --lake {lake.root} --schema together".split())
+    assert bag(spark.table("together.sales_by_category")) == bag([INNER_MART[0], ("2017-01", "home", 164.0, 4, 41.0)])
+
+
+@pytest.mark.parametrize(("key", "expected"), [(["--key", "id"], [1, 2]), ([], [2])])
+def test_a_caller_s_own_query_is_loaded_by_key_or_whole(spark, lake, database, key, expected):
+    database.table("visits").replace(frame(spark, "id int, seen string", [(1, "2017-01-01"), (2, "2017-01-02")]))
+    for wanted in (1, 2, 2):
+        sql = f'SELECT * FROM "visits" WHERE "id" = {wanted}'
+        main(["load-query", "visits", database.url, "--sql", sql, "--times", "seen", "--lake", lake.root, *key])
+    assert bag(lake.open("warehouse", "visits", "public").read()) == bag((n, datetime(2017, 1, n)) for n in expected)
+
+
 def test_a_file_passes_through_every_format_unchanged(lake, tmp_path):
     write_lines(tmp_path / "csv" / "codes.csv", "code,name\r", '007,"a, b"\r', '008,""\r', "009,")
     for given, wanted in (("csv", "json"), ("json", "parquet"), ("parquet", None)):

@@ -4,18 +4,20 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidKeys, MissingColumns
 from tallyhouse.plans.partitions import DAY, DailyOrders
 from tallyhouse.plans.queries_sql import MART_INCREMENTAL_REFRESH_SQL
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
-from tallyhouse.plans.sync import TableSync
+from tallyhouse.plans.sync import DatabaseSync, TableSync
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import Shop
 from tallyhouse.tables import FEEDS, LOAD_RUNS, ORDER_CHANGES, ORDERS, PAYMENT_CHANGES, PAYMENTS
+from tallyhouse.workspace import materialize
 from tests.awkward import write_shop
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import assert_matches_sql, bag, frame, shop_of, stopping
+from tests.support import assert_matches_sql, bag, frame, rows_scanned, shop_of, stopping
 
 BATCHES = {1: [("a", 1), ("c", 1)], 2: [("a", 2), ("d", 2), ("d", 2)], 3: [("c", 3), ("d", None)], 4: [(None, 4)]}
 SYNCED = [("a", 1), ("b", 0), ("c", 3), ("d", None)]
@@ -58,6 +60,27 @@ def test_a_stopped_sync_goes_on_with_the_first_unfinished_batch(lake, extracts,
     assert_synced(restarted)
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_late_batch_is_landed_logged_and_undoes_no_higher_one(spark, lake, database, extracts, in_database):
+    sync = DatabaseSync(lake, database, PAYMENTS) if in_database else TableSync(lake, PAYMENTS)
+    sync.start_from(frame(spark, PAYMENTS, [("a", 1, None, None, 0), ("b", 1, None, None, 0)]))
+    for arrived in (extracts.where("batch_no = 3"), extracts, extracts):
+        sync.apply(arrived)
+    assert bag(sync.table.read().select("order_id", "payment_value")) == bag(SYNCED)
+    assert bag(sync.log.read().select("batch_no", "staged_rows", "accepted")) == bag(row[:3] for row in LOAD_LOG)
+    assert bag(sync.bronze.read()) == bag(extracts)
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_sync_after_a_daily_load_adds_the_rest_of_the_snapshot_once(lake, database, orders, in_database):
+    newer = orders.withColumn("order_status", F.lit("newer"))
+    DailyOrders(lake, database if in_database else None).load_day(newer, january(5))
+    sync = DatabaseSync(lake, database, ORDERS) if in_database else TableSync(lake, ORDERS)
+    sync.start_from(orders.where("order_id <> 'o7'"))
+    sync.start_from(orders)
+    assert bag(sync.table.read().select("order_status")) == bag([("newer",)] * 2 + [("delivered",)] * 4)
+
+
 def test_extracts_without_a_column_are_not_even_landed(lake, extracts):
     sync = open_sync(lake)
     with pytest.raises(MissingColumns):
@@ -132,6 +155,28 @@ def test_a_rerun_that_is_killed_makes_a_finished_day_pending_again(lake, orders)
     assert bag(daily.pending_days(january(5))) == bag([(january(5), "started", 2)])
 
 
+def test_overlapping_loads_of_different_days_keep_both_records(lake, orders):
+    slow, fast = DailyOrders(lake), DailyOrders(lake)
+    load = slow._load
+
+    def overtaken(*arguments):
+        fast.load_day(orders, january(6))
+        load(*arguments)
+
+    with patch.object(slow, "_load", overtaken):
+        slow.load_day(orders, january(5))
+    runs = slow.history().select("run_id", "day_key", "run_status")
+    assert bag(runs) == bag([(1, "2017-01-05", "success"), (2, "2017-01-06", "success")])
+    assert placed(slow) == ([("o1", 5), ("o4", 5), ("o5", 6)],) * 2
+
+
+def test_a_daily_load_reads_its_source_once(spark, lake):
+    source = frame(spark, ORDERS, TABLES[ORDERS][:1]).withColumn("order_id", F.expr("explode(sequence(1, 5000))"))
+    day = "if(order_id = 1, '2017-01-05', concat('2017-01-0', 1 + 8 * (order_id % 2)))"
+    source = materialize(source.withColumn("order_purchase_timestamp", F.expr(day)))
+    assert 5000 <= rows_scanned(spark, lambda: DailyOrders(lake).load_day(source, january(5))) < 5100
+
+
 def test_an_order_that_moves_twice_is_stored_once(spark, lake, orders):
     daily = DailyOrders(lake)
     daily.backfill(orders, january(1), january(31))

@@ -1,7 +1,9 @@
 """Database sources and targets, on a Derby database embedded in Spark's own process."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidKeys, LoadError
 from tallyhouse.plans.medallion import LayeredBuild
-from tallyhouse.plans.partitions import DailyOrders
+from tallyhouse.plans.partitions import DailyOrders, orders_between
 from tallyhouse.plans.sync import DatabaseSync
-from tallyhouse.sources.jdbc import DatabaseTable
+from tallyhouse.sources.jdbc import Database, DatabaseTable
 from tallyhouse.tables import ITEMS, ORDERS, PAYMENT_CHANGES, PAYMENTS, PRODUCTS, TRANSLATION
 from tests.example_shop import LEFT_MART, TABLES
 from tests.support import FAILURE, bag, failing, frame
@@ -120,6 +122,36 @@ def test_a_sync_logs_refusals_and_goes_on_after_its_last_batch(spark, lake, data
     assert bag(logged) == bag([(1, 1, True), (2, 2, False), (3, 1, True)])
 
 
+def test_a_read_of_one_day_samples_only_that_day_and_given_cuts_save_even_that(spark, database):
+    database.create_tables([ORDERS])
+    database.warehouse(ORDERS).upsert(frame(spark, ORDERS, TABLES[ORDERS]))
+    day = date(2017, 1, 5)
+    with patch.object(Database, "_even_cuts", autospec=True, side_effect=Database._even_cuts) as sampling:
+        assert bag(orders_between(database, day, day).select("order_id")) == bag([("o1",), ("o4",)])
+        cut = database.scan(database.warehouse(ORDERS).qualified, ORDERS.key, cuts=[("o3",), ("o6",)])
+    assert [database.count(call.args[1]) for call in sampling.call_args_list] == [2]
+    assert bag(cut.groupBy(F.spark_partition_id()).count()) == bag([(0, 2), (1, 3), (2, 2)])
+
+
+@pytest.mark.parametrize(
+    ("key", "enforce_keys", "enforced"), [(["position"], None, True), (KEY, None, False), (KEY, True, True)]
+)
+def test_a_created_table_enforces_a_key_that_is_compared_exactly(spark, database, key, enforce_keys, enforced):
+    table = replace(database, enforce_keys=enforce_keys).table("ledger", key=key)
+    twice = frame(spark, LEDGER, STORED[:1] * 2)
+    table.create_if_missing(twice.schema)
+    with pytest.raises(Py4JJavaError, match="duplicate key") if enforced else nullcontext():
+        table.merge(twice)
+
+
+def test_a_declared_table_stamps_rows_that_others_insert(database):
+    database.create_tables([PRODUCTS, ORDERS, ITEMS])
+    for spec, key in {PRODUCTS: "'p'", ORDERS: "'o'", ITEMS: "'o', 1, 'p', 's'"}.items():
+        columns = ", ".join(map(database.quote, spec.key))
+        database.execute(f"INSERT INTO {database.warehouse(spec).qualified} ({columns}) VALUES ({key})")
+    assert None not in database.read(ITEMS).select(*ITEMS.audit_columns).first()
+
+
 def test_a_declared_database_enforces_parents_and_feeds_the_builds(spark, lake, database):
     specs = [TRANSLATION, PRODUCTS, ORDERS, ITEMS, PAYMENTS]
     database.create_tables(specs)

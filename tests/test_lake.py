@@ -7,16 +7,20 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWrite, InvalidKeys, LoadError, MissingColumns
 from tallyhouse.plans import loads
 from tallyhouse.sources.catalog import CatalogSchema
+from tallyhouse.sources.dataset import MAX_PIECES
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.formats import FORMATS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.lake import dataset_path
 from tallyhouse.tables import PAYMENTS
 from tallyhouse.workspace import Scratch, materialize, shared_root
-from tests.support import FAILURE, bag, failing, frame, settings
+from tests.support import FAILURE, bag, failing, frame, settings, stopping
 
 LEDGER = "order_id string, position int, amount int"
 KEY = ["order_id", "position"]
@@ -133,10 +137,56 @@ def test_a_managed_table_is_never_dropped(spark):
 def test_old_versions_stay_readable_and_are_listed_for_retention(spark, lake):
     dataset = lake.dataset("bronze", "ledger")
     dataset.replace(frame(spark, LEDGER, STORED))
-    earlier = dataset.read()
     dataset.replace(frame(spark, LEDGER, []))
-    (superseded,) = dataset.superseded()
-    assert bag(earlier) == bag(spark.read.parquet(superseded)) == bag(STORED)
+    assert bag(spark.read.parquet(*dataset.superseded())) == bag(STORED)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_plain_reader_of_the_folder_sees_exactly_the_published_rows(spark, lake, file_format):
+    dataset, rows = lake.dataset("exports", "ledger", file_format=file_format), frame(spark, LEDGER, STORED)
+
+    def seen():
+        return bag(spark.read.load(dataset.path, file_format, LEDGER, header=True))
+
+    dataset.replace(rows)
+    dataset.replace(dataset.read().where("amount > 5"))
+    assert seen() == bag(STORED[::2])
+    with pytest.raises(Exception, match=FAILURE):
+        dataset.replace(failing(rows))
+    with stopping(Folder, "create_json"):
+        dataset.replace(rows)
+    assert seen() == bag(STORED[::2])
+    dataset.append(rows)
+    assert seen() == bag(STORED[::2] + STORED)
+
+
+def test_the_next_write_hides_a_partition_that_a_stop_left_in_view(spark, lake):
+    dataset = lake.dataset("bronze", "ledger", partition_by="position")
+    dataset.replace(frame(spark, LEDGER, STORED))
+    with stopping(dataset, "_retire"):
+        dataset.replace_partitions(frame(spark, LEDGER, [("o3", 1, 0)]))
+    dataset.append(frame(spark, LEDGER, []))
+    plain = spark.read.parquet(dataset.path).select(dataset.read().columns)
+    assert bag(plain) == bag(dataset.read()) == bag([STORED[1], ("o3", 1, 0)])
+
+
+def test_many_appends_keep_few_folders_and_leave_the_bulk_alone(spark, lake):
+    dataset = lake.dataset("bronze", "parts", partition_by="part")
+    dataset.append(spark.range(10_000).selectExpr("id", "int(id % 2) AS part"))
+    bulk = set(dataset.read().inputFiles())
+    for _ in range(2 * MAX_PIECES):
+        dataset.append(spark.range(2).selectExpr("id", "int(id) AS part"))
+        assert len(dataset.last_commit().folders) <= 2 * MAX_PIECES
+    assert dataset.read().count() == spark.read.parquet(dataset.path).count() == 10_000 + 4 * MAX_PIECES
+    assert bulk < set(dataset.read().inputFiles())
+
+
+def test_a_refused_definition_leaves_the_old_catalog_table(spark):
+    table = CatalogSchema.scratch(spark).table("ledger")
+    table.replace(frame(spark, LEDGER, STORED))
+    with pytest.raises(AnalysisException):
+        table.point_at(table.folder, StructType.fromDDL("twice int, twice int"))
+    assert bag(table.read()) == bag(STORED)
 
 
 def test_the_slower_of_two_writers_is_refused(spark, lake, monkeypatch):
@@ -169,6 +219,15 @@ def test_a_batch_with_a_bad_key_is_refused_before_any_write(spark, keyed, batch)
     assert bag(keyed.read()) == bag(STORED)
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_keys_that_become_equal_in_the_table_s_types_are_refused(spark, keyed, database, in_database):
+    table = database.table("ledger", key=KEY) if in_database else keyed
+    table.replace(frame(spark, LEDGER, STORED))
+    with pytest.raises(InvalidKeys):
+        table.upsert(frame(spark, "order_id string, position string, amount int", [("z", "1", 1), ("z", "01", 2)]))
+    assert bag(table.read()) == bag(STORED)
+
+
 def test_deleting_ignores_null_repeated_and_unknown_keys(spark, lake):
     lake.warehouse(PAYMENTS).replace(frame(spark, PAYMENTS, [("o1", 1), ("o1", 2), ("o2", 1)]))
     batch = frame(spark, PAYMENTS, [("o1", 2), ("o1", 2), ("o2", None), ("o2 ", 1), ("o9", 1)])
@@ -227,7 +286,7 @@ def test_rows_are_counted_from_the_files_if_their_observation_is_lost(spark, lak
 def test_json_files_keep_their_null_fields(spark, lake):
     dataset = lake.dataset("exports", "nulls", file_format="json")
     dataset.replace(frame(spark, "a int, b struct<c: int>", [(None, {"c": None})]).coalesce(1))
-    (file,) = Path(dataset.path).glob("write_id=*/*.json")
+    (file,) = Path(dataset.path).glob("write_id=*.json")
     assert json.loads(file.read_text()) == {"a": None, "b": {"c": None}}
 
 

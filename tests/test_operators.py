@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.reshape import fill_gaps
 from tallyhouse.tables import ITEMS, PAYMENTS, TableSpec
+from tallyhouse.workspace import shared_root
 from tests.support import bag, frame
 
 
@@ -39,6 +41,21 @@ def test_a_lookup_is_a_plain_join(spark, how):
     assert bag(lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("other_type", ["bigint", "decimal(9, 2)", "string"])
+def test_a_lookup_matches_keys_of_different_types(spark, how, other_type):
+    rows = frame(spark, "k int", [(1,), (2,), (2,), (None,)])
+    table = spark.range(2, 4).selectExpr(f"cast(id AS {other_type}) AS k", "id AS w")
+    assert bag(lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
+
+
+def test_counting_pairs_leaves_only_its_result_behind(spark):
+    rows = frame(spark, "g int, m int", [(1, 1), (1, 2), (2, 1), (2, 2)])
+    before = set(Path(shared_root(spark)).glob("*"))
+    assert pairs.repeated_pairs(rows, "g", "m").count() == 1
+    assert len(set(Path(shared_root(spark)).glob("*")) - before) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_tiles_give_every_combination_exactly_once(spark, how):
     sizes = {"both": (11, 9), "firsts": (12, 0), "seconds": (0, 12), "few": (1, 2), "none": (0, 0), "stray": (8, 8)}

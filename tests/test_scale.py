@@ -6,17 +6,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import STREAMS
 from tallyhouse.functions.queries import filter_day
 from tallyhouse.functions.times import within_days
+from tallyhouse.learning import recommend
 from tallyhouse.marts import revenue, sales, trends
 from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.versions import apply_changes
 from tallyhouse.plans import history, queries_sql
+from tallyhouse.plans.refresh import IncrementalMart
+from tallyhouse.sources.catalog import CatalogSchema
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import ITEM_CHANGES, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS, PRODUCT_CHANGES
+from tallyhouse.workspace import materialize
 from tests.example_shop import TABLES
-from tests.support import assert_matches_sql, bag, executed_plan, frame, settings
+from tests.support import assert_matches_sql, bag, executed_plan, frame, rows_scanned, settings
 
 # Small tables treated as large ones are: never broadcast, spread over many partitions, split when skewed.
 AS_IF_LARGE = {
@@ -114,6 +119,63 @@ def test_the_fan_out_of_one_key_is_shared_among_tasks(spark, broadcast_limit):
         assert largest_share(joined, F.spark_partition_id()) < 0.15
 
 
+@pytest.fixture
+def spread_wide(spark):
+    """Nothing is broadcast, but Spark's own thresholds for skew and for merging small partitions stand."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"}):
+        yield
+
+
+@pytest.mark.usefixtures("spread_wide")
+def test_every_one_of_very_many_heavy_keys_is_split(spark):
+    first, second = (spark.range(12 * 12_000).selectExpr("id div 12 AS k", f"id AS {name}") for name in "ab")
+    joined = fan_out_join(spark.range(12_000).toDF("k"), first, second, "k", tile_rows=2)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("task").alias("tasks"))
+    assert joined.count() == 144 * 12_000
+    assert tasks.where("tasks > 1").count() == 12_000
+
+
+@pytest.mark.usefixtures("spread_wide")
+def test_the_fact_view_shares_one_huge_order_among_tasks(spark):
+    schema = CatalogSchema.scratch(spark)
+    for spec in (ORDERS, ITEMS, PAYMENTS):
+        rows = frame(spark, spec, TABLES[spec][:1])
+        many = rows if spec is ORDERS else rows.withColumn(spec.key[1], F.expr("explode(sequence(1, 5001))"))
+        schema.table(spec.name).replace(many)
+    query = sales.fact_view(spark, *(schema.qualified(spec.name) for spec in (ORDERS, ITEMS, PAYMENTS)))
+    assert largest_share(schema.publish_view("fact", query), F.spark_partition_id()) < 0.15
+
+
+@pytest.mark.usefixtures("spread_wide")
+def test_offers_from_pages_that_all_customers_want_are_shared_among_tasks(spark):
+    customers = spark.range(200_000).selectExpr("id AS customer_id", "'best' AS anchor", "40L AS depth")
+    lists = spark.range(1, 65).selectExpr("explode(array('best', NULL)) AS anchor", "id AS place", "id AS product_id")
+    offers = recommend._offers(customers, lists.selectExpr("*", "1D AS score"))
+    assert largest_share(offers.where("place > 32"), F.spark_partition_id()) < 0.15
+
+
+@pytest.mark.parametrize("name", ["live_mart", "status_counts", "payment_matches"])
+def test_a_small_micro_batch_reads_little_of_the_stored_tables(spark, lake, folders, name):
+    shop, (make, specs) = Shop.at(spark, folders["large"]), STREAMS[name]
+    job, feeds = make(lake, shop), [shop.read(spec) for spec in specs]
+    job.set_up()
+    everything = materialize(job.prepare(job.transform(*feeds)))
+    job.apply(everything, 0)
+    few = materialize(everything.limit(3))
+    # The mart also looks up the category of each product, in a table that does not grow with the sales.
+    dimension = shop.products.count() if name == "live_mart" else 0
+    assert 0 < rows_scanned(spark, lambda: job.apply(few, 1)) - dimension < 0.1 * shop.orders.count()
+
+
+def test_a_small_refresh_reads_little_of_the_stored_tables(spark, lake, folders):
+    shop = Shop.at(spark, folders["large"])
+    mart, changes = IncrementalMart(lake, shop), shop.read(ORDER_CHANGES)
+    mart.refresh({ORDERS: changes.where("batch_no < 8")})
+    few = materialize(changes.where("batch_no = 8").limit(3))
+    stored = shop.orders.count() + shop.items.count() + shop.payments.count()
+    assert 0 < rows_scanned(spark, lambda: mart.refresh({ORDERS: few})) < 0.1 * stored
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_partition_is_written_by_several_tasks(lake, hot_rows):
     dataset = lake.dataset("bronze", "parts", partition_by="part")

@@ -12,7 +12,7 @@ from tallyhouse.errors import LoadError
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import ParquetSource, Shop
 from tallyhouse.streaming import queries_sql
-from tallyhouse.streaming.ingest import PaymentFiles
+from tallyhouse.streaming.ingest import BronzeOrderVersions, PaymentFiles
 from tallyhouse.streaming.orders import StalledOrders
 from tallyhouse.streaming.payments import PaymentMatches
 from tallyhouse.streaming.runner import applied, awaits
@@ -114,6 +114,16 @@ def test_each_payment_file_is_loaded_once_across_a_stop(lake, tmp_path):
     assert bag(refused) == bag([("a", 4, "null_key"), ("b", 2, "malformed")])
 
 
+def test_a_stream_leaves_the_settings_of_its_session_as_they_were(spark, lake, folders):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    changes = ParquetSource(session, folders["awkward"]).stream(ORDER_CHANGES)
+    BronzeOrderVersions(Lake(session, lake.root)).drain(changes)
+    assert session.conf.getAll == before
+    assert "RocksDB" in Path(lake.root, "checkpoints", BronzeOrderVersions.name, "offsets", "0").read_text()
+
+
 def test_a_checkpoint_that_is_behind_its_table_is_an_error(spark, lake):
     dataset = lake.dataset("gold", "totals")
     dataset.replace(spark.range(1), applied(4))
