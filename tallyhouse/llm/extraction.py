@@ -5,7 +5,8 @@ The second gives the blocks that are too short to judge the label of their neare
 
 Markup is evidence too. What it declares to be a menu, an advert or a comment is boilerplate whatever it says.
 Where it declares the article, the rest of the page is boilerplate, and the article's edges count as good
-neighbours, so that a table or a text in an unknown language survives.
+neighbours, so that a table or a text in an unknown language survives. Where it declares none, the run of like
+sibling elements that holds the most prose is judged as an article is, and the blocks around it by the full rules.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import compress, count
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -70,13 +72,18 @@ class Label(Enum):
 
 
 class Setting(NamedTuple):
-    """What the enclosing elements say of a piece of text."""
+    """What the enclosing elements say of a piece of text.
+
+    `element` numbers the innermost block element, and `family` is the same for all its siblings of one tag and class.
+    """
 
     unseen: bool = False
     furniture: bool = False
     article: bool = False
     heading: bool = False
     link: bool = False
+    element: int = 0
+    family: tuple[int, str, str | None] | None = None
 
 
 class Block(NamedTuple):
@@ -98,18 +105,31 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_text(self, html: str) -> str:
-        blocks = split_blocks(html)
-        declared = [block for block in blocks if block.setting.article and not block.setting.furniture]
-        blocks = declared or [block for block in blocks if not block.setting.furniture]
-        labels = [self.first_label(block) for block in blocks]
-        if not declared and Label.GOOD not in labels:
-            labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
-        kept = inherit(labels, edge=Label.GOOD if declared else Label.BAD)
-        return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
-
-    def first_label(self, block: Block) -> Label:
-        """The first pass. In a declared article, a lack of stop words leaves a block undecided, not bad."""
-        in_article = block.setting.article
+        blocks = [block for block in split_blocks(html) if not block.setting.furniture]
+        if article := [block for block in blocks if block.setting.article]:
+            kept = compress(article, inherit([self.first_label(block, True) for block in article], edge=Label.GOOD))
+        else:
+            kept = compress(blocks, inherit(self._labels_without_article(blocks), edge=Label.BAD))
+        return " ".join(block.text for block in kept)
+
+    def _labels_without_article(self, blocks: Sequence[Block]) -> list[Label]:
+        labels, prose = [self.first_label(block, False) for block in blocks], Counter()
+        for block, label in zip(blocks, labels, strict=True):
+            if label in (Label.GOOD, Label.NEARLY_GOOD):
+                prose[block.setting.family] += len(block.text)
+        family = max(prose, key=prose.get, default=None)
+        run = [number for number, block in enumerate(blocks) if family and block.setting.family == family]
+        for number, block in enumerate(blocks if run else ()):
+            if run[0] <= number <= run[-1]:
+                labels[number] = self.first_label(block, True)
+            elif labels[number] is Label.NEARLY_GOOD and not (block.setting.heading and number < run[0]):
+                labels[number] = Label.SHORT
+        if Label.GOOD in labels:
+            return labels
+        return [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+
+    def first_label(self, block: Block, in_article: bool) -> Label:
+        """The first pass. In an article, a lack of stop words leaves a block undecided, not bad."""
         if block.link_density > (self.max_article_link_density if in_article else self.max_link_density):
             return Label.NEARLY_GOOD if in_article and block.setting.heading else Label.BAD
         if len(block.text) < self.short_length:
@@ -177,6 +197,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [("", Setting())]
         self._depths: Counter[str] = Counter()
+        self._numbers = count(1)
         self._parts: list[str] = []
         self._linked = 0
         self._setting = Setting()
@@ -189,7 +210,7 @@ class _BlockReader(HTMLParser):
         if tag in _SIBLING_TAGS and self._open[-1][0] == tag:
             self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs))))
+            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs), next(self._numbers))))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -222,7 +243,7 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _inside(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setting:
+def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number: int) -> Setting:
     """The setting of an element's content."""
     unseen = outer.unseen or tag in _UNSEEN_TAGS
     furniture = outer.furniture or tag in _FURNITURE_TAGS or (tag == "header" and not outer.article)
@@ -235,5 +256,9 @@ def _inside(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Sett
             furniture = furniture or (marked and not _STATE_NAMES.match(name))
             article = article or bool(_ARTICLE_NAMES.fullmatch(name.lower()))
     link = outer.link or (tag == "a" and "href" in attributes)
+    element, family = outer.element, outer.family
+    if tag in _BLOCK_TAGS and tag not in ("html", "body"):
+        element, family = number, (outer.element, tag, attributes.get("class")) if outer.element else None
     # Some sites wrap the whole page in a form, or in a layout element named after its sidebar.
-    return Setting(unseen, furniture and tag != "main", article, outer.heading or tag in _HEADINGS, link)
+    furniture = furniture and tag != "main"
+    return Setting(unseen, furniture, article, outer.heading or tag in _HEADINGS, link, element, family)
