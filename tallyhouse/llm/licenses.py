@@ -36,7 +36,7 @@ def scan_licenses(
     """The files, without their text, with their `license`, its `similarity` and the `license_path` that states it.
 
     `templates` has a `license` and a `text` in each row. Whole texts are read: a notice is any comment block or line
-    that matches `cues` in lower case, and for a licence file also any such paragraph, and its whole text. A file's
+    that matches `cues` in either case, and for a licence file also any such paragraph, and its whole text. A file's
     own best notice of at least `min_similarity` decides, and otherwise the best licence file of the nearest directory.
     Ties go to the licence, and then the path, that sorts first. Without any, all three results are null.
 
@@ -68,8 +68,8 @@ def scan_licenses(
             .agg(F.min(F.col("match").withField("path", F.col("path"))).alias("own"))
         )
         stated = materialize(stated)
-    rows = lookup(rows, stated.select(*KEY, "own"), KEY, "left")
-    rows = lookup(rows, _inherited(rows.select("directory").distinct(), stated), "directory", "left")
+    inherited = _inherited(rows.select("directory").distinct(), stated)
+    rows = lookup(lookup(rows, stated.select(*KEY, "own"), KEY, "left"), inherited, "directory", "left")
     found = F.coalesce("own", "inherited")
     results = {"license": found["license"], "similarity": -found["distance"], "license_path": found["path"]}
     return unwrapped(rows.withColumns(results), *results)
@@ -83,7 +83,8 @@ def _normalised(text: Column) -> Column:
 
 def _notices(text: Column, is_license_file: Column, cues: str) -> Column:
     headers = F.regexp_extract_all(text, F.lit(_HEADER), 0)
-    parts = F.when(is_license_file, F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), headers)).otherwise(headers)
+    at_any_length = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), headers)
+    parts = F.when(is_license_file, at_any_length).otherwise(headers)
     cued = F.filter(parts, lambda part: part.rlike(f"(?i){cues}"))
     return F.when(text.rlike(f"(?i){cues}"), F.array_distinct(F.transform(cued, _normalised)))
 
@@ -98,6 +99,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: fl
         .groupBy("term")
         .agg(F.expr("collect_list(struct(license, notice AS template, weight AS template_weight)) AS postings"))
     )
+    match = f"struct(license = '{RESERVED}' AS grants_nothing, -similarity AS distance, license)"
     return (
         lookup(weights.where("license IS NULL").drop("license"), postings, "term")
         .selectExpr("notice", "weight", "inline(postings)")
@@ -105,7 +107,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: fl
         .agg(F.expr("round(sum(weight * template_weight), 6) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("notice")
-        .agg(F.expr(f"min(struct(license = '{RESERVED}' AS grants_nothing, -similarity AS distance, license)) AS match"))
+        .agg(F.expr(f"min({match}) AS match"))
     )
 
 

@@ -16,8 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
-from itertools import count, groupby, islice
-from operator import itemgetter
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import exprs
 from tallyhouse.llm.arrays import utf8
-from tallyhouse.llm.rows import KEY, Columns, column, key_of, map_batches, map_texts, slices, text_of, unwrapped, wrapped
+from tallyhouse.llm.rows import KEY, Columns, column, key_of, map_groups, map_texts, text_of, unwrapped, wrapped
 from tallyhouse.llm.shingles import linked_groups, minwise_tokens, shingle_sets
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
@@ -90,9 +89,9 @@ def near_duplicate_groups(
     of fewer words than the width is one shingle. Every link is confirmed on the full sets of whole texts. The component
     is the smallest id that a document can reach, and the document with that id is kept.
 
-    A null text, and one without words, has no shingles and is linked with nothing. A repeated id or row gives one result
-    per row. A null id links like any other but names no component, so it is kept only where all ids are null. No other
-    column is read, and an empty table gives no rows.
+    A null text, and one without words, has no shingles and is linked with nothing. A repeated id or row gives one
+    result per row. A null id links like any other but names no component, so it is kept only where all ids are null.
+    No other column is read, and an empty table gives no rows.
     """
     return _grouped(docs, join or ChosenPath(), id_column, text_column).drop(*KEY, "is_chosen")
 
@@ -174,8 +173,7 @@ def _components(leaves: DataFrame, texts: DataFrame, join: ChosenPath, scratch:
     blocks = scratch.store(_dealt(weighed))
     with_leader = "explode(if(member = leader, sequence(0L, blocks - 1), array(block))) AS block"
     first = blocks.selectExpr("leader", "member", with_leader).selectExpr("member", "xxhash64(leader, block) AS tile")
-    links = scratch.store(_compare(first, texts, join))
-    found = connected_components(links, scratch).withColumnRenamed("node", "member")
+    found = connected_components(_compare(first, texts, join), scratch).withColumnRenamed("node", "member")
 
     large = blocks.where("blocks > 1")
     if large.isEmpty():
@@ -191,7 +189,8 @@ def _components(leaves: DataFrame, texts: DataFrame, join: ChosenPath, scratch:
         "leader", "member", "explode(sequence(0L, stray_blocks - 1)) AS line", "block"
     )
     second = across.union(down).selectExpr("member", "xxhash64(leader, line, block) AS tile")
-    return connected_components(links.union(_compare(second, texts, join)), scratch).withColumnRenamed("node", "member")
+    links = found.toDF("a", "b").union(_compare(second, texts, join))
+    return connected_components(links, scratch).withColumnRenamed("node", "member")
 
 
 def _dealt(members: DataFrame) -> DataFrame:
@@ -203,21 +202,14 @@ def _dealt(members: DataFrame) -> DataFrame:
 def _compare(tiles: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     """Links `a`, `b` that span the groups of similar members in each `tile`."""
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        parts = (part for batch in batches for part in slices(batch))
-        rows = (row for p in parts for row in zip(p["tile"].to_pylist(), p["member"].to_pylist(), utf8(p["text"])))
-        for _, tile in groupby(rows, itemgetter(0)):
-            _, members, bodies = zip(*tile, strict=True)
-            groups = linked_groups(shingle_sets(bodies, join.width), join.threshold)
-            yield from ((members[first], member) for first, member in zip(groups, members) if members[first] != member)
-
-    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        found = links(batches)
-        while some := list(islice(found, 10_000)):
-            yield dict(zip("ab", zip(*some), strict=True))
-
-    gathered = tiles.join(texts, "member").select("tile", "member", "text").repartition("tile")
-    return map_batches(gathered.sortWithinPartitions("tile", "member"), batched, "a long, b long")
+    def links(gathered: Iterator[Iterator[tuple]]) -> Iterator[tuple[int, int]]:
+        for tile in gathered:
+            _, members, bodies = zip(*sorted(tile), strict=True)
+            firsts = linked_groups(shingle_sets(bodies, join.width), join.threshold)
+            yield from ((members[first], members[own]) for own, first in enumerate(firsts) if own != first)
+
+    rows = tiles.join(texts, "member").selectExpr("tile", "member", "binary(text) AS text")
+    return map_groups(rows, links, "a long, b long")
 
 
 def _named(rows: DataFrame) -> DataFrame:

@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.rows import Columns, as_batch, column, map_batches
+from tallyhouse.llm.rows import Columns, as_batch, column, map_batches, map_groups
 from tallyhouse.workspace import materialize
 
 _LEVELS = 127
@@ -80,7 +79,8 @@ def nearest(
         found = _search_tile(asked, offered, k, skip_own_id) if len(asked) and len(offered) else ()
         return pa.Table.from_batches([as_batch(columns, layout) for columns in found], layout)
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+        # The aliases keep the two sides apart when both come from the same index.
         return rows.select(
             *(F.col(name).alias(name) for name in ("serial", "vec_id", "vector", "codes", "scale", "error")),
             F.size("vector").alias("dimension"),
@@ -88,25 +88,16 @@ def nearest(
             F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
         ).groupBy("dimension", "query_block", "candidate_block")
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        lists = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
-        best = (
-            (query_id, rank, vec_id, -negated)
-            for (_, query_id), own in groupby(lists, itemgetter(0, 1))
-            for rank, (negated, vec_id) in enumerate(heapq.nsmallest(k, _nearest_first(own)), 1)
-        )
-        while rows := list(islice(best, 10_000)):
-            yield dict(zip(("query_id", "rank", "vec_id", "score"), zip(*rows), strict=True))
+    def merge(by_query: Iterator[Iterator[tuple]]) -> Iterator[tuple]:
+        for lists in by_query:
+            offers = ((-score, vec_id, query_id) for _, query_id, *found in lists for vec_id, score in zip(*found))
+            for rank, (negated, vec_id, query_id) in enumerate(heapq.nsmallest(k, offers), 1):
+                yield query_id, rank, vec_id, -negated
 
     tiles = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
         tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     )
-    by_query = tiles.applyInArrow(search, schema).repartition("serial").sortWithinPartitions("serial")
-    return map_batches(by_query, merge, "query_id long, rank int, vec_id long, score double")
-
-
-def _nearest_first(lists: Iterator[tuple]) -> Iterator[tuple[float, int]]:
-    return ((-score, vec_id) for *_, vec_ids, scores in lists for vec_id, score in zip(vec_ids, scores, strict=True))
+    return map_groups(tiles.applyInArrow(search, schema), merge, "query_id long, rank int, vec_id long, score double")
 
 
 def _blocks(rows: DataFrame, block_cells: int) -> int:

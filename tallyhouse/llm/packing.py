@@ -134,10 +134,12 @@ def pack(
     def tokenise(part: pa.RecordBatch) -> Columns:
         ids, bounds = encoder_of(shared).encode(utf8(part["text"]))
         ids, lengths = np.insert(ids, bounds[1:], end_id).astype(stored_type), np.diff(bounds) + 1
-        return {**dict(zip(part.column_names, part.columns)), "doc_tokens": lengths, "ids": _binary(ids, lengths)}
+        carried = {name: part[name] for name in ("doc_id", "source", "ticket")}
+        return {**carried, "doc_tokens": lengths, "ids": _binary(ids, lengths)}
 
     schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL("doc_tokens long, ids binary").fields)
-    tokens = materialize(map_texts(rows, tokenise, schema).withColumn("serial", F.monotonically_increasing_id()), "zstd")
+    tokens = map_texts(rows, tokenise, schema).withColumn("serial", F.monotonically_increasing_id())
+    tokens = materialize(tokens, "zstd")
     sources, schedule = _plan(tokens, mixture, window)
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     queued = tokens.drop("ids").withColumn("queue", F.when(position > 0, position - 1).otherwise(len(sources)))

@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.anchors import segments
 from tallyhouse.llm.arrays import merged, utf8, without
 from tallyhouse.llm.collection_bwt import transform
-from tallyhouse.llm.rows import KEY, Columns, annotate, key_of, map_batches, map_texts, text_of, wrapped
+from tallyhouse.llm.rows import KEY, Columns, annotate, key_of, map_groups, map_texts, text_of, wrapped
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import Folder
 from tallyhouse.workspace import Scratch, materialize
@@ -33,6 +32,7 @@ from tallyhouse.workspace import Scratch, materialize
 # By how much an anchor is at first shorter than a window. More makes fewer but longer segments.
 _SLACK = 104
 _NAME_BYTES = 3
+_SEGMENT = ["segment_a", "segment_b"]
 _RESULTS = "remainder binary, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -84,8 +84,7 @@ def _covered(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     """Intervals, which may overlap, that cover exactly the repeated windows of the texts: `KEY`, `start` and `end`."""
     uses = _recurring_segments(texts, search, scratch)
     distinct = uses.groupBy("anchor", "anchor_start", "text").agg(F.expr("count(*) > 1 OR any(periodic) AS repeated"))
-    own_key = ["xxhash64(1, text) AS id_hash", "xxhash64(2, text) AS text_hash"]
-    distinct = scratch.store(distinct, "zstd").selectExpr("*", *own_key)
+    distinct = scratch.store(distinct, "zstd").selectExpr("*", *_segment_key(*KEY))
     rivals = scratch.store(distinct.groupBy("anchor").count().where("count > 1"))
     is_hot = (F.col("count") > search.collection_size) & F.lit(search.slack > 0)
 
@@ -94,15 +93,20 @@ def _covered(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     if not rivals.where(is_hot).isEmpty():
         crowded = scratch.store(lookup(distinct, rivals.where(is_hot), "anchor", "left_semi").select(*KEY, "text"))
         found = found.union(_covered(crowded, search.with_longer_anchors(), scratch))
-    found = scratch.store(found.toDF("segment_a", "segment_b", "from", "to"))
-    uses = uses.selectExpr(*KEY, "start", "periodic", "reach", "xxhash64(1, text) segment_a", "xxhash64(2, text) segment_b")
+    found = scratch.store(found.toDF(*_SEGMENT, "from", "to"))
+    uses = uses.selectExpr(*KEY, "start", "periodic", "reach", *_segment_key(*_SEGMENT))
     return (
-        lookup(uses, found, ["segment_a", "segment_b"])
+        lookup(uses, found, _SEGMENT)
         .selectExpr(*KEY, "start + `from` AS start", "start + if(periodic, reach, `to`) AS end")
         .distinct()
     )
 
 
+def _segment_key(*names: str) -> list[str]:
+    """128 bits that stand for a segment's `text`, as two columns."""
+    return [f"xxhash64({seed}, text) AS {name}" for seed, name in enumerate(names, 1)]
+
+
 def _recurring_segments(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     """Every use of a segment whose anchor occurs more than once, with its bytes as `text`."""
 
@@ -113,36 +117,35 @@ def _recurring_segments(texts: DataFrame, search: _Search, scratch: Scratch) ->
     schema = "id_hash long, text_hash long, start int, length int, reach int, anchor_start int, anchor long"
     with Scratch(texts.sparkSession) as inner:
         anchors = inner.store(map_texts(texts, cut, schema))
-        recurring = anchors.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(reach > length) AS recurs")).where("recurs")
+        recurring = anchors.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(reach > length) AS recurs"))
         places = (
-            lookup(anchors, recurring, "anchor", "left_semi")
+            lookup(anchors, recurring.where("recurs"), "anchor", "left_semi")
             .groupBy(*KEY)
             .agg(F.expr("collect_set(struct(start, length, reach, anchor_start, anchor)) AS places"))
         )
         uses = lookup(texts, inner.store(places).hint("shuffle_hash"), KEY).selectExpr(*KEY, "text", "inline(places)")
-        uses = uses.withColumns({"text": F.expr("substr(text, start + 1, length)"), "periodic": F.expr("reach > length")})
-        return scratch.store(uses, "zstd")
+        uses = uses.withColumn("text", F.expr("substr(text, start + 1, length)"))
+        return scratch.store(uses.withColumn("periodic", F.expr("reach > length")), "zstd")
 
 
 def _sorted_out(distinct: DataFrame, search: _Search) -> DataFrame:
     """For each segment that shares a window with a different one, the `start` and `end` of those that it shares."""
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
+    def sort(by_anchor: Iterator[Iterator[tuple]]) -> Iterator[tuple]:
         collection: list[tuple] = []
-        for _, rivals in groupby(rows, itemgetter(0)):
+        for rivals in by_anchor:
             collection += rivals
             if len(collection) >= search.collection_size:
-                yield _shared_windows(collection, search)
+                yield from _shared_windows(collection, search)
                 collection = []
         if collection:
-            yield _shared_windows(collection, search)
+            yield from _shared_windows(collection, search)
 
-    by_anchor = distinct.select("anchor", *KEY, "anchor_start", "text").repartition("anchor")
-    return map_batches(by_anchor.sortWithinPartitions("anchor"), sort, "id_hash long, text_hash long, start int, end int")
+    rows = distinct.select("anchor", *KEY, "anchor_start", "text")
+    return map_groups(rows, sort, "id_hash long, text_hash long, start int, end int")
 
 
-def _shared_windows(collection: Sequence[tuple], search: _Search) -> Columns:
+def _shared_windows(collection: Sequence[tuple], search: _Search) -> Iterator[tuple]:
     """All windows of a segment hold its anchor. So a short name can stand for it, and those that repeat overlap."""
     _, id_hashes, text_hashes, anchor_starts, texts = zip(*collection, strict=True)
     names: dict[bytes, bytes] = {}
@@ -158,8 +161,7 @@ def _shared_windows(collection: Sequence[tuple], search: _Search) -> Columns:
     first, last = np.full(len(strings), search.window, np.int32), np.full(len(strings), -1, np.int32)
     np.minimum.at(first, string, window)
     np.maximum.at(last, string, window)
-    columns = {"id_hash": id_hashes, "text_hash": text_hashes, "start": first, "end": last + search.window}
-    return {name: np.array(values)[last >= 0] for name, values in columns.items()}
+    return compress(zip(id_hashes, text_hashes, first.tolist(), (last + search.window).tolist()), last >= 0)
 
 
 def _cut(part: pa.RecordBatch) -> Columns:

@@ -6,7 +6,8 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -32,6 +33,7 @@ KEY = ["id_hash", "text_hash"]
 
 # Working arrays take some tens of bytes for each byte of text, and stay near the processor's cache at this size.
 SLICE_BYTES = 1 << 19
+_TUPLES = 1024
 
 _supplied: WeakSet = WeakSet()
 _supplying = threading.Lock()
@@ -81,6 +83,23 @@ def annotate(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], results
     return unwrapped(map_texts(rows, lambda part: {"row": part["row"], **work(part)}, schema), *added.names)
 
 
+def map_groups(rows: DataFrame, work: Callable[[Iterator[Iterator[tuple]]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Gather rows by their first column. In each task, `work` turns a stream of groups of tuples into tuples.
+
+    Unlike `applyInArrow`, this costs next to nothing for each group, and lets `work` take several groups together.
+    """
+    key, names = rows.columns[0], _declared(schema).names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (batch.slice(first, _TUPLES) for batch in batches for first in range(0, len(batch), _TUPLES))
+        tuples = (row for part in parts for row in zip(*part.to_pydict().values(), strict=True))
+        results = work(group for _, group in groupby(tuples, itemgetter(0)))
+        while some := list(islice(results, _TUPLES)):
+            yield dict(zip(names, zip(*some, strict=True), strict=True))
+
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:

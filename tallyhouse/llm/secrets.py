@@ -8,6 +8,7 @@ log-likelihood ratio. Every document is scanned by one expression over its own r
 from __future__ import annotations
 
 import math
+import operator
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -188,7 +189,7 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
 
     def placed(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern), 1, F.size(matches))).otherwise(matches)
-        ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         return F.filter(F.zip_with(matches, ends, span), lambda found: found["value_start"].isNotNull())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
@@ -210,7 +211,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(totals, lambda own, i: F.when(i >= reach, combine(totals[i - reach], own)).otherwise(own))
 
-    return _let(values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen))
+    def scanned(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen)
+
+    return _let(values, scanned)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

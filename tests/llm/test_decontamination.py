@@ -43,7 +43,8 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
                 if (window := tuple(words[start : start + width])) in windows:
                     hit.update(range(start, start + width))
                     found |= windows[window]
-        results.append((doc_id, len(words), len(hit), ",".join(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        results.append((doc_id, len(words), len(hit), ",".join(sorted(found)), contaminated))
     return results
 
 

@@ -14,6 +14,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
 from tests.llm.test_token_counts import library_ids
 from tests.support import bag, data_dir
 
+WEIGHT_AND_LENGTHS = st.tuples(st.integers(1, 9), st.lists(st.integers(1, 40), min_size=1, max_size=4))
+
 
 @pytest.fixture
 def vocabulary() -> str:
@@ -49,11 +51,7 @@ def tokens_by_source(pieces: list) -> list[Counter]:
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.tuples(st.integers(1, 9), st.lists(st.integers(1, 40), min_size=1, max_size=4)), min_size=1, max_size=4),
-    st.integers(1, 30),
-    st.integers(1, 6),
-)
+@given(st.lists(WEIGHT_AND_LENGTHS, min_size=1, max_size=4), st.integers(1, 30), st.integers(1, 6))
 def test_the_schedule_is_that_of_the_plain_loop(queues, window, min_turn):
     shares = [weight / sum(weight for weight, _ in queues) for weight, _ in queues]
     schedule = Schedule.of([sum(lengths) for _, lengths in queues], shares, window, min_turn)
