@@ -45,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def machine_defaults(spark: SparkSession) -> dict[str, str]:

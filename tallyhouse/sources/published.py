@@ -21,6 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -204,7 +205,12 @@ class PublishedFiles:
         writes = (name for name in self._root.names() if name.startswith(f"{WRITE_ID}=") and name < in_progress)
         partitions = (folder for folder in (*dropped_before, *commit.dropped) if _write_of(folder) in live)
         for name in {*(name for name in writes if _write_of(name) not in live), *filter(self._root.has, partitions)}:
-            self._root.move(name, f"{_RETIRED}/{name.replace('/', '-')}")
+            try:
+                self._root.move(name, f"{_RETIRED}/{name.replace('/', '-')}")
+            except (OSError, Py4JJavaError):
+                # A rival writer may have moved it first.
+                if self._root.has(name):
+                    raise
 
 
 def _write_of(name: str) -> str:
