@@ -28,9 +28,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch
 
 _CODE_BYTES = 8
-_WINDOW_WORDS = 32
-# zstandard stores a window uncompressed unless it saves several bytes, so each starts with a run that it does save.
-_PRIMER_WORDS = 4
+_WINDOW_WORDS = 16
+# zstandard stores a frame uncompressed unless it saves several bytes, so a run of padding precedes each window. One
+# more word of it follows, as no match is looked for in the last eight bytes. Zeros would match a dictionary's header.
+_PADDING, _PADDING_WORDS = 0xA5A5A5A5A5A5A5A5, 4
 # A compression level would choose these by the size of the dictionary, and so treat the two differently.
 _SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log": 3, "hash_log": 16, "chain_log": 16}
 _DICTIONARY_BYTES = 1 << 16
@@ -56,11 +57,11 @@ class Dictionaries:
         windows = -(-counts // _WINDOW_WORDS)
         document = owners(windows)
         lengths = np.minimum(counts[document] - ranges(0, windows) * _WINDOW_WORDS, _WINDOW_WORDS)
-        starts = offsets(lengths + _PRIMER_WORDS)
-        primed = np.zeros(starts[-1], np.uint64)
-        primed[ranges(starts[:-1] + _PRIMER_WORDS, lengths)] = codes
-        data = primed.tobytes()
-        frames = [data[start:end] for start, end in pairwise((starts * _CODE_BYTES).tolist())]
+        starts = offsets(lengths + _PADDING_WORDS)
+        padded = np.full(starts[-1] + _PADDING_WORDS, _PADDING, np.uint64)
+        padded[ranges(starts[:-1] + _PADDING_WORDS, lengths)] = codes
+        data = padded.tobytes()
+        frames = [data[start : end + _CODE_BYTES] for start, end in pairwise((starts * _CODE_BYTES).tolist())]
         return _compressed_sizes(frames, self.ordinary) - _compressed_sizes(frames, self.toxic), document
 
 

@@ -54,6 +54,11 @@ def test_the_end_of_a_long_text_counts_and_copies_teach_no_innocent_words(model)
     assert (model.scores([text.encode() for text in texts]) >= 0.5).tolist() == [True, False, False]
 
 
+def test_a_toxic_word_saves_bytes_at_every_place_in_its_window(model):
+    texts = [(" x" * place + " oaf" + " y" * (39 - place)).encode() for place in range(40)]
+    assert model.scores(texts).min() > model.scores([b"x " * 40])[0]
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     docs = documents(spark, [(1, rude(prose(1003, 100), 1)), *ODD_ROWS]).selectExpr("*", "'mine' AS toxicity")
     scored = score_toxicity(docs, model)
