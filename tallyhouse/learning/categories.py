@@ -55,19 +55,20 @@ def score(model: StoredModel, products: DataFrame) -> DataFrame:
     """
     measured = ", ".join(f"{value} AS {name}" for name, value in _logarithms().items())
     distance = " + ".join(f"coalesce(pow(x.{m} - c.{m}, 2) / {2 * model.facts[m][1]}D, 0)" for m in MEASURES)
-    centres = materialize(model.table("centres").selectExpr("struct(*) AS c", "0 AS model"))
+    centres = materialize(model.table("centres").selectExpr("struct(*) AS c", "xxhash64(name) AS code", "0 AS model"))
 
-    def over_categories(asked: DataFrame, aggregate: str) -> DataFrame:
+    def over_categories(asked: DataFrame, *aggregates: str) -> DataFrame:
         stored = materialize(asked.withColumn("model", F.lit(0)))
         tiles = fan_out_join(centres.select("model").distinct(), stored, centres, "model")
-        return tiles.withColumn("fit", F.expr(f"c.prior - ({distance})")).groupBy(asked.columns).agg(F.expr(aggregate))
+        return tiles.selectExpr("*", f"c.prior - ({distance}) AS fit").groupBy(asked.columns).agg(*exprs(*aggregates))
 
     rows = products.selectExpr("*", f"struct({measured}) AS x")
-    best = over_categories(rows.select("x").distinct(), "max(struct(fit, c.name)) AS best")
-    # A second pass sums the probabilities relative to the best, so that they cannot all round to zero.
-    judged = over_categories(best, "try_divide(1, sum(exp(fit - best.fit))) AS confidence")
-    scored = lookup(rows, judged, "x", "left")
-    return scored.selectExpr(*products.columns, "best.name AS predicted_category", "confidence")
+    best = over_categories(rows.select("x").distinct(), "max(fit) AS best")
+    # A second pass sums the probabilities relative to the best, so that they cannot all vanish. Categories go by a
+    # number here, because Spark would sort all fits to aggregate a name.
+    chosen = over_categories(best, "max(if(fit = best, code, NULL)) AS code", "1 / sum(exp(fit - best)) AS confidence")
+    named = lookup(chosen, centres.selectExpr("code", "c.name AS predicted_category"), "code")
+    return lookup(rows, named, "x", "left").select(*products.columns, "predicted_category", "confidence")
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:

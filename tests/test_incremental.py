@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidKeys, MissingColumns
 from tallyhouse.plans.partitions import DAY, DailyOrders
+from tallyhouse.plans.queries import partition_backfill
 from tallyhouse.plans.queries_sql import MART_INCREMENTAL_REFRESH_SQL
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
 from tallyhouse.plans.sync import DatabaseSync, TableSync
@@ -17,7 +18,7 @@ from tallyhouse.tables import FEEDS, LOAD_RUNS, ORDER_CHANGES, ORDERS, PAYMENT_C
 from tallyhouse.workspace import materialize
 from tests.awkward import write_shop
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import assert_matches_sql, bag, frame, rows_scanned, shop_of, stopping
+from tests.support import assert_matches_sql, bag, frame, rows_scanned, shop_of, stopping, write_parquet
 
 BATCHES = {1: [("a", 1), ("c", 1)], 2: [("a", 2), ("d", 2), ("d", 2)], 3: [("c", 3), ("d", None)], 4: [(None, 4)]}
 SYNCED = [("a", 1), ("b", 0), ("c", 3), ("d", None)]
@@ -119,6 +120,13 @@ def test_a_backfill_equals_its_days_loaded_one_by_one(spark, lake, orders):
     assert bag(logged) == bag([("bronze", 5), ("warehouse", 5)])
 
 
+def test_a_backfill_reports_the_day_under_which_bronze_holds_each_order(spark, tmp_path):
+    write_parquet(tmp_path / f"{ORDERS.name}.parquet", ORDERS, TABLES[ORDERS][:1])
+    with patch("tallyhouse.plans.partitions.day_of", lambda column: F.lit(january(9))):
+        report = partition_backfill(spark, str(tmp_path), january(1), january(31))
+    assert bag(report.select("order_id", DAY)) == bag([("o1", january(9))])
+
+
 def test_a_day_that_lost_its_orders_ends_empty_but_the_warehouse_keeps_them(lake, orders):
     daily = DailyOrders(lake)
     daily.backfill(orders, january(1), january(31))

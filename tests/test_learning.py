@@ -220,3 +220,10 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, usual, lake):
     flagged = predictions(jobs.run_anomalies(shop, lake).where("flagged").select("order_id", "main_reason"))
     assert {name: flagged.get(name) for name in planted} == {name: name for name in planted} | {"ordinary": None}
     assert len(flagged) == pytest.approx(0.01 * shop.orders.count(), rel=0.1)
+
+
+def test_any_number_of_categories_can_be_learnt(spark, lake):
+    measures = (f"int(pmod(hash(id, {seed}), 1000)) AS {name}" for seed, name in enumerate(categories.MEASURES))
+    products = spark.range(120_000).selectExpr("string(id) AS product_category_name", *measures)
+    model = categories.fit(ModelStore(lake, "categories"), products)
+    assert categories.evaluate(categories.score(model, products.limit(20))) == {"products": 20, "accuracy": 1}

@@ -25,7 +25,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.reshape import fill_gaps
 from tallyhouse.tables import ITEMS, PAYMENTS, TableSpec
-from tallyhouse.workspace import shared_root
+from tallyhouse.workspace import materialize, shared_root
 from tests.support import bag, frame
 
 
@@ -129,7 +129,7 @@ def test_a_group_of_all_members_forms_no_candidates(spark, monkeypatch):
     members = spark.range(100_000)
     rows = members.selectExpr("-1L AS g", "id AS m").union(members.selectExpr("id div 2", "id"))
     meet, candidates = pairs._meetings, []
-    monkeypatch.setattr(pairs, "_meetings", lambda *args: candidates.append(meet(*args)) or candidates[0])
+    monkeypatch.setattr(pairs, "_meetings", lambda *args: candidates.append(materialize(meet(*args))) or candidates[0])
     assert pairs.repeated_pairs(rows, "g", "m").count() == 50_000
     assert candidates[0].count() == 50_000
 
