@@ -58,8 +58,8 @@ def test_stored_documents_match_brute_force_without_a_shuffle(spark):
         table_rows("sf0.01", "documents", "doc_id", "text"), table_rows("sf0.01", "benchmark", "item_id", "text")
     )
     expected = [
-        (*counts, ids.count(",") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), verdict)
-        for *counts, ids, verdict in found
+        (*counts, ids.count(",") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), contaminated)
+        for *counts, ids, contaminated in found
     ]
     result = queries.benchmark_overlap(spark, data_dir("sf0.01"))
     assert bag(result) == bag(expected) and any(row[-1] for row in expected)
