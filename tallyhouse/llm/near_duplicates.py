@@ -152,7 +152,9 @@ def _leaves(sets: DataFrame, join: ChosenPath, scratch: Scratch) -> DataFrame:
         members = scratch.store(lookup(members, nodes, "node"))
         is_leaf = (F.col("size") <= join.leaf_size) | F.lit(level == join.depth)
         leaves.append(members.where(is_leaf).select("leader", "member"))
-        members = members.where(~is_leaf).join(sets.select("member", "tokens"), "member")
+        # A near copy goes on in nearly every tree, so it fetches its signature once for all its paths.
+        paths = members.where(~is_leaf).groupBy("member").agg(F.expr("collect_list(node) AS nodes"))
+        members = paths.join(sets, "member").selectExpr("member", "tokens", "explode(nodes) AS node")
     return reduce(DataFrame.union, leaves).distinct()
 
 
