@@ -31,6 +31,7 @@ from tallyhouse.workspace import Scratch, materialize
 
 # By how much an anchor is at first shorter than a window. More makes fewer but longer segments.
 _SLACK = 104
+_BAND = 35
 _NAME_BYTES = 3
 _SEGMENT = ["segment_a", "segment_b"]
 _RESULTS = "remainder binary, n_removed long, removed_spans array<struct<start: long, end: long>>"
@@ -68,8 +69,8 @@ def remove_repeats(
     A null text is empty, and one shorter than `min_bytes` loses nothing. Every row is a document of its own, whatever
     its id, so repeated rows remove each other. An empty table stays empty.
     """
-    if min_bytes < 1 or not 1 <= collection_size <= 32_000:
-        raise ValueError("min_bytes must be positive, and collection_size between 1 and 32,000")
+    if min_bytes < 1 or not 1 <= collection_size <= 10_000:
+        raise ValueError("min_bytes must be positive, and collection_size between 1 and 10,000")
     rows = wrapped(docs, *key_of(id_column, text_column), text_of(text_column).cast("binary").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         slack = max(min(_SLACK, min_bytes * 2 // 3, min_bytes - 8), 0)
@@ -146,24 +147,37 @@ def _sorted_out(distinct: DataFrame, search: _Search) -> DataFrame:
 
 
 def _shared_windows(collection: Sequence[tuple], search: _Search) -> Iterator[tuple]:
-    """All windows of a segment hold its anchor. So a short name can stand for it, and those that repeat overlap."""
+    """The windows of a segment all overlap, so those that repeat cover one interval."""
     _, id_hashes, text_hashes, anchor_starts, texts = zip(*collection, strict=True)
-    names: dict[bytes, bytes] = {}
-    strings = []
-    for text, start in zip(texts, anchor_starts, strict=True):
-        end = start + search.anchor_bytes
-        # UTF-8 has no byte 255, so a name is never taken for text.
-        name = names.setdefault(text[start:end], bytes([255, *divmod(len(names), 255)]))
-        strings.append(text[:start] + name + text[end:])
+    band = min(_BAND, search.slack + 1)
+    owners, origins, strings = zip(*_shortened(texts, anchor_starts, search.window, band), strict=True)
     built = transform(strings, search.folder)
-    is_long = built.shared >= search.slack + _NAME_BYTES
-    string, window = (values[is_long | np.roll(is_long, -1)] for values in built.suffix_array())
-    first, last = np.full(len(strings), search.window, np.int32), np.full(len(strings), -1, np.int32)
-    np.minimum.at(first, string, window)
-    np.maximum.at(last, string, window)
+    is_long = built.shared >= band - 1 + _NAME_BYTES
+    string, start = (values[is_long | np.roll(is_long, -1)] for values in built.suffix_array())
+    segment, window = np.array(owners)[string], np.array(origins)[string] + start
+    first, last = np.full(len(texts), search.window), np.full(len(texts), -1)
+    np.minimum.at(first, segment, window)
+    np.maximum.at(last, segment, window)
     return compress(zip(id_hashes, text_hashes, first.tolist(), (last + search.window).tolist()), last >= 0)
 
 
+def _shortened(
+    texts: Sequence[bytes], anchor_starts: Sequence[int], window: int, band: int
+) -> Iterator[tuple[int, int, bytes]]:
+    """The strings to sort, each with its segment and its start there. Their length is the number of passes.
+
+    Equal windows have their anchor at the same offset, so each `band` of offsets can be a string of its own. All its
+    windows hold the same middle part, and a short name stands for that.
+    """
+    names: dict[bytes, bytes] = {}
+    for segment, (text, anchor_start) in enumerate(zip(texts, anchor_starts, strict=True)):
+        for middle_start in range(anchor_start % band, len(text) - window + band, band):
+            start, middle_end = max(middle_start - band + 1, 0), middle_start - band + 1 + window
+            # UTF-8 has no byte 255, so a name is never taken for text.
+            name = names.setdefault(text[middle_start:middle_end], bytes([255, *divmod(len(names), 255)]))
+            yield segment, start, text[start:middle_start] + name + text[middle_end : middle_start + window]
+
+
 def _cut(part: pa.RecordBatch) -> Columns:
     remainders, removed, spans = utf8(part["text"]), np.zeros(len(part), np.int64), [[]] * len(part)
     for row in np.flatnonzero(part["start"].is_valid()).tolist():
