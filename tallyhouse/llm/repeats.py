@@ -76,31 +76,27 @@ def remove_repeats(
         slack = max(min(_SLACK, min_bytes * 2 // 3, min_bytes - 8), 0)
         search = _Search(min_bytes, slack, collection_size, Folder(docs.sparkSession, scratch.path).uri)
         covered = _covered(rows.drop("row"), search, scratch)
-        covered = materialize(covered.groupBy(*KEY).agg(F.expr("collect_list(struct(start, end)) AS spans")))
+        covered = materialize(covered.groupBy(*KEY).agg(F.expr("collect_set((bigint(start) << 32) + end) AS spans")))
     rows = lookup(rows, covered.hint("shuffle_hash"), KEY, "left")
-    return annotate(rows.select("row", "text", "spans.start", "spans.end"), _cut, _RESULTS)
+    return annotate(rows.select("row", "text", "spans"), _cut, _RESULTS)
 
 
 def _covered(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """Intervals, which may overlap, that cover exactly the repeated windows of the texts: `KEY`, `start` and `end`."""
-    uses = _recurring_segments(texts, search, scratch)
-    distinct = uses.groupBy("anchor", "anchor_start", "text").agg(F.expr("count(*) > 1 OR any(periodic) AS repeated"))
-    distinct = scratch.store(distinct, "zstd").selectExpr("*", *_segment_key(*KEY))
-    rivals = scratch.store(distinct.groupBy("anchor").count().where("count > 1"))
+    """Intervals, which may overlap or recur, that cover exactly the repeated windows: `KEY`, `start` and `end`."""
+    periodic, uses = _recurring_segments(texts, search, scratch)
+    distinct = uses.groupBy("anchor_start", "text").agg(F.expr("count(*) > 1 AS repeated"))
+    anchor = f"xxhash64(substr(text, anchor_start + 1, {search.anchor_bytes})) AS anchor"
+    distinct = scratch.store(distinct.selectExpr("*", anchor, "length(text) AS length", *_segment_key(*KEY)), "zstd")
+    rivals = scratch.store(lookup(distinct, distinct.groupBy("anchor").count().where("count > 1"), "anchor"))
     is_hot = (F.col("count") > search.collection_size) & F.lit(search.slack > 0)
 
-    found = distinct.where("repeated").selectExpr(*KEY, "0 AS start", "length(text) AS end")
-    found = found.union(_sorted_out(lookup(distinct, rivals.where(~is_hot), "anchor", "left_semi"), search))
+    found = distinct.where("repeated").selectExpr(*KEY, "0 AS start", "length AS end")
+    found = found.union(_sorted_out(rivals.where(~is_hot), search))
     if not rivals.where(is_hot).isEmpty():
-        crowded = scratch.store(lookup(distinct, rivals.where(is_hot), "anchor", "left_semi").select(*KEY, "text"))
-        found = found.union(_covered(crowded, search.with_longer_anchors(), scratch))
-    found = scratch.store(found.toDF(*_SEGMENT, "from", "to"))
-    uses = uses.selectExpr(*KEY, "start", "periodic", "reach", *_segment_key(*_SEGMENT))
-    return (
-        lookup(uses, found, _SEGMENT)
-        .selectExpr(*KEY, "start + `from` AS start", "start + if(periodic, reach, `to`) AS end")
-        .distinct()
-    )
+        found = found.union(_covered(rivals.where(is_hot).select(*KEY, "text"), search.with_longer_anchors(), scratch))
+    uses = uses.selectExpr(*KEY, "start", *_segment_key(*_SEGMENT))
+    placed = lookup(uses, found.toDF(*_SEGMENT, "first", "after"), _SEGMENT)
+    return placed.selectExpr(*KEY, "start + first AS start", "start + after AS end").union(periodic)
 
 
 def _segment_key(*names: str) -> list[str]:
@@ -108,25 +104,30 @@ def _segment_key(*names: str) -> list[str]:
     return [f"xxhash64({seed}, text) AS {name}" for seed, name in enumerate(names, 1)]
 
 
-def _recurring_segments(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """Every use of a segment whose anchor occurs more than once, with its bytes as `text`."""
+def _recurring_segments(texts: DataFrame, search: _Search, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The intervals of periodic text, and every use of a segment whose anchor recurs, with its bytes as `text`."""
 
     def cut(part: pa.RecordBatch) -> Columns:
         found = segments(utf8(part["text"]), search.window, search.anchor_bytes)
-        return {**found._asdict(), **{name: part[name].take(found.text) for name in KEY}}
-
-    schema = "id_hash long, text_hash long, start int, length int, reach int, anchor_start int, anchor long"
+        return {
+            **{name: part[name].take(found.text) for name in KEY},
+            "anchor": found.anchor,
+            # There is a row for every fifty bytes of text, so its three small numbers travel as one.
+            "place": found.start << 16 | (found.length - search.window) << 8 | found.anchor_start,
+            "reach": np.where(found.reach > found.length, found.reach, 0),
+        }
+
+    start = "int(place >> 16)"
     with Scratch(texts.sparkSession) as inner:
-        anchors = inner.store(map_texts(texts, cut, schema))
-        recurring = anchors.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(reach > length) AS recurs"))
-        places = (
-            lookup(anchors, recurring.where("recurs"), "anchor", "left_semi")
-            .groupBy(*KEY)
-            .agg(F.expr("collect_set(struct(start, length, reach, anchor_start, anchor)) AS places"))
-        )
-        uses = lookup(texts, inner.store(places).hint("shuffle_hash"), KEY).selectExpr(*KEY, "text", "inline(places)")
-        uses = uses.withColumn("text", F.expr("substr(text, start + 1, length)"))
-        return scratch.store(uses.withColumn("periodic", F.expr("reach > length")), "zstd")
+        anchors = inner.store(map_texts(texts, cut, "id_hash long, text_hash long, anchor long, place long, reach int"))
+        periodic = anchors.where("reach > 0").selectExpr(*KEY, f"{start} AS start", f"{start} + reach AS end")
+        recurring = anchors.groupBy("anchor").count().where("count > 1").hint("shuffle_hash")
+        places = lookup(anchors, recurring, "anchor", "left_semi").groupBy(*KEY)
+        places = inner.store(places.agg(F.expr("sort_array(collect_set(place)) AS places")))
+        uses = lookup(texts, places.hint("shuffle_hash"), KEY).selectExpr(*KEY, "text", "explode(places) AS place")
+        segment = f"substr(text, {start} + 1, {search.window} + int((place >> 8) & 255)) AS text"
+        uses = uses.selectExpr(*KEY, f"{start} AS start", "int(place & 255) AS anchor_start", segment)
+        return scratch.store(periodic), scratch.store(uses, "zstd")
 
 
 def _sorted_out(distinct: DataFrame, search: _Search) -> DataFrame:
@@ -180,8 +181,8 @@ def _shortened(
 
 def _cut(part: pa.RecordBatch) -> Columns:
     remainders, removed, spans = utf8(part["text"]), np.zeros(len(part), np.int64), [[]] * len(part)
-    for row in np.flatnonzero(part["start"].is_valid()).tolist():
-        starts, ends = merged(part["start"][row].values.to_numpy(), part["end"][row].values.to_numpy())
+    for row in np.flatnonzero(part["spans"].is_valid()).tolist():
+        starts, ends = merged(*np.divmod(part["spans"][row].values.to_numpy(), 1 << 32))
         remainders[row], removed[row] = without(remainders[row], starts, ends), (ends - starts).sum()
         spans[row] = list(zip(starts.tolist(), ends.tolist(), strict=True))
     return {"remainder": remainders, "n_removed": removed, "removed_spans": spans}
