@@ -58,7 +58,7 @@ _FURNITURE_NAMES = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAMES = re.compile(r"(article|entry|main|post|story)([-_]?(body|content|text))?")
-_STATE_NAMES = re.compile(r"(category|has|is|no|tag|with)[-_]")
+_STATE_NAMES = re.compile(r"(category|has|is|no|tag|with)[-_]|.*[-_](closed|disabled|enabled|open)$")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!][^<>]*)?\Z")
@@ -74,11 +74,13 @@ class Label(Enum):
 class Setting(NamedTuple):
     """What the enclosing elements say of a piece of text.
 
+    `main` marks the page's main region or an article, and `article` only the latter.
     `element` numbers the innermost block element, and `family` is the same for all its siblings of one tag and class.
     """
 
     unseen: bool = False
     furniture: bool = False
+    main: bool = False
     article: bool = False
     heading: bool = False
     link: bool = False
@@ -106,7 +108,7 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         blocks = [block for block in split_blocks(html) if not block.setting.furniture]
-        if article := [block for block in blocks if block.setting.article]:
+        if article := _declared_article(blocks):
             kept = compress(article, inherit([self.first_label(block, True) for block in article], edge=Label.GOOD))
         else:
             kept = compress(blocks, inherit(self._labels_without_article(blocks), edge=Label.BAD))
@@ -158,6 +160,13 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
     return annotate(wrapped(pages, text_of(html_column), leave_out=html_column), extract, "text string")
 
 
+def _declared_article(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks of the articles, or of the whole main region if its articles are too small to be more than teasers."""
+    main = [block for block in blocks if block.setting.main]
+    article = [block for block in main if block.setting.article]
+    return article if 4 * sum(len(b.text) for b in article) >= sum(len(b.text) for b in main) else main
+
+
 def inherit(labels: Sequence[Label], edge: Label) -> list[bool]:
     """The second pass: which blocks are kept, when `edge` stands before the first and after the last.
 
@@ -225,7 +234,7 @@ class _BlockReader(HTMLParser):
         setting = self._open[-1][1]
         if setting.unseen:
             return
-        if setting.furniture != self._setting.furniture or setting.article != self._setting.article:
+        if setting.furniture != self._setting.furniture or setting.main != self._setting.main:
             self.end_block()
         self._setting = setting
         self._parts.append(data)
@@ -246,19 +255,20 @@ class _BlockReader(HTMLParser):
 def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number: int) -> Setting:
     """The setting of an element's content."""
     unseen = outer.unseen or tag in _UNSEEN_TAGS
-    furniture = outer.furniture or tag in _FURNITURE_TAGS or (tag == "header" and not outer.article)
-    article = outer.article or tag in ("article", "main")
+    furniture = outer.furniture or tag in _FURNITURE_TAGS or (tag == "header" and not outer.main)
+    main, article = outer.main or tag in ("article", "main"), outer.article or tag == "article"
     if attributes and tag not in ("html", "body"):
         unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split():
             parts = {part.lower() for part in _NAME_PARTS.findall(name)}
-            marked = not parts.isdisjoint(_FURNITURE_NAMES) or ("header" in parts and not article)
+            marked = not parts.isdisjoint(_FURNITURE_NAMES) or ("header" in parts and not main)
             furniture = furniture or (marked and not _STATE_NAMES.match(name))
-            article = article or bool(_ARTICLE_NAMES.fullmatch(name.lower()))
+            if declared := _ARTICLE_NAMES.fullmatch(name.lower()):
+                main, article = True, article or declared[1] != "main"
     link = outer.link or (tag == "a" and "href" in attributes)
     element, family = outer.element, outer.family
     if tag in _BLOCK_TAGS and tag not in ("html", "body"):
         element, family = number, (outer.element, tag, attributes.get("class")) if outer.element else None
     # Some sites wrap the whole page in a form, or in a layout element named after its sidebar.
     furniture = furniture and tag != "main"
-    return Setting(unseen, furniture, article, outer.heading or tag in _HEADINGS, link, element, family)
+    return Setting(unseen, furniture, main, article, outer.heading or tag in _HEADINGS, link, element, family)

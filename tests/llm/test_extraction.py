@@ -30,6 +30,8 @@ KEYWORDS = "cheap flights hotels cruises rental cars travel deals holiday packag
         ("<form><div class='has-sidebar'><main>wrapped</main></div></form>", "wrapped"),
         ("<article>1 < 2 </i><![if x]>y<p>cut <a hre", "1 < 2 y cut"),
         (MENU, ""),
+        (f"<main><article class='post comments-open'>{LONG}</article><section>{LONG[:92]}</section></main>", LONG),
+        (f"<main><p>{LONG}</p><article>Next</article></main>", f"{LONG} Next"),
         (
             f"<div>{LONG[:92]}</div><div><h1>A</h1><p>b<p>{LONG}<p>{KEYWORDS}<p>c</div><h3>More</h3><div>{LONG[:92]}",
             f"A b {LONG} {KEYWORDS} c",
