@@ -2,19 +2,21 @@
 
 Any set of days takes one read of the source, one key check, one partitioned write and one upsert. The days
 themselves are handled as a list, whose length is bounded by the calendar and not by the data.
+
+Loads of different days may overlap, in one application or in several. A write that loses to another is made again on
+top of it, so the result is that of running them in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallyhouse.errors import ConcurrentWrite
 from tallyhouse.functions.text import exprs
 from tallyhouse.functions.times import day_of, within_days
 from tallyhouse.marts.orders import PURCHASE_TIME
@@ -22,9 +24,10 @@ from tallyhouse.operators.conform import conform, current_time, to_warehouse
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.operators.reshape import labelled_union
 from tallyhouse.operators.versions import newest, upsert, with_whole_key
-from tallyhouse.session import local_frame
+from tallyhouse.session import local_frame, side_by_side
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.published import despite_rivals
 from tallyhouse.sources.shop import Source
 from tallyhouse.tables import LOAD_RUNS, ORDERS
 from tallyhouse.workspace import Scratch, materialize
@@ -33,8 +36,6 @@ from tallyhouse.workspace import Scratch, materialize
 FIRST_DAY = date(2017, 1, 1)
 DAY = "partition_day"
 
-_RECORD_ATTEMPTS = 5
-
 
 def days_between(first: date, last: date) -> list[date]:
     """The days from `first` through `last`."""
@@ -74,6 +75,14 @@ class DailyOrders:
         """Load a range of days, skipping those before the first partition."""
         self.load_days(orders, days_between(max(first, self.first_day), last))
 
+    def load_separately(self, source: Source, days: Iterable[date], at_once: int = 3) -> None:
+        """Load each day by a run of its own, `at_once` of them at a time. A day that fails stops no other."""
+
+        def run(day: date) -> None:
+            self.load_day(orders_between(source, day, day), day)
+
+        side_by_side(self.lake.spark, run, sorted(set(days)), at_once)
+
     def load_all(self, orders: DataFrame) -> None:
         """Load every day on which the source has an order."""
         self.load_days(orders, self._days_of(orders.select(day_of(PURCHASE_TIME).alias(DAY))))
@@ -96,6 +105,16 @@ class DailyOrders:
         """Each run as it last stood. The record only grows: a run has one row for its start and one for its end."""
         return newest(self.runs.read(), ["run_id"], ["ended_at"])
 
+    def stored_by_day(self, last: date) -> DataFrame:
+        """For every day through `last`: its rows in bronze and in the warehouse, and its successful runs."""
+        counted = {
+            "bronze_rows": self.bronze.read().selectExpr(f"string({DAY}) AS day_key"),
+            "warehouse_rows": self.warehouse.read().selectExpr(f"string(date({PURCHASE_TIME})) AS day_key"),
+            "successful_runs": self.history().where("run_status = 'success'").select("day_key"),
+        }
+        calendar = self._calendar(days_between(self.first_day, last)).withColumn("day_key", F.expr(f"string({DAY})"))
+        return calendar.join(_counts_by("day_key", counted), "day_key", "left").drop("day_key").fillna(0)
+
     def pending_days(self, last: date) -> DataFrame:
         """The days through `last` whose most recent run is missing or did not succeed."""
         history = self.history().groupBy("day_key")
@@ -128,9 +147,7 @@ class DailyOrders:
         self.load_days(upsert(orders, changed, ORDERS.key), days)
         counted["bronze_after"] = self.bronze.read(days).select(DAY)
         counted["warehouse_after"] = self.warehouse.read().selectExpr(f"date({PURCHASE_TIME}) AS {DAY}")
-        counts = exprs(*[f"count_if(place = '{place}') AS {place}" for place in counted])
-        per_day = labelled_union(counted, "place").groupBy(DAY).agg(*counts)
-        return materialize(self._calendar(days).join(per_day, DAY, "left").fillna(0))
+        return materialize(self._calendar(days).join(_counts_by(DAY, counted), DAY, "left").fillna(0))
 
     def _load(self, orders: DataFrame, days: Sequence[date]) -> None:
         extract = (
@@ -144,33 +161,31 @@ class DailyOrders:
         with Scratch(self.lake.spark) as scratch:
             extract = scratch.store(extract)
             require_valid_keys(extract, ORDERS.key)
-            log.record("bronze", ORDERS.name, self.bronze.replace_partitions(extract, days))
-        log.record("warehouse", ORDERS.name, self.warehouse.merge(to_warehouse(self.bronze.read(days), ORDERS)))
+            log.record("bronze", ORDERS.name, despite_rivals(lambda: self.bronze.replace_partitions(extract, days)))
+        landed = to_warehouse(self.bronze.read(days), ORDERS)
+        log.record("warehouse", ORDERS.name, despite_rivals(lambda: self.warehouse.merge(landed)))
 
     @contextmanager
     def _recorded(self, days: Sequence[date]) -> Iterator[None]:
         """Add a run per day to the record. It is stored as started first, so that a killed run stays pending."""
         runs = [{"day_key": str(day), "started_at": current_time()} for day in days]
-        first_id = self._record(runs, run_status="started")
+        first_id = despite_rivals(lambda: self._record(runs, run_status="started"))
         try:
             yield
         except Exception:
-            self._record(runs, first_id, run_status="failure", ended_at=current_time())
+            despite_rivals(lambda: self._record(runs, first_id, run_status="failure", ended_at=current_time()))
             raise
-        self._record(runs, first_id, run_status="success", ended_at=current_time())
+        despite_rivals(lambda: self._record(runs, first_id, run_status="success", ended_at=current_time()))
 
     def _record(self, runs: Sequence[dict], first_id: int | None = None, **outcome: object) -> int:
-        """Append rows for the runs, under new ids unless the first is given, and return it. Loads may overlap here."""
-        for _ in range(_RECORD_ATTEMPTS):
-            commit = self.runs.last_commit()
+        """Append rows for the runs, under new ids unless the first is given, and return it."""
+        with self.runs.reading_to_write() as commit:
             last_id = commit.note.get("last_run_id") or self.runs.read().selectExpr("max(run_id)").first()[0] or 0
             first = first_id or last_id + 1
             records = [run | outcome | {"run_id": run_id} for run_id, run in enumerate(runs, first)]
             rows = local_frame(self.lake.spark, records, LOAD_RUNS.schema).coalesce(1)
-            with suppress(ConcurrentWrite):
-                self.runs.append(rows, {"last_run_id": max(last_id, records[-1]["run_id"])}, after=commit)
-                return first
-        raise ConcurrentWrite(f"other loads keep writing to {self.runs.path}")
+        self.runs.append(rows, {"last_run_id": max(last_id, records[-1]["run_id"])}, after=commit)
+        return first
 
     def _calendar(self, days: Sequence[date]) -> DataFrame:
         return local_frame(self.lake.spark, [{DAY: day} for day in days], f"{DAY} date")
@@ -178,3 +193,9 @@ class DailyOrders:
     def _days_of(self, rows: DataFrame) -> list[date]:
         days = rows.where(f"{DAY} >= DATE '{self.first_day}'").select(DAY).distinct()
         return sorted(day for (day,) in days.collect())
+
+
+def _counts_by(key: str, places: Mapping[str, DataFrame]) -> DataFrame:
+    """For each value of `key`, one column per place with the number of its rows there."""
+    counts = exprs(*[f"count_if(place = '{place}') AS {place}" for place in places])
+    return labelled_union(places, "place").groupBy(key).agg(*counts)

@@ -84,11 +84,13 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
 
 
-def side_by_side(spark: SparkSession, step: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
-    """Run `step` for each input at the same time, so that small tables do not queue behind large ones.
+def side_by_side(
+    spark: SparkSession, step: Callable[[Input], Result], inputs: Iterable[Input], at_once: int | None = None
+) -> list[Result]:
+    """Run `step` for all inputs, or `at_once` of them, together, so that small tables do not queue behind large ones.
 
     Every step runs to its end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in inputs]
     return [future.result() for future in running]

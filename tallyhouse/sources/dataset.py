@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import LoadError
+from tallyhouse.errors import ConcurrentWrite, LoadError
 from tallyhouse.operators.conform import conform
 from tallyhouse.sources.published import WRITE_ID, Commit, Layout, Note, PublishedFiles
 
@@ -64,10 +65,11 @@ class Dataset(PublishedFiles):
             self._discard(added)
         folders = [*previous.folders, *added] if written else previous.folders
         self._publish(previous, rows.schema, folders, {**previous.note, **(note or {})})
-        commit = self.last_commit()
-        crowded = [pieces for pieces in _by_partition(commit.folders) if len(pieces) > MAX_PIECES]
-        by_size = (sorted(pieces, key=lambda piece: self._root.size(self._pattern(piece))) for pieces in crowded)
-        self._merge(commit, [piece for pieces in by_size for piece in pieces[: -MAX_PIECES // 2]])
+        # The rows are published, so a merge that loses to a rival is left to the next append.
+        with suppress(ConcurrentWrite), self.reading_to_write() as commit:
+            crowded = [pieces for pieces in _by_partition(commit.folders) if len(pieces) > MAX_PIECES]
+            by_size = (sorted(pieces, key=lambda piece: self._root.size(self._pattern(piece))) for pieces in crowded)
+            self._merge(commit, [piece for pieces in by_size for piece in pieces[: -MAX_PIECES // 2]])
         return written
 
     def replace_partitions(

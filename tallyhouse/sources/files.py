@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from typing import Any
 
@@ -73,10 +74,24 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self.has(name) or not self.file_system.rename(draft, self._child(name)):
-            self.file_system.delete(draft, False)
+        claimed = not self.has(name) and self._claim(draft, self._child(name))
+        self.file_system.delete(draft, False)
+        if not claimed:
             raise ConcurrentWrite(f"{self._child(name)} was written by another run")
 
+    def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
+        """Give a file a name unless that is taken. A local rename would overwrite, whereas a hard link is refused."""
+        if self.file_system.getUri().getScheme() != "file":
+            return self.file_system.rename(draft, target)
+        try:
+            os.link(*(self.file_system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+        except FileExistsError:
+            return False
+        except OSError:
+            # Some mounts have no hard links.
+            return self.file_system.rename(draft, target)
+        return True
+
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self.hadoop_path, name)
 

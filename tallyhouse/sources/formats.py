@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _OBSERVATION_WAIT_SECONDS = 60
 
@@ -19,6 +20,10 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The rows of the files in a folder, as any reader finds them."""
+        return spark.read.load(path, self.name, schema, **self.read_options)
+
 
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -70,7 +75,7 @@ def write_counted(
     writer.save(path, file_format.name, partitionBy=partition_by, **file_format.write_options)
     if _is_reported(observation):
         return observation.get["written"]
-    return rows.sparkSession.read.load(path, file_format.name, rows.schema, **file_format.read_options).count()
+    return file_format.read(rows.sparkSession, path, rows.schema).count()
 
 
 def _is_reported(observation: Observation) -> bool:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tallyhouse.errors import ConcurrentWrite
+from tallyhouse.functions.text import column_list, quoted
 from tallyhouse.operators.conform import conform, require_columns
 from tallyhouse.operators.constraints import require_valid_keys
 from tallyhouse.operators.versions import newest
@@ -41,17 +44,26 @@ class KeyedTable(PublishedFiles):
         self.rewrite_share = rewrite_share
 
     def read(self) -> DataFrame:
-        commit = self._published()
-        snapshot = self.scan(commit.folders[:1], commit.schema).drop(WRITE_ID)
-        if len(commit.folders) <= 1:
-            return snapshot
-        increments = self._increments(commit)
-        untouched = conform(snapshot.join(increments, self.key, "left_anti"), commit.schema)
-        return untouched.union(increments.where(f"{_DELETED} IS NULL").drop(_DELETED))
-
-    def replace(self, rows: DataFrame, note: Note | None = None) -> int:
-        """Publish a new snapshot, which must hold each key once."""
-        return self._snapshot(self.last_commit(), rows, note or {})
+        return self._rows(self._published())
+
+    def file_schema(self) -> StructType:
+        """The columns that the table's files hold between them."""
+        return _with_tombstones(self._published().schema)
+
+    def view_over(self, files: str) -> str:
+        """`read` as SQL, over a catalog table of all files in the folder. It stays right as later loads add to them."""
+        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in map(quoted, self.key))
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        writes = f"(SELECT *, {folder} AS {WRITE_ID} FROM {files})"
+        return f"""
+            SELECT {column_list(self._published().schema.names)} FROM {writes} stored
+            LEFT ANTI JOIN (SELECT * FROM {writes} WHERE {WRITE_ID} > (SELECT min({WRITE_ID}) FROM {writes})) later
+            ON {same_key} AND stored.{WRITE_ID} < later.{WRITE_ID}
+            WHERE {_DELETED} IS NULL"""
+
+    def replace(self, rows: DataFrame, note: Note | None = None, after: Commit | None = None) -> int:
+        """Publish a new snapshot, which must hold each key once, unless another commit has followed `after`."""
+        return self._snapshot(after or self.last_commit(), rows, note or {})
 
     def upsert(self, batch: DataFrame, note: Note | None = None) -> int:
         """Replace whole rows by key and add new ones. A batch with a null or repeated key is refused.
@@ -79,7 +91,15 @@ class KeyedTable(PublishedFiles):
     def compact(self) -> int:
         """Fold all increments into a new snapshot, and return the number of rows rewritten."""
         commit = self._published()
-        return self._snapshot(commit, self.read(), commit.note) if len(commit.folders) > 1 else 0
+        return self._snapshot(commit, self._rows(commit), commit.note) if len(commit.folders) > 1 else 0
+
+    def _rows(self, commit: Commit) -> DataFrame:
+        snapshot = self.scan(commit.folders[:1], commit.schema).drop(WRITE_ID)
+        if len(commit.folders) <= 1:
+            return snapshot
+        increments = self._increments(commit)
+        untouched = conform(snapshot.join(increments, self.key, "left_anti"), commit.schema)
+        return untouched.union(increments.where(f"{_DELETED} IS NULL").drop(_DELETED))
 
     def _snapshot(self, previous: Commit, rows: DataFrame, note: Note, check: Check | None = None) -> int:
         folders, written = self._write(previous, rows, check)
@@ -93,10 +113,12 @@ class KeyedTable(PublishedFiles):
         folders = [*previous.folders, *added] if written else previous.folders
         increment_rows = note.get("increment_rows", 0) + written
         self._publish(previous, previous.schema, folders, {**note, "increment_rows": increment_rows})
-        if increment_rows > self.rewrite_share * note.get("snapshot_rows", 0):
-            self.compact()
-        elif len(folders) - 1 > self.max_increments:
-            self._fold_increments(self.last_commit())
+        # The batch is published, so a rewrite that loses to a rival is left to the next batch.
+        with suppress(ConcurrentWrite), self.reading_to_write() as commit:
+            if increment_rows > self.rewrite_share * note.get("snapshot_rows", 0):
+                self.compact()
+            elif len(commit.folders) - 1 > self.max_increments:
+                self._fold_increments(commit)
         return written
 
     def _fold_increments(self, commit: Commit) -> None:
@@ -106,5 +128,9 @@ class KeyedTable(PublishedFiles):
     def _increments(self, commit: Commit) -> DataFrame:
         """The last word of the increments on each key they mention."""
         folders = commit.folders[1:]
-        rows = self.scan(folders, StructType([*commit.schema, StructField(_DELETED, BooleanType())]))
+        rows = self.scan(folders, _with_tombstones(commit.schema))
         return (newest(rows, self.key, [WRITE_ID]) if len(folders) > 1 else rows).drop(WRITE_ID)
+
+
+def _with_tombstones(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_DELETED, BooleanType())])

@@ -15,6 +15,7 @@ from tallyhouse.session import local_frame
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.published import despite_rivals
 from tallyhouse.tables import TableSpec
 from tallyhouse.workspace import new_folder
 
@@ -77,10 +78,15 @@ class Lake:
         A plain copy that replication has left there is typed and taken over, unless its keys are not valid.
         """
         table = self.keyed_table("warehouse", spec.name, spec.key, WAREHOUSE_SCHEMA)
-        if table.exists() and not table.last_commit().layout.key:
-            copy = to_warehouse(self.open("warehouse", spec.name, WAREHOUSE_SCHEMA).read(), spec)
-            require_valid_keys(copy, spec.key)
-            table.replace(copy)
+
+        def take_over() -> None:
+            with table.reading_to_write() as commit:
+                if commit.number and not commit.layout.key:
+                    copy = to_warehouse(self.open("warehouse", spec.name, WAREHOUSE_SCHEMA).read(), spec)
+                    require_valid_keys(copy, spec.key)
+                    table.replace(copy, after=commit)
+
+        despite_rivals(take_over)
         return table
 
     def open(self, layer: str, table: str, schema: str = LAKE_SCHEMA) -> Dataset | KeyedTable:
@@ -109,9 +115,11 @@ class LakeLayer:
     lake: Lake
     name: str
 
+    def open(self, spec: TableSpec) -> Dataset | KeyedTable:
+        return self.lake.open(self.name, spec.name, WAREHOUSE_SCHEMA if self.name == "warehouse" else LAKE_SCHEMA)
+
     def read(self, spec: TableSpec) -> DataFrame:
-        schema = WAREHOUSE_SCHEMA if self.name == "warehouse" else LAKE_SCHEMA
-        return conform(self.lake.open(self.name, spec.name, schema).read(), spec.schema)
+        return conform(self.open(spec).read(), spec.schema)
 
 
 class RunLog:

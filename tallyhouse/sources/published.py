@@ -10,22 +10,27 @@ belongs to it is moved out of view:
     <table>/_staged/...  and  <table>/_retired/...
 
 So any reader of the folder sees one version, except in the moment between the two moves; readers that go by the
-commit never see two. Nothing that was published is deleted. A table can be replaced by rows computed from itself,
-but a DataFrame of the old version does not outlive the replacement. Of two writers at once, one is refused.
+commit never see two. Replaced files are deleted only on request, and only by the writer that made them.
+A table can be replaced by rows computed from itself, but a DataFrame of the old version does not outlive the
+replacement. Of two writers at once, one is refused, and can try again with `despite_rivals`.
 """
 
 from __future__ import annotations
 
+import random
+import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.errors import LoadError
+from tallyhouse.errors import ConcurrentWrite, LoadError
 from tallyhouse.operators.conform import conform
 from tallyhouse.session import defaults, local_frame
 from tallyhouse.sources.files import Folder
@@ -35,9 +40,20 @@ WRITE_ID = "write_id"
 
 _STAGED, _RETIRED = "_staged", "_retired"
 _RANDOM_DIGITS = 12
+_ATTEMPTS, _PAUSE_SECONDS = 60, 0.05
 
 Note = Mapping[str, Any]
 Check = Callable[[DataFrame], object]
+Result = TypeVar("Result")
+
+
+def despite_rivals(write: Callable[[], Result]) -> Result:
+    """Repeat a write for as long as others publish first. It must start from the table's last commit each time."""
+    for attempt in range(1, _ATTEMPTS):
+        with suppress(ConcurrentWrite):
+            return write()
+        time.sleep(random.uniform(0, attempt * _PAUSE_SECONDS))
+    return write()
 
 
 @dataclass(frozen=True)
@@ -89,6 +105,7 @@ class PublishedFiles:
         self._root = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
         self._seen = _UNPUBLISHED
+        self._own_writes: set[str] = set()
 
     def last_commit(self) -> Commit:
         """The published state. Its number is 0 if nothing has been published."""
@@ -106,7 +123,19 @@ class PublishedFiles:
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table with this schema, unless something is published already."""
         if not self.exists():
-            self._publish(_UNPUBLISHED, schema, [], {})
+            with suppress(ConcurrentWrite):
+                self._publish(_UNPUBLISHED, schema, [], {})
+
+    @contextmanager
+    def reading_to_write(self) -> Iterator[Commit]:
+        """Yields the last commit. A Spark job that fails once a rival has replaced its files is a `ConcurrentWrite`."""
+        commit = self.last_commit()
+        try:
+            yield commit
+        except (PySparkException, Py4JJavaError) as error:
+            if self.last_commit().number == commit.number:
+                raise
+            raise ConcurrentWrite(f"{self.path} changed while it was being read") from error
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some of the table's folders. With a key, their `write_id` rises from write to write."""
@@ -130,6 +159,12 @@ class PublishedFiles:
             if name < in_progress
         ]
 
+    def expire_own_versions(self) -> None:
+        """Delete the replaced files that this writer made. Those of other runs stay among the `superseded`."""
+        for name in Folder(self.spark, f"{self.path}/{_RETIRED}").names():
+            if _write_of(name) in self._own_writes:
+                self._remove_own(f"{_RETIRED}/{name}")
+
     @property
     def _format(self) -> FileFormat:
         return FORMATS[self.layout.file_format]
@@ -158,12 +193,13 @@ class PublishedFiles:
         """Stage rows without publishing them, and let `check` refuse what was stored. Returns folders and rows."""
         write = _write_prefix(previous.number + 1) + uuid.uuid4().hex[:_RANDOM_DIGITS]
         path, file_format = f"{self.path}/{_STAGED}/{write}", self._format
+        self._own_writes.add(write)
         if self.sorted_by:
             rows, file_format = rows.sortWithinPartitions(self.sorted_by), searchable_parquet(self.sorted_by)
         try:
             written = write_counted(rows, path, file_format, self.layout.partition_by)
             if check:
-                check(self.spark.read.load(path, file_format.name, rows.schema, **file_format.read_options))
+                check(file_format.read(self.spark, path, rows.schema))
         except Exception:
             self._discard([write])
             raise
@@ -176,19 +212,19 @@ class PublishedFiles:
     def _discard(self, staged: Sequence[str]) -> None:
         """Remove what `_write` has just staged."""
         for write in set(map(_write_of, staged)):
-            made = Folder(self.spark, f"{self.path}/{_STAGED}/{write}")
-            made.file_system.delete(made.hadoop_path, True)
+            self._remove_own(f"{_STAGED}/{write}")
 
     def _publish(self, previous: Commit, schema: StructType, folders: Sequence[str], note: Note) -> None:
         dropped = sorted(set(previous.folders) - set(folders))
         commit = Commit(previous.number + 1, self.layout, schema.toNullable(), list(folders), dict(note), dropped)
+        added = set(map(_write_of, folders)) - set(map(_write_of, previous.folders))
         try:
-            for write in set(map(_write_of, folders)) - set(map(_write_of, previous.folders)):
+            for write in added:
                 self._reveal(write)
             self._commits.create_json(_commit_name(commit.number), commit.to_json())
             self._seen = commit
         finally:
-            self._retire(self.last_commit(), previous.dropped, _write_prefix(commit.number + 1))
+            self._retire(self.last_commit(), previous.dropped, added)
 
     def _reveal(self, write: str) -> None:
         staged = f"{_STAGED}/{write}"
@@ -199,10 +235,14 @@ class PublishedFiles:
             self._root.move(f"{staged}/{name}", f"{write}-{name}")
         self._discard([write])
 
-    def _retire(self, commit: Commit, dropped_before: Sequence[str], in_progress: str) -> None:
-        """Hide all that `commit` does not name, including what a writer that stopped or lost has left in view."""
-        live = set(map(_write_of, commit.folders))
-        writes = (name for name in self._root.names() if name.startswith(f"{WRITE_ID}=") and name < in_progress)
+    def _retire(self, commit: Commit, dropped_before: Sequence[str], added: set[str]) -> None:
+        """Hide all that `commit` does not name, including what a writer that stopped or lost has left in view.
+
+        A rival's write for the next commit may yet be published, and stays.
+        """
+        live, in_progress = set(map(_write_of, commit.folders)), _write_prefix(commit.number + 1)
+        in_view = (name for name in self._root.names() if name.startswith(f"{WRITE_ID}="))
+        writes = (name for name in in_view if name < in_progress or _write_of(name) in added)
         partitions = (folder for folder in (*dropped_before, *commit.dropped) if _write_of(folder) in live)
         for name in {*(name for name in writes if _write_of(name) not in live), *filter(self._root.has, partitions)}:
             try:
@@ -212,6 +252,10 @@ class PublishedFiles:
                 if self._root.has(name):
                     raise
 
+    def _remove_own(self, name: str) -> None:
+        made = Folder(self.spark, f"{self.path}/{name}")
+        made.file_system.delete(made.hadoop_path, True)
+
 
 def _write_of(name: str) -> str:
     return name[: len(_write_prefix(0)) + _RANDOM_DIGITS]
