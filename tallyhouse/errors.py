@@ -13,6 +13,10 @@ class InvalidKeys(LoadError):
     """A batch holds a null key or the same key twice."""
 
 
+class TooWide(LoadError):
+    """A batch holds text that is longer than its column allows."""
+
+
 class UnreadableTime(LoadError):
     """A time column holds text that is not a time."""
 

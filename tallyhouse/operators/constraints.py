@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import InvalidKeys, UnreadableTime
+from tallyhouse.errors import InvalidKeys, TooWide, UnreadableTime
 from tallyhouse.functions.text import any_null, exprs, quoted, string_literal
 from tallyhouse.functions.times import is_unreadable
 from tallyhouse.operators.conform import require_columns
@@ -70,6 +70,12 @@ def width_report(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return rows.agg(F.expr(f"array({reports}) AS reports")).selectExpr("inline(reports)")
 
 
+def require_widths(rows: DataFrame, widths: Mapping[str, int]) -> None:
+    """Raise `TooWide`, naming the columns, if any text has more characters than its column's width."""
+    if widths and (found := width_report(rows, widths).where("too_wide_count > 0").collect()):
+        raise TooWide("; ".join(f"{name} has {count} values longer than {width}" for name, width, count, _ in found))
+
+
 def require_readable_times(rows: DataFrame, column: str, allow_empty: bool = True) -> None:
     """Raise `UnreadableTime`, naming the column and a bad value, unless all its text converts."""
     refused = is_unreadable(column) if allow_empty else is_unreadable(column) | (F.col(column) == "")

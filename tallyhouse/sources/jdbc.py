@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.constraints import require_valid_keys
+from tallyhouse.operators.constraints import require_valid_keys, require_widths
 from tallyhouse.session import local_frame
 from tallyhouse.tables import Field, TableSpec
 from tallyhouse.workspace import Scratch
@@ -35,9 +35,31 @@ INSERT_BATCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
 _SAMPLES_PER_READER = 16
 
+# The kind of column that each code of java.sql.Types stands for, and the codes of text with a declared width.
+_KINDS = {
+    **dict.fromkeys((-16, -15, -9, -1, 1, 12, 2005, 2011), "text"),
+    **dict.fromkeys((-6, -5, 4, 5), "integer"),
+    **dict.fromkeys((2, 3), "money"),
+    93: "timestamp",
+}
+_SIZED_TEXT = (-15, -9, 1, 12)
+# The SQLSTATE classes of bad data and of broken constraints.
+_REFUSED_STATES = ("22", "23")
+
 Cut = Sequence[str | int]
 
 
+@dataclass(frozen=True)
+class StoredColumn:
+    """A column as the database describes it. `key_position` counts from 1 in the primary key."""
+
+    column_name: str
+    column_kind: str
+    declared_width: int | None
+    key_position: int | None
+    has_default: bool
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC `url`. `options` go to Spark's JDBC source, credentials included.
@@ -131,6 +153,18 @@ class Database:
             raise
         return True
 
+    @contextmanager
+    def refusals(self) -> Iterator[None]:
+        """Inside the block, rows that the database itself rejects raise a `LoadError`. Other failures pass through."""
+        try:
+            yield
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            if is_sql and (cause.getSQLState() or "").startswith(_REFUSED_STATES):
+                raise LoadError(cause.getMessage()) from error
+            raise
+
     def _definition(self, spec: TableSpec) -> str:
         stamped = dict.fromkeys(spec.audit_columns, " DEFAULT CURRENT_TIMESTAMP")
         parts = [f"{self.quote(c.name)} {_sql_type(c, self.key_width)}{stamped.get(c.name, '')}" for c in spec.fields]
@@ -213,6 +247,38 @@ class DatabaseTable:
     def exists(self) -> bool:
         return self.database.has(self.qualified)
 
+    def columns(self) -> list[StoredColumn]:
+        """The table's definition, from the database's own catalog."""
+        with self.database._transaction() as session:
+            connection = session.getConnection()
+            catalog = connection.getMetaData()
+            if catalog.supportsSchemasInTableDefinitions():
+                place = connection.getCatalog(), self.schema or connection.getSchema()
+            else:
+                place = self.schema or connection.getCatalog(), None
+            keys = _each_row(catalog.getPrimaryKeys(*place, self.name))
+            positions = {row.getString("COLUMN_NAME"): row.getInt("KEY_SEQ") for row in keys}
+            return [
+                StoredColumn(
+                    row.getString("COLUMN_NAME"),
+                    _KINDS.get(row.getInt("DATA_TYPE")) or row.getString("TYPE_NAME").lower(),
+                    row.getInt("COLUMN_SIZE") if row.getInt("DATA_TYPE") in _SIZED_TEXT else None,
+                    positions.get(row.getString("COLUMN_NAME")),
+                    row.getString("COLUMN_DEF") is not None,
+                )
+                for row in _each_row(catalog.getColumns(*place, self.name, "%"))
+                # The names were taken as patterns, in which an underscore matches any character.
+                if (row.getString("TABLE_SCHEM"), row.getString("TABLE_NAME")) == (place[1], self.name)
+            ]
+
+    def widths(self) -> dict[str, int]:
+        return {column.column_name: column.declared_width for column in self.columns() if column.declared_width}
+
+    def filled_counts(self, names: Sequence[str]) -> list[int]:
+        """How many values of each column are not null, counted by the database in one pass."""
+        counts = ", ".join(f"COUNT({self.database.quote(name)})" for name in names)
+        return list(map(int, self.database._fetch(f"SELECT {counts} FROM {self.qualified}", len(names))[0]))
+
     def create_if_missing(self, schema: T.StructType) -> None:
         """Create an empty table for keyed loads, with a unique index on the key if the database can tell keys apart."""
         if not self.exists():
@@ -229,15 +295,18 @@ class DatabaseTable:
     def upsert(self, batch: DataFrame) -> int:
         """Replace the rows that have a key of `batch`, or all rows if there is no key, keeping the definition.
 
-        The batch is typed and stored first, and refused if it then has a null or repeated key. Returns its size.
+        The batch is typed and stored first, and refused if it then has a null or repeated key, or text too wide for
+        its column. It may leave out the columns that have a default, which the database then fills. Returns its size.
         """
         with Scratch(self.database.spark) as scratch:
-            stored = scratch.store(conform(batch, self.database.scan(self.qualified).schema))
+            stored = scratch.store(self._typed(batch))
+            # Left to itself, a database would cut off trailing spaces to make a value fit.
+            require_widths(stored, {name: width for name, width in self.widths().items() if name in stored.columns})
             return self.merge(stored, row_count=require_valid_keys(stored, self.key))
 
     def merge(self, batch: DataFrame, *, row_count: int | None = None) -> int:
         """`upsert` for a batch whose keys, and perhaps whose size, are known to be right."""
-        batch = conform(batch, self.database.scan(self.qualified).schema)
+        batch = self._typed(batch)
         row_count = batch.count() if row_count is None else row_count
         columns = ", ".join(map(self.database.quote, batch.columns))
         with self._staged(batch, row_count) as staging:
@@ -248,6 +317,12 @@ class DatabaseTable:
             )
         return row_count
 
+    def _typed(self, batch: DataFrame) -> DataFrame:
+        schema = self.database.scan(self.qualified).schema
+        if omitted := set(schema.names) - set(batch.columns):
+            omitted &= {column.column_name for column in self.columns() if column.has_default}
+        return conform(batch, T.StructType([column for column in schema if column.name not in omitted]))
+
     @contextmanager
     def _staged(self, rows: DataFrame, row_count: int, unique: bool = False) -> Iterator[DatabaseTable]:
         database = self.database
@@ -308,6 +383,11 @@ class DatabaseTable:
         database.execute(*drop, rename.format(staging.qualified, database.quote(self.name)))
 
 
+def _each_row(cursor: JavaObject) -> Iterator[JavaObject]:
+    while cursor.next():
+        yield cursor
+
+
 def _with_times_moved(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
     if from_zone == to_zone:
         return rows

@@ -89,6 +89,10 @@ class TableSpec:
         """The warehouse form of the table, with timestamps in place of time text."""
         return replace(self, fields=tuple(timestamp(f.name) if f.holds_time else f for f in self.fields))
 
+    def unlinked(self) -> TableSpec:
+        """The table without references to parents, for a warehouse whose tables are loaded each on its own."""
+        return replace(self, fields=tuple(replace(field, parent=None) for field in self.fields))
+
     def exported(self) -> TableSpec:
         """The table as CSV exports hold it: without the audit columns."""
         return replace(self, fields=tuple(field for field in self.fields if not field.stamped))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InvalidKeys, LoadError
 from tallyhouse.plans.medallion import LayeredBuild
 from tallyhouse.plans.partitions import DailyOrders, orders_between
+from tallyhouse.plans.provision import create_warehouse, describe_warehouse
 from tallyhouse.plans.sync import DatabaseSync
 from tallyhouse.sources.jdbc import Database, DatabaseTable
 from tallyhouse.tables import ITEMS, ORDERS, PAYMENT_CHANGES, PAYMENTS, PRODUCTS, TRANSLATION
 from tests.example_shop import LEFT_MART, TABLES
-from tests.support import FAILURE, bag, failing, frame
+from tests.support import FAILURE, bag, failing, frame, shop_of
 
 LEDGER = "order_id string, position int, note string"
 KEY = ["order_id", "position"]
@@ -168,3 +169,32 @@ def test_a_declared_database_enforces_parents_and_feeds_the_builds(spark, lake,
     daily.load_day(database.read(ORDERS), date(2017, 1, 5))
     loaded = daily.warehouse.read().select("order_id", "order_purchase_timestamp")
     assert bag(loaded) == bag([("o1", datetime(2017, 1, 5, 10)), ("o4", datetime(2017, 1, 5, 11))])
+
+
+def test_a_refused_table_of_a_new_warehouse_stays_empty_and_stops_no_other(spark, database):
+    # Derby would cut the padded status to fit, and itself refuses keys that differ only in trailing spaces.
+    tables = TABLES | {ORDERS: [("o1", "c1", "delivered".ljust(17))], TRANSLATION: [("casa",), ("casa ",)]}
+    for _ in range(2):
+        report = create_warehouse(shop_of(spark, tables), database)
+    loaded = {spec.name: 0 if spec in (ORDERS, TRANSLATION) else len(rows) for spec, rows in tables.items()}
+    assert dict(report.select("table_name", "loaded_rows").collect()) == loaded
+    assert bag(report.where("problem IS NOT NULL").select("table_name")) == bag([(ORDERS.name,), (TRANSLATION.name,)])
+    described = describe_warehouse(database)
+    assert dict(described.where("key_position = 1").select("table_name", "filled_count").collect()) == loaded
+    stamped = described.where("has_default").select("column_name", "filled_count")
+    assert bag(stamped) == bag((name, loaded[ITEMS.name]) for name in ITEMS.audit_columns)
+
+
+def test_a_new_warehouse_enforces_its_definitions_and_later_loads_keep_them(spark, lake, database):
+    shop = shop_of(spark, {PAYMENTS: [("o1", 1, "voucher", 1, 5)]})
+    create_warehouse(shop, database, [PAYMENTS])
+    sync = DatabaseSync(lake, database, PAYMENTS)
+    defined = sync.table.columns()
+    sync.start_from(shop.payments)
+    sync.apply(frame(spark, PAYMENT_CHANGES, [(n, n, "2018-09-03", "o2", n, "x" * (18 - n)) for n in (1, 2)]))
+    assert bag(sync.log.read().select("batch_no", "accepted")) == bag([(1, False), (2, True)])
+    assert sync.table.columns() == defined and sync.table.read().count() == 2
+    broken = {"NULL, 1, 'a'": "NULL value", "'o1', 1, 'a'": "duplicate key", f"'o3', 1, '{'x' * 17}'": "truncation"}
+    for values, reason in broken.items():
+        with pytest.raises(LoadError, match=reason), database.refusals():
+            database.execute(f"INSERT INTO {sync.table.qualified} VALUES ({values}, 1, 1)")
