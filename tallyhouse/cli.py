@@ -14,16 +14,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import LoadError
+from tallyhouse.functions.text import quoted
 from tallyhouse.learning import jobs as learning
-from tallyhouse.plans import bulk_load, loads
+from tallyhouse.plans import bulk_load, loads, provision
 from tallyhouse.plans.medallion import MART, LayeredBuild
-from tallyhouse.plans.models import RAW_VIEWS, AnalyticsSchema
-from tallyhouse.plans.partitions import DailyOrders, orders_between
+from tallyhouse.plans.models import AnalyticsSchema
+from tallyhouse.plans.partitions import DailyOrders, days_between, orders_between
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
 from tallyhouse.plans.sample import write_sample
 from tallyhouse.plans.sync import sync_database, sync_warehouse
 from tallyhouse.session import build_session
-from tallyhouse.sources.catalog import CatalogSchema
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.documents import read_document_files
 from tallyhouse.sources.formats import FORMATS
@@ -35,7 +35,7 @@ from tallyhouse.streaming.ingest import BronzeOrderVersions, PaymentFiles
 from tallyhouse.streaming.mart import LiveMart
 from tallyhouse.streaming.orders import LiveOrders, StalledOrders, StatusCounts
 from tallyhouse.streaming.payments import PaymentMatches, PaymentWindows
-from tallyhouse.tables import BASE_TABLES, FEEDS, ITEMS, ORDER_CHANGES, PAYMENT_CHANGES, TRANSLATION
+from tallyhouse.tables import BASE_TABLES, FEEDS, ITEMS, ORDER_CHANGES, PAYMENT_CHANGES
 
 QUERY_PACKAGES = ("marts", "plans", "sources", "functions", "quality", "analytics", "streaming", "learning")
 TABLES = {spec.name: spec for spec in BASE_TABLES}
@@ -85,10 +85,14 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "--lake-root": {"help": "the lake in which to replace the query's table, if it keeps one"},
     "--format": {"choices": FORMATS, "default": "parquet"},
-    "--sql": {"required": True, "help": "a query that the source database evaluates"},
+    "--at-once": {"type": int, "default": 3, "metavar": "RUNS"},
+    "--sql": {"help": "a query over the origin's tables, to extract instead of one whole table"},
+    "--table": {"help": "the table to extract; by default the one named like the target"},
+    "--columns": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the target's columns; all by default"},
     "--key": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "replace rows by these columns, not all rows"},
     "--times": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "text columns to store as timestamps"},
-    "url": {"help": "the JDBC URL of the source database"},
+    "origin": {"help": "the JDBC URL of the source database, or a folder of <table>.parquet"},
+    "url": {"help": "the JDBC URL of the warehouse"},
     "destination": {"help": "a folder that does not exist yet"},
     "dataset": {"help": "<layer>/<schema>/<table>"},
     "name": {},
@@ -158,12 +162,27 @@ def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.log.read()
 
 
-@command("name", "url", "--sql", "--key", "--times", "--lake", "--warehouse", "--jdbc-options")
+@command(
+    "name", "origin", "--sql", "--table", "--key", "--columns", "--times", "--lake", "--warehouse", "--jdbc-options"
+)
 def load_query(spark: SparkSession, args: Namespace) -> None:
-    """Land the result of your own SQL in bronze, and load it into the warehouse table of that name."""
-    rows = _database(spark, args, args.url).query(args.sql, split_by=args.key)
+    """Land your own table, or the result of your own SQL, in bronze, and load it into the warehouse table `name`."""
+    lake, rows = Lake(spark, args.lake), _extract(spark, args)
     database = _database(spark, args, args.warehouse) if args.warehouse else None
-    print(f"{loads.load_extract(Lake(spark, args.lake), rows, args.name, args.key, args.times, database)} rows loaded")
+    print(f"{loads.load_extract(lake, rows, args.name, args.key, args.times, database, args.columns)} rows loaded")
+
+
+@command("url", "--source", "--lake", "--tables", "--jdbc-options")
+def create_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drop and create a database's warehouse tables, with their keys, widths and audit defaults, and fill them."""
+    tables = [TABLES[name] for name in args.tables]
+    return provision.create_warehouse(_source(spark, args), _database(spark, args, args.url), tables)
+
+
+@command("url", "--tables", "--jdbc-options")
+def describe_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how a database defines the columns of its warehouse tables, and how many values each holds."""
+    return provision.describe_warehouse(_database(spark, args, args.url), [TABLES[name] for name in args.tables])
 
 
 @command("--source", "--lake", "--warehouse", "--jdbc-options", "--run-id", "--strict")
@@ -176,12 +195,8 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("--source --folder", "--lake", "--schema", "--select", "--strict", "--jdbc-options")
 def models(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the analytics views and tables in the catalog, over Parquet tables or a copy of any other source."""
-    names = f"{args.schema}_base", args.schema
-    base, target = (CatalogSchema(spark, name, f"{args.lake}/catalog/{name}") for name in names)
-    source = _source(spark, args)
-    base.register(source, RAW_VIEWS)
-    schema = AnalyticsSchema(base, source.read(TRANSLATION), target, args.strict)
+    """Publish the analytics views and tables in the catalog, over files, a layer of the lake or a database's copy."""
+    schema = AnalyticsSchema.over(_source(spark, args), Lake(spark, args.lake), args.schema, args.strict)
     return schema.report(schema.build(args.select))
 
 
@@ -208,6 +223,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _daily_orders(spark, args).backfill(orders, args.first, args.last)
 
 
+@command("--source", "--lake", "--first", "--last", "--at-once", "--warehouse", "--jdbc-options")
+def load_days(spark: SparkSession, args: Namespace) -> None:
+    """Load each of a range of purchase days by a run of its own, several at a time."""
+    _daily_orders(spark, args).load_separately(_source(spark, args), days_between(args.first, args.last), args.at_once)
+
+
 @command("--source", "--lake", "--last", "--warehouse", "--jdbc-options")
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the purchase days whose last run is missing or did not succeed."""
@@ -271,6 +292,15 @@ def put(spark: SparkSession, args: Namespace) -> None:
     print(f"{loads.put_files(dataset, args.folder)} rows stored")
 
 
+@command("dataset", "--lake", "--folder", "--key")
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Replace a plain dataset with its rows after the changes in a folder of Parquet files."""
+    dataset = _stored(spark, args)
+    if not args.key or isinstance(dataset, KeyedTable):
+        raise ValueError("name a dataset that has no key of its own, and give the --key that changes are matched by")
+    print(f"{loads.republish(dataset, spark.read.parquet(args.folder), args.key)} rows stored")
+
+
 @command("dataset", "destination", "--lake", "--format")
 def get(spark: SparkSession, args: Namespace) -> None:
     """Write a dataset to a new folder as plain files."""
@@ -356,6 +386,16 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return ParquetSource(spark, args.source)
 
 
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.sql and args.table:
+        raise ValueError("give either --sql or --table")
+    table = args.table or args.name
+    if not args.origin.startswith("jdbc:"):
+        return ParquetSource(spark, args.origin).query(args.sql or f"SELECT * FROM {quoted(table)}")
+    database, (schema, _, table) = _database(spark, args, args.origin), table.rpartition(".")
+    return database.query(args.sql, args.key) if args.sql else database.table(table, schema, args.key).read()
+
+
 def _target(spark: SparkSession, args: Namespace, table: str, schema: str, key: Sequence[str] = ()) -> Target:
     if args.warehouse:
         return _database(spark, args, args.warehouse).table(table, schema, key)

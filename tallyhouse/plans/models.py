@@ -14,8 +14,9 @@ from tallyhouse.operators.constraints import require_readable_times
 from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.reshape import labelled_union
 from tallyhouse.sources.catalog import CatalogSchema
-from tallyhouse.sources.shop import FrameSource, Shop
-from tallyhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.shop import FrameSource, Shop, Source
+from tallyhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION
 
 RAW_VIEWS = {
     ORDERS: "raw_orders",
@@ -62,7 +63,7 @@ class AnalyticsSchema:
         # Every model comes after those it needs.
         self.models = {
             "category_translation": Model(lambda: translation),
-            **{view: Model(f"SELECT * FROM {source.qualified(spec.name)}") for spec, view in RAW_VIEWS.items()},
+            **{view: Model(source.query_of(spec)) for spec, view in RAW_VIEWS.items()},
             "dim_products": Model(
                 f"""SELECT product_id, {sales.ENGLISH_NAME} FROM {name(products)}
                     JOIN {name("category_translation")} USING (product_category_name)""",
@@ -81,6 +82,13 @@ class AnalyticsSchema:
             ),
         }
 
+    @classmethod
+    def over(cls, source: Source, lake: Lake, name: str, strict: bool = False) -> AnalyticsSchema:
+        """The schema `name`, stored in the lake, over the tables of any source, which are named in `<name>_base`."""
+        base, target = (CatalogSchema(lake.spark, n, f"{lake.root}/catalog/{n}") for n in (f"{name}_base", name))
+        base.register(source, RAW_VIEWS)
+        return cls(base, source.read(TRANSLATION), target, strict)
+
     def build(self, chosen: str | None = None) -> list[str]:
         """Publish all models, or the `chosen` one with those it needs, and return their names."""
         names = self._with_needs(chosen) if chosen else list(self.models)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from tallyhouse.errors import LoadError
 from tallyhouse.functions.text import quoted, string_literal
 from tallyhouse.operators.conform import conform
 from tallyhouse.sources.formats import write_counted
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.lake import LakeLayer
+from tallyhouse.sources.published import Layout
 from tallyhouse.sources.shop import ParquetSource, Source
 from tallyhouse.tables import TableSpec
 from tallyhouse.workspace import new_folder
@@ -26,6 +29,7 @@ class CatalogSchema:
         self.spark = spark
         self.name = name
         self.location = location
+        self._queries: dict[str, str] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {string_literal(location)}")
 
     @classmethod
@@ -40,13 +44,29 @@ class CatalogSchema:
         return CatalogTable(self.spark, self.qualified(name), f"{self.location}/{name}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return conform(self.table(spec.name).read(), spec.schema)
+        return conform(self.spark.sql(self.query_of(spec)), spec.schema)
+
+    def query_of(self, spec: TableSpec) -> str:
+        """The query that gives a table's rows from the names in this schema."""
+        return self._queries.get(spec.name, f"SELECT * FROM {self.qualified(spec.name)}")
 
     def register(self, source: Source, tables: Iterable[TableSpec]) -> None:
-        """Give catalog names to tables. Parquet files are named where they lie; any other source's rows are copied."""
+        """Give catalog names to tables. Parquet files, also the lake's, are named where they lie; others are copied.
+
+        The folder of a keyed table holds several versions of a row. It is named `<table>_files`, and `query_of`
+        reconciles them.
+        """
         for spec in tables:
+            self._queries.pop(spec.name, None)
+            stored = source.open(spec) if isinstance(source, LakeLayer) else None
             if isinstance(source, ParquetSource):
                 self.table(spec.name).point_at(source.path(spec), source.read(spec).schema)
+            elif isinstance(stored, KeyedTable):
+                files = replace(self.table(f"{spec.name}_files"), options={"recursiveFileLookup": "true"})
+                files.point_at(stored.path, stored.file_schema())
+                self._queries[spec.name] = stored.view_over(files.name)
+            elif stored and stored.layout == Layout():
+                self.table(spec.name).point_at(stored.path, stored.read().schema)
             else:
                 self.table(spec.name).replace(source.read(spec))
 
@@ -63,6 +83,7 @@ class CatalogTable:
     spark: SparkSession
     name: str
     folder: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -96,4 +117,4 @@ class CatalogTable:
                 raise
 
     def _create(self, path: str, schema: StructType) -> None:
-        self.spark.catalog.createTable(self.name, path, "parquet", schema.toNullable())
+        self.spark.catalog.createTable(self.name, path, "parquet", schema.toNullable(), **self.options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,7 +11,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.conform import conform
+from tallyhouse.sources.files import Folder
 from tallyhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION, TableSpec
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
@@ -55,6 +58,17 @@ class ParquetSource:
     def read(self, spec: TableSpec) -> DataFrame:
         return conform(self.spark.read.parquet(self.path(spec)), spec.schema)
 
+    def query(self, sql: str) -> DataFrame:
+        """The result of a Spark SQL query, which names the folder's tables without their suffix."""
+        words = set(re.findall(r"\w+", sql.lower())) | set(re.findall(r"`([^`]+)`", sql.lower()))
+        files = (name for name in Folder(self.spark, self.folder).names() if name.endswith(".parquet"))
+        tables = [
+            f"{quoted(name)} AS (SELECT * FROM parquet.{quoted(f'{self.folder}/{file}')})"
+            for file in files
+            if (name := file.removesuffix(".parquet")).lower() in words
+        ]
+        return self.spark.sql(f"WITH {', '.join(tables)} SELECT * FROM (\n{sql}\n)" if tables else sql)
+
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
         """The table's files as a stream. `maxBytesPerTrigger` or `maxFilesPerTrigger` size the batches."""
         # A file stream takes a single file only through a pattern.
