@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.marts.orders import PURCHASE_TIME
+from tallyhouse.operators.conform import to_warehouse
 from tallyhouse.operators.versions import apply_changes, newest, with_whole_key
 from tallyhouse.plans import history, loads, sample
 from tallyhouse.plans.medallion import LayeredBuild
 from tallyhouse.plans.models import RAW_VIEWS, AnalyticsSchema
-from tallyhouse.plans.partitions import DAY, DailyOrders
+from tallyhouse.plans.partitions import DAY, DailyOrders, days_between
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
 from tallyhouse.plans.sync import sync_table, sync_warehouse
 from tallyhouse.sources.catalog import CatalogSchema
@@ -35,6 +38,13 @@ from tallyhouse.tables import (
 FIRST_PURCHASE_DAY = date(2016, 9, 1)
 PEAK_DAY = date(2017, 11, 24)
 SNAPSHOT_DAY = date(2018, 9, 2)
+PEAK_DAYS = days_between(date(2017, 11, 22), date(2017, 11, 27))
+
+_ORDERS_BY_PRIORITY = """
+SELECT o_custkey AS customer_key, o_orderpriority AS priority, count(*) AS order_count,
+       string(date(min(o_orderdate))) AS first_order, string(date(max(o_orderdate))) AS last_order
+FROM orders WHERE o_custkey IS NOT NULL AND o_orderpriority IS NOT NULL AND o_orderdate {period}
+GROUP BY o_custkey, o_orderpriority"""
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +123,29 @@ def warehouse_sync_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(spark, data_dir, PRODUCTS)
 
 
+def warehouse_to_mart(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Replicate the orders, load a day and sync four tables in one lake, then build the mart over that warehouse."""
+    source, lake = ParquetSource(spark, data_dir), Lake.at(spark, lake_root)
+    copies = LayeredBuild(source, lake)
+    for spec in (ORDERS, TRANSLATION):
+        copies.replicate(spec, lake.dataset("warehouse", spec.name, WAREHOUSE_SCHEMA))
+    DailyOrders(lake).load_day(source.read(ORDERS), PEAK_DAY)
+    sync_warehouse(source, lake)
+    schema = AnalyticsSchema.over(lake.layer("warehouse"), lake, f"analytics_{uuid.uuid4().hex[:12]}")
+    schema.build()
+    return schema.target.table("sales_by_category").read()
+
+
+def custom_table_load(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load two periods of a caller's own SQL over `orders` through bronze into a table keyed as the caller declares."""
+    source, lake = ParquetSource(spark, data_dir), Lake.at(spark, lake_root)
+    name, key = "customer_priorities", ["customer_key", "priority"]
+    for period in ("< '2000-01-01'", ">= '2000-01-01'"):
+        extract = source.query(_ORDERS_BY_PRIORITY.format(period=period))
+        loads.load_extract(lake, extract, name, key, ["last_order"], columns=[*key, "last_order", "order_count"])
+    return lake.open("warehouse", name, WAREHOUSE_SCHEMA).read()
+
+
 def daily_partition_load(spark: SparkSession, data_dir: str, day: date = PEAK_DAY) -> DataFrame:
     """Load one purchase day and load it again, as a retry would, then return the warehouse's orders."""
     daily, orders = DailyOrders(Lake.scratch(spark)), Shop.at(spark, data_dir).orders
@@ -130,6 +163,16 @@ def partition_backfill(
     return daily.warehouse.read().join(daily.bronze.read().select("order_id", DAY), "order_id", "left")
 
 
+def overlapping_day_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load six days, three runs at a time, into a warehouse of all other orders, and count what each day then has."""
+    daily, shop = DailyOrders(Lake.scratch(spark)), Shop.at(spark, data_dir)
+    is_waiting = f"date({PURCHASE_TIME}) BETWEEN '{PEAK_DAYS[0]}' AND '{PEAK_DAYS[-1]}'"
+    daily.warehouse.replace(to_warehouse(shop.orders, ORDERS).where(f"({is_waiting}) IS NOT TRUE"))
+    daily.runs.replace(shop.read(LOAD_RUNS))
+    daily.load_separately(shop, PEAK_DAYS)
+    return daily.stored_by_day(SNAPSHOT_DAY)
+
+
 def partition_catchup(spark: SparkSession, data_dir: str, last: date = SNAPSHOT_DAY) -> DataFrame:
     """Load the days that the record of past runs does not show as done, and report them."""
     daily, shop = DailyOrders(Lake.scratch(spark)), Shop.at(spark, data_dir)

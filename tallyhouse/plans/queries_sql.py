@@ -76,15 +76,41 @@ WAREHOUSE_SYNC_ORDERS_SQL = f"SELECT {typed_columns(ORDERS)} FROM {synced(ORDERS
 WAREHOUSE_SYNC_ITEMS_SQL = f"SELECT {typed_columns(ITEMS)} FROM {synced(ITEMS)}"
 WAREHOUSE_SYNC_PRODUCTS_SQL = f"SELECT * FROM {synced(PRODUCTS)}"
 
+WAREHOUSE_TO_MART_SQL = f"""
+WITH {", ".join(f"synced_{spec.name} AS {synced(spec)}" for spec in FEEDS)}
+SELECT * FROM (
+    WITH {", ".join(f"{spec.name} AS (FROM synced_{spec.name})" for spec in FEEDS)}
+    {marts.SALES_BY_CATEGORY_SQL})"""
+
+CUSTOM_TABLE_LOAD_SQL = """
+SELECT o_custkey AS customer_key, o_orderpriority AS priority, max(o_orderdate)::DATE::TIMESTAMP AS last_order,
+       count(*) AS order_count
+FROM orders WHERE o_custkey IS NOT NULL AND o_orderpriority IS NOT NULL AND o_orderdate IS NOT NULL
+GROUP BY o_custkey, o_orderpriority, o_orderdate >= '2000-01-01'
+QUALIFY row_number() OVER (PARTITION BY o_custkey, o_orderpriority ORDER BY max(o_orderdate) DESC) = 1"""
+
 DAILY_PARTITION_LOAD_SQL = f"SELECT {typed_columns(ORDERS)} FROM {DATED_ORDERS} WHERE daily = '2017-11-24'"
 
 PARTITION_BACKFILL_SQL = f"""
 SELECT {typed_columns(ORDERS)}, daily AS partition_day
 FROM {DATED_ORDERS} WHERE daily BETWEEN '2017-01-01' AND '2018-09-02'"""
 
+_CALENDAR = """calendar AS (
+    SELECT unnest(generate_series(DATE '2017-01-01', DATE '2018-09-02', INTERVAL 1 DAY))::DATE AS partition_day)"""
+
+OVERLAPPING_DAY_LOADS_SQL = f"""
+WITH {_CALENDAR},
+days AS (
+    SELECT partition_day, (partition_day BETWEEN '2017-11-22' AND '2017-11-27')::INT AS loads,
+           (SELECT count(*) FROM {DATED_ORDERS} WHERE daily = partition_day) AS purchases,
+           (SELECT count(*) FROM load_runs
+            WHERE day_key = strftime(partition_day, '%Y-%m-%d') AND run_status = 'success') AS earlier
+    FROM calendar)
+SELECT partition_day, loads * purchases AS bronze_rows, purchases AS warehouse_rows, earlier + loads AS successful_runs
+FROM days"""
+
 PARTITION_CATCHUP_SQL = f"""
-WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2017-01-01', DATE '2018-09-02', INTERVAL 1 DAY))::DATE AS partition_day)
+WITH {_CALENDAR}
 SELECT partition_day, arg_max(run_status, run_id) AS last_status, count(run_id) AS earlier_runs,
        (SELECT count(*) FROM {DATED_ORDERS} WHERE daily = partition_day) AS row_count
 FROM calendar LEFT JOIN load_runs ON day_key = strftime(partition_day, '%Y-%m-%d')

@@ -21,9 +21,15 @@ from tallyhouse.tables import (
     PROFILE_DOCUMENTS,
     TRANSLATION,
     TableSpec,
+    bigint,
+    text,
+    timestamp,
 )
 from tests.support import write_parquet
 
+# A table that the library does not declare, as a caller might bring it.
+OWN_ORDERS = TableSpec("orders", (bigint("o_custkey"), text("o_orderpriority"), timestamp("o_orderdate")))
+
 UNREADABLE_TIMES = [
     "0000-00-00 00:00:00",
     "0000-01-01",
@@ -75,7 +81,7 @@ _WIDE_TEXT = ' say "hi",\r\nthen\\" \n\r' + "😀" * 40 + "\\"
 def write_shop(folder: Path, seed: int | None) -> str:
     """Write all tables into `folder`. Without a seed they are empty."""
     tables = {} if seed is None else _Maker(seed).tables()
-    for spec in (*BASE_TABLES, *FEEDS.values(), PROFILE_DOCUMENTS, LOAD_RUNS):
+    for spec in (*BASE_TABLES, *FEEDS.values(), PROFILE_DOCUMENTS, LOAD_RUNS, OWN_ORDERS):
         write_parquet(folder / f"{spec.name}.parquet", spec, tables.get(spec, []))
     return str(folder)
 
@@ -92,7 +98,7 @@ class _Maker:
         for spec, make in makers.items():
             tables[spec] = _one_per_key(spec, [make() for _ in range(draws[spec])])
             tables[FEEDS[spec]] = self.changes(spec, [[make() for _ in range(30)] for _ in range(6)])
-        return tables
+        return tables | {OWN_ORDERS: self.own_orders()}
 
     def hot(self, values: list) -> object:
         return values[0] if self.random.random() < 1 / 3 else self.pick(values)
@@ -140,6 +146,11 @@ class _Maker:
         bodies = [None, "", "{}", "[]", '{"age": "old"}', '{"age": 7', '{"children": [], "address": {}}']
         return list(enumerate([*bodies, '{"children": [null, "\\u00e9\\n"], "phone_numbers": [null, {}]}'] * 2))
 
+    def own_orders(self) -> list[tuple]:
+        times = [None, "1995-03-01", "1999-12-31 23:59:59.999999", "2000-01-01", "2017-10-15 00:30:00"]
+        priorities = ["HIGH", "high", "HIGH ", "", None]
+        return [(self.hot([*range(8), None]), self.pick(priorities), self.pick(times)) for _ in range(90)]
+
     def runs(self) -> list[tuple]:
         days = ["2017-01-01", "2017-01-31", "2017-11-24", "2017-11-25", "2017-1-1", "2017-02-01 ", "2016-12-31", None]
         return [(n, self.pick(days), self.pick(["success", "success", "Success", "failure"])) for n in range(20)]
