@@ -7,7 +7,7 @@ A logistic curve turns the amount and the density of a document's evidence into
 Abuse is a few words in a hundred, and in plain text what they save is lost among chance matches of syllables. Two
 steps remove that noise. Text is compressed as one code of fixed length per word, as word-based compressors do, so a
 match is always a whole word or phrase. And each dictionary is trained on its class's text without the words that both
-classes use alike.
+classes use alike. Where toxic text is just ordinary text with abuse put in, that leaves the ordinary one empty.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def _mostly_new(documents: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _telling_words(*classes: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For both classes the words that most surely tell it apart, up to as many as are significant for either."""
+    """For both classes the words that surely tell it apart, surest first. Chance ones would offset real evidence."""
     held = [np.unique_counts(_joined([np.unique_counts(codes).values for codes in side])) for side in classes]
     words = np.unique_counts(_joined([side.values for side in held])).values
     counts = np.zeros((2, len(words)))
@@ -183,9 +183,8 @@ def _telling_words(*classes: Sequence[np.ndarray]) -> list[np.ndarray]:
     exposure = counts.sum(axis=1, keepdims=True) + 1
     expected = counts.sum(axis=0) * exposure / exposure.sum()
     g_statistic, rates = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0), counts / exposure
-    lifted = [np.flatnonzero(rates[side] >= _MIN_LIFT * rates[1 - side]) for side in (0, 1)]
-    size = max(np.count_nonzero(g_statistic[own] >= _SIGNIFICANT) for own in lifted)
-    return [words[own[np.argsort(-g_statistic[own], kind="stable")[:size]]] for own in lifted]
+    telling = map(np.flatnonzero, (rates >= _MIN_LIFT * rates[::-1]) & (g_statistic >= _SIGNIFICANT))
+    return [words[own[np.argsort(-g_statistic[own], kind="stable")]] for own in telling]
 
 
 def _train_dictionary(documents: Sequence[np.ndarray], telling: np.ndarray) -> bytes:

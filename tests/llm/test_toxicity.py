@@ -59,6 +59,17 @@ def test_a_toxic_word_saves_bytes_at_every_place_in_its_window(model):
     assert model.scores(texts).min() > model.scores([b"x " * 40])[0]
 
 
+def test_words_typical_of_ordinary_text_fill_its_dictionary_and_chance_words_fill_neither(spark):
+    insults, courtesies = "nitwit oaf dolt blockhead", " ".join(f"kindly{n}" for n in range(12))
+    toxic = [(n, f"{prose(n, 120)} {insults}") for n in range(100)]
+    ordinary = [(n, f"{prose(n, 120)} {courtesies}") for n in range(100, 400)]
+    labels = frame(spark, LABELS, [(n, int(n < 100)) for n in range(400)])
+    model = ToxicityModel.train(documents(spark, toxic + ordinary), labels)
+    alone, outweighed = model.scores([insults.encode(), f"{insults} {courtesies}".encode()])
+    assert alone >= 0.5 > outweighed
+    assert len(set(model.scores([prose(n, 120).encode() for n in range(100)]))) == 1
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     docs = documents(spark, [(1, rude(prose(1003, 100), 1)), *ODD_ROWS]).selectExpr("*", "'mine' AS toxicity")
     scored = score_toxicity(docs, model)
