@@ -59,10 +59,14 @@ class StreamJob(ABC):
         """Store the micro-batch before `apply` uses it.
 
         The stateful plan then runs exactly once, and the rest runs with adaptive execution and knows the
-        size of the batch, so a small one is broadcast to the stored tables instead of shuffling them.
+        size of the batch, so a small one is broadcast to the stored tables instead of shuffling them. Afterwards the job
+        deletes those of its own files that the batch has replaced, so that they do not pile up while it runs.
         """
         with Scratch(self.lake.spark) as scratch:
             self.apply(scratch.store(self.prepare(batch)), batch_id)
+        for table in vars(self).values():
+            if isinstance(table, PublishedFiles):
+                table.expire_own_versions()
 
     @abstractmethod
     def set_up(self) -> None:
