@@ -1,6 +1,6 @@
 """Which licence covers each file of a tree, with Spark SQL functions only.
 
-Notices, which are headers and licence files, are compared with templates by the cosine of their TF-IDF vectors. The
+Notices, the passages that speak of licensing, are compared with templates by the cosine of their TF-IDF vectors. The
 vectors are rows of a term and its weight, so only a notice and a template that share a term ever meet. A file without
 a notice inherits from the licence file in the nearest directory above it, found by a join on its ancestors' paths.
 """
@@ -17,12 +17,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch, materialize
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
-# Words of which every notice has one.
-CUES = r"licen[cs]|copyright|rights reserved|public domain|redistribut|permission|(released|distributed) under"
+# Words of which every notice has one. A line may end between two of them.
+CUES = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|redistribut|permission|(released|distributed)\W+under"
 
 # A block comment, a run of comment lines, or else a single line.
 _HEADER = r"(?m)^[ \t]*+/\*(?s:.*?)(?:\*/|\z)|(?:^[ \t]*+(?:#|//|--|;|%|\*)[^\n]*+\n?)++|[^\n]++"
-_PARAGRAPH_BREAK = r"\n\s*\n"
+# A line without a word, or either end of a docstring or a block comment.
+_PARAGRAPH_BREAK = r"""\n[^\p{L}\p{N}\n]*+\n|"{3}|'{3}|<!--|-->|/\*|\*/"""
+_SENTENCE_BREAK = r"""[.!?](?<!\b[vV]\.)["')]*+\s++"""
 
 
 def scan_licenses(
@@ -35,10 +37,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The files, without their text, with their `license`, its `similarity` and the `license_path` that states it.
 
-    `templates` has a `license` and a `text` in each row. Whole texts are read: a notice is any comment block or line
-    that matches `cues` in either case, and for a licence file also any such paragraph, and its whole text. A file's
-    own best notice of at least `min_similarity` decides, and otherwise the best licence file of the nearest directory.
-    Ties go to the licence, and then the path, that sorts first. Without any, all three results are null.
+    `templates` has a `license` and a `text` in each row. Every file is read whole, whatever its name. A notice is any
+    comment block, line, sentence or paragraph that matches `cues` in either case, any run of such sentences or
+    paragraphs, however they are wrapped, and the whole text. A file's own best notice of at least `min_similarity`
+    decides, and otherwise the best licence file of the nearest directory. Ties go to the licence, and then the path,
+    that sorts first. Without any, all three results are null.
 
     Paths are separated by slashes. A null or empty text can only inherit, and a null path can only have a notice of
     its own. Repeated paths and repeated rows are judged row by row. Other columns pass through, except those named
@@ -54,7 +57,7 @@ def scan_licenses(
         path.alias("path"),
         F.regexp_replace(F.concat(F.lit("/"), path), "/+[^/]*$|/(?=/)", "").alias("directory"),
         is_license_file.alias("is_license_file"),
-        _notices(text_of(text_column), is_license_file, cues).alias("notices"),
+        _notices(text_of(text_column), cues).alias("notices"),
         leave_out=text_column,
     )
     rows = materialize(rows)
@@ -81,12 +84,28 @@ def _normalised(text: Column) -> Column:
     return F.replace(F.array_join(words, " "), F.lit("licence"), F.lit("license"))
 
 
-def _notices(text: Column, is_license_file: Column, cues: str) -> Column:
+def _notices(text: Column, cues: str) -> Column:
+    def is_cued(part: Column) -> Column:
+        return part.rlike(f"(?i){cues}")
+
+    def runs(parts: Column) -> Column:
+        """Adjacent cued parts, alone and with the part after each, which may be a grant or a disclaimer."""
+        alone = F.transform(parts, lambda part: F.when(is_cued(part), part))
+        before = F.array_prepend(parts, "")
+        continued = F.zip_with(parts, before, lambda part, previous: F.when(is_cued(part) | is_cued(previous), part))
+        joined = F.concat_ws("\0", *(F.array_join(kept, "\n", "\0") for kept in (alone, continued)))
+        return F.filter(F.split(joined, r"\x00"), is_cued)
+
+    def cued_lines(run: Column) -> Column:
+        """Code and lists end in no full stop, so they cling to the first and the last sentence of a notice."""
+        return F.regexp_extract(run, rf"(?im)^.*?(?:{cues})(?:(?s:.*)(?:{cues}))?.*", 0)
+
     headers = F.regexp_extract_all(text, F.lit(_HEADER), 0)
-    at_any_length = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), headers)
-    parts = F.when(is_license_file, at_any_length).otherwise(headers)
-    cued = F.filter(parts, lambda part: part.rlike(f"(?i){cues}"))
-    return F.when(text.rlike(f"(?i){cues}"), F.array_distinct(F.transform(cued, _normalised)))
+    paragraphs, sentences = F.split(text, _PARAGRAPH_BREAK), F.split(text, f"{_PARAGRAPH_BREAK}|{_SENTENCE_BREAK}")
+    passages = F.flatten(F.transform(runs(sentences), lambda run: F.array(run, cued_lines(run))))
+    parts = F.concat(F.array(text), headers, paragraphs, runs(paragraphs), sentences, passages)
+    cued = F.filter(F.array_distinct(parts), is_cued)
+    return F.when(is_cued(text), F.array_distinct(F.transform(cued, _normalised)))
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
@@ -112,20 +131,27 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: fl
 
 
 def _unit_vectors(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `weight` of each `term`, a word or a pair of words, in each text. Rarity is measured over all of them."""
+    """The `weight` of each `term`, a word or a pair of words, in each text. Rarity is measured over all of them.
+
+    All terms count towards a vector's length, but only those of templates are returned: no other adds to a cosine.
+    """
     texts = scratch.store(texts.withColumn("words", F.split("words", " ")))
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat(word, ' ', next))"
     counts = (
-        texts.selectExpr("notice", "license", f"explode(concat(words, array_compact({pairs}))) AS term")
+        texts.repartition("notice")
+        .selectExpr("notice", "license", f"explode(concat(words, array_compact({pairs}))) AS term")
         .groupBy("notice", "license", "term")
-        .agg(F.expr("1 + ln(count(*)) AS frequency"))
+        .agg(F.expr("count(*) AS uses"))
     )
-    rarity = counts.groupBy("term").agg(F.expr(f"1 + ln({texts.count() + 1} / (count(*) + 1)) AS rarity"))
+    # Most pairs of words are in one text only, and need no row to say so.
+    holders = counts.groupBy("term").agg(*exprs("count(*) AS holders", "count(license) > 0 AS in_template"))
+    rarity = f"1 + ln({texts.count() + 1} / (coalesce(holders, 1) + 1))"
+    terms = "collect_list(struct(term, weight)) FILTER (WHERE in_template) AS terms"
     return (
-        lookup(counts, rarity, "term")
-        .selectExpr("notice", "license", "term", "frequency * rarity AS weight")
+        lookup(counts, holders.where("holders > 1 OR in_template"), "term", "left")
+        .selectExpr("notice", "license", "term", "in_template", f"(1 + ln(uses)) * ({rarity}) AS weight")
         .groupBy("notice", "license")
-        .agg(*exprs("collect_list(struct(term, weight)) AS terms", "sqrt(sum(weight * weight)) AS norm"))
+        .agg(*exprs(terms, "sqrt(sum(weight * weight)) AS norm"))
         .selectExpr("notice", "license", "norm", "inline(terms)")
         .selectExpr("notice", "license", "term", "weight / norm AS weight")
     )

@@ -42,6 +42,23 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark):
     assert_clashing_columns_kept(result)
 
 
+def test_wrapped_and_inline_notices_are_found_in_files_of_any_name(spark):
+    before, after = (textwrap.fill(prose(seed, 900), 78) for seed in (3, 4))
+    layouts = {
+        "paragraphs.txt": lambda notice: "\n\n".join([before, *map(textwrap.fill, notice.split(": ")), after]),
+        "unbroken.txt": lambda notice: f"{before}\n{textwrap.fill(notice, 78)}\n{after}",
+        "docstring.py": lambda notice: f'{before}\n"""{textwrap.fill(notice, 78)}"""\n{after}',
+        "comment.html": lambda notice: f"{before}<!-- {textwrap.fill(notice, 40)} -->{after}",
+        "inline.txt": lambda notice: f"{prose(5, 900)}. {notice} {prose(6, 900)}",
+    }
+    notices = {name: " ".join(text.split()) for name, text in TEXTS.items()}
+    notices["CC-BY-NC-4.0"] = "Licensed under CC BY-NC 4.0."
+    files = [(f"{name}/{file}", lay(notice)) for name, notice in notices.items() for file, lay in layouts.items()]
+    found = dict(scan_licenses(frame(spark, SHAPE, files)).select("path", "license").collect())
+    wrong = {path: found[path] for path, _ in files if found[path] != path.split("/")[0]}
+    assert not wrong, f"{len(wrong)} of {len(files)}: {wrong}"
+
+
 def test_similarity_is_the_tf_idf_cosine_and_the_root_covers_all(spark):
     templates = [("X", "use under the x license"), ("Y", "the y license lets you use it")]
     files = [("LICENSE", "you use it under the y license license"), ("p/q", "the x license"), ("p/r", "nothing")]
