@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import string_literal
@@ -72,13 +74,30 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+# Licences whose full text is not in `license_texts` differ little from one that is. Their titles tell them apart.
+_TITLES = [
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International Public License"),
+]
+
 # What a file has that grants nothing. Many licensed files say this too, so any other licence in them comes first.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
+def full_texts() -> dict[str, str]:
+    """The whole wording of licences, with their title and version lines, by SPDX identifier."""
+    stored = sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of a `license` and a `text` that states it: its grant or header, its SPDX tag, or a one-line notice."""
-    templates = [*TEXTS.items(), (RESERVED, "All rights reserved.")]
+    """Rows of a `license` and a `text` that states it: its full text, title, header, SPDX tag or one-line notice."""
+    whole = full_texts()
+    templates = [*whole.items(), *_TITLES, *TEXTS.items(), (RESERVED, "All rights reserved.")]
+    # Version 3 of the lesser licence only supplements the general one, and often shares a file with it.
+    templates.append(("LGPL-3.0", whole["LGPL-3.0"] + whole["GPL-3.0"]))
     for spdx_id, names in NAMES.items():
         templates.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
         templates += [(spdx_id, f"{opening} {name}.") for opening in _OPENINGS for name in names]

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from tallyhouse.llm.license_templates import RESERVED, TEXTS
+from tallyhouse.llm.license_templates import RESERVED, TEXTS, full_texts
 from tallyhouse.llm.licenses import scan_licenses
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose
 from tests.support import bag, frame
@@ -59,6 +59,21 @@ def test_wrapped_and_inline_notices_are_found_in_files_of_any_name(spark):
     assert not wrong, f"{len(wrong)} of {len(files)}: {wrong}"
 
 
+def test_whole_licence_files_cover_their_directory_in_the_right_version(spark):
+    whole = full_texts()
+    # Made up for the test: the title of one licence over the wording of its closest relative.
+    affero = whole["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    variants = {"CC-BY-4.0": "", "CC-BY-NC-4.0": "-NonCommercial", "CC-BY-ND-4.0": "-NoDerivatives"}
+    retitled = [(name, whole["CC-BY-SA-4.0"].replace("-ShareAlike", terms)) for name, terms in variants.items()]
+    texts = [*whole.items(), ("LGPL-3.0", whole["GPL-3.0"] + whole["LGPL-3.0"]), ("AGPL-3.0", affero), *retitled]
+    files = [(f"{name}/{n}/LICENSE", f"Copyright 2020 Someone\n\n{text}") for n, (name, text) in enumerate(texts)]
+    files += [(path.replace("LICENSE", "src/x.c"), "int x;") for path, _ in files]
+    rows = scan_licenses(frame(spark, SHAPE, files)).collect()
+    assert {"CC0-1.0", "GPL-2.0", "LGPL-2.1"} < set(whole)
+    assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path, _ in files}
+    assert min(row.similarity for row in rows) > 0.9
+
+
 def test_similarity_is_the_tf_idf_cosine_and_the_root_covers_all(spark):
     templates = [("X", "use under the x license"), ("Y", "the y license lets you use it")]
     files = [("LICENSE", "you use it under the y license license"), ("p/q", "the x license"), ("p/r", "nothing")]
