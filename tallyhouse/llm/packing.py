@@ -24,6 +24,7 @@ from tallyhouse.functions.text import exprs
 from tallyhouse.llm.arrays import offsets, owners, ranges, utf8
 from tallyhouse.llm.rows import Columns, column, map_batches, map_texts, slices, text_of
 from tallyhouse.llm.tokenizer import Encoder, encoder_of, share_vocabulary
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, total_before
 from tallyhouse.workspace import materialize
 
@@ -38,8 +39,8 @@ class Mixture:
     `weights` maps sources to positive numbers. By default each source gets its share of all tokens, the one mixture
     that can hold until every document is packed; with other weights, the remaining queues keep their ratios once one
     runs dry. Without weights the `max_queues` largest sources have a queue each. All other sources, and the null
-    source, share one more, which gets its share of all tokens. A queue that earns less than `min_turn` tokens in a
-    cycle saves its deficit until it can send that many at once.
+    source, share one more, which gets its share of all tokens and in which they take turns by their own shares. A
+    queue or source that earns less than `min_turn` tokens in a cycle saves up until it can send that many at once.
     """
 
     weights: Mapping[str, float] | None = None
@@ -143,11 +144,20 @@ def pack(
     sources, schedule = _plan(tokens, mixture, window)
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     queued = tokens.drop("ids").withColumn("queue", F.when(position > 0, position - 1).otherwise(len(sources)))
-    heads = OrderedGroups(queued, ["queue"], ["ticket", "source", "serial"]).scan(head=total_before("doc_tokens"))
+    heads = OrderedGroups(queued, ["queue", "source"], ["ticket", "serial"]).scan(head=total_before("doc_tokens"))
+    spans = heads.selectExpr("serial", "queue", "array(struct(head, doc_tokens AS length)) AS spans")
+    is_shared = F.col("queue") == len(sources)
+    if schedule.totals[-1] and queued.where(is_shared).select("source").distinct().count() > 1:
+        turns = _interleaved(heads.where(is_shared), int(schedule.totals.sum()) / window, mixture.min_turn)
+        spans = spans.where(~is_shared).unionByName(turns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (part for batch in batches for part in slices(batch, "ids")):
-            doc, start, length, place = schedule.pieces(*(part[c].to_numpy() for c in ("queue", "head", "doc_tokens")))
+            span_heads, span_lengths = (field.to_numpy() for field in part["spans"].flatten().flatten())
+            owner = owners(part["spans"].value_lengths().to_numpy())
+            span, _, length, place = schedule.pieces(part["queue"].to_numpy()[owner], span_heads, span_lengths)
+            doc = owner[span]
+            start = offsets(length)[:-1] - offsets(part["doc_tokens"].to_numpy())[doc]
             ids = np.frombuffer(b"".join(utf8(part["ids"])), stored_type).astype("<u4")
             yield {
                 **{name: part[name].take(doc) for name in ("doc_id", "source", "doc_tokens")},
@@ -160,7 +170,7 @@ def pack(
 
     placed = "source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(placed)])
-    return map_batches(tokens.join(heads.select("serial", "queue", "head").hint("shuffle_hash"), "serial"), cut, schema)
+    return map_batches(tokens.join(spans.hint("shuffle_hash"), "serial"), cut, schema)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -194,6 +204,32 @@ def _plan(tokens: DataFrame, mixture: Mixture, window: int) -> tuple[list[str],
     return list(totals), Schedule.of([*totals.values(), rest], [*shares, rest_share], window, mixture.min_turn)
 
 
+def _interleaved(docs: DataFrame, cycles: float, min_turn: int) -> DataFrame:
+    """The `spans` in their common queue of documents that have `head` tokens of their own source before them.
+
+    Each source is cut into turns, which queue by the share of the source that is sent by then. A phase of its own for
+    each source keeps the turns of equally large ones from all falling due in the same window.
+    """
+    docs = materialize(docs)
+    sizes = docs.groupBy(F.expr("struct(source) AS owner")).agg(F.expr("sum(doc_tokens) AS total"))
+    sizes = sizes.withColumn("size", F.greatest(F.floor(F.col("total") / cycles), F.lit(min_turn)))
+    phase = f"pmod(xxhash64(source), {1 << 32}) / {1 << 32}"
+    turns = (
+        lookup(docs.withColumn("owner", F.struct("source")), sizes, "owner")
+        .selectExpr("*", "explode(sequence(head - head % size, head + doc_tokens - 1, size)) AS sent")
+        .selectExpr(
+            "serial",
+            "queue",
+            "source",
+            "greatest(sent, head) AS begin",
+            "least(sent + size, head + doc_tokens) - greatest(sent, head) AS length",
+            f"(sent + {phase} * least(size, total - sent)) / total AS due",
+        )
+    )
+    queued = OrderedGroups(turns, ["queue"], ["due", "source", "begin"]).scan(head=total_before("length"))
+    return queued.groupBy("serial", "queue").agg(F.expr("sort_array(collect_list(struct(head, length))) AS spans"))
+
+
 def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Consecutive runs of `ids` as one binary value each."""
     edges = (offsets(lengths) * ids.itemsize).astype(np.int32)

@@ -89,6 +89,18 @@ def test_given_weights_hold_until_a_queue_runs_dry(spark, vocabulary):
     assert_gapless(pieces, 64)
 
 
+def test_sources_without_a_queue_of_their_own_keep_their_share(spark, vocabulary):
+    rows = [(number, prose(number, 150), f"source{number}") for number in range(300)]
+    pieces = pack(documents(spark, rows), vocabulary, 1).collect()
+    assert_gapless(pieces, 2048)
+    windows = tokens_by_source(pieces)
+    totals = sum(windows, Counter())
+    assert totals == {piece.source: piece.doc_tokens for piece in pieces} and len(totals) == len(rows)
+    shares = {name: 2048 * total / totals.total() for name, total in totals.items()}
+    worst = max(abs(window[name] - share) for window in windows[:-1] for name, share in shares.items())
+    assert worst <= Mixture().min_turn
+
+
 def test_odd_rows_come_back_from_their_sequences_in_any_partitioning(spark, vocabulary):
     docs, mixture = documents(spark, ODD_ROWS), Mixture(max_queues=1)
     packed = pack(docs, vocabulary, 1, 100, mixture)
