@@ -8,6 +8,8 @@ Abuse is a few words in a hundred, and in plain text what they save is lost amon
 steps remove that noise. Text is compressed as one code of fixed length per word, as word-based compressors do, so a
 match is always a whole word or phrase. And each dictionary is trained on its class's text without the words that both
 classes use alike. Where toxic text is just ordinary text with abuse put in, that leaves the ordinary one empty.
+
+A long word is preceded by a code for its leading letters, so that forms too rare to tell by themselves count together.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ALPHANUMERIC, Words, octets, offsets, owners, ranges, utf8, window_hashes
+from tallyhouse.llm.arrays import ALPHANUMERIC, Words, octets, offsets, owners, ranges, span_hashes, utf8, window_hashes
 from tallyhouse.llm.rows import Columns, annotate, column, rejoined, slices, text_of, wrapped
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch
 
 _CODE_BYTES = 8
+_STEM_BYTES = 6
 _WINDOW_WORDS = 16
 # zstandard stores a frame uncompressed unless it saves several bytes, so a run of padding precedes each window. One
 # more word of it follows, as no match is looked for in the last eight bytes. Zeros would match a dictionary's header.
@@ -157,8 +160,14 @@ def _sample(
 
 
 def _coded(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts, and how many each has. The stem of a long word counts as a word of its own."""
     words = Words.of(texts, ALPHANUMERIC)
-    return words.hashes(), words.counts
+    lengths = words.ends - words.starts
+    has_stem = lengths > _STEM_BYTES
+    places = offsets(1 + has_stem)
+    starts, lengths = np.repeat(words.starts, 1 + has_stem), np.repeat(lengths, 1 + has_stem)
+    lengths[places[:-1][has_stem]] = _STEM_BYTES
+    return span_hashes(octets(words.data), starts, lengths), np.diff(places[words.bounds])
 
 
 def _joined(documents: Sequence[np.ndarray]) -> np.ndarray:

@@ -70,6 +70,15 @@ def test_words_typical_of_ordinary_text_fill_its_dictionary_and_chance_words_fil
     assert len(set(model.scores([prose(n, 120).encode() for n in range(100)]))) == 1
 
 
+def test_rare_forms_of_one_stem_count_together(spark):
+    def inflected(n: int) -> str:
+        return " ".join(f"{prose(4 * n + k, 30)} crétin{prose(-4 * n - k, 3).replace(' ', '')}" for k in range(4))
+
+    rows = [(n, inflected(n) if n < 40 else prose(1000 + n, 124)) for n in range(300)]
+    model = ToxicityModel.train(documents(spark, rows), frame(spark, LABELS, [(n, int(n < 40)) for n in range(300)]))
+    assert (model.scores([inflected(500).encode(), prose(3000, 124).encode()]) >= 0.5).tolist() == [True, False]
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     docs = documents(spark, [(1, rude(prose(1003, 100), 1)), *ODD_ROWS]).selectExpr("*", "'mine' AS toxicity")
     scored = score_toxicity(docs, model)
