@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with Spark SQL functions only.
 
-Three patterns find the secrets that announce themselves. The others are long tokens that look random: two
+Three patterns find the secrets that announce themselves. The others are tokens that look random: two
 character Markov chains, one trained on random strings and one on ordinary identifiers, give each such token a
 log-likelihood ratio. Every document is scanned by one expression over its own row, so nothing is shuffled.
 """
@@ -11,13 +11,14 @@ import math
 import operator
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.llm.rows import rejoined, text_of, wrapped
+from tallyhouse.workspace import materialize
 
 # Each pattern, with the group that holds the secret and the fewest characters that it must have.
 PATTERNS = {
@@ -31,18 +32,25 @@ KINDS = [*PATTERNS, "random"]
 _ALPHABET = string.digits + string.ascii_letters + "+/_-"
 _SYMBOLS = len(_ALPHABET) + 1
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# A short word of an unfamiliar language looks as random as a key, so it is scored only where a value is expected.
+_PLAIN_WORD = f"(?:[A-Z]?[a-z/_-]++|[A-Z/_-]++)(?!{_TOKEN_CHARACTER})"
+_BEFORE_VALUE = r"""(?:=\x20?|(?i:bearer\x20|(?:pwd|key):\x20?))["']?"""
+# A corpus has far more words than the sample, so a short token must beat every ordinary sample by this many bits.
+_MARGIN_BITS = 10
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
     """For each step from one symbol to the next, the bits by which random strings make it likelier.
 
-    A token of at least `min_length` characters is a secret if its steps average more than `threshold` bits.
+    A token of at least `min_length` characters is a secret if its steps average more than `threshold` bits. A shorter
+    one, whose average is less sure, is a secret if they add up to more than `short_bits`.
     """
 
     log_ratios: tuple[float, ...]
     min_length: int = 20
     threshold: float = 0.5
+    short_bits: float = math.inf
 
     @classmethod
     def train(cls, samples: DataFrame, smoothing: float = 0.02) -> RandomnessModel:
@@ -50,7 +58,9 @@ class RandomnessModel:
 
         Only the step counts reach the application, at most two for each pair of symbols. Each chain gives the share
         `smoothing` of its probability to all steps alike; without samples both are uniform and nothing is flagged.
+        `short_bits` is set above the totals of all ordinary samples, and above what a long token needs.
         """
+        samples = materialize(samples)
         steps = samples.where("is_random IS NOT NULL").select("is_random", F.explode(_steps(F.col("sample"))))
         counts = {(is_random, step): n for is_random, step, n in steps.groupBy(*steps.columns).count().collect()}
 
@@ -62,13 +72,32 @@ class RandomnessModel:
                 likelihoods += [(1 - smoothing) * count / total + smoothing / _SYMBOLS for count in seen]
             return likelihoods
 
-        return cls(tuple(math.log2(ours / theirs) for ours, theirs in zip(chain(True), chain(False), strict=True)))
+        model = cls(tuple(math.log2(ours / theirs) for ours, theirs in zip(chain(True), chain(False), strict=True)))
+        openings = f"explode(transform(sequence(1, {model.min_length - 1}), n -> left(sample, n))) AS token"
+        highest = samples.where("NOT is_random").selectExpr(openings).agg(F.max(model.bits(F.col("token")))).first()[0]
+        return replace(model, short_bits=max(highest or 0, model.min_length * model.threshold) + _MARGIN_BITS)
+
+    def bits(self, token: Column) -> Column:
+        """The log-likelihood ratio of a whole token."""
+        table = F.split(F.lit(",".join(f"{bits:.2f}" for bits in self.log_ratios)), ",").cast("array<double>")
+        return F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + table[step])
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in bits per character."""
-        table = F.split(F.lit(",".join(f"{bits:.2f}" for bits in self.log_ratios)), ",").cast("array<double>")
-        total = F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + table[step])
-        return total / F.greatest(F.length(token), F.lit(1))
+        return self.bits(token) / F.greatest(F.length(token), F.lit(1))
+
+    def is_secret(self, token: Column) -> Column:
+        length = F.length(token)
+        return self.bits(token) > F.when(length >= self.min_length, length * self.threshold).otherwise(self.short_bits)
+
+    def shortest_secret(self) -> int:
+        """The length below which not even the likeliest steps add up to `short_bits`, so nothing need be scored."""
+        best, symbols = {0: 0.0}, range(1, _SYMBOLS)
+        for length in range(1, self.min_length):
+            best = {b: max(best[a] + round(self.log_ratios[a * _SYMBOLS + b], 2) for a in best) for b in symbols}
+            if max(best.values()) > self.short_bits:
+                return length
+        return self.min_length
 
 
 def labelled_samples(docs: DataFrame, text_column: str = "text", max_samples: int = 20_000) -> DataFrame:
@@ -169,8 +198,9 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
 
         return _spans(text, kind, pattern, secret_length)
 
-    token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}"
-    random = _spans(text, "random", token, lambda match: F.when(model.score(match) > model.threshold, F.length(match)))
+    scored = f"(?:(?!{_PLAIN_WORD})|(?={_TOKEN_CHARACTER}{{{model.min_length}}})|(?<={_BEFORE_VALUE}))"
+    token = f"(?<!{_TOKEN_CHARACTER})(?={_TOKEN_CHARACTER}{{{model.shortest_secret()}}}){scored}{_TOKEN_CHARACTER}++"
+    random = _spans(text, "random", token, lambda match: F.when(model.is_secret(match), F.length(match)))
     spans = F.sort_array(F.concat(*(patterned(kind, *rule) for kind, rule in PATTERNS.items()), random))
     return F.transform(spans, lambda span: span.dropFields("rank"))
 
