@@ -18,6 +18,11 @@ JoinKind = Literal["inner", "left"]
 TILE_ROWS = 200
 # Up to this many keys are searched for one by one. More would hit most pages of a table anyway.
 FEW_KEYS = 256
+# The most 64-bit words in the filter of `sift`, and how many bits of one word a key sets.
+FILTER_WORDS = 2**20
+_BITS_PER_KEY = 4
+# Stands in for a key column whose two types have no common hash.
+_UNHASHABLE = "0"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,18 +34,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     join a partitioning of its own, so the split is always possible.
     """
     key = [on] if isinstance(on, str) else list(on)
-    comparable = (_comparable(name, rows.schema[name].dataType, table.schema[name].dataType) for name in key)
-    key_hash = f"xxhash64({', '.join(comparable)}) AS _key_hash"
+    key_hash = _key_hash(rows, table, key)
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *key], how)
     return joined.drop("_key_hash")
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(_hash_inputs(rows, table, key))}) AS _key_hash"
+
+
+def _hash_inputs(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> list[str]:
+    return [_comparable(name, rows.schema[name].dataType, table.schema[name].dataType) for name in key]
+
+
 def _comparable(name: str, ours: DataType, theirs: DataType) -> str:
     """What to hash of a key column, so that values that are equal across its two types get the same hash."""
     if ours.simpleString() == theirs.simpleString():
         return quoted(name)
     both_numbers = isinstance(ours, NumericType) and isinstance(theirs, NumericType)
-    return f"float(double({quoted(name)}))" if both_numbers else "0"
+    return f"float(double({quoted(name)}))" if both_numbers else _UNHASHABLE
 
 
 def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -48,6 +60,27 @@ def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> D
     return lookup(rows, others.select(on if isinstance(on, str) else list(on)).distinct(), on, "left_semi")
 
 
+def sift(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without a shuffle, into those whose key may occur in `batch` and those whose key does not.
+
+    Only the first part then has to be joined. The keys are broadcast as a Bloom filter of at most `FILTER_WORDS` rows,
+    so a batch of more than some ten million keys lets more rows into that part, but no match is ever missed.
+    Both inputs must give the same rows each time they are read.
+    """
+    if set(_hash_inputs(rows, batch, key)) == {_UNHASHABLE}:
+        return rows, rows.limit(0)
+    key_hash, word = _key_hash(rows, batch, key), f"pmod(shiftright(_key_hash, 32), {FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.selectExpr("*", key_hash).selectExpr("*", word, f"{bits} AS _bits")
+
+    words = hashed(batch).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set_bits"))
+    tested = hashed(rows).join(F.broadcast(words), "_word", "left")
+    may_occur, columns = F.expr("(coalesce(_set_bits, 0) & _bits) = _bits"), list(map(quoted, rows.columns))
+    return tested.where(may_occur).select(columns), tested.where(~may_occur).select(columns)
+
+
 def narrowed_to(batch: DataFrame, column: str) -> Column:
     """A condition that every row meets whose `column` has a value in the stored `batch`, to apply before a join.
 

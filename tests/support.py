@@ -123,6 +123,16 @@ def executed_plan(rows: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run `job`, and return how many rows its stages read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run `job` as if no table were small enough to be broadcast unasked, and return how many rows it shuffles."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Any]:
     context, tracker, group = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
     spark.sparkContext.setJobGroup(group, "measured")
     try:
@@ -132,7 +142,7 @@ def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

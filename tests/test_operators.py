@@ -24,6 +24,7 @@ from tallyhouse.operators.ordered import (
     value_before,
 )
 from tallyhouse.operators.reshape import fill_gaps
+from tallyhouse.operators.versions import apply_changes
 from tallyhouse.tables import ITEMS, PAYMENTS, TableSpec
 from tallyhouse.workspace import materialize, shared_root
 from tests.support import bag, frame
@@ -49,6 +50,17 @@ def test_a_lookup_matches_keys_of_different_types(spark, how, other_type):
     assert bag(lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize(("words", "key_type"), [(1, "int"), (2**20, "bigint"), (2**20, "string")])
+def test_changes_apply_exactly_however_full_their_key_filter_is(spark, monkeypatch, words, key_type):
+    monkeypatch.setattr("tallyhouse.operators.joins.FILTER_WORDS", words)
+    kept = [("old", k) for k in (None, *range(100))] * 2
+    base = frame(spark, "v string, k int", kept + [("old", k) for k in range(100, 200)] * 2)
+    columns = f"{key_type}(id) AS k", "'new' AS v", "0 AS changed_at", "id AS change_id"
+    changes = spark.range(100, 300).selectExpr(*columns)
+    current = apply_changes(base, changes, ["k"]).selectExpr("v", "int(k)")
+    assert bag(current) == bag(kept + [("new", k) for k in range(100, 300)])
+
+
 def test_counting_pairs_leaves_only_its_result_behind(spark):
     rows = frame(spark, "g int, m int", [(1, 1), (1, 2), (2, 1), (2, 2)])
     before = set(Path(shared_root(spark)).glob("*"))

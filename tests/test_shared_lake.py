@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date, datetime
+from pathlib import Path
 from threading import Barrier
 from unittest.mock import patch
 
@@ -17,10 +18,11 @@ from tallyhouse.plans.queries import warehouse_to_mart
 from tallyhouse.plans.queries_sql import WAREHOUSE_TO_MART_SQL
 from tallyhouse.sources.catalog import CatalogSchema
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.formats import FORMATS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.tables import ORDERS, PAYMENT_CHANGES, PAYMENTS
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import FAILURE, assert_matches_sql, bag, frame, shop_of, stopping, write_parquet
+from tests.support import FAILURE, assert_matches_sql, bag, frame, rows_shuffled, shop_of, stopping, write_parquet
 
 LEDGER = "order_id string, amount int"
 DAYS = [date(2017, 1, day) for day in (5, 6, 7)]
@@ -107,6 +109,28 @@ def test_republishing_deletes_the_writer_s_own_old_files_and_no_others(spark, la
     assert bag(spark.read.parquet(*dataset.superseded())) == bag(first)
 
 
+def test_republishing_shuffles_only_the_rows_that_changes_may_replace(spark, lake):
+    dataset = lake.dataset("bronze", "amounts")
+    dataset.replace(spark.range(20_000).selectExpr("id", "0 AS amount"))
+    changes = spark.range(19_950, 20_050).selectExpr("id", "1 AS amount", "0 AS changed_at", "id AS change_id")
+    assert 0 < rows_shuffled(spark, lambda: loads.republish(dataset, changes, ["id"])) < 1000
+    assert bag(dataset.read()) == bag((n, int(n >= 19_950)) for n in range(20_050))
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_compressed_dataset_stays_small_and_plain_when_a_later_job_republishes_it(spark, lake, file_format):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS order_id", "1000000 AS amount")
+    changes = rows.selectExpr("*", "0 AS changed_at", "0 AS change_id").where("order_id < '01'")
+    usual = lake.dataset("bronze", "usual", file_format=file_format)
+    usual.replace(rows)
+    lake.dataset("bronze", "small", file_format=file_format, compressed=True).replace(rows)
+    loads.republish(lake.open("bronze", "small"), changes, ["order_id"])
+    small = lake.dataset("bronze", "small", file_format=file_format)
+    sizes = [sum(file.stat().st_size for file in Path(table.path).glob("write_id=*")) for table in (small, usual)]
+    assert sizes[0] < 0.7 * sizes[1]
+    assert bag(spark.read.load(small.path, file_format, LEDGER, header=True)) == bag(small.read()) == bag(rows)
+
+
 def test_the_catalog_reads_a_keyed_table_where_it_lies_and_follows_its_loads(spark, lake):
     table, schema = lake.warehouse(PAYMENTS), CatalogSchema.scratch(spark)
     table.replace(frame(spark, PAYMENTS, [("o1", n, "old") for n in range(20)]))
