@@ -8,7 +8,7 @@ the suggestions are exact although customers are never scored against the whole
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import exprs
@@ -52,41 +52,72 @@ def fit(store: ModelStore, history: DataFrame) -> StoredModel:
 
 
 def suggest(model: StoredModel, history: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer in `history`, the `count` best products that they have not bought."""
-    owned = history.groupBy("customer_id", "product_id").agg(F.expr("max(bought) AS bought"))
-    customers = owned.groupBy("customer_id").agg(
-        *exprs("max(struct(bought, product_id)).product_id AS anchor", f"count(*) + {count} AS depth")
-    )
-    rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
-    return (
-        _offers(materialize(customers), model.table("lists"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(score) AS score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .selectExpr("customer_id", f"{rank} AS suggestion_rank", "product_id", "score")
-        .where(f"suggestion_rank <= {count}")
+    """For each customer in `history`, the `count` best products that they have not bought.
+
+    The best sellers, the first page of the popular list, are offered to everyone. They are added only once a
+    customer's other offers have been cut to one row, so they are never shuffled.
+    """
+    lists = model.table("lists")
+    best_sellers = lists.where(f"anchor IS NULL AND {_page('place')} = 0")
+    customers = materialize(_customers(history, best_sellers, count), "zstd")
+    owned = history.select("customer_id", "product_id").distinct()
+    unowned = _best_scores(_offers(customers, lists)).join(owned, ["customer_id", "product_id"], "left_anti")
+    personal = _top(unowned, count).groupBy("customer_id").agg(_entries("0L").alias("personal"))
+    # A merge join leaves the rows divided by customer, as the grouping and ranking after it need them.
+    offers = (
+        customers.join(personal.hint("merge"), "customer_id", "left")
+        .withColumn("common", best_sellers.agg(_entries("place")).scalar())
+        .selectExpr("customer_id", "depth", "owned_places", "inline(concat(common, coalesce(personal, array())))")
+        .where("place <= depth AND NOT array_contains(owned_places, place)")
     )
+    return _top(_best_scores(offers), count)
 
 
 def evaluate(suggestions: DataFrame, later: DataFrame) -> dict[str, float | None]:
     """Of the customers with suggestions who bought again `later`, the share who bought a suggested product."""
-    suggested = suggestions.selectExpr("customer_id", "product_id", "true AS suggested")
+    suggested = suggestions.groupBy("customer_id").agg(F.expr("collect_list(product_id) AS suggested"))
     returning = (
-        lookup(later, suggested, ["customer_id", "product_id"], "left")
+        lookup(later, suggested, "customer_id")
         .groupBy("customer_id")
-        .agg(F.expr("count(suggested) > 0 AS hit"))
-        .join(suggestions.where("suggestion_rank = 1"), "customer_id", "left_semi")
+        .agg(F.expr("count_if(array_contains(suggested, product_id)) > 0 AS hit"))
     )
     quality = returning.selectExpr("count(*) AS returning", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")
     return quality.first().asDict()
 
 
+def _customers(history: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """Per customer: their latest product, a `depth` that surely holds `count` others, and the best sellers they own."""
+    return (
+        history.join(F.broadcast(best_sellers.select("product_id", "place")), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            *exprs(
+                "max(struct(bought, product_id)).product_id AS anchor",
+                f"count(*) + {count} AS depth",
+                "collect_set(place) AS owned_places",
+            )
+        )
+    )
+
+
+def _entries(place: str) -> Column:
+    return F.expr(f"collect_list(struct({place} AS place, product_id, score))")
+
+
+def _best_scores(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("customer_id", "product_id").agg(F.expr("max(score) AS score"))
+
+
+def _top(offers: DataFrame, count: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS suggestion_rank"
+    return offers.selectExpr("customer_id", rank, "product_id", "score").where(f"suggestion_rank <= {count}")
+
+
 def _offers(customers: DataFrame, lists: DataFrame) -> DataFrame:
-    """For each customer, the first `depth` entries of the popular list and of their anchor's.
+    """For each customer, the first `depth` entries of their anchor's list, and of the popular one past its first page.
 
-    Lists are fetched in pages that double in length, so even a huge customer asks for only a few. The first
-    page of the popular list is asked for by everyone and has a fixed size, so it is broadcast. Any other page may
-    be asked for by most customers too, so the join is tiled by customer.
+    Lists are fetched in pages that double in length, so even a huge customer asks for only a few. Any page may
+    be asked for by most customers, so the join is tiled by customer.
     """
     requests = customers.selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
     pages = lists.selectExpr("*", f"{_page('place')} AS page")
@@ -94,9 +125,8 @@ def _offers(customers: DataFrame, lists: DataFrame) -> DataFrame:
     pages = pages.selectExpr("struct(anchor, page) AS wanted", "place", "product_id", "score")
     both_lists = "explode(array(struct(NULL AS anchor, page), struct(anchor, page))) AS wanted"
     requests = requests.selectExpr(both_lists, "customer_id", "depth")
-    common = requests.where(is_common).join(F.broadcast(pages.where(is_common)), "wanted")
     further = fan_out_join(pages.select("wanted").distinct(), requests.where(f"NOT ({is_common})"), pages, "wanted")
-    return common.unionByName(further).where("place <= depth")
+    return further.where("place <= depth")
 
 
 def _page(place: str) -> str:

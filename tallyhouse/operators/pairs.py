@@ -20,13 +20,22 @@ def repeated_pairs(rows: DataFrame, group: str, member: str, tile_members: int =
     """One row per pair `a < b` in two or more groups: `shared` counts those, `groups_a` and `groups_b` all."""
     memberships = rows.selectExpr(f"{quoted(group)} AS group", f"{quoted(member)} AS member").dropna().distinct()
     with Scratch(rows.sparkSession) as scratch:
-        return materialize(_counted_pairs(scratch.store(memberships), tile_members, scratch))
+        sized = _numbered_groups(scratch.store(memberships, "zstd"), scratch)
+        return materialize(_counted_pairs(sized, tile_members, scratch))
 
 
-def _counted_pairs(memberships: DataFrame, tile_members: int, scratch: Scratch) -> DataFrame:
-    sized = lookup(memberships, memberships.groupBy("group").agg(F.expr("count(*) AS size")), "group")
+def _numbered_groups(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """The memberships with their group's `size`, and a short number in place of its id. A group of one has neither."""
+    sizes = memberships.groupBy("group").agg(F.expr("count(*) AS size")).where("size > 1")
+    # The numbers are stored before they are used, since a retried task could deal them out differently.
+    numbers = scratch.store(sizes.withColumn("number", F.monotonically_increasing_id()), "zstd")
+    numbered = lookup(memberships, numbers, "group", "left").selectExpr("number AS group", "member", "size")
+    return scratch.store(numbered, "zstd")
+
+
+def _counted_pairs(sized: DataFrame, tile_members: int, scratch: Scratch) -> DataFrame:
     profiles = sized.groupBy("member").agg(*exprs("count(*) AS groups", "max(struct(size, group)) AS largest"))
-    prefixes = scratch.store(lookup(sized, profiles, "member").where("size > 1 AND group <> largest.group"))
+    prefixes = scratch.store(lookup(sized, profiles, "member").where("size > 1 AND group <> largest.group"), "zstd")
     # Of the two groups that a pair sat out, only the smaller can hold both: the other member is looked up in it.
     candidates = (
         _meetings(prefixes, tile_members)
@@ -41,8 +50,9 @@ def _counted_pairs(memberships: DataFrame, tile_members: int, scratch: Scratch)
         .groupBy("a", "b", "groups_a", "groups_b", "group", "member")
         .agg(F.expr("count(*) AS meetings"))
     )
+    memberships = sized.where("size > 1").selectExpr("group", "member", "1 AS sat_out")
     return (
-        lookup(candidates, memberships.selectExpr("*", "1 AS sat_out"), ["group", "member"], "left")
+        lookup(candidates, memberships, ["group", "member"], "left")
         .selectExpr("a", "b", "meetings + coalesce(sat_out, 0) AS shared", "groups_a", "groups_b")
         .where("shared >= 2")
     )

@@ -12,8 +12,9 @@ from tallyhouse.marts.queries_sql import MONTHLY_CATEGORY_TOTALS_SQL
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.sql_parts import DATED_ORDERS, DELIVERED_ORDERS, day_of, total
 from tallyhouse.tables import BASE_TABLES, ITEMS, ORDERS, PAYMENTS
+from tallyhouse.workspace import materialize
 from tests.example_shop import with_purchase_time
-from tests.support import assert_matches_sql, bag, frame, run_sql, running_ahead, shop_of
+from tests.support import assert_matches_sql, bag, frame, rows_shuffled, run_sql, running_ahead, shop_of
 
 PURCHASES_SQL = f"""
 SELECT DISTINCT customer_id, product_id, daily < '2018-05-01' AS earlier
@@ -202,6 +203,22 @@ def test_suggestions_equal_scoring_the_whole_catalogue(usual, lake):
     assert bag(recommend.suggest(model, history)) == bag(expected)
 
 
+def test_suggestions_are_made_and_judged_without_shuffling_a_row_for_each(spark, lake):
+    lists = spark.range(1, 61).selectExpr("bigint(NULL) AS anchor", "id AS place", "id AS product_id")
+    model = ModelStore(lake, "recommendations").save({}, lists=lists.selectExpr("*", "1 / place AS score"))
+    # Everyone owns the best seller, and customer 0 owns so many that their suggestions reach into the second page.
+    history = spark.range(3000).selectExpr(
+        "id AS customer_id", "explode(sequence(1L, if(id = 0, 28, 1))) AS product_id", "0 AS bought"
+    )
+    later = materialize(spark.range(-5, 100).selectExpr("id AS customer_id", "id AS product_id"))
+    stored, quality = lake.dataset("gold", "suggestions"), {}
+    assert 0 < rows_shuffled(spark, lambda: stored.replace(recommend.suggest(model, history))) < 10 * 3000
+    assert 0 < rows_shuffled(spark, lambda: quality.update(recommend.evaluate(stored.read(), later))) < 3 * 3000
+    expected = ((customer, rank, rank + (1 if customer else 28)) for customer in range(3000) for rank in range(1, 11))
+    assert bag(stored.read()) == bag((*row, 1 / row[2]) for row in expected)
+    assert quality == {"returning": 100, "hits": 10, "hit_rate": 0.1}
+
+
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark, usual, lake):
     # These orders are made up: an ordinary one, and three that each depart from it in one way.
     times = ["2018-01-01 10:00:00", "2018-01-01 11:00:00", "2018-01-04", "2018-01-12", "2018-01-24"]
