@@ -2,7 +2,8 @@
 
 Sales and bills add up over orders. So a refresh subtracts what the changed orders used to contribute, adds
 what they contribute now, and rewrites only the months in which that makes a difference. The snapshot and the
-changes are kept sorted by order, so that a small refresh reads only a few pages of them.
+changes are kept sorted by order, so that a small refresh reads only a few pages of them. A larger one scans them,
+and shuffles little more than the rows of the changed orders.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.marts import sales
+from tallyhouse.marts.orders import PURCHASE_TIME
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.joins import having_key, lookup, narrowed_to
-from tallyhouse.operators.reshape import labelled_union, union_all
-from tallyhouse.operators.versions import newest, with_whole_key
+from tallyhouse.operators.joins import having_key, lookup, narrowed_to, sift
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.versions import CHANGE_ORDER, newest, with_whole_key
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import Lake
@@ -25,6 +28,13 @@ from tallyhouse.workspace import Scratch
 
 CHANGING_TABLES = (ORDERS, ITEMS, PAYMENTS)
 
+# The key of each table, and what else the mart reads of it.
+_COLUMNS = {
+    ORDERS: (*ORDERS.key, "order_status", PURCHASE_TIME),
+    ITEMS: ITEMS.key,
+    PAYMENTS: (*PAYMENTS.key, "payment_value"),
+}
+
 # `priced_bills` counts the bills with known sales, and so tells a total of 0 from one that is unknown.
 _MEASURES = (*sales.MEASURES, "priced_bills")
 
@@ -48,9 +58,9 @@ class IncrementalMart:
         return sales.as_mart(self.totals.read().selectExpr("monthly", "category", known_sales, "bills"))
 
     def build(self) -> None:
-        """Store the snapshot and its mart, unless they are stored already."""
+        """Store the snapshot's mart and the columns that it is made from, unless they are stored already."""
         missing = [spec for spec, base in self.bases.items() if not base.exists()]
-        side_by_side(self.spark, lambda spec: self.bases[spec].replace(self.snapshot.read(spec)), missing)
+        side_by_side(self.spark, self._store_base, missing)
         for spec, ledger in self.ledgers.items():
             ledger.create_if_missing(FEEDS[spec].schema.add("delivery", "integer"))
         if not self.totals.exists():
@@ -74,6 +84,9 @@ class IncrementalMart:
             self.totals.replace_partitions(updated.where("bills > 0"), months, received)
         return months
 
+    def _store_base(self, spec: TableSpec) -> None:
+        self.bases[spec].replace(self.snapshot.read(spec).select(*_COLUMNS[spec]))
+
     def _receive(self, spec: TableSpec, changes: DataFrame) -> None:
         """Append the versions that the ledger does not hold yet, as its next delivery."""
         ledger, versions = self.ledgers[spec], with_whole_key(conform(changes, FEEDS[spec].schema), spec.key)
@@ -88,18 +101,21 @@ class IncrementalMart:
 
     def _difference(self, scratch: Scratch) -> DataFrame:
         """By how much the deliveries that the mart lacks change each of its rows."""
-        pending = (ledger.read().where(f"delivery > {self._included(spec)}") for spec, ledger in self.ledgers.items())
-        changed_orders = scratch.store(union_all(rows.select("order_id") for rows in pending).distinct())
+        pending = {spec: self.ledgers[spec].read().where(f"delivery > {self._included(spec)}") for spec in self.ledgers}
+        order_ids = union_all(rows.select("order_id") for rows in pending.values())
+        changed_orders = scratch.store(order_ids.distinct(), "zstd")
         touched = narrowed_to(changed_orders, "order_id")
 
-        def all_versions(spec: TableSpec) -> DataFrame:
-            rows = labelled_union({"snapshot": self.bases[spec].read(), "ledger": self.ledgers[spec].read()}, "origin")
-            return scratch.store(lookup(rows.where(touched), changed_orders, "order_id", "left_semi"))
+        def included_rows(spec: TableSpec) -> DataFrame:
+            applied = self.ledgers[spec].read().where(f"delivery <= {self._included(spec)}")
+            rows = self.bases[spec].read().unionByName(applied, allowMissingColumns=True).where(touched)
+            candidates, _ = sift(rows.select(*_COLUMNS[spec], *CHANGE_ORDER), changed_orders, ["order_id"])
+            return scratch.store(newest(lookup(candidates, changed_orders, "order_id", "left_semi"), spec.key), "zstd")
 
         before, after = {}, {}
-        for spec, rows in zip(CHANGING_TABLES, side_by_side(self.spark, all_versions, CHANGING_TABLES), strict=True):
-            before[spec] = newest(rows.where(f"origin = 'snapshot' OR delivery <= {self._included(spec)}"), spec.key)
-            after[spec] = newest(rows, spec.key)
+        for spec, rows in zip(CHANGING_TABLES, side_by_side(self.spark, included_rows, CHANGING_TABLES), strict=True):
+            before[spec] = _padded(rows, spec)
+            after[spec] = _padded(newest(rows.union(pending[spec].select(*rows.columns)), spec.key), spec)
         billed = _signed_bills(Shop(FrameSource(after)), 1).union(_signed_bills(Shop(FrameSource(before)), -1))
         return self._category_totals(billed).where(" OR ".join(f"{measure} <> 0" for measure in _MEASURES))
 
@@ -108,7 +124,12 @@ class IncrementalMart:
 
 
 def _by_order(lake: Lake, table: str) -> Dataset:
-    return lake.dataset("silver", table, sorted_by="order_id")
+    return lake.dataset("silver", table, sorted_by="order_id", compressed=True)
+
+
+def _padded(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows with null in the columns of their table that the mart does not read."""
+    return rows.withColumns({name: F.lit(None) for name in spec.columns if name not in _COLUMNS[spec]})
 
 
 def _signed_bills(shop: Shop, sign: int) -> DataFrame:

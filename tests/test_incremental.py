@@ -13,12 +13,12 @@ from tallyhouse.plans.queries_sql import MART_INCREMENTAL_REFRESH_SQL
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
 from tallyhouse.plans.sync import DatabaseSync, TableSync
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import FEEDS, LOAD_RUNS, ORDER_CHANGES, ORDERS, PAYMENT_CHANGES, PAYMENTS
 from tallyhouse.workspace import materialize
 from tests.awkward import write_shop
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import assert_matches_sql, bag, frame, rows_scanned, shop_of, stopping, write_parquet
+from tests.support import assert_matches_sql, bag, frame, rows_scanned, rows_shuffled, shop_of, stopping, write_parquet
 
 BATCHES = {1: [("a", 1), ("c", 1)], 2: [("a", 2), ("d", 2), ("d", 2)], 3: [("c", 3), ("d", None)], 4: [(None, 4)]}
 SYNCED = [("a", 1), ("b", 0), ("c", 3), ("d", None)]
@@ -210,6 +210,27 @@ def test_a_refresh_rewrites_only_the_months_an_order_leaves_and_enters(spark, la
     assert mart.totals.read(["2017-01"]).inputFiles() == untouched
 
 
+def test_a_refresh_of_many_orders_neither_shuffles_the_snapshot_nor_keeps_unused_columns(spark, lake):
+    tables = {spec: frame(spark, spec, rows[:1]) for spec, rows in TABLES.items()}
+    for spec in CHANGING_TABLES:
+        tables[spec] = tables[spec].withColumn("order_id", F.expr("explode(sequence(1, 30000))"))
+    mart = IncrementalMart(lake, Shop(FrameSource(tables)))
+    mart.build()
+    cancelled = frame(spark, ORDER_CHANGES, [(n, 1, "2018-09-03", str(n), "c1", "canceled") for n in range(1, 301)])
+    assert 0 < rows_shuffled(spark, lambda: mart.refresh({ORDERS: cancelled})) < 30_000
+    assert bag(mart.read()) == bag([("2017-01", "home", 297_000, 29_700, 10)])
+    assert mart.bases[ORDERS].read().columns == ["order_id", "order_status", "order_purchase_timestamp"]
+
+
+def test_a_snapshot_that_was_stored_with_all_its_columns_can_be_refreshed(spark, lake):
+    shop = shop_of(spark, TABLES)
+    for spec in CHANGING_TABLES:
+        lake.dataset("silver", f"{spec.name}_snapshot", sorted_by="order_id").replace(shop.read(spec))
+    mart = IncrementalMart(lake, shop)
+    assert mart.refresh({ORDERS: frame(spark, ORDER_CHANGES, [(1, 1, "2018-09-03", "o7", "c6", "canceled")])})
+    assert bag(mart.read()) == bag([INNER_MART[1]])
+
+
 def test_refreshes_in_any_order_and_across_a_stop_equal_a_rebuild(spark, lake, tmp_path):
     folder = write_shop(tmp_path / "shop", seed=2)
     shop = Shop.at(spark, folder)
