@@ -1,5 +1,6 @@
 """The jobs that bring stored tables up to date: batch sync, daily partitions and the mart refresh."""
 
+import time
 from datetime import date
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ from tallyhouse.plans.partitions import DAY, DailyOrders
 from tallyhouse.plans.queries import partition_backfill
 from tallyhouse.plans.queries_sql import MART_INCREMENTAL_REFRESH_SQL
 from tallyhouse.plans.refresh import CHANGING_TABLES, IncrementalMart
-from tallyhouse.plans.sync import DatabaseSync, TableSync
+from tallyhouse.plans.sync import DatabaseSync, TableSync, sync_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import FEEDS, LOAD_RUNS, ORDER_CHANGES, ORDERS, PAYMENT_CHANGES, PAYMENTS
@@ -82,6 +83,23 @@ def test_a_sync_after_a_daily_load_adds_the_rest_of_the_snapshot_once(lake, data
     assert bag(sync.table.read().select("order_status")) == bag([("newer",)] * 2 + [("delivered",)] * 4)
 
 
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {path for path in files.mkString("\n").splitlines() if "/shuffle_" in path and path.endswith(".data")}
+
+
+def test_a_finished_sync_leaves_no_shuffle_files(spark, lake, extracts):
+    snapshot = frame(spark, PAYMENTS, [("a", 1, None, None, 0), ("b", 1, None, None, 0)])
+    before = shuffle_files(spark)
+    sync = sync_table(FrameSource({PAYMENTS: snapshot, PAYMENT_CHANGES: extracts}), lake, PAYMENTS, PAYMENT_CHANGES)
+    # Spark removes the files in the background.
+    for _ in range(50):
+        if shuffle_files(spark) - before:
+            time.sleep(0.1)
+    assert shuffle_files(spark) <= before
+    assert_synced(sync)
+
+
 def test_extracts_without_a_column_are_not_even_landed(lake, extracts):
     sync = open_sync(lake)
     with pytest.raises(MissingColumns):
