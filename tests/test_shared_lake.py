@@ -22,7 +22,17 @@ from tallyhouse.sources.formats import FORMATS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.tables import ORDERS, PAYMENT_CHANGES, PAYMENTS
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import FAILURE, assert_matches_sql, bag, frame, rows_shuffled, shop_of, stopping, write_parquet
+from tests.support import (
+    FAILURE,
+    assert_matches_sql,
+    bag,
+    frame,
+    rows_scanned,
+    rows_shuffled,
+    shop_of,
+    stopping,
+    write_parquet,
+)
 
 LEDGER = "order_id string, amount int"
 DAYS = [date(2017, 1, day) for day in (5, 6, 7)]
@@ -148,6 +158,33 @@ def test_the_catalog_reads_a_keyed_table_where_it_lies_and_follows_its_loads(spa
     assert Folder(spark, schema.location).names() == []
 
 
+def test_the_catalog_reads_the_snapshot_of_a_keyed_table_once(spark, lake):
+    table, schema = lake.warehouse(PAYMENTS), CatalogSchema.scratch(spark)
+    table.replace(frame(spark, PAYMENTS, [("o1", n, "old") for n in range(1000)]))
+    table.upsert(frame(spark, PAYMENTS, [("o1", 1, "new"), ("o2", 1, "new")]))
+    schema.register(lake.layer("warehouse"), [PAYMENTS])
+    assert 1000 < rows_scanned(spark, schema.read(PAYMENTS).collect) < 1010
+
+
+@pytest.mark.parametrize("registered_after", range(4))
+def test_the_catalog_keeps_null_and_repeated_keys_whenever_it_names_a_table(spark, lake, registered_after):
+    table, schema = lake.warehouse(PAYMENTS), CatalogSchema.scratch(spark)
+    kept = [(None, 1, "old"), ("o1", None, "old"), ("o1", 1, "old"), ("", 1, None)] * 2
+    newer = [(None, 1, "new"), ("o2", 1, "new")]
+    steps = [
+        lambda: table.create_if_missing(PAYMENTS.schema),
+        lambda: table.replace(frame(spark, PAYMENTS, [])),
+        lambda: table.replace(frame(spark, PAYMENTS, kept + [("o2", 1, "old")] * 2)),
+        lambda: table.merge(frame(spark, PAYMENTS, newer)),
+    ]
+    for number, step in enumerate(steps):
+        step()
+        if number == registered_after:
+            schema.register(lake.layer("warehouse"), [PAYMENTS])
+    spark.catalog.refreshTable(schema.qualified(f"{PAYMENTS.name}_files"))
+    assert bag(schema.read(PAYMENTS).select(PAYMENTS.columns[:3])) == bag(kept + newer)
+
+
 def test_the_models_accept_source_tables_with_times_as_text(spark, lake):
     for spec, rows in TABLES.items():
         lake.dataset("source", spec.name).replace(frame(spark, spec, rows))
