@@ -19,7 +19,17 @@ from tallyhouse.tables import FEEDS, LOAD_RUNS, ORDER_CHANGES, ORDERS, PAYMENT_C
 from tallyhouse.workspace import materialize
 from tests.awkward import write_shop
 from tests.example_shop import INNER_MART, TABLES
-from tests.support import assert_matches_sql, bag, frame, rows_scanned, rows_shuffled, shop_of, stopping, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    frame,
+    rows_scanned,
+    rows_shuffled,
+    settings,
+    shop_of,
+    stopping,
+    write_parquet,
+)
 
 BATCHES = {1: [("a", 1), ("c", 1)], 2: [("a", 2), ("d", 2), ("d", 2)], 3: [("c", 3), ("d", None)], 4: [(None, 4)]}
 SYNCED = [("a", 1), ("b", 0), ("c", 3), ("d", None)]
@@ -83,6 +93,23 @@ def test_a_sync_after_a_daily_load_adds_the_rest_of_the_snapshot_once(lake, data
     assert bag(sync.table.read().select("order_status")) == bag([("newer",)] * 2 + [("delivered",)] * 4)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_landed_batches_are_read_once_each_to_check_count_and_merge_them(spark, lake, broadcast_limit):
+    sync = open_sync(lake)
+    extracts = frame(spark, PAYMENT_CHANGES, [(n, n % 2, "2018-09-03", "a", n) for n in range(1000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        with patch.object(sync.table, "compact"):
+            assert 3000 <= rows_scanned(spark, lambda: sync.apply(extracts)) < 3100
+
+
+def test_null_and_repeated_keys_of_the_snapshot_stay_and_are_counted(spark, lake, extracts):
+    sync, odd = TableSync(lake, PAYMENTS), [(None, 0), (None, 0), ("b", 0), ("", None)]
+    sync.start_from(frame(spark, PAYMENTS, [(key, 1, None, None, v) for key, v in [("a", 0), ("b", 0), *odd]]))
+    sync.apply(extracts)
+    assert bag(sync.table.read().select("order_id", "payment_value")) == bag(SYNCED + odd)
+    assert bag(sync.log.read().drop("table_name", "problem")) == bag((*row[:5], row[5] + len(odd)) for row in LOAD_LOG)
+
+
 def shuffle_files(spark):
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
     return {path for path in files.mkString("\n").splitlines() if "/shuffle_" in path and path.endswith(".data")}
