model_build: find the fact view's tiles without shuffling its tables

Symptom: Building and counting the models shuffled 424 MB for 0.08 GB of input, 205 MB of it to read fact_sales.
Evidence: The view shuffled orders, items and payments (115 MB) only to look up which orders need tiles, and order ids (36 MB) to find those orders. The join itself takes 54 MB.
Fix: Large orders are found by the hash of their id and pooled into at most 65,536 rows, which are broadcast at any data size. Orders in one pool share a grid; the join still matches on the id, so its rows are the same and large orders are still split.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 896 -> 499 s, shuffle 4.26 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2635 -> 1619 s, shuffle 25.66 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.52 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 561 -> 631 s, shuffle 4.26 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -26,7 +26,7 @@ from tallyhouse.functions.bands import BILL_BANDS, Bands
 from tallyhouse.functions.money import as_double, ratio
 from tallyhouse.functions.text import exprs
 from tallyhouse.marts.orders import PURCHASE_TIME, delivered, payment_totals
-from tallyhouse.operators.joins import fan_out_join, fan_out_query, grids_query, lookup
+from tallyhouse.operators.joins import fan_out_join, fan_out_query, lookup, pooled_grids_query
 from tallyhouse.operators.reshape import pivot_totals
 from tallyhouse.sources.shop import Shop
 
@@ -68,11 +68,14 @@ def fact_sales(shop: Shop, variant: Variant = "inner") -> DataFrame:
 
 
 def fact_view(spark: SparkSession, orders_table: str, items_table: str, payments_table: str) -> str:
-    """The query of a view of the inner fact. It finds the large orders, and tiles them, each time it is read."""
+    """The query of a view of the inner fact. It finds the large orders, and tiles them, each time it is read.
+
+    A view cannot store its grids for Spark to measure, so they are pooled to a size that can always be broadcast.
+    """
     children = {items_table: _FACT_ITEMS, payments_table: _FACT_PAYMENTS}
-    return f"""WITH grids AS ({grids_query(items_table, payments_table, "order_id")})
+    return f"""WITH grids AS ({pooled_grids_query(items_table, payments_table, "order_id")})
                SELECT {", ".join(FACT_COLUMNS)}
-               FROM ({fan_out_query(spark, orders_table, children, "grids", "order_id", "inner")})"""
+               FROM ({fan_out_query(spark, orders_table, children, "grids", "order_id", "inner", pooled=True)})"""
 
 
 def billed_orders(shop: Shop, variant: Variant = "inner") -> DataFrame:

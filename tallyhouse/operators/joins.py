@@ -16,6 +16,8 @@ from tallyhouse.workspace import materialize
 JoinKind = Literal["inner", "left"]
 
 TILE_ROWS = 200
+# The most rows that `pooled_grids_query` gives.
+GRID_SLOTS = 2**16
 # Up to this many keys are searched for one by one. More would hit most pages of a table anyway.
 FEW_KEYS = 256
 # The most 64-bit words in the filter of `sift`, and how many bits of one word a key sets.
@@ -135,14 +137,50 @@ def grids_query(first: str, second: str, key: str, tile_rows: int = TILE_ROWS) -
         WHERE greatest(firsts, 1D) * greatest(seconds, 1D) > {area}"""
 
 
+def pooled_grids_query(first: str, second: str, key: str) -> str:
+    """SQL for grids that can be broadcast at any size of the tables. Finding them shuffles only hashes of the keys.
+
+    The large keys are pooled by their hash into `GRID_SLOTS`. Those of one `_slot` share a grid that fits them all, as
+    do the keys whose hash lies between theirs. That suits only an inner join, which gives the same rows on any grid.
+    """
+    key = quoted(key)
+    hashes = (f"(SELECT xxhash64({key}) AS _hash FROM {table} WHERE {key} IS NOT NULL)" for table in (first, second))
+    return f"""
+        SELECT pmod(_hash, {GRID_SLOTS}) AS _slot, min(_hash) AS _lowest, max(_hash) AS _highest,
+               max(_lines) AS _lines, max(_columns) AS _columns
+        FROM ({grids_query(*hashes, "_hash")})
+        GROUP BY _slot"""
+
+
 def fan_out_query(
-    spark: SparkSession, parents: str, children: dict[str, Sequence[str]], grids: str, key: str, how: JoinKind
+    spark: SparkSession,
+    parents: str,
+    children: dict[str, Sequence[str]],
+    grids: str,
+    key: str,
+    how: JoinKind,
+    pooled: bool = False,
 ) -> str:
-    """SQL for `fan_out_join` of named relations. `children` maps the two child tables to their wanted columns."""
+    """SQL for `fan_out_join` of named relations. `children` maps the two child tables to their wanted columns.
+
+    `grids` holds the rows of `grids_query` or, if `pooled`, those of `pooled_grids_query`.
+    """
+    if pooled and how != "inner":
+        raise ValueError("pooled grids suit only an inner join")
     key = quoted(key)
     # Adaptive execution would merge the tiles into few tasks, since their input is small, unless given a number.
     tasks = spark.conf.get("spark.sql.shuffle.partitions")
 
+    def with_grid(table: str) -> str:
+        hashed = f"(SELECT *, xxhash64({key}) AS _key_hash FROM {table})"
+        if pooled:
+            return f"""(
+                SELECT /*+ BROADCAST(slots) */ hashed.*, _lines, _columns
+                FROM {hashed} AS hashed LEFT JOIN {grids} AS slots
+                ON pmod(_key_hash, {GRID_SLOTS}) = _slot AND _key_hash BETWEEN _lowest AND _highest)"""
+        # As in `lookup`, the hash among the keys lets Spark split the join with the grids.
+        return f"{hashed} LEFT JOIN (SELECT *, xxhash64({key}) AS _key_hash FROM {grids}) USING (_key_hash, {key})"
+
     def placed(table: str, columns: str, own_axis: str | None = None, found: str = "") -> str:
         places = [
             f"pmod(xxhash64({columns}), greatest({axis}s, 1)) AS {axis}"
@@ -150,11 +188,9 @@ def fan_out_query(
             else f"explode(sequence(0L, greatest({axis}s, 1) - 1)) AS {axis}"
             for axis in ("_line", "_column")
         ]
-        # As in `lookup`, the hash among the keys lets Spark split the join with the grids.
         return f"""(
             SELECT /*+ REPARTITION({tasks}, {key}, _line, _column) */ {columns}{found}, {", ".join(places)}
-            FROM (SELECT *, xxhash64({key}) AS _key_hash FROM {table})
-            LEFT JOIN (SELECT *, xxhash64({key}) AS _key_hash FROM {grids}) USING (_key_hash, {key}))"""
+            FROM {with_grid(table)})"""
 
     (first, first_columns), (second, second_columns) = children.items()
     # An empty tile of a key that has children elsewhere is not a parent without children.

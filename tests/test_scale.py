@@ -11,7 +11,7 @@ from tallyhouse.functions.queries import filter_day
 from tallyhouse.functions.times import within_days
 from tallyhouse.learning import recommend
 from tallyhouse.marts import revenue, sales, trends
-from tallyhouse.operators.joins import fan_out_join, lookup
+from tallyhouse.operators.joins import fan_out_join, lookup, pooled_grids_query
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.versions import apply_changes
 from tallyhouse.plans import history, queries_sql
@@ -21,7 +21,7 @@ from tallyhouse.sources.shop import FrameSource, Shop
 from tallyhouse.tables import ITEM_CHANGES, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS, PRODUCT_CHANGES
 from tallyhouse.workspace import materialize
 from tests.example_shop import TABLES
-from tests.support import assert_matches_sql, bag, executed_plan, frame, rows_scanned, settings
+from tests.support import assert_matches_sql, bag, executed_plan, frame, rows_scanned, rows_shuffled, settings
 
 # Small tables treated as large ones are: never broadcast, spread over many partitions, split when skewed.
 AS_IF_LARGE = {
@@ -146,6 +146,32 @@ def test_the_fact_view_shares_one_huge_order_among_tasks(spark):
     assert largest_share(schema.publish_view("fact", query), F.spark_partition_id()) < 0.15
 
 
+def fact_view_over(spark, *tables):
+    schema, names = CatalogSchema.scratch(spark), [spec.name for spec in (ORDERS, ITEMS, PAYMENTS)]
+    for name, rows in zip(names, tables, strict=True):
+        schema.table(name).replace(rows)
+    return schema.publish_view("fact", sales.fact_view(spark, *map(schema.qualified, names)))
+
+
+def test_the_fact_view_shuffles_each_table_once_after_counting_children(spark):
+    tables = [frame(spark, spec, [(f"o{n}",) for n in range(1000)]) for spec in (ORDERS, ITEMS, PAYMENTS)]
+    assert 0 < rows_shuffled(spark, fact_view_over(spark, *tables).collect) <= 2 * 1000 + 3 * 1000
+
+
+@pytest.mark.parametrize("slots", [1, 2**16])
+def test_the_fact_view_is_a_plain_join_however_many_orders_share_a_grid(spark, monkeypatch, slots):
+    monkeypatch.setattr("tallyhouse.operators.joins.GRID_SLOTS", slots)
+    large = {"wide": (110, 420), "tall": (420, 110), "stray": (210, 210), None: (210, 210)}
+    sizes = large | {"unpaid": (2, 0), "bare": (0, 2), "": (1, 1)} | {f"o{n}": (2, 3) for n in range(30)}
+    orders = frame(spark, ORDERS, [(key,) for key in [*sizes, "tall", "o1"] if key != "stray"])
+    items = frame(spark, ITEMS, [(key, n // 2, f"p{n // 2}") for key, size in sizes.items() for n in range(size[0])])
+    payments = frame(spark, PAYMENTS, [(key, n, None, None, n) for key, size in sizes.items() for n in range(size[1])])
+    plain = orders.join(items, "order_id").join(payments, "order_id").select(*sales.FACT_COLUMNS)
+    assert bag(fact_view_over(spark, orders, items, payments)) == bag(plain)
+    grids = spark.sql(pooled_grids_query("{items}", "{payments}", "order_id"), items=items, payments=payments)
+    assert grids.count() == min(slots, 3)
+
+
 @pytest.mark.usefixtures("spread_wide")
 def test_offers_from_pages_that_all_customers_want_are_shared_among_tasks(spark):
     customers = spark.range(200_000).selectExpr("id AS customer_id", "'best' AS anchor", "40L AS depth")
