@@ -11,6 +11,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.errors import ConcurrentWrite, InvalidKeys, MissingColumns
+from tallyhouse.operators.versions import apply_changes, sharing_changes
 from tallyhouse.plans import loads
 from tallyhouse.plans.models import AnalyticsSchema
 from tallyhouse.plans.partitions import DailyOrders
@@ -26,6 +27,7 @@ from tests.support import (
     FAILURE,
     assert_matches_sql,
     bag,
+    executed_plan,
     frame,
     rows_scanned,
     rows_shuffled,
@@ -127,6 +129,27 @@ def test_republishing_shuffles_only_the_rows_that_changes_may_replace(spark, lak
     assert bag(dataset.read()) == bag((n, int(n >= 19_950)) for n in range(20_050))
 
 
+def test_shared_changes_keep_null_and_repeated_keys_and_are_freed_after_a_failure(spark, lake):
+    kept = [(None, 0), ("o1", 0), ("o2 ", None)] * 2
+    versions = [("o2", 1, 2, 1), ("o2", 2, 2, 2), ("o2", 3, 1, 3), (None, 4, 1, 4), ("", None, 1, 5)] * 2
+    changes = frame(spark, f"{LEDGER}, changed_at int, change_id int", versions)
+    with pytest.raises(RuntimeError, match=FAILURE), sharing_changes(changes, ["order_id"]):
+        for file_format in FORMATS:
+            dataset = lake.dataset("bronze", file_format, file_format=file_format)
+            dataset.replace(frame(spark, LEDGER, kept + [("o2", 0)] * 2))
+            loads.republish(dataset, changes, ["order_id"])
+            assert bag(dataset.read()) == bag([*kept, ("o2", 2), ("", None)])
+        assert "InMemoryRelation" in executed_plan(apply_changes(dataset.read(), changes, ["order_id"]))
+        raise RuntimeError(FAILURE)
+    assert "InMemoryRelation" not in executed_plan(apply_changes(dataset.read(), changes, ["order_id"]))
+
+
+def test_an_empty_shared_feed_changes_nothing(spark):
+    rows, changes = frame(spark, PAYMENTS, [("o1", 1), (None, 1)] * 2), frame(spark, PAYMENT_CHANGES, [])
+    with sharing_changes(changes, PAYMENTS.key):
+        assert bag(apply_changes(rows, changes, PAYMENTS.key)) == bag(rows)
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_compressed_dataset_stays_small_and_plain_when_a_later_job_republishes_it(spark, lake, file_format):
     rows = spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS order_id", "1000000 AS amount")
